@@ -1,0 +1,49 @@
+"""Tables that a stream updates without rewriting them for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lintel.operators.keys import latest_per_key
+from lintel.sources.tables import Load, Table
+
+_BATCH = "_batch"
+
+
+class MergedTable:
+    """Stores each batch's changes as they are and lets ``combine`` fold them in on reading.
+
+    A batch therefore costs its own size, not the table's. Once ``max_parts`` have piled up, the
+    combined rows replace them; ``combine`` must accept its own output.
+    """
+
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], max_parts: int = 32):
+        self.table = table
+        self.combine = combine
+        self.max_parts = max_parts
+
+    def merge(self, changes: DataFrame, load: Load) -> None:
+        """Add ``changes`` unless the table already holds ``load``."""
+        self.table.append(changes, load)
+        if len(self.table.data_folders()) > self.max_parts:
+            self.table.rewrite(self.combine(self.table.read()))
+
+    def read(self) -> DataFrame:
+        """The table as of the last merged batch."""
+        return self.combine(self.table.read())
+
+
+class AggregateTable(MergedTable):
+    """The sink of a streaming aggregation in update mode: per key, the last batch wins."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+        super().__init__(Table(spark, location), lambda rows: latest_per_key(rows, keys, [_BATCH]))
+
+    def merge(self, changes: DataFrame, load: Load) -> None:
+        super().merge(changes.withColumn(_BATCH, F.lit(load.number).cast("bigint")), load)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(_BATCH)
