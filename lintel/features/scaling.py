@@ -5,7 +5,8 @@ MLlib's ``StandardScaler`` uses the sample deviation and cannot skip missing val
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.features.stage import Stage
-from lintel.functions.statistics import is_constant
 from lintel.functions.values import column, constant, measure
+from lintel.operators.moments import Moments, moments_of
 from lintel.operators.splits import FOLD
 
 
@@ -25,10 +26,7 @@ class Standardizer(Stage, Estimator):
     columns: Sequence[str]
 
     def _fit(self, rows: DataFrame) -> StandardizerModel:
-        if not self.columns:
-            return StandardizerModel({})
-        fitted = rows.agg(*(centre_and_scale(measure(column(name))) for name in self.columns))
-        return StandardizerModel(dict(zip(self.columns, fitted.first())))
+        return StandardizerModel.of(dict(zip(self.columns, moments_of(rows, self.columns))))
 
 
 @dataclass(eq=False)
@@ -37,6 +35,10 @@ class StandardizerModel(Stage, Model):
 
     statistics: dict[str, Sequence[float | None]]
 
+    @classmethod
+    def of(cls, found: Mapping[str, Moments]) -> StandardizerModel:
+        return cls({name: _centre_and_scale(each) for name, each in found.items()})
+
     def scaled(self, name: str) -> Column:
         mean, deviation = self.statistics[name]
         return (measure(column(name)) - mean) / deviation
@@ -50,22 +52,17 @@ class StandardizerModel(Stage, Model):
         return rows.withColumns({name: self.scaled(name) for name in self.statistics})
 
 
-def centre_and_scale(value: Column) -> Column:
-    """Aggregate: an array of the mean and the population deviation, which is 1 if it is zero."""
-    varying = F.array(F.avg(value), F.coalesce(F.nullifzero(F.stddev_pop(value)), F.lit(1.0)))
-    return F.when(is_constant(value), F.array(F.min(value), F.lit(1.0))).otherwise(varying)
-
-
 def scaled_out_of_fold(rows: DataFrame, names: Sequence[str], folds: int) -> dict[str, Column]:
     """``<name>_scaled`` expressions that standardize each row by the other folds, from one scan."""
-    values = [measure(column(name)) for name in names]
-
-    def per_fold(value: Column) -> Column:
-        others = (F.when(F.col(FOLD) != fold, value) for fold in range(folds))
-        return F.array(*map(centre_and_scale, others))
-
+    others = [F.when(F.col(FOLD) != fold, column(name)) for name in names for fold in range(folds)]
+    fitted = [_centre_and_scale(each) for each in moments_of(rows, others)]
     scaled = {}
-    for name, value, fitted in zip(names, values, rows.agg(*map(per_fold, values)).first()):
-        own = constant(fitted, "array<array<double>>")[F.col(FOLD)]
-        scaled[f"{name}_scaled"] = (value - own[0]) / own[1]
+    for slot, name in enumerate(names):
+        own = constant(fitted, "array<array<double>>")[slot * folds + F.col(FOLD)]
+        scaled[f"{name}_scaled"] = (measure(column(name)) - own[0]) / own[1]
     return scaled
+
+
+def _centre_and_scale(found: Moments) -> tuple[float | None, float]:
+    """The mean and the population deviation, which is replaced by 1 if it is zero."""
+    return found.mean, math.sqrt(found.variance or 1.0)

@@ -23,9 +23,10 @@ from lintel.features.categories import CATEGORY, SLOT, as_category, stack_catego
 from lintel.features.stage import Stage
 from lintel.functions.values import column, constant, measure
 from lintel.operators.joins import lookup_join
-from lintel.operators.ordering import Ranges, Tally, running_totals
+from lintel.operators.ordering import Ranges, running_totals
+from lintel.operators.skew import HotKeys
 from lintel.operators.splits import FOLD
-from lintel.workspace import materialize
+from lintel.workspace import materialize, run_concurrently
 
 MIN_CATEGORY_ROWS = 2
 
@@ -68,21 +69,20 @@ def ordered_codes(
     ``prior`` is the mean label of ``rows``, if it is already known.
     """
     value = measure(column(label))
-    if prior is None:
-        prior = rows.agg(F.avg(value)).first()[0]
-    counted = value.isNotNull().cast("int")
-    sums = {name: f"_sum_{slot}" for slot, name in enumerate(names)}
-    counts = {name: f"_count_{slot}" for slot, name in enumerate(names)}
-    tallies = [Tally([name], before={sums[name]: value, counts[name]: counted}) for name in names]
-    mean = F.lit(prior).cast("double")
-    return running_totals(rows, [order], tallies, ranges).select(
-        *map(column, rows.columns),
-        *(F.col(counts[name]).alias(f"{name}_earlier") for name in names),
-        *(
-            smoothed_mean(F.col(sums[name]), F.col(counts[name]), mean).alias(code_name(name))
-            for name in names
-        ),
+    prior, ranges, hot = run_concurrently(
+        rows.sparkSession,
+        lambda: rows.agg(F.avg(value)).first()[0] if prior is None else prior,
+        lambda: ranges or Ranges.of(rows, order),
+        lambda: HotKeys.of(rows, names) if len(names) == 1 else None,
     )
+    groupings = {f"_earlier_{slot}": [name] for slot, name in enumerate(names)}
+    amounts = {"total": value, "n": value.isNotNull().cast("int")}
+    totalled = running_totals(rows, [order], groupings, before=amounts, ranges=ranges, hot=hot)
+    added = {}
+    for name, earlier in zip(names, map(F.col, groupings)):
+        added[f"{name}_earlier"] = earlier["n"]
+        added[code_name(name)] = smoothed_mean(earlier["total"], earlier["n"], F.lit(prior))
+    return totalled.withColumns(added).drop(*groupings)
 
 
 @dataclass(eq=False)

@@ -15,7 +15,7 @@ from lintel.operators import cleaning
 from lintel.operators.cleaning import CleaningRules
 from lintel.operators.columns import NUMERIC, columns_of_type, drop_columns, require_columns
 from lintel.operators.histograms import histograms
-from lintel.operators.ordering import number_rows
+from lintel.operators.ordering import Ranges, number_rows
 from lintel.operators.profiling import describe
 from lintel.sources.inputs import Source, read_source
 from lintel.sources.snapshots import write_snapshot
@@ -62,8 +62,9 @@ def clean_listings(
     with reported("clean_listings", notify):
         rows = listings.comparable(read_source(spark, listing_table, schemas.LISTINGS))
         rules = replace(LIVE_RULES, above=price_above, below=price_below)
-        survivors = cleaning.clean(rows, FLAT_ID, rules).survivors()
-        numbered = number_rows(survivors, FLAT_ID, "id", start=1).rows.drop(FLAT_ID)
+        cleaned = cleaning.clean(rows, FLAT_ID, rules)
+        ranges = Ranges.of(cleaned.groups, FLAT_ID)
+        numbered = number_rows(cleaned.survivors(), FLAT_ID, "id", 1, ranges).rows.drop(FLAT_ID)
         table = Table(spark, target, schemas.TRAINING, key="id")
         return table.upsert(numbered, recreate=True, made_from=made_from)
 

@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.features.preprocessing import FEATURES, Preprocessor, PreprocessorModel
-from lintel.features.scaling import StandardizerModel, centre_and_scale
+from lintel.features.scaling import StandardizerModel
 from lintel.features.stage import Stage
 from lintel.functions.scores import decision
 from lintel.functions.values import column, measure
+from lintel.operators.moments import moments_of
 from lintel.operators.ordering import Ranges
 from lintel.operators.splits import balanced_weight, class_sizes
-from lintel.workspace import cached, run_concurrently, shared_folder
+from lintel.workspace import cached, materialize, run_concurrently, shared_folder
 
 PREDICTED = "predicted"
 SCORE = "score"
@@ -34,10 +35,12 @@ LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 
 # Every tree level is a Spark job, so tasks should be neither so small that starting them is the
 # main cost nor so large that their rows leave the cache.
-_MIN_TASKS = 4
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_TASKS = 2
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+_ROUNDS_PER_CHECKPOINT = 25
+
 _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
 
 
@@ -60,6 +63,7 @@ class Boosting(Stage):
             "minInstancesPerNode": self.min_leaf_rows,
             "stepSize": self.step or max(0.02, min(0.2, 10 / self.rounds)),
             "seed": self.seed,
+            "checkpointInterval": _ROUNDS_PER_CHECKPOINT,
             "featuresCol": _VECTOR,
             "labelCol": _LABEL,
         }
@@ -84,18 +88,18 @@ class BoostedRegressor(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> BoostedRegressionModel:
         label = self.preprocessor.label
-        value = measure(column(label))
-        rows = rows.where(value.isNotNull())
-        (n, statistics), (features, prepared) = run_concurrently(
+        rows = rows.where(measure(column(label)).isNotNull())
+        (labels,), (features, prepared) = run_concurrently(
             rows.sparkSession,
-            rows.agg(F.count("*"), centre_and_scale(value)).first,
+            lambda: moments_of(rows, [label]),
             lambda: _prepare(self.preprocessor, rows),
         )
-        scaler = StandardizerModel({label: statistics})
+        scaler = StandardizerModel.of({label: labels})
         learner = GBTRegressor(
             lossType=LOSSES[self.loss], predictionCol=_OUTPUT, **self.boosting.tree_options()
         )
-        with _training_set(features, prepared, n, scaler.scaled(label).alias(_LABEL)) as training:
+        target = scaler.scaled(label).alias(_LABEL)
+        with _training_set(features, prepared, labels.n, target) as training:
             return BoostedRegressionModel(self, features, scaler, learner.fit(training))
 
 
@@ -200,8 +204,10 @@ def _training_set(
     busy = min(n // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     tasks = max(_MIN_TASKS, busy, math.ceil(n / _MAX_ROWS_PER_TASK))
     key = column(features.settings.order)
-    laid_out = prepared.repartition(tasks, key).sortWithinPartitions(key)
-    with cached(laid_out.select(_vector(features), *targets)) as training:
+    # Each of the many tree jobs ships the plan behind the rows, so that plan is cut short first.
+    stored = materialize(prepared.select(key, FEATURES, *targets))
+    laid_out = stored.repartition(tasks, key).sortWithinPartitions(key)
+    with cached(laid_out.select(_vector(features), *stored.columns[2:])) as training:
         yield training
 
 

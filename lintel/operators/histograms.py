@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.values import column, constant, measure
+from lintel.functions.values import constant
+from lintel.operators.moments import moments_of, stack_measures
 from lintel.operators.quantiles import Quantiles, quantiles
 
 _LAYOUTS = "array<struct<column_name string, low double, high double, bins int>>"
@@ -37,8 +38,7 @@ def histograms(rows: DataFrame, names: Sequence[str], bins: int | None = None) -
     low, count = layout["low"], layout["bins"]
     span = layout["high"] - low
 
-    series = F.array(*(measure(column(name)) for name in names))
-    values = rows.select(F.posexplode(series).alias("slot", "value")).dropna()
+    values = stack_measures(rows, names)
     # ``least`` skips the null that a constant column's zero span gives.
     bin_no = F.least(F.floor(F.try_divide((F.col("value") - low) * count, span)), count - 1)
     filled = values.select("slot", bin_no.cast("int").alias("bin_no"), F.lit(1).alias("n_rows"))
@@ -73,9 +73,8 @@ def _layout(name: str, low: float | None, high: float | None, bins: int) -> dict
 def _fixed_layouts(rows: DataFrame, names: Sequence[str], bins: int) -> list[dict]:
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
-    values = [measure(column(name)) for name in names]
-    extremes = rows.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
-    return [_layout(name, low, high, bins) for name, (low, high) in zip(names, extremes)]
+    found = moments_of(rows, names)
+    return [_layout(name, each.low, each.high, bins) for name, each in zip(names, found)]
 
 
 def _automatic_layouts(rows: DataFrame, names: Sequence[str]) -> list[dict]:

@@ -9,12 +9,12 @@ and no task holds more than a range of even the largest group.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.values import column, constant
@@ -25,7 +25,9 @@ RANGE = "_range"
 RANGES_PER_TASK = 8
 SAMPLES_PER_RANGE = 16
 
-_IS_DATA = "_is_data"
+_CARRY_FOR = "_carry_for"
+_EARLIER = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # ``monotonically_increasing_id`` keeps the position within a task in this many low bits.
 _ROW_BITS = 33
@@ -51,6 +53,12 @@ class Ranges:
         cuts = values.sample(fraction, seed=0).agg(quantiles).first()[0] or []
         return cls(sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0])
 
+    @classmethod
+    def of_hashes(cls, spark: SparkSession) -> Ranges:
+        """Cuts for 64-bit hashes of a unique key, which are spread evenly without a look at them."""
+        wanted = RANGES_PER_TASK * shuffle_partitions(spark)
+        return cls([2.0**64 * (step / wanted - 0.5) for step in range(1, wanted)])
+
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
         """Add the ``RANGE`` column, which never falls as ``order`` rises."""
         splits = [-math.inf, *self.cuts, math.inf]
@@ -59,74 +67,86 @@ class Ranges:
         return cut.withColumn(RANGE, F.col("_bucket").cast("int")).drop("_order", "_bucket")
 
 
-@dataclass(frozen=True)
-class Tally:
-    """Sums to take within the groups of ``by``, as output names mapped to per-row amounts.
-
-    ``before`` sums the group's earlier rows and ``overall`` all of its rows.
+def running_totals(
+    rows: DataFrame,
+    order: Sequence[str],
+    groupings: Mapping[str, Sequence[str]],
+    *,
+    before: Mapping[str, Column],
+    overall: Mapping[str, Column] | None = None,
+    ranges: Ranges | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add one struct of sums per grouping. All groupings share a single shuffle of the rows.
+
+    Args:
+        order: columns that tell the rows of a group apart; the first is numeric and never missing.
+        groupings: the name of each struct and the columns it groups by. Null is a group too.
+        before: struct fields that sum an amount over the group's earlier rows.
+        overall: struct fields that sum an amount over all rows of the group.
+        ranges: cuts of the order; pass them if ``rows`` is costly and a cheaper frame will do.
+        hot: the hot keys of the only grouping. The other groups then stay whole and need no carry
+            rows, which pays when there are very many small ones.
     """
+    overall = overall or {}
+    ranged = (ranges or Ranges.of(rows, order[0])).assign(rows, order[0])
+    spread = [RANGE]
+    if hot is not None:
+        if [list(by) for by in groupings.values()] != [list(hot.keys)]:
+            raise ValueError("hot keys must be those of the only grouping")
+        ranged = ranged.withColumn(RANGE, F.when(hot.is_hot(), F.col(RANGE)))
+        spread += hot.keys
 
-    by: Sequence[str] = ()
-    before: Mapping[str, Column] = field(default_factory=dict)
-    overall: Mapping[str, Column] = field(default_factory=dict)
+    ranged = ranged.withColumns({_amount(name): each for name, each in {**before, **overall}.items()})
+    carries = _carry_rows(ranged, list(groupings.values()), before, overall)
+    combined = ranged.unionByName(carries, allowMissingColumns=True).repartition(*map(column, spread))
+    carry = F.col(_CARRY_FOR)
 
-    @property
-    def amounts(self) -> dict[str, Column]:
-        return {**self.before, **self.overall}
+    def sums(number: int, by: Sequence[str]) -> Column:
+        group = Window.partitionBy(RANGE, *map(column, by))
+        group = group.orderBy(carry.asc_nulls_last(), *map(column, order))
 
+        def total(name: str, frame: tuple[int, int]) -> Column:
+            amount = F.when(carry.isNull() | (carry == number), F.col(_amount(name)))
+            return F.coalesce(F.sum(amount).over(group.rowsBetween(*frame)), F.lit(0)).alias(name)
 
-def running_totals(
-    rows: DataFrame, order: Sequence[str], tallies: Sequence[Tally], ranges: Ranges | None = None
+        earlier = [total(name, _EARLIER) for name in before]
+        return F.struct(*earlier, *(total(name, _WHOLE) for name in overall))
+
+    structs = {name: sums(number, by) for number, (name, by) in enumerate(groupings.items())}
+    totalled = combined.withColumns(structs).where(carry.isNull())
+    return totalled.select(*map(column, [*rows.columns, *groupings]))
+
+
+def _amount(name: str) -> str:
+    return f"_amount_{name}"
+
+
+def _carry_rows(
+    ranged: DataFrame, groupings: list[Sequence[str]], before: Collection[str], overall: Collection[str]
 ) -> DataFrame:
-    """Add the sums that ``tallies`` describe. Several groupings share one shuffle of the rows.
+    """Per grouping, group and range: what the group holds in earlier and in all other ranges."""
+    keys = list(dict.fromkeys(name for by in groupings for name in by))
+    amounts = [_amount(name) for name in (*before, *overall)]
 
-    ``order`` must tell the rows of a group apart; its first column is numeric and never missing.
-    Null is a group of its own. Pass ``ranges`` if ``rows`` is costly and a cheaper frame has
-    similar order values.
-    """
-    ranged = (ranges or Ranges.of(rows, order[0])).assign(rows, order[0])
-    spread = [F.col(RANGE)]
-    if len(tallies) == 1 and tallies[0].by:
-        # With one grouping, ordinary groups fit a task whole and need no carry rows.
-        hot = HotKeys.of(rows, tallies[0].by)
-        ranged = ranged.withColumn(RANGE, F.when(hot.is_hot(), F.col(RANGE)))
-        spread += map(column, tallies[0].by)
-
-    amounts = {name: amount for tally in tallies for name, amount in tally.amounts.items()}
-    ranged = ranged.withColumns({**amounts, _IS_DATA: F.lit(True)})
-    combined = ranged
-    for tally in tallies:
-        combined = combined.unionByName(_carry_rows(ranged, tally), allowMissingColumns=True)
-
-    sums = {}
-    for tally in tallies:
-        group = Window.partitionBy(RANGE, *map(column, tally.by))
-        group = group.orderBy(_IS_DATA, *map(column, order))
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums |= {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in tally.before}
-        sums |= {name: F.sum(name).over(whole) for name in tally.overall}
-    return combined.repartition(*spread).withColumns(sums).where(_IS_DATA).drop(RANGE, _IS_DATA)
-
-
-def _carry_rows(ranged: DataFrame, tally: Tally) -> DataFrame:
-    """Per group and range, what the group holds in earlier ranges and in all other ranges."""
-    by = [column(name) for name in tally.by]
+    def group_of(number: int, by: Sequence[str]) -> Column:
+        own_keys = (F.when(F.lit(name in by), column(name)).alias(name) for name in keys)
+        return F.struct(F.lit(number).alias(_CARRY_FOR), *own_keys)
+
+    groups = F.inline(F.array(*(group_of(*entry) for entry in enumerate(groupings))))
+    identity = [F.col(_CARRY_FOR), *map(column, keys)]
     totals = (
-        ranged.where(F.col(RANGE).isNotNull())
-        .groupBy(RANGE, *by)
-        .agg(*(F.sum(name).alias(name) for name in tally.amounts))
+        ranged.where(F.isnotnull(RANGE))
+        .select(RANGE, groups, *amounts)
+        .groupBy(RANGE, *identity)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
     )
     # This window sees one row per range, however many rows the group has.
-    group = Window.partitionBy(*by).orderBy(RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return totals.select(
-        RANGE,
-        *by,
-        *(F.sum(name).over(earlier).alias(name) for name in tally.before),
-        *((F.sum(name).over(whole) - F.col(name)).alias(name) for name in tally.overall),
-        F.lit(False).alias(_IS_DATA),
+    group = Window.partitionBy(*identity).orderBy(RANGE)
+    earlier, whole = group.rowsBetween(*_EARLIER), group.rowsBetween(*_WHOLE)
+    return totals.withColumns(
+        {amount: F.sum(amount).over(earlier) for amount in map(_amount, before)}
+        | {amount: F.sum(amount).over(whole) - F.col(amount) for amount in map(_amount, overall)}
     )
 
 

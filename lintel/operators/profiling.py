@@ -11,7 +11,9 @@ from pyspark.sql.types import BooleanType, IntegralType
 from lintel.functions.statistics import moments
 from lintel.functions.values import all_of, column, constant, measure, small_frame
 from lintel.operators.columns import NUMERIC, columns_of_type, nan_to_null
+from lintel.operators.moments import moments_of
 from lintel.operators.quantiles import grouped_quantiles, quantiles
+from lintel.workspace import run_concurrently
 
 NAMED_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
@@ -28,16 +30,23 @@ def describe(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     names = columns_of_type(rows, NUMERIC) if names is None else names
     if not names:
         raise ValueError("there is no numeric column to describe")
-    found = quantiles(rows, names, tuple(NAMED_QUARTILES.values()))
-
-    def line(name: str) -> Column:
-        quartiles = [
-            F.lit(found[name].at[p]).cast("double").alias(out) for out, p in NAMED_QUARTILES.items()
-        ]
-        return F.struct(F.lit(name).alias("column_name"), *moments(measure(column(name))), *quartiles)
-
-    lines = rows.agg(F.array(*map(line, names)).alias("lines"))
-    return lines.select(F.inline("lines")).select("column_name", *STATISTICS)
+    simple, ordered = run_concurrently(
+        rows.sparkSession, lambda: moments_of(rows, names), lambda: quantiles(rows, names)
+    )
+    lines = [
+        {
+            "column_name": name,
+            "n": found.n,
+            "mean": found.mean,
+            "std": found.sample_deviation,
+            "min_value": found.low,
+            **{label: ordered[name].at[p] for label, p in NAMED_QUARTILES.items()},
+            "max_value": found.high,
+        }
+        for name, found in zip(names, simple)
+    ]
+    doubles = ", ".join(f"{name} double" for name in STATISTICS[1:])
+    return small_frame(rows.sparkSession, lines, f"column_name string, n bigint, {doubles}")
 
 
 def describe_by(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:

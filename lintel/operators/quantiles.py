@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from lintel.functions.statistics import magnitude_cell
 from lintel.functions.values import any_of, column, constant, measure
-from lintel.operators.ordering import Ranges, Tally, running_totals
+from lintel.operators.moments import stack_measures
+from lintel.operators.ordering import Ranges, running_totals
+from lintel.operators.skew import HotKeys
+from lintel.workspace import run_concurrently
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUBCELLS = 2**16
@@ -107,10 +110,10 @@ def _interpolate(low: float, high: float, share: float) -> float:
 
 
 def _histogram(
-    rows: DataFrame, series: Sequence[Column], cell_of: Callable[[Column, Column], Column]
+    rows: DataFrame, series: Sequence[str | Column], cell_of: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """Per series (``slot``) and cell: ``low``, ``high``, ``n``, ``before`` and the ``total``."""
-    values = rows.select(F.posexplode(F.array(*series)).alias("slot", "value")).dropna()
+    values = stack_measures(rows, series)
     cells = values.groupBy("slot", cell_of(F.col("slot"), F.col("value"))).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
     )
@@ -125,8 +128,7 @@ def _histogram(
 def _first_cells(
     rows: DataFrame, names: Sequence[str], probabilities: Sequence[float]
 ) -> tuple[dict[str, int], list[_Cell]]:
-    series = [measure(column(name)) for name in names]
-    cells = _histogram(rows, series, lambda _, value: magnitude_cell(value))
+    cells = _histogram(rows, names, lambda _, value: magnitude_cell(value))
     first, end = F.col("before"), F.col("before") + F.col("n")
     positions = [(F.col("total") - 1) * float(p) for p in probabilities]
     found = cells.where(any_of((at > first - 1) & (at < end) for at in positions)).collect()
@@ -171,16 +173,27 @@ def grouped_quantiles(
     keys = [column(key) for key in by]
     values = rows.select(*keys, measure(column(name)).alias("_value")).dropna(subset=["_value"])
     counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))
-    tally = Tally(by, before={"_before": F.col("_n")}, overall={"_total": F.col("_n")})
-    ranked = running_totals(counts, ["_value"], [tally], Ranges.of(values, "_value"))
+    ranges, hot = run_concurrently(
+        rows.sparkSession, lambda: Ranges.of(values, "_value"), lambda: HotKeys.of(values, by)
+    )
+    n, before, total = F.col("_n"), F.col("_group.before"), F.col("_group.total")
+    ranked = running_totals(
+        counts,
+        ["_value"],
+        {"_group": by},
+        before={"before": n},
+        overall={"total": n},
+        ranges=ranges,
+        hot=hot,
+    )
 
     def value_at(rank: Column) -> Column:
-        held = (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_n"))
-        return F.max(F.when(held, F.col("_value")))
+        return F.max(F.when((rank >= before) & (rank < before + n), F.col("_value")))
 
     def quantile(p: float) -> Column:
-        position = (F.col("_total") - 1) * float(p)
+        position = (total - 1) * float(p)
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return F.when(low == high, low).otherwise(low + (high - low) * F.max(position % 1))
+        share = F.max(position - F.floor(position))
+        return F.when(low == high, low).otherwise(low + (high - low) * share)
 
     return ranked.groupBy(*keys).agg(*(quantile(p).alias(out) for out, p in probabilities.items()))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.values import column, first_match
-from lintel.operators.ordering import Tally, number_rows, running_totals
+from lintel.operators.ordering import Ranges, number_rows, running_totals
+from lintel.workspace import run_concurrently
 
 FOLD = "fold"
 IN_HOLDOUT = "in_holdout"
@@ -54,8 +55,11 @@ def contiguous_folds(rows: DataFrame, order: str, folds: int) -> DataFrame:
 
 def stratified_folds(rows: DataFrame, order: str, label: str, folds: int) -> DataFrame:
     """Add ``fold``: unshuffled folds whose sizes differ by at most one, per class and overall."""
-    sizes = class_sizes(rows, label, order)
-    ranked = running_totals(rows, [order], [Tally([label], before={"_rank": F.lit(1)})])
+    sizes, ranked = run_concurrently(
+        rows.sparkSession,
+        lambda: class_sizes(rows, label, order),
+        lambda: _rank_within_class(rows, [order], label),
+    )
     blocks = {
         value: _block_of(F.col("_rank"), fold_sizes(n, folds, rows_before))
         for (value, n), rows_before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
@@ -89,7 +93,7 @@ def stratified_holdout(
     """
     quota = _by_class(label, holdout_sizes(class_sizes(rows, label), share)).cast("bigint")
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), column(key)))
-    ranked = running_totals(drawn, ["_draw", key], [Tally([label], before={"_rank": F.lit(1)})])
+    ranked = _rank_within_class(drawn, ["_draw", key], label, Ranges.of_hashes(rows.sparkSession))
     split = ranked.withColumns({IN_HOLDOUT: F.col("_rank") < quota, "class_holdout_size": quota})
     return split.drop("_draw", "_rank")
 
@@ -101,6 +105,13 @@ def latest_holdout(rows: DataFrame, order: str, share: float = 0.2) -> DataFrame
     return numbered.rows.withColumn(IN_HOLDOUT, F.col("_position") >= training).drop("_position")
 
 
+def _rank_within_class(
+    rows: DataFrame, order: list[str], label: str, ranges: Ranges | None = None
+) -> DataFrame:
+    counted = running_totals(rows, order, {"_rank": [label]}, before={"n": F.lit(1)}, ranges=ranges)
+    return counted.withColumn("_rank", F.col("_rank.n"))
+
+
 def _by_class(label: str, outcomes: Mapping[Any, Any]) -> Column:
     return first_match((column(label).eqNullSafe(value), each) for value, each in outcomes.items())
 
