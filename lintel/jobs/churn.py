@@ -33,7 +33,7 @@ def evaluate_on_holdout(
     target: str,
     *,
     share: float = 0.25,
-    seed: int = 42,
+    split_seed: int = 42,
     boosting: Boosting | None = None,
     notify: Notify | None = None,
 ) -> DataFrame:
@@ -44,7 +44,7 @@ def evaluate_on_holdout(
     """
     with reported("evaluate_on_holdout", notify):
         rows = _labelled(spark, subscribers)
-        split = materialize(stratified_holdout(rows, KEY, TARGET, share, seed))
+        split = materialize(stratified_holdout(rows, KEY, TARGET, share, split_seed))
         training = split.where(~F.col(IN_HOLDOUT))
         scored = churn_estimator(training, boosting).fit(training).transform(split)
         scored = scored.select(KEY, TARGET, IN_HOLDOUT, SCORE, PREDICTED)

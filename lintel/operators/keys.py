@@ -29,9 +29,15 @@ def key_problems(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def require_unique_key(rows: DataFrame, key: str) -> None:
-    """Raise ``KeyViolation``, naming the worst offenders, unless ``key`` is a primary key."""
-    worst = key_problems(rows, key).orderBy(F.desc("n_rows")).take(3)
+def require_unique_key(rows: DataFrame, key: str, stored: DataFrame | None = None) -> None:
+    """Raise ``KeyViolation``, naming the worst offenders, unless ``key`` is a primary key.
+
+    ``stored`` rows, whose keys are known to be sound, are only searched for clashes.
+    """
+    claimed = rows.select(column(key))
+    if stored is not None:
+        claimed = claimed.union(stored.select(column(key)).join(claimed, key, "left_semi"))
+    worst = key_problems(claimed, key).orderBy(F.desc("n_rows")).take(3)
     if worst:
         examples = ", ".join(f"{row.key_value} in {row.n_rows} rows" for row in worst)
         raise KeyViolation(f"{key} is null or repeated: {examples}")

@@ -56,8 +56,13 @@ REGRESSION_SCORES = """
 """
 
 
+def is_nan(name: str) -> str:
+    """Not ``isnan``, which DuckDB may fold away because Parquet statistics leave NaN out."""
+    return f"({name}::VARCHAR LIKE '%nan')"
+
+
 def without_nan(table: str, *doubles: str) -> str:
-    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    replaced = ", ".join(f"if({is_nan(name)}, NULL, {name}) AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
@@ -68,7 +73,9 @@ PAST_LISTINGS = without_nan("past_listings", *AREAS, *BUILDING_DOUBLES)
 SUBSCRIBERS = without_nan("users_churn", "monthly_charges", "total_charges")
 NEW_SUBSCRIBERS = without_nan("new_users", "monthly_charges", "total_charges")
 LABELLED = f"(SELECT * FROM {SUBSCRIBERS} WHERE target IN (0, 1))"
-PRICE_ENTRIES = "(SELECT DISTINCT * FROM price_scores WHERE price IS NOT NULL AND NOT isnan(predicted))"
+PRICE_ENTRIES = f"""(
+    SELECT DISTINCT * FROM price_scores WHERE price IS NOT NULL AND NOT {is_nan("predicted")}
+)"""
 
 UPDATED_FLATS = f"""(
     SELECT * EXCLUDE (changed_at) FROM (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from lintel.plans.common_sql import PRICE_ENTRIES, REGRESSION_SCORES
+from lintel.plans.common_sql import PRICE_ENTRIES, REGRESSION_SCORES, is_nan
 
-CHURN_ENTRIES = "(SELECT DISTINCT * FROM churn_scores WHERE target IN (0, 1) AND NOT isnan(score))"
+CHURN_ENTRIES = f"""(
+    SELECT DISTINCT * FROM churn_scores WHERE target IN (0, 1) AND NOT {is_nan("score")}
+)"""
 
 
 def rank_sum_auc(rows: str, by: str) -> str:

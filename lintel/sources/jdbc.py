@@ -19,16 +19,17 @@ from lintel.operators.keys import require_unique_key
 
 LOG = logging.getLogger(__name__)
 
-# Column types by Spark type, in standard SQL that PostgreSQL and Derby both accept.
+# PostgreSQL's column type for each Spark type. Derby differs only in its name for text.
 SQL_TYPES = {
     "boolean": "BOOLEAN",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
-    "string": "VARCHAR(32672)",
+    "string": "TEXT",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
 }
+DERBY_TYPES = SQL_TYPES | {"string": "CLOB"}
 
 
 def quote(identifier: str) -> str:
@@ -63,13 +64,11 @@ class Database:
         """The result of a query that the database runs; ``split_by`` as in ``read_table``."""
         return self._read(f"({sql}) AS result_rows", split_by)
 
-    def count_rows(self, table: str) -> int:
-        return self.read_query(f"SELECT count(*) AS n FROM {quote(table)}").collect()[0][0]
-
     def recreate_table(self, table: str, schema: StructType, key: str | None = None) -> None:
         """Drop the table if it exists and create it empty, in one transaction."""
+        types = DERBY_TYPES if self.url.startswith("jdbc:derby:") else SQL_TYPES
         definitions = [
-            f"{quote(each.name)} {SQL_TYPES[each.dataType.simpleString()]}"
+            f"{quote(each.name)} {types[each.dataType.simpleString()]}"
             + (" NOT NULL PRIMARY KEY" if each.name == key else "")
             for each in schema
         ]

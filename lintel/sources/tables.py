@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,9 +123,10 @@ class Table:
         part = self.folder.new_part()
         writer = conform(rows, schema).write.format(file_format.source)
         writer.options(**file_format.options).save(self.folder.path(part))
-        version = Version(draft.number, [*draft.parts, part], draft.made_from, draft.details)
         if self.key:
-            keys.require_unique_key(self._read(version), self.key)
+            stored = self._read(draft) if draft.parts else None
+            keys.require_unique_key(self._read(replace(draft, parts=[part])), self.key, stored)
+        version = replace(draft, parts=[*draft.parts, part])
         self.folder.publish(version)
         return version
 

@@ -1,15 +1,20 @@
-"""Helpers for comparing query results with DuckDB and for reading query plans."""
+"""Helpers for comparing results, reading query plans and interrupting jobs."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from lintel.sources.versions import VersionedFolder
+
 
 def data_dir(name: str) -> str:
     """One of the folders of test tables, such as ``sf0.01``."""
@@ -61,3 +66,31 @@ def values(rows: DataFrame, name: str, order: str = "id") -> list:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def allowed_quantiles(numbers: np.ndarray, p: float, tolerance: float = 0.001) -> tuple[float, float]:
+    """The lowest and the highest estimate of a quantile that is within ``tolerance`` in rank."""
+    ordered = np.sort(numbers)
+    position, slack = (len(ordered) - 1) * p, tolerance * len(ordered)
+    low, high = np.clip([np.floor(position - slack), np.ceil(position + slack)], 0, len(ordered) - 1)
+    return ordered[int(low)], ordered[int(high)]
+
+
+def assert_within_rank_error(estimate: float, numbers: np.ndarray, p: float) -> None:
+    low, high = allowed_quantiles(numbers, p)
+    assert low <= estimate <= high, (low, estimate, high)
+
+
+@contextmanager
+def stop_before_publishing(output: str) -> Iterator[None]:
+    """Expect the block to fail after writing the files of ``output`` but before publishing them."""
+    publish = VersionedFolder.publish
+
+    def publish_or_stop(folder, version):
+        if folder.location.endswith(f"/{output}"):
+            raise RuntimeError("stopped by the test")
+        publish(folder, version)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(VersionedFolder, "publish", publish_or_stop)
+        yield
