@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, Window
@@ -43,9 +44,14 @@ def smoothed_mean(total: Column, n: Column, prior: Column) -> Column:
     return (total + prior) / (n + 1)
 
 
-def code_for_new_rows(total: Column, n: Column, prior: Column) -> Column:
-    """The code of a category with these totals; null totals stand for an unseen category."""
-    return F.when(n >= MIN_CATEGORY_ROWS, smoothed_mean(total, n, prior)).otherwise(prior)
+def code_for_new_rows(prior: Column) -> Column:
+    """The code that a row of ``category_totals`` gives to new rows of its category."""
+    return F.when(_has_own_code(), smoothed_mean(F.col("total"), F.col("n"), prior)).otherwise(prior)
+
+
+def pooled_mean() -> Column:
+    """Aggregate of ``category_totals``: the mean label, as every column covers each row once."""
+    return F.try_divide(F.sum("total"), F.sum("n"))
 
 
 def category_totals(rows: DataFrame, names: Sequence[str], label: str, *by: str) -> DataFrame:
@@ -95,10 +101,8 @@ class TargetEncoder(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> TargetEncoderModel:
         totals = materialize(category_totals(rows, self.columns, self.label))
-        is_used = F.col("n") >= MIN_CATEGORY_ROWS
-        mean = F.try_divide(*(F.sum(F.when(F.col(SLOT) == 0, F.col(each))) for each in ("total", "n")))
-        prior, *sizes = totals.agg(mean, *_slot_bytes(len(self.columns), is_used)).first()
-        used = totals.where(is_used)
+        prior, *sizes = totals.agg(pooled_mean(), *_lookup_bytes(len(self.columns))).first()
+        used = totals.where(_has_own_code())
         return TargetEncoderModel(list(self.columns), self.label, self.order, prior, used, sizes)
 
 
@@ -154,16 +158,19 @@ def out_of_fold_codes(rows: DataFrame, names: Sequence[str], label: str, prior:
     ``prior`` comes from ``out_of_fold_prior``.
     """
     totals = out_of_fold_totals(rows, names, label).drop("own_n", "own_total")
-    used = materialize(totals.where(F.col("n") >= MIN_CATEGORY_ROWS))
-    sizes = used.agg(*_slot_bytes(len(names), F.lit(True))).first()
+    used = materialize(totals.where(_has_own_code()))
+    sizes = used.agg(*_lookup_bytes(len(names))).first()
     return _look_up_codes(rows, names, used, sizes, prior, FOLD)
 
 
-def _slot_bytes(slots: int, is_used: Column) -> list[Column]:
-    size = F.zeroifnull(F.octet_length(CATEGORY)) + _ROW_BYTES
-    return [
-        F.zeroifnull(F.sum(F.when(is_used & (F.col(SLOT) == slot), size))) for slot in range(slots)
-    ]
+def _has_own_code() -> Column:
+    return F.col("n") >= MIN_CATEGORY_ROWS
+
+
+def _lookup_bytes(slots: int) -> list[Column]:
+    """Aggregates of the totals: per column, the size of the rows that have to be looked up."""
+    size = F.when(_has_own_code(), F.zeroifnull(F.octet_length(CATEGORY)) + _ROW_BYTES)
+    return [F.zeroifnull(F.sum(F.when(F.col(SLOT) == slot, size))) for slot in range(slots)]
 
 
 def _look_up_codes(
@@ -174,21 +181,19 @@ def _look_up_codes(
     prior: Column,
     *also_on: str,
 ) -> DataFrame:
-    coded = rows
+    coded, keys = rows, [CATEGORY, *also_on]
     for slot, name in enumerate(names):
-        lookup = totals.where(F.col(SLOT) == slot).select(
-            CATEGORY, *also_on, F.col("n").alias("_n"), F.col("total").alias("_total")
-        )
+        code = code_for_new_rows(prior).alias("_code")
         joined = lookup_join(
             coded.withColumn(CATEGORY, as_category(name)),
-            lookup,
-            [CATEGORY, *also_on],
+            totals.where(F.col(SLOT) == slot).select(*keys, code),
+            keys,
             spread_by=rows.columns,
             how="left",
             match_nulls=True,
             lookup_bytes=sizes[slot],
-            skew_of=rows.withColumn(CATEGORY, as_category(name)),
+            find_hot=partial(HotKeys.of, rows.withColumn(CATEGORY, as_category(name)), keys),
         )
-        code = code_for_new_rows(F.col("_total"), F.col("_n"), prior)
-        coded = joined.withColumn(code_name(name), code).drop(CATEGORY, "_n", "_total")
+        coded = joined.withColumn(code_name(name), F.coalesce("_code", prior))
+        coded = coded.drop(CATEGORY, "_code")
     return coded

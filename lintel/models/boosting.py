@@ -26,7 +26,7 @@ from lintel.functions.values import column, measure
 from lintel.operators.moments import moments_of
 from lintel.operators.ordering import Ranges
 from lintel.operators.splits import balanced_weight, class_sizes
-from lintel.workspace import cached, materialize, run_concurrently, shared_folder
+from lintel.workspace import cached, materialized, run_concurrently, shared_folder
 
 PREDICTED = "predicted"
 SCORE = "score"
@@ -35,7 +35,7 @@ LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 
 # Every tree level is a Spark job, so tasks should be neither so small that starting them is the
 # main cost nor so large that their rows leave the cache.
-_MIN_TASKS = 2
+_MIN_TASKS = 4
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -46,11 +46,14 @@ _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
 
 @dataclass(eq=False)
 class Boosting(Stage):
-    """How the trees are grown. Without a ``step``, fewer rounds take longer steps."""
+    """How the trees are grown. Without a ``step``, fewer trees take longer steps.
 
-    rounds: int = 20
-    depth: int = 4
-    bins: int = 64
+    The defaults are for a production model. A fit runs ``rounds * depth`` Spark jobs in a row.
+    """
+
+    rounds: int = 1000
+    depth: int = 6
+    bins: int = 255
     min_leaf_rows: int = 5
     step: float | None = None
     seed: int = 42
@@ -69,6 +72,10 @@ class Boosting(Stage):
         }
 
 
+# A model for trials and reports, at about a hundredth of the cost of the default.
+BRIEF = Boosting(rounds=20, depth=4, bins=64)
+
+
 @dataclass(eq=False)
 class BoostedRegressor(Stage, Estimator):
     """Fits on the rows that have a label. ``loss`` is ``RMSE`` or ``MAE``.
@@ -184,8 +191,7 @@ def _vector(features: PreprocessorModel) -> Column:
     width = len(features.feature_names())
     if not width:
         raise ValueError("there is no feature to learn from")
-    values = (F.col(FEATURES)[slot] for slot in range(width))
-    finite = F.array(*(F.when(F.abs(value) < math.inf, value).otherwise(0.0) for value in values))
+    finite = F.transform(FEATURES, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(0.0))
     return array_to_vector(finite).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": width}})
 
 
@@ -205,10 +211,10 @@ def _training_set(
     tasks = max(_MIN_TASKS, busy, math.ceil(n / _MAX_ROWS_PER_TASK))
     key = column(features.settings.order)
     # Each of the many tree jobs ships the plan behind the rows, so that plan is cut short first.
-    stored = materialize(prepared.select(key, FEATURES, *targets))
-    laid_out = stored.repartition(tasks, key).sortWithinPartitions(key)
-    with cached(laid_out.select(_vector(features), *stored.columns[2:])) as training:
-        yield training
+    with materialized(prepared.select(key, FEATURES, *targets)) as stored:
+        laid_out = stored.repartition(tasks, key).sortWithinPartitions(key)
+        with cached(laid_out.select("*", _vector(features)).drop(key, FEATURES)) as training:
+            yield training
 
 
 def _apply(features: PreprocessorModel, trees: Model, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lintel.functions.values import column
 from lintel.operators.columns import nan_to_null, require_columns
 from lintel.operators.joins import lookup_join
+from lintel.operators.skew import HotKeys
 from lintel.workspace import materialize
 
 COPIES = "copies"
@@ -45,7 +46,18 @@ def copy_members(rows: DataFrame, key: str, groups: DataFrame | None = None) ->
     """
     if groups is None:
         groups = count_copies(rows, key)
-    repeated = materialize(groups.where(F.col(COPIES) > 1).withColumnRenamed(key, "first_key"))
-    compared = [name for name in rows.columns if name != key]
-    members = lookup_join(nan_to_null(rows), repeated, compared, spread_by=[key], match_nulls=True)
-    return members.select(column(key), "first_key", COPIES)
+    # The hash leads the join key so that rows are nearly always told apart by one number.
+    content = F.struct(*(column(name) for name in rows.columns if name != key))
+    identity = [F.xxhash64(content).alias("_hash"), content.alias("_content")]
+    on = ["_hash", "_content"]
+
+    repeated = materialize(groups.where(F.col(COPIES) > 1))
+    repeated = repeated.select(*identity, column(key).alias("first_key"), COPIES)
+    members = lookup_join(
+        nan_to_null(rows).select(column(key), *identity),
+        repeated,
+        on,
+        spread_by=[key],
+        find_hot=lambda: HotKeys.of_counts(repeated, on, F.col(COPIES)),
+    )
+    return members.drop(*on)

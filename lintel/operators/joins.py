@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.values import all_of, column
 from lintel.operators.skew import HotKeys
+from lintel.workspace import shuffle_partitions
 
 _PIECE = "_piece"
 
@@ -18,10 +19,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
-    """Whether ``rows``, of a measured or estimated size, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(rows) if size is None else size) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join hold in memory; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -33,7 +33,7 @@ def lookup_join(
     how: str = "inner",
     match_nulls: bool = False,
     lookup_bytes: int | None = None,
-    skew_of: DataFrame | None = None,
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
@@ -47,14 +47,15 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         match_nulls: whether a null key matches a null key.
         lookup_bytes: the lookup's size, if it was measured.
-        skew_of: a cheaper frame with the same keys as ``rows``, to look for hot keys in.
+        find_hot: a cheaper way to the hot keys than sampling ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = list(on)
-    broadcast = fits_broadcast(lookup, lookup_bytes)
-    if not broadcast:
-        hot = HotKeys.of(rows if skew_of is None else skew_of, on)
+    size = estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    strategy = _strategy(rows.sparkSession, size)
+    if strategy != "broadcast":
+        hot = find_hot() if find_hot else HotKeys.of(rows, on)
         if hot:
             rows, lookup = _salted(rows, lookup, hot, spread_by)
             keys.append(_PIECE)
@@ -65,17 +66,25 @@ def lookup_join(
         column(key).eqNullSafe(F.col(alias)) if match_nulls else column(key) == F.col(alias)
         for key, alias in aliases.items()
     )
-    joined = rows.join(F.broadcast(lookup) if broadcast else lookup, condition, how)
+    joined = rows.join(lookup.hint(strategy) if strategy else lookup, condition, how)
     return joined.drop(_PIECE, *aliases.values())
 
 
+def _strategy(spark: SparkSession, size: int) -> str | None:
+    """Hash the whole lookup, or else each task's share of it, if that is within the limit."""
+    limit = broadcast_limit(spark)
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     # Equal values hash alike only if their types agree; one that does not convert matches nothing.
     for key in hot.keys:
         wanted = rows.schema[key].dataType
-        if lookup.schema[key].dataType != wanted:
+        if lookup.schema[key].dataType.simpleString() != wanted.simpleString():
             converted = column(key).try_cast(wanted)
             lookup = lookup.where(converted.eqNullSafe(column(key))).withColumn(key, converted)
     pieces = hot.piece_count()

@@ -25,18 +25,23 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys would fill more than a quarter of a shuffle task.
+        """Estimate from a sample, which only decides where rows go and never what a result holds."""
+        sample = rows.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
+        return cls.of_counts(sample, keys, F.lit(1))
 
-        At most four keys per task can be that large, which bounds what is collected. The sample
-        only decides where rows are sent, never which rows are in a result.
+    @classmethod
+    def of_counts(cls, counted: DataFrame, keys: Sequence[str], count: Column) -> HotKeys:
+        """The keys that would fill more than a quarter of a shuffle task, from their row counts.
+
+        At most four keys per task can be that large, which bounds what is collected.
         """
-        slots = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        sample = rows.select(_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1)
-        counts = dict(largest.collect())
-        total = counts.pop(None, 0)
-        pieces = {key: math.ceil(count * slots / total) for key, count in counts.items()}
-        return cls(keys, {key: count for key, count in pieces.items() if count > 1})
+        slots = PIECES_PER_TASK * shuffle_partitions(counted.sparkSession)
+        hashed = counted.select(_hash(keys).alias("key"), count.alias("n"))
+        totals = hashed.rollup("key").agg(F.sum("n").alias("n"))
+        largest = dict(totals.orderBy(F.desc("n")).take(slots + 1))
+        total = largest.pop(None, 0)
+        pieces = {key: math.ceil(n * slots / total) for key, n in largest.items()}
+        return cls(keys, {key: n for key, n in pieces.items() if n > 1})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -19,6 +19,7 @@ from lintel.jobs import churn, pricing
 from lintel.listings import FLAT_ID, PRICE, STRICT_RULES
 from lintel.operators.cleaning import clean
 from lintel.operators.metrics import regression_scores, roc_auc_of_counts
+from lintel.operators.ordering import Ranges
 from lintel.operators.splits import FOLD, contiguous_folds, stratified_folds
 from lintel.plans.common import comparable_listings
 from lintel.plans.splits import FOLDS
@@ -92,10 +93,15 @@ def churn_features_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly cleaned listings as indicators, target codes and scaled measures."""
-    rows = clean(comparable_listings(spark, data_dir), FLAT_ID, STRICT_RULES["mid"]).survivors()
-    roles = infer_roles(rows, ["boolean", "integer"], exclude=[FLAT_ID, PRICE])
+    cleaned = clean(comparable_listings(spark, data_dir), FLAT_ID, STRICT_RULES["mid"])
+    rows = cleaned.survivors()
+    roles, ranges = run_concurrently(
+        spark,
+        lambda: infer_roles(rows, ["boolean", "integer"], exclude=[FLAT_ID, PRICE]),
+        lambda: Ranges.of(cleaned.groups, FLAT_ID),
+    )
     features = Preprocessor.for_roles("indicated", roles, PRICE, FLAT_ID).fit(rows)
-    return features.to_long(features.transform_training(rows), FLAT_ID).drop("feature_pos")
+    return features.to_long(features.transform_training(rows, ranges), FLAT_ID).drop("feature_pos")
 
 
 def out_of_fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def cross_validate_churn_encoders(spark: SparkSession, data_dir: str) -> DataFra
     counts = totals.select(
         constant(MANY_VALUED, "array<string>")[F.col(SLOT)].alias("column_name"),
         FOLD,
-        target_encoding.code_for_new_rows(F.col("total"), F.col("n"), prior).alias("score"),
+        target_encoding.code_for_new_rows(prior).alias("score"),
         positives.alias("n_positive"),
         (F.col("own_n") - positives).alias("n_negative"),
     )

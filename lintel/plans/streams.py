@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.jobs import pricing
+from lintel.models.boosting import BRIEF
 from lintel.schemas import SOURCE_TABLES
 from lintel.sources.inputs import location_of, read_table
 from lintel.sources.tables import Table
@@ -49,7 +50,9 @@ def price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, training = scratch_folder(spark), read_table(spark, data_dir, "past_listings")
     model, target = f"{folder}/model", f"{folder}/stream"
     _, updates = run_concurrently(
-        spark, lambda: pricing.fit_price_model(spark, training, model), lambda: _updates(spark, data_dir)
+        spark,
+        lambda: pricing.fit_price_model(spark, training, model, boosting=BRIEF),
+        lambda: _updates(spark, data_dir),
     )
     buildings = read_table(spark, data_dir, "buildings")
     flats.price_updates(updates, buildings, model, target).awaitTermination()

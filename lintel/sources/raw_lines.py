@@ -38,8 +38,8 @@ def body_lines(lines: DataFrame, headers: DataFrame, names: Sequence[str] = ())
     """The lines after each header, with their ``fields`` and their ``kind``.
 
     The kind is the first that applies: ``blank``, ``header`` (a repeat of it), ``malformed``
-    (another field count) or ``data``. ``named`` holds the fields that the file's header gives
-    the ``names``; a name that it lacks or an empty field gives null.
+    (another field count) or ``data``. ``named`` holds the fields in the order of ``names``, by the
+    file's header; a name that the header lacks or an empty field gives null.
     """
     header_names = _fields("header_text")
     positions = F.transform(
@@ -54,12 +54,9 @@ def body_lines(lines: DataFrame, headers: DataFrame, names: Sequence[str] = ())
         (F.col("line_text") == F.col("header_text"), "header"),
         (F.size("fields") != F.col("width"), "malformed"),
     ]
-    named = [
-        F.nullif(F.get("fields", F.col("positions")[slot]), F.lit("")).alias(name)
-        for slot, name in enumerate(names)
-    ]
-    kind = first_match(kinds, "data").alias("kind")
-    return body.select(*LINE_COLUMNS, "fields", kind, F.struct(*named).alias("named"))
+    named = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
+    kind = first_match(kinds, "data")
+    return body.select(*LINE_COLUMNS, "fields", kind.alias("kind"), named.alias("named"))
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, schema: StructType) -> DataFrame:
@@ -69,13 +66,15 @@ def parse_lines(lines: DataFrame, headers: DataFrame, schema: StructType) -> Dat
     its ``failed_column``. Only bad lines keep their ``line_text``.
     """
     body = body_lines(lines.where(F.col("line_text") != ""), headers, schema.names)
-    texts = {name: F.col("named")[name] for name in schema.names}
+    texts = {name: F.col("named")[slot] for slot, name in enumerate(schema.names)}
     typed = body.withColumns(
         {field.name: parse_number(texts[field.name], field.dataType) for field in schema}
     )
-    unreadable = first_match(
-        (text.isNotNull() & column(name).isNull(), name) for name, text in texts.items()
-    )
+    # As a loop over arrays, this check stays out of the generated method that parses the numbers,
+    # which would otherwise grow too large for the JVM to compile.
+    unset = F.array(*(F.when(column(name).isNull(), name) for name in schema.names))
+    faults = F.zip_with("named", unset, lambda text, name: F.when(text.isNotNull(), name))
+    unreadable = F.get(F.array_compact(faults), 0)
     reason = first_match(
         [
             (F.col("kind") == "malformed", "wrong_field_count"),

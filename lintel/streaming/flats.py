@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lintel import listings, schemas
 from lintel.features.stage import load_stage
 from lintel.functions.values import first_match
+from lintel.jobs.loading import quarantine_keyless
 from lintel.listings import FLAT_ID, PRICE, UPDATE_VERSION
 from lintel.models.boosting import PREDICTED
 from lintel.operators.columns import NUMERIC, columns_of_type, nan_to_null
@@ -73,17 +74,17 @@ def keep_flats_current(
 ) -> StreamingQuery:
     """Merge changes into a table that starts as ``flats``; a late message never undoes a newer one.
 
-    Every delivery of an update without a flat goes to ``<target>/quarantine``.
+    An update without a flat goes to ``<target>/quarantine``.
     """
     spark = updates.sparkSession
-    table, quarantine = current_flats(spark, target), _quarantine(spark, target)
+    table = current_flats(spark, target)
     table.merge(nan_to_null(flats), Load("original"))
 
     def store(batch: DataFrame, load: Load) -> None:
         run_concurrently(
             spark,
             lambda: table.merge(listings.winning_updates(batch), load),
-            lambda: quarantine.append(batch.where(F.col(FLAT_ID).isNull()), load),
+            lambda: quarantine_keyless(batch, f"{target}/quarantine"),
         )
 
     return start(nan_to_null(updates), target, store, every)

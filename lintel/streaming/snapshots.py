@@ -51,13 +51,14 @@ def load_snapshots(lines: DataFrame, target: str, every: str | None = None) -> S
         Table(spark, f"{target}/{name}") for name in ("staging", "quarantine", "report")
     )
     kind = F.col("kind")
+    fields = [F.col("named")[slot].alias(name) for slot, name in enumerate(SNAPSHOT.names)]
 
     def store(batch: DataFrame, load: Load) -> None:
         numbered = _with_line_ids(batch)
         with cached(file_headers(numbered)) as headers:
             headers.count()
             body = body_lines(numbered, headers, SNAPSHOT.names)
-            loaded = body.where(kind == "data").select("file_name", "named.*")
+            loaded = body.where(kind == "data").select("file_name", *fields)
             malformed = body.where(kind == "malformed").select("file_name", "line_text")
             run_concurrently(
                 spark,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.features.categories import CATEGORY, SLOT
-from lintel.features.target_encoding import category_totals, code_for_new_rows
+from lintel.features.target_encoding import category_totals, code_for_new_rows, pooled_mean
 from lintel.functions.statistics import moments
 from lintel.functions.values import column, constant, measure, utc_date
 from lintel.operators.metrics import regression_scores
@@ -78,6 +78,5 @@ def with_category_codes(totals: DataFrame) -> DataFrame:
 
     Codes are not stored, because every new row moves the prior and with it all of them.
     """
-    # Every column covers all rows once, so pooling the columns leaves the mean as it is.
-    prior = totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).scalar()
-    return totals.withColumn("category_code", code_for_new_rows(F.col("total"), F.col("n"), prior))
+    prior = totals.agg(pooled_mean()).scalar()
+    return totals.withColumn("category_code", code_for_new_rows(prior))

@@ -45,14 +45,27 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet in the shared folder, and read them from there.
+    """Compute ``rows`` once, into Parquet in a scratch folder, and read them from there.
 
     Unlike a cache, the copy outlives any executor, has a known size and holds no memory.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that nothing needs after the block; the copy is then removed."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        file_system, path = files.locate(rows.sparkSession, folder)
+        file_system.delete(path, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
@@ -70,7 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session divides a shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def map_concurrently(
