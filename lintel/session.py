@@ -1,4 +1,4 @@
-"""The Spark session for command-line runs and tests."""
+"""Spark sessions for the command line, for one machine and for streams."""
 
 from __future__ import annotations
 
@@ -6,16 +6,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Deliveries count once however far apart they come, so streaming state has no watermark and
+# belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Folds and micro-batches repeat their plans. These two let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "lintel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever cluster ``spark-submit`` or the Spark configuration names."""
@@ -30,6 +46,28 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        _SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
     }
     return build_session(settings={**local, **(settings or {})})
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` to read streams with, which has ``STATE_SETTINGS`` unless it sets its own.
+
+    Spark cannot merge the partitions of streaming state, so one machine gets no more than its cores.
+    """
+    settings = {**STATE_SETTINGS, **spark.conf.getAll}
+    if is_one_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings[_SHUFFLE_PARTITIONS] = str(min(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in settings.items():
+        if inherited.get(name) != value and session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lintel.session import streaming_session
 from lintel.sources.tables import Load
 from lintel.workspace import scratch_folder
 
-# Used unless the session sets them. Deliveries count once however far apart they come, so state
-# has no watermark and belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(
     stream: DataFrame,
@@ -37,14 +27,13 @@ def start(
     The checkpoint lies in ``target``, beside the tables whose batch numbers it defines. The
     query runs at the interval ``every``, or else works off what has arrived and stops.
     """
-    writer = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: store(batch, Load("stream", number)))
+        .start()
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
-        return writer.start()
 
 
 def replay(spark: SparkSession, location: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -52,26 +41,20 @@ def replay(spark: SparkSession, location: str, schema: StructType, batches: int
 
     A stream takes whole files, so a table of too few is first dealt out into more of them.
     """
-    stored = spark.read.schema(schema).parquet(location)
-    files = len(stored.inputFiles())
-    if files < batches:
-        location = f"{scratch_folder(spark)}/arrivals"
-        dealt = stored.withColumn("arrival", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
-        dealt.write.partitionBy("arrival").parquet(location)
-        files = len(spark.read.schema(schema).parquet(location).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
-    reader = spark.readStream.schema(schema)
+    read = spark.read.schema(schema).parquet
+    if len(read(location).inputFiles()) < batches:
+        location = _deal_out(read(location), batches)
+    per_batch = math.ceil(len(read(location).inputFiles()) / batches)
+    reader = streaming_session(spark).readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True).parquet(location)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a block. A query copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _deal_out(rows: DataFrame, piles: int) -> str:
+    """Have every task deal its rows in turn into ``piles`` files; no rows give one empty file."""
+    location = f"{scratch_folder(rows.sparkSession)}/arrivals"
+    if rows.isEmpty():
+        rows.write.parquet(location)
+    else:
+        dealt = rows.withColumn("pile", F.monotonically_increasing_id() % piles)
+        dealt.write.partitionBy("pile").parquet(location)
+    return location

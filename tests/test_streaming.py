@@ -10,6 +10,7 @@ from lintel.features.preprocessing import Preprocessor
 from lintel.features.stage import save_stage
 from lintel.models.boosting import BoostedRegressor, Boosting
 from lintel.operators.columns import conform
+from lintel.session import STATE_SETTINGS, streaming_session
 from lintel.sources.inputs import location_of
 from lintel.sources.tables import Load, Table
 from lintel.streaming import batches, flats, snapshots, totals
@@ -55,7 +56,21 @@ def test_a_single_file_is_replayed_in_several_batches(spark, folder):
     stream = batches.replay(spark, location, schemas.FLATS)
     batches.start(stream, folder, lambda batch, _: sizes.append(batch.count())).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == spark.read.parquet(location).count()
-    assert all(spark.conf.get(name, None) is None for name in batches.STATE_SETTINGS)
+
+
+def test_streams_get_a_session_of_their_own(spark):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "999")
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    for name in STATE_SETTINGS:
+        caller.conf.unset(name)
+    before = caller.conf.getAll
+
+    settings = streaming_session(caller).conf.getAll
+    assert STATE_SETTINGS.items() <= settings.items()
+    assert settings["spark.sql.session.timeZone"] == "Asia/Tokyo"
+    assert int(settings["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
+    assert caller.conf.getAll == before
 
 
 def test_compaction_keeps_the_content_and_the_loads(spark, frame, folder):
