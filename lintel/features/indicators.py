@@ -92,9 +92,8 @@ def sparse_indicators(rows: DataFrame, key: str, names: Sequence[str]) -> DataFr
     dropped_so_far = constant(list(accumulate(int(size == 2) for size in sizes)), "array<int>")
 
     source = constant(list(names), "array<string>")[F.col(SLOT)]
-    features = levels.where(~F.col("level_no").isin(dropped)).select(
-        SLOT, CATEGORY, (F.col("level_no") - dropped_so_far[F.col(SLOT)]).cast("int").alias("feature_pos")
-    )
+    position = (F.col("level_no") - dropped_so_far[F.col(SLOT)]).cast("int").alias("feature_pos")
+    features = levels.where(~F.col("level_no").isin(dropped)).select(SLOT, CATEGORY, position)
     cells = stack_categories(rows, names, column(key))
     return lookup_join(cells, features, [SLOT, CATEGORY], spread_by=[key], match_nulls=True).select(
         column(key),

@@ -96,18 +96,21 @@ class PreprocessorModel(Stage, Model):
 
     def transform_training(self, rows: DataFrame, ranges: Ranges | None = None) -> DataFrame:
         """Features for the rows that it was fitted on, none of which sees its own label."""
-        return self._assemble(self.encoder.transform_training(rows, ranges) if self.encoder else rows)
+        coded = self.encoder.transform_training(rows, ranges) if self.encoder else rows
+        return self._assemble(coded)
 
     def to_long(self, transformed: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and feature: ``feature_pos``, ``feature_name``, ``feature_value``."""
-        cells = transformed.select(column(key), F.posexplode(FEATURES).alias("_pos", "feature_value"))
-        name = constant(self.feature_names(), "array<string>")[F.col("_pos")]
-        position = F.col("_pos").alias("feature_pos")
-        return cells.select(column(key), position, name.alias("feature_name"), "feature_value")
+        cells = F.posexplode(FEATURES).alias("feature_pos", "feature_value")
+        name = constant(self.feature_names(), "array<string>")[F.col("feature_pos")]
+        long = transformed.select(column(key), cells)
+        return long.select(column(key), "feature_pos", name.alias("feature_name"), "feature_value")
 
     def to_wide(self, transformed: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns and one named column per feature."""
-        features = (F.col(FEATURES)[slot].alias(name) for slot, name in enumerate(self.feature_names()))
+        features = (
+            F.col(FEATURES)[slot].alias(name) for slot, name in enumerate(self.feature_names())
+        )
         return transformed.select(*map(column, kept), *features)
 
     def _transform(self, rows: DataFrame) -> DataFrame:

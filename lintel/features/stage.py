@@ -36,7 +36,9 @@ class Stage(Params, MLWritable, MLReadable):
         return _StageReader()
 
 
-def save_stage(spark: SparkSession, stage: Stage, location: str, made_from: str | None = None) -> None:
+def save_stage(
+    spark: SparkSession, stage: Stage, location: str, made_from: str | None = None
+) -> None:
     """Save ``stage`` so that it replaces the one at ``location`` in a single step."""
     folder = VersionedFolder(spark, location)
     number, part = folder.current().number + 1, folder.new_part()

@@ -46,7 +46,8 @@ def smoothed_mean(total: Column, n: Column, prior: Column) -> Column:
 
 def code_for_new_rows(prior: Column) -> Column:
     """The code that a row of ``category_totals`` gives to new rows of its category."""
-    return F.when(_has_own_code(), smoothed_mean(F.col("total"), F.col("n"), prior)).otherwise(prior)
+    own = smoothed_mean(F.col("total"), F.col("n"), prior)
+    return F.when(_has_own_code(), own).otherwise(prior)
 
 
 def pooled_mean() -> Column:
@@ -70,7 +71,7 @@ def ordered_codes(
     prior: float | None = None,
     ranges: Ranges | None = None,
 ) -> DataFrame:
-    """Add ``<name>_code`` from the earlier rows of each category, and their count ``<name>_earlier``.
+    """Add ``<name>_code`` from each category's earlier rows, and their count ``<name>_earlier``.
 
     ``prior`` is the mean label of ``rows``, if it is already known.
     """
@@ -108,7 +109,7 @@ class TargetEncoder(Stage, Estimator):
 
 @dataclass(eq=False)
 class TargetEncoderModel(Stage, Model):
-    """Adds a ``<name>_code`` per column. Use ``transform_training`` on the rows it was fitted on."""
+    """Adds a ``<name>_code`` per column. Training rows need ``transform_training`` instead."""
 
     columns: list[str]
     label: str
@@ -152,7 +153,9 @@ def out_of_fold_prior(rows: DataFrame, label: str, folds: int) -> Column:
     return constant(list(means), "array<double>")[F.col(FOLD)]
 
 
-def out_of_fold_codes(rows: DataFrame, names: Sequence[str], label: str, prior: Column) -> DataFrame:
+def out_of_fold_codes(
+    rows: DataFrame, names: Sequence[str], label: str, prior: Column
+) -> DataFrame:
     """Add ``<name>_code`` as an encoder fitted on the other folds would, without refitting.
 
     ``prior`` comes from ``out_of_fold_prior``.

@@ -1,4 +1,4 @@
-"""Column references, constants and small conversions."""
+"""Columns by name, constants and small conversions."""
 
 from __future__ import annotations
 

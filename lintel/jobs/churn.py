@@ -97,7 +97,12 @@ def fit_churn_model(
 
 
 def score_subscribers(
-    spark: SparkSession, model: str, subscribers: Source, target: str, *, notify: Notify | None = None
+    spark: SparkSession,
+    model: str,
+    subscribers: Source,
+    target: str,
+    *,
+    notify: Notify | None = None,
 ) -> DataFrame:
     """Store the saved model's churn score for every new subscriber, unseen categories included."""
     with reported("score_subscribers", notify):

@@ -32,7 +32,9 @@ UPDATE_VERSION = ("last_changed_at", "last_update_id")
 # reposted flat, and two of them also cap the price.
 LIVE_RULES = CleaningRules(bounded=PRICE, above=PRICE_FLOOR, booleans_as_integers=True)
 STRICT_RULES = {
-    "basic": CleaningRules(keep="none", bounded=PRICE, above=PRICE_FLOOR, booleans_as_integers=True),
+    "basic": CleaningRules(
+        keep="none", bounded=PRICE, above=PRICE_FLOOR, booleans_as_integers=True
+    ),
     "mid": CleaningRules(("studio",), "none", PRICE, above=800_000, below=500_000_000),
     "high": CleaningRules(("studio",), "none", PRICE, above=1_100_000, below=500_000_000),
 }
@@ -54,7 +56,7 @@ def match_buildings(
 
 
 def join_listings(flats: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Every flat with a known building, beside that building's columns, under their source names."""
+    """Every flat with a known building, beside that building's columns, under source names."""
     return match_buildings(flats.withColumnRenamed("id", FLAT_ID), buildings, FLAT_ID)
 
 

@@ -174,7 +174,8 @@ class BoostedClassificationModel(Stage, Model):
     def _transform(self, rows: DataFrame) -> DataFrame:
         scored = _apply(self.features, self.trees, rows)
         scored = scored.withColumn(SCORE, vector_to_array(F.col(_OUTPUT))[1])
-        return scored.withColumn(PREDICTED, decision(F.col(SCORE))).drop(_OUTPUT, "_margin", "_class")
+        decided = scored.withColumn(PREDICTED, decision(F.col(SCORE)))
+        return decided.drop(_OUTPUT, "_margin", "_class")
 
 
 def _prepare(preprocessor: Preprocessor, rows: DataFrame) -> tuple[PreprocessorModel, DataFrame]:

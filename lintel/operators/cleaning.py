@@ -99,7 +99,8 @@ def clean(rows: DataFrame, key: str, rules: CleaningRules) -> Cleaning:
     """
     rows = drop_columns(rows, rules.drop)
     require_columns(rows, filter(None, [rules.bounded]))
-    return Cleaning.fit(materialize(count_copies(rows.where(rules.is_in_bounds()), key)), key, rules)
+    groups = materialize(count_copies(rows.where(rules.is_in_bounds()), key))
+    return Cleaning.fit(groups, key, rules)
 
 
 def clean_variants(
@@ -113,8 +114,8 @@ def clean_variants(
     inputs = {rules.drop: drop_columns(rows, rules.drop) for rules in variants.values()}
     for rules in variants.values():
         require_columns(inputs[rules.drop], filter(None, [rules.bounded]))
-    stored = map_concurrently(spark, lambda kept: materialize(count_copies(kept, key)), inputs.values())
-    groups = dict(zip(inputs, stored))
+    counted = [count_copies(kept, key) for kept in inputs.values()]
+    groups = dict(zip(inputs, map_concurrently(spark, materialize, counted)))
     fitted = map_concurrently(
         spark, lambda rules: Cleaning.fit(groups[rules.drop], key, rules), variants.values()
     )

@@ -79,9 +79,9 @@ def judge_inserts(offered: DataFrame, stored: DataFrame, key: str, spread_by: st
         stored.select(column(key), F.lit(True).alias("taken"))
     )
     per_key = claims.groupBy(column(key)).agg(
-        F.bool_or("taken").alias("taken"), F.count("*").alias("claims")
+        F.bool_or("taken").alias("_taken"), F.count("*").alias("claims")
     )
-    conflicts = per_key.where(F.col("claims") > 1).select(column(key), F.col("taken").alias("_taken"))
+    conflicts = per_key.where(F.col("claims") > 1).drop("claims")
     judged = lookup_join(offered, conflicts, [key], spread_by=[spread_by], how="left")
     taken = F.col("_taken")
     cases = [(column(key).isNull(), "null_key"), (taken, "exists"), (~taken, "repeated")]
@@ -99,4 +99,5 @@ def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         after.select(column(key), values.alias("new")), key, "full"
     )
     kind = first_match([(old.isNull(), "added"), (new.isNull(), "removed")], "changed")
-    return paired.where(~old.eqNullSafe(new)).select(column(key), kind.alias("change_kind"), old, new)
+    differing = paired.where(~old.eqNullSafe(new))
+    return differing.select(column(key), kind.alias("change_kind"), old, new)

@@ -101,7 +101,9 @@ def estimate_roc_auc(
         return certain
     if by:
         groups = doubtful.select(*map(column, by))
-        counts = lookup_join(counts, groups, by, spread_by=["score"], how="left_semi", match_nulls=True)
+        counts = lookup_join(
+            counts, groups, by, spread_by=["score"], how="left_semi", match_nulls=True
+        )
     return certain.unionByName(roc_auc_of_counts(materialize(counts), by))
 
 

@@ -22,7 +22,8 @@ from lintel.operators.skew import HotKeys
 from lintel.workspace import materialize, shuffle_partitions
 
 RANGE = "_range"
-RANGES_PER_TASK = 8
+RANGES_PER_TASK = 16
+MAX_RANGES = 200_000
 SAMPLES_PER_RANGE = 16
 
 _CARRY_FOR = "_carry_for"
@@ -40,12 +41,12 @@ class Ranges:
     cuts: Sequence[float]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: str) -> Ranges:
-        """Choose cuts from a sample whose size depends on the number of tasks, not of rows.
+    def of(cls, rows: DataFrame, order: str, wanted: int | None = None) -> Ranges:
+        """Choose cuts from a sample whose size depends on the number of ranges, not of rows.
 
         The cuts are fixed here, once, so that a retried task sees the same ranges.
         """
-        wanted = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        wanted = wanted or _range_count(rows.sparkSession)
         values = rows.select(column(order).cast("double").alias("value"))
         fraction = min(1.0, SAMPLES_PER_RANGE * wanted / max(values.count(), 1))
         shares = constant([step / wanted for step in range(1, wanted)], "array<double>")
@@ -55,8 +56,8 @@ class Ranges:
 
     @classmethod
     def of_hashes(cls, spark: SparkSession) -> Ranges:
-        """Cuts for 64-bit hashes of a unique key, which are spread evenly without a look at them."""
-        wanted = RANGES_PER_TASK * shuffle_partitions(spark)
+        """Cuts for 64-bit hashes of a unique key, which are known to be spread evenly."""
+        wanted = _range_count(spark)
         return cls([2.0**64 * (step / wanted - 0.5) for step in range(1, wanted)])
 
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
@@ -67,6 +68,10 @@ class Ranges:
         return cut.withColumn(RANGE, F.col("_bucket").cast("int")).drop("_order", "_bucket")
 
 
+def _range_count(spark: SparkSession) -> int:
+    return min(RANGES_PER_TASK * shuffle_partitions(spark), MAX_RANGES)
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[str],
@@ -97,9 +102,10 @@ def running_totals(
         ranged = ranged.withColumn(RANGE, F.when(hot.is_hot(), F.col(RANGE)))
         spread += hot.keys
 
-    ranged = ranged.withColumns({_amount(name): each for name, each in {**before, **overall}.items()})
+    amounts = {**before, **overall}
+    ranged = ranged.withColumns({_amount(name): amount for name, amount in amounts.items()})
     carries = _carry_rows(ranged, list(groupings.values()), before, overall)
-    combined = ranged.unionByName(carries, allowMissingColumns=True).repartition(*map(column, spread))
+    combined = ranged.unionByName(carries, allowMissingColumns=True)
     carry = F.col(_CARRY_FOR)
 
     def sums(number: int, by: Sequence[str]) -> Column:
@@ -114,7 +120,7 @@ def running_totals(
         return F.struct(*earlier, *(total(name, _WHOLE) for name in overall))
 
     structs = {name: sums(number, by) for number, (name, by) in enumerate(groupings.items())}
-    totalled = combined.withColumns(structs).where(carry.isNull())
+    totalled = combined.repartition(*map(column, spread)).withColumns(structs).where(carry.isNull())
     return totalled.select(*map(column, [*rows.columns, *groupings]))
 
 
@@ -123,7 +129,10 @@ def _amount(name: str) -> str:
 
 
 def _carry_rows(
-    ranged: DataFrame, groupings: list[Sequence[str]], before: Collection[str], overall: Collection[str]
+    ranged: DataFrame,
+    groupings: list[Sequence[str]],
+    before: Collection[str],
+    overall: Collection[str],
 ) -> DataFrame:
     """Per grouping, group and range: what the group holds in earlier and in all other ranges."""
     keys = list(dict.fromkeys(name for by in groupings for name in by))

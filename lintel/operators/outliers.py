@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lintel.functions.values import all_of, column, first_match, measure, small_frame
 from lintel.operators.columns import NUMERIC, columns_of_type
 from lintel.operators.quantiles import Quantiles, quantiles
+from lintel.operators.sketches import estimate_quantiles
 
 WHISKER = 1.5
 
@@ -55,7 +56,7 @@ class Fences:
         cls, rows: DataFrame, names: Sequence[str], whisker: float = WHISKER, tolerance: float = 0.0
     ) -> Fences:
         """Fences from exact quartiles, or from estimates within a rank ``tolerance``."""
-        return cls.around(quantiles(rows, names, (0.25, 0.75), tolerance), whisker)
+        return cls.around(estimate_quantiles(rows, names, (0.25, 0.75), tolerance), whisker)
 
     @classmethod
     def around(cls, found: dict[str, Quantiles], whisker: float = WHISKER) -> Fences:

@@ -18,12 +18,6 @@ from lintel.workspace import run_concurrently
 NAMED_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
-# 2**14 registers give the distinct-count sketch a standard error of 0.8%.
-SKETCH_BITS = 14
-
-# The sketch is all but exact for tiny counts, so a larger estimate rules out two values.
-_SURELY_MORE_THAN_TWO = 8
-
 
 def describe(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``STATISTICS`` with exact quartiles per ``column_name``; all numeric columns by default."""
@@ -63,28 +57,22 @@ def profile(rows: DataFrame) -> DataFrame:
     """Per column: name, position, type, ``n_rows``, ``n_missing`` and exact ``n_distinct``."""
     values = _stack_values(nan_to_null(rows))
     present = ~all_of(F.col(name).isNull() for name in values.columns[1:])
-    seen = values.groupBy(*values.columns).count().select("column_pos", "count", present.alias("present"))
+    counted = values.groupBy(*values.columns).count()
+    seen = counted.select("column_pos", "count", present.alias("present"))
     # One empty entry per column keeps the columns of a table without rows in the result.
-    blanks = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(0), F.lit(False)
-    )
-    position = F.col("column_pos")
+    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    blanks = positions.select(F.col("id").cast("int"), F.lit(0), F.lit(False))
+    declared = constant(rows.dtypes, "array<array<string>>")[F.col("column_pos")]
     return (
         seen.union(blanks)
-        .groupBy(position)
+        .groupBy("column_pos")
         .agg(
             F.sum("count").alias("n_rows"),
             F.sum(F.when(~F.col("present"), F.col("count"))).alias("n_missing"),
             F.count_if("present").alias("n_distinct"),
         )
-        .select(
-            constant(rows.columns, "array<string>")[position].alias("column_name"),
-            position,
-            constant([kind for _, kind in rows.dtypes], "array<string>")[position].alias("data_type"),
-            "n_rows",
-            "n_missing",
-            "n_distinct",
-        )
+        .withColumns({"column_name": declared[0], "data_type": declared[1]})
+        .select("column_name", "column_pos", "data_type", "n_rows", "n_missing", "n_distinct")
     )
 
 
@@ -116,35 +104,3 @@ def distinct_counts(rows: DataFrame, names: Sequence[str]) -> dict[str, int]:
         return {}
     counts = profile(rows.select(*map(column, names))).select("column_name", "n_distinct")
     return dict(counts.collect())
-
-
-def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
-    """Per ``column_name``: exact ``n_values``, estimated ``n_distinct`` and exact ``two_valued``.
-
-    One scan builds a small sketch of every column. A second counts exactly, but only in the columns
-    that turned out to have a handful of values, so next to nothing is shuffled.
-    """
-    rows = nan_to_null(rows)
-
-    def sketch(name: str) -> Column:
-        value = column(name)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.struct(
-            F.count(value).alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("n_distinct"),
-        )
-
-    found = dict(zip(rows.columns, rows.agg(*map(sketch, rows.columns)).first()))
-    few = [name for name, each in found.items() if each.n_distinct < _SURELY_MORE_THAN_TWO]
-    exact = distinct_counts(rows, few)
-    lines = [
-        {
-            "column_name": name,
-            "n_values": each.n_values,
-            "n_distinct": exact.get(name, min(each.n_distinct, each.n_values)),
-            "two_valued": exact.get(name) == 2,
-        }
-        for name, each in found.items()
-    ]
-    ddl = "column_name string, n_values bigint, n_distinct bigint, two_valued boolean"
-    return small_frame(rows.sparkSession, lines, ddl)

@@ -48,28 +48,24 @@ class _Cell:
     before: int
     n: int
 
+    def part(self, low: float, high: float, before: int, n: int) -> _Cell:
+        """A finer cell, with ``before`` counted from the start of this one."""
+        return _Cell(self.name, low, high, self.before + before, n)
+
     def holds(self, rank: int) -> bool:
         return self.before <= rank < self.before + self.n
 
-    def settles(self, rank: int) -> bool:
-        return self.low == self.high or rank in (self.before, self.before + self.n - 1)
-
-    def value_at(self, rank: int) -> float:
-        """The value at ``rank``: exact if the cell settles it, else somewhere inside the cell."""
-        return _interpolate(self.low, self.high, (rank - self.before) / max(self.n - 1, 1))
+    def value_at(self, rank: int) -> float | None:
+        """The value at a rank that the cell holds, or ``None`` if only finer cells can tell."""
+        if self.low == self.high or rank == self.before:
+            return self.low
+        return self.high if rank == self.before + self.n - 1 else None
 
 
 def quantiles(
-    rows: DataFrame,
-    names: Sequence[str],
-    probabilities: Sequence[float] = QUARTILES,
-    tolerance: float = 0.0,
+    rows: DataFrame, names: Sequence[str], probabilities: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
-    """Quantiles of the named columns, all found in the same scans.
-
-    With a ``tolerance``, a result may be off by that share of the column's values in rank, and
-    the search stops as soon as that is guaranteed.
-    """
+    """Quantiles of the named columns, all found in the same scans."""
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"probabilities must lie between 0 and 1: {probabilities}")
     if not names:
@@ -80,13 +76,13 @@ def quantiles(
         for name, n in counts.items()
     }
 
-    values: dict[tuple[str, int], float] = {}
+    values: dict[tuple[str, int], float | None] = {}
     while cells:
         unsettled: dict[_Cell, list[int]] = {}
         for cell in cells:
             for rank in filter(cell.holds, sorted(ranks[cell.name])):
                 values[cell.name, rank] = cell.value_at(rank)
-                if not cell.settles(rank) and cell.n > tolerance * counts[cell.name]:
+                if values[cell.name, rank] is None:
                     unsettled.setdefault(cell, []).append(rank)
         cells = _finer_cells(rows, unsettled) if unsettled else []
 
@@ -156,10 +152,7 @@ def _finer_cells(rows: DataFrame, unsettled: dict[_Cell, list[int]]) -> list[_Ce
     first, end = F.col("before"), F.col("before") + F.col("n")
     wanted = constant(offsets, "array<array<bigint>>")[F.col("slot")]
     found = cells.where(F.exists(wanted, lambda rank: (rank >= first) & (rank < end))).collect()
-    return [
-        _Cell(parents[row.slot].name, row.low, row.high, parents[row.slot].before + row.before, row.n)
-        for row in found
-    ]
+    return [parents[row.slot].part(row.low, row.high, row.before, row.n) for row in found]
 
 
 def grouped_quantiles(

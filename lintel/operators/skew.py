@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate from a sample, which only decides where rows go and never what a result holds."""
+        """Estimate from a sample, which decides only where rows go, never what a result holds."""
         sample = rows.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
         return cls.of_counts(sample, keys, F.lit(1))
 
@@ -36,12 +35,10 @@ class HotKeys:
         At most four keys per task can be that large, which bounds what is collected.
         """
         slots = PIECES_PER_TASK * shuffle_partitions(counted.sparkSession)
-        hashed = counted.select(_hash(keys).alias("key"), count.alias("n"))
-        totals = hashed.rollup("key").agg(F.sum("n").alias("n"))
-        largest = dict(totals.orderBy(F.desc("n")).take(slots + 1))
-        total = largest.pop(None, 0)
-        pieces = {key: math.ceil(n * slots / total) for key, n in largest.items()}
-        return cls(keys, {key: n for key, n in pieces.items() if n > 1})
+        totals = counted.groupBy(_hash(keys).alias("key")).agg(F.sum(count).alias("n"))
+        pieces = F.ceil(F.col("n") / totals.agg(F.sum("n")).scalar() * slots)
+        found = totals.select("key", pieces.alias("pieces")).where(F.col("pieces") > 1).collect()
+        return cls(keys, dict(sorted(found, key=lambda row: -row.pieces)))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

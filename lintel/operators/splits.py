@@ -102,6 +102,8 @@ def latest_holdout(rows: DataFrame, order: str, share: float = 0.2) -> DataFrame
     """Add ``in_holdout``: true for the last ``floor(share * n)`` rows."""
     numbered = number_rows(rows, order, "_position")
     training = numbered.count - math.floor(Fraction(str(share)) * numbered.count)
+    if not 0 < training < numbered.count:
+        raise ValueError(f"a share of {share} of {numbered.count} rows leaves one side empty")
     return numbered.rows.withColumn(IN_HOLDOUT, F.col("_position") >= training).drop("_position")
 
 

@@ -28,7 +28,9 @@ def clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flats that survive each of the three strict rule sets."""
     listing_table = listings.with_table_names(source_listings(spark, data_dir))
     tables = preparation.clean_listing_variants(spark, listing_table, scratch_folder(spark))
-    narrow = {variant: rows.select(FLAT_ID, "total_area", PRICE) for variant, rows in tables.items()}
+    narrow = {
+        variant: rows.select(FLAT_ID, "total_area", PRICE) for variant, rows in tables.items()
+    }
     return stack(narrow, "variant")
 
 
@@ -39,7 +41,9 @@ def explore_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flats that survive cleaning when the quartiles are only estimated."""
-    rows = preparation.clean_listings_roughly(spark, *listing_sources(data_dir), scratch_folder(spark))
+    rows = preparation.clean_listings_roughly(
+        spark, *listing_sources(data_dir), scratch_folder(spark)
+    )
     return rows.select(FLAT_ID, "total_area", PRICE)
 
 
@@ -99,6 +103,7 @@ def reclean_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = listings.comparable(listings.join_listings(state, buildings))
         return clean(rows, FLAT_ID, LIVE_RULES).survivors()
 
-    before, after = map_concurrently(spark, survivors, [flats, listings.apply_updates(flats, updates)])
+    updated = listings.apply_updates(flats, updates)
+    before, after = map_concurrently(spark, survivors, [flats, updated])
     prices = [F.col(side)[PRICE].alias(f"{side}_price") for side in ("old", "new")]
     return differences(before, after, FLAT_ID).select(FLAT_ID, "change_kind", *prices)

@@ -58,7 +58,9 @@ FROM {LISTINGS} WINDOW equal AS (PARTITION BY {_COMPARED}) QUALIFY group_size >
 
 DISTINCT_SUBSCRIPTIONS = f"""
 SELECT first_id AS id, customer_id, target, copies
-FROM (SELECT min(id) AS first_id, count(*) AS copies, * EXCLUDE (id) FROM {SUBSCRIBERS} GROUP BY ALL)
+FROM (
+    SELECT min(id) AS first_id, count(*) AS copies, * EXCLUDE (id) FROM {SUBSCRIBERS} GROUP BY ALL
+)
 """
 
 CLEAN_EVENTS = f"""
@@ -86,7 +88,8 @@ FENCE_REPORT = f"""
 WITH {_TESTED_CELLS}
 SELECT column_name, q1, q3, low_fence, high_fence,
        count(*) FILTER (x IS NULL) AS n_null, count(*) FILTER (x < low_fence) AS n_below,
-       count(*) FILTER (x > high_fence) AS n_above, count(*) FILTER (fails AND failures = 1) AS n_only
+       count(*) FILTER (x > high_fence) AS n_above,
+       count(*) FILTER (fails AND failures = 1) AS n_only
 FROM (SELECT *, sum(fails::INT) OVER (PARTITION BY flat_id) AS failures FROM tested)
 GROUP BY ALL
 """
@@ -97,9 +100,11 @@ SELECT id AS flat_id, 'no_building' AS reason, NULL::VARCHAR AS failed_column,
        NULL::BIGINT AS kept_flat_id
 FROM flats WHERE id NOT IN (SELECT flat_id FROM {LISTINGS})
 UNION ALL
-SELECT flat_id, 'duplicate', NULL, first_flat_id FROM ({REPOST_GROUPS}) WHERE flat_id > first_flat_id
+SELECT flat_id, 'duplicate', NULL, first_flat_id
+FROM ({REPOST_GROUPS}) WHERE flat_id > first_flat_id
 UNION ALL
-SELECT flat_id, 'price', NULL, NULL FROM {deduplicated("live")} WHERE price IS NULL OR price <= 99999
+SELECT flat_id, 'price', NULL, NULL
+FROM {deduplicated("live")} WHERE price IS NULL OR price <= 99999
 UNION ALL
 SELECT flat_id, if(bool_or(x IS NULL), 'missing_value', 'outlier'),
        coalesce(min(column_name) FILTER (x IS NULL), min(column_name)), NULL
@@ -109,7 +114,8 @@ FROM tested WHERE fails GROUP BY flat_id
 CLEAN_TABLE_CHANGES = f"""
 WITH earlier AS (SELECT flat_id, price, row({_COMPARED}) AS content FROM {cleaned("live")}),
 later AS (
-    SELECT flat_id, price, row({_COMPARED}) AS content FROM {cleaned("live", listings(UPDATED_FLATS))}
+    SELECT flat_id, price, row({_COMPARED}) AS content
+    FROM {cleaned("live", listings(UPDATED_FLATS))}
 )
 SELECT coalesce(earlier.flat_id, later.flat_id) AS flat_id,
        CASE WHEN earlier.flat_id IS NULL THEN 'added'

@@ -36,9 +36,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def per_table(
-    spark: SparkSession, data_dir: str, names: Iterable[str], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The ``report`` of several source tables, made side by side and told apart by ``table_name``."""
+    """The ``report`` of several source tables, made at once and told apart by ``table_name``."""
     names = list(names)
     reports = map_concurrently(spark, lambda name: report(read_table(spark, data_dir, name)), names)
     return stack(dict(zip(names, reports)), "table_name")

@@ -6,6 +6,8 @@ route of whole-table windows and joins, so that they are an independent check.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 MEASURES = (
     "floor",
     "kitchen_area",
@@ -81,7 +83,8 @@ UPDATED_FLATS = f"""(
     SELECT * EXCLUDE (changed_at) FROM (
         SELECT id, {FLAT_VALUES}, NULL::BIGINT AS last_update_id, NULL AS changed_at FROM {FLATS}
         UNION ALL
-        SELECT flat_id, {FLAT_VALUES}, update_id, changed_at FROM {UPDATES} WHERE flat_id IS NOT NULL
+        SELECT flat_id, {FLAT_VALUES}, update_id, changed_at
+        FROM {UPDATES} WHERE flat_id IS NOT NULL
     )
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY changed_at DESC NULLS LAST, last_update_id DESC) = 1
@@ -139,7 +142,8 @@ def is_inside_fences(name: str) -> str:
 
 
 def cleaned(variant: str, rows: str = LISTINGS) -> str:
-    return f"(SELECT * FROM {priced(variant, rows)} QUALIFY {' AND '.join(map(is_inside_fences, MEASURES))})"
+    ordinary = " AND ".join(map(is_inside_fences, MEASURES))
+    return f"(SELECT * FROM {priced(variant, rows)} QUALIFY {ordinary})"
 
 
 def long_form(rows: str, names: tuple[str, ...], *kept: str) -> str:
@@ -149,5 +153,5 @@ def long_form(rows: str, names: tuple[str, ...], *kept: str) -> str:
     return f"(SELECT {', '.join((*kept, cells))} FROM {rows})"
 
 
-def union_all(statements) -> str:
+def union_all(statements: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)

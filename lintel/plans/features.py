@@ -113,7 +113,9 @@ def out_of_fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
         prior = target_encoding.out_of_fold_prior(rows, PRICE, FOLDS)
         return target_encoding.out_of_fold_codes(rows, encoded, PRICE, prior)
 
-    coded, areas = run_concurrently(spark, with_codes, lambda: scaled_out_of_fold(rows, scaled, FOLDS))
+    coded, areas = run_concurrently(
+        spark, with_codes, lambda: scaled_out_of_fold(rows, scaled, FOLDS)
+    )
     return coded.withColumns(areas).select(KEY, FOLD, *map(code_name, encoded), *areas)
 
 
@@ -149,7 +151,8 @@ def cross_validate_churn_encoders(spark: SparkSession, data_dir: str) -> DataFra
         (F.col("own_n") - positives).alias("n_negative"),
     )
     n_rows = (F.col("n_positive") + F.col("n_negative")).alias("n_rows")
-    return roc_auc_of_counts(counts, ["column_name", FOLD]).select("column_name", FOLD, n_rows, "roc_auc")
+    scored = roc_auc_of_counts(counts, ["column_name", FOLD])
+    return scored.select("column_name", FOLD, n_rows, "roc_auc")
 
 
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,14 @@ from lintel.schemas import SNAPSHOT
 
 _ENCODED = ("contract_type", "payment_method", "sales_office")
 _INDICATED = ("contract_type", "paperless", "payment_method", "line_type", "family_plan")
-_TEXTS = ("contract_type", "paperless", "payment_method", "line_type", "sales_office", "family_plan")
+_TEXTS = (
+    "contract_type",
+    "paperless",
+    "payment_method",
+    "line_type",
+    "sales_office",
+    "family_plan",
+)
 _CHARGES = ("monthly_charges", "total_charges")
 _FLAT_MEASURES = ("floor", "kitchen_area", "living_area", "rooms", "total_area")
 _LISTING_CATEGORIES = (
@@ -35,7 +42,9 @@ _LISTING_CATEGORIES = (
 )
 
 _EARLIER = "ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_OTHER_FOLDS = "ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+_OTHER_FOLDS = (
+    "ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+)
 
 _PRICED = f"(SELECT * FROM {PAST_LISTINGS} WHERE price IS NOT NULL)"
 _FOLDED = f"(SELECT *, (ntile(5) OVER (ORDER BY id) - 1)::INT AS fold FROM {_PRICED})"
@@ -48,7 +57,8 @@ def _scaled(name: str, window: str = "") -> str:
 
 def _ordered_code(name: str, label: str) -> str:
     earlier = f"OVER (PARTITION BY {name} {_EARLIER})"
-    return f"(coalesce(sum({label}) {earlier}, 0) + avg({label}) OVER ()) / (count(*) {earlier} + 1)"
+    total = f"coalesce(sum({label}) {earlier}, 0)"
+    return f"({total} + avg({label}) OVER ()) / (count(*) {earlier} + 1)"
 
 
 def _out_of_fold_code(name: str, label: str) -> str:
@@ -68,12 +78,17 @@ def _cells(rows: str, names: tuple[str, ...], kind: str, kept: str = "id") -> st
 
 
 def _feature_rows(
-    training: str, categories: tuple[str, ...], doubles: tuple[str, ...], level_order: str, new: str = ""
+    training: str,
+    categories: tuple[str, ...],
+    doubles: tuple[str, ...],
+    level_order: str,
+    new: str = "",
 ) -> str:
-    """Indicators, target codes and scaled doubles of ``training`` (id, label), or of ``new`` rows."""
+    """Indicators, codes and scaled doubles of ``training`` (id, label), or of ``new`` rows."""
     if new:
         codes = """
-            SELECT id, c.slot, c.name, if(n >= 2, (total + (FROM prior)) / (n + 1), (FROM prior)) AS x
+            SELECT id, c.slot, c.name,
+                   if(n >= 2, (total + (FROM prior)) / (n + 1), (FROM prior)) AS x
             FROM cells c LEFT JOIN (
                 SELECT slot, value, count(*) AS n, sum(label) AS total FROM seen GROUP BY ALL
             ) t ON c.slot = t.slot AND c.value IS NOT DISTINCT FROM t.value
@@ -88,7 +103,8 @@ def _feature_rows(
     levels AS (
         SELECT *, row_number() OVER (PARTITION BY slot ORDER BY {level_order} NULLS LAST) AS place,
                count(*) OVER (PARTITION BY slot) AS size
-        FROM (SELECT DISTINCT slot, value FROM seen) QUALIFY count(value) OVER (PARTITION BY slot) = 2
+        FROM (SELECT DISTINCT slot, value FROM seen)
+        QUALIFY count(value) OVER (PARTITION BY slot) = 2
     ), unseen AS (
         SELECT id FROM cells c
         ANTI JOIN levels l ON c.slot = l.slot AND c.value IS NOT DISTINCT FROM l.value
@@ -117,11 +133,13 @@ def _on_flats_scale(name: str) -> str:
     return f"({name} - (SELECT avg({name}) FROM {FLATS})) / {deviation} AS {name}"
 
 
-def _code_from_training(name: str) -> str:
-    return f"""(
-        SELECT if(count(*) >= 2, (sum(target) + (FROM prior)) / (count(*) + 1), (FROM prior))
-        FROM {LABELLED} known WHERE known.{name} IS NOT DISTINCT FROM fresh.{name}
-    ) AS {name}_code"""
+def _join_training_codes(name: str) -> str:
+    return f"""
+    LEFT JOIN (
+        SELECT {name} AS value, (sum(target) + (FROM prior)) / (count(*) + 1) AS code
+        FROM {LABELLED} GROUP BY {name} HAVING count(*) >= 2
+    ) by_{name} ON by_{name}.value IS NOT DISTINCT FROM {name}
+    """
 
 
 def _price_feature(name: str, kind: str) -> str:
@@ -137,7 +155,9 @@ _PRICE_FEATURES = [
     if field.name != "price"
 ]
 
-SCALED_UPDATES = f"SELECT update_id, {', '.join(map(_on_flats_scale, _FLAT_MEASURES))} FROM {UPDATES}"
+SCALED_UPDATES = f"""
+SELECT update_id, {", ".join(map(_on_flats_scale, _FLAT_MEASURES))} FROM {UPDATES}
+"""
 
 SUBSCRIBER_INDICATORS = f"""
 WITH cells AS {_cells("users_churn", _INDICATED, "VARCHAR")},
@@ -146,7 +166,8 @@ kept AS (
     QUALIFY count(*) OVER (PARTITION BY slot) <> 2
          OR row_number() OVER (PARTITION BY slot ORDER BY value NULLS LAST) = 2
 ), features AS (
-    SELECT *, (row_number() OVER (ORDER BY slot, value NULLS LAST) - 1)::INT AS feature_pos FROM kept
+    SELECT *, (row_number() OVER (ORDER BY slot, value NULLS LAST) - 1)::INT AS feature_pos
+    FROM kept
 )
 SELECT id, feature_pos, f.name || '_' || coalesce(f.value, 'null') AS feature_name
 FROM cells c JOIN features f ON c.slot = f.slot AND c.value IS NOT DISTINCT FROM f.value
@@ -165,7 +186,9 @@ FROM flats WHERE price > 99999
 
 NEW_SUBSCRIBER_CODES = f"""
 WITH prior AS (SELECT avg(target) FROM {LABELLED})
-SELECT id, {", ".join(map(_code_from_training, _ENCODED))} FROM new_users fresh
+SELECT id,
+       {", ".join(f"coalesce(by_{name}.code, (FROM prior)) AS {name}_code" for name in _ENCODED)}
+FROM new_users {"".join(map(_join_training_codes, _ENCODED))}
 """
 
 PRICE_FEATURES = f"SELECT id, price, {', '.join(_PRICE_FEATURES)} FROM {_PRICED}"

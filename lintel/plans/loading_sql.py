@@ -82,7 +82,8 @@ def _field(name: str) -> str:
 def _typed(name: str, kind: str) -> str:
     text = _field(name)
     if kind == "double":
-        return f"if(regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?'), try_cast({text} AS DOUBLE), NULL)"
+        number = f"try_cast({text} AS DOUBLE)"
+        return f"if(regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?'), {number}, NULL)"
     whole = f"try_cast(split_part({text}, '.', 1) AS {kind})"
     return f"if(regexp_full_match({text}, '-?[0-9]+([.]0+)?'), {whole}, NULL)"
 

@@ -17,7 +17,7 @@ from lintel.operators.columns import NUMERIC, columns_of_type
 from lintel.operators.filters import within_bounds
 from lintel.operators.histograms import histograms
 from lintel.operators.outliers import Fence
-from lintel.operators.quantiles import quantiles
+from lintel.operators.sketches import estimate_distinct_counts, estimate_quantiles
 from lintel.plans.common import comparable_listings, per_table, stack
 from lintel.sources.inputs import read_table
 from lintel.subscribers import NOT_FEATURES
@@ -49,7 +49,7 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts, and for certain which columns have two values."""
-    return per_table(spark, data_dir, ("flats", "users_churn"), profiling.estimate_distinct_counts)
+    return per_table(spark, data_dir, ("flats", "users_churn"), estimate_distinct_counts)
 
 
 def describe_price_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def describe_price_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     flats = read_table(spark, data_dir, "flats").where(listings.has_real_price())
     described = profiling.describe_by(flats.dropna(subset=["building_id"]), ["building_id"], PRICE)
     # Joining after the aggregation leaves one row per key, so the largest estate is no burden.
-    years = read_table(spark, data_dir, "buildings").select(F.col("id").alias("building_id"), "build_year")
-    return years.join(described, "building_id")
+    buildings = read_table(spark, data_dir, "buildings").withColumnRenamed("id", "building_id")
+    return buildings.select("building_id", "build_year").join(described, "building_id")
 
 
 def price_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def price_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{low} {high}": F.when(within_bounds(F.col(PRICE), low, high), F.col(PRICE))
         for low, high in product(LOW_BOUNDS, HIGH_BOUNDS)
     }
-    described = profiling.describe(read_table(spark, data_dir, "flats").withColumns(prices), list(prices))
+    flats = read_table(spark, data_dir, "flats")
+    described = profiling.describe(flats.withColumns(prices), list(prices))
     bounds = F.split("column_name", " ").cast("array<bigint>")
     return described.select(
         bounds[0].alias("low_bound"), bounds[1].alias("high_bound"), *profiling.STATISTICS
@@ -82,7 +83,8 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         return infer_roles(rows, CATEGORY_TYPES[table], excluded).to_frame(spark)
 
-    return stack(dict(zip(CATEGORY_TYPES, map_concurrently(spark, roles, CATEGORY_TYPES))), "table_name")
+    reports = map_concurrently(spark, roles, CATEGORY_TYPES)
+    return stack(dict(zip(CATEGORY_TYPES, reports)), "table_name")
 
 
 def histogram_auto_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def histograms_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and fences of every measure of the listings, to within 0.1% in rank."""
     rows = comparable_listings(spark, data_dir)
-    found = quantiles(rows, columns_of_type(rows, NUMERIC, exclude=[FLAT_ID]), tolerance=0.001)
+    found = estimate_quantiles(rows, columns_of_type(rows, NUMERIC, exclude=[FLAT_ID]))
     lines = [
         {"column_name": name, "n": each.n, "median": each.at[0.5]}
         | (asdict(Fence.around(name, each)) if each.n else {})

@@ -23,7 +23,9 @@ def _types(table: str) -> dict[str, str]:
 
 
 def _numeric(table: str) -> tuple[str, ...]:
-    return tuple(name for name, kind in _types(table).items() if kind in ("int", "bigint", "double"))
+    return tuple(
+        name for name, kind in _types(table).items() if kind in ("int", "bigint", "double")
+    )
 
 
 def _role(table: str, name: str, kind: str, candidates: tuple[str, ...]) -> str:
@@ -102,7 +104,9 @@ COLUMN_ROLES = union_all(
     if name not in _NOT_FEATURES
 )
 
-_AUTOMATIC_BINS = "ceil((hi - lo) / least(nullif(2 * iqr / n ** (1 / 3), 0), (hi - lo) / (log2(n) + 1)))"
+_AUTOMATIC_BINS = (
+    "ceil((hi - lo) / least(nullif(2 * iqr / n ** (1 / 3), 0), (hi - lo) / (log2(n) + 1)))"
+)
 
 BUILDING_SIZE_HISTOGRAM = f"""
 SELECT * EXCLUDE (column_name)

@@ -42,7 +42,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each churn model in each fold."""
     log = read_table(spark, data_dir, "churn_scores")
-    return metrics.roc_auc(log.distinct(), "target", "score", MODEL_AND_FOLD, Ranges.of(log, "score"))
+    ranges = Ranges.of(log, "score")
+    return metrics.roc_auc(log.distinct(), "target", "score", MODEL_AND_FOLD, ranges)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ CHURN_ENTRIES = f"""(
 def rank_sum_auc(rows: str, by: str) -> str:
     """The ROC AUC of ``score`` for ``target`` by the Mann-Whitney statistic, with mid-ranks."""
     return f"""
-    SELECT {by}, count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
+    SELECT {by}, count(*) FILTER (target = 1) AS n_positive,
+           count(*) FILTER (target = 0) AS n_negative,
            (sum(target * mid_rank) - n_positive * (n_positive + 1) / 2)
                / nullif(n_positive * n_negative, 0) AS roc_auc
     FROM (

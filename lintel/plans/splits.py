@@ -29,7 +29,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every labelled subscriber, the weight that makes both classes count equally."""
     rows = _labels(spark, data_dir)
-    return rows.withColumn("weight", splits.balanced_weight(TARGET, splits.class_sizes(rows, TARGET)))
+    sizes = splits.class_sizes(rows, TARGET)
+    return rows.withColumn("weight", splits.balanced_weight(TARGET, sizes))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

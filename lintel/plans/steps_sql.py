@@ -15,7 +15,13 @@ from lintel.plans.common_sql import (
 )
 from lintel.schemas import INT, SNAPSHOT
 
-_BUILDING_MEASURES = ("build_year", "building_type_int", "flats_count", "floors_total", *BUILDING_DOUBLES)
+_BUILDING_MEASURES = (
+    "build_year",
+    "building_type_int",
+    "flats_count",
+    "floors_total",
+    *BUILDING_DOUBLES,
+)
 _WIDENED = [f"{field.name}::BIGINT AS {field.name}" for field in SNAPSHOT if field.dataType == INT]
 
 RENAMED_FLATS = """

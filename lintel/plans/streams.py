@@ -41,7 +41,9 @@ def screen_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each flat change, by the price rule and by frozen outlier fences."""
     target, known = scratch_folder(spark), read_table(spark, data_dir, "flats")
     flats.screen_updates(_updates(spark, data_dir), known, target).awaitTermination()
-    accepted, rejected = (Table(spark, f"{target}/{name}").read() for name in ("accepted", "quarantine"))
+    accepted, rejected = (
+        Table(spark, f"{target}/{name}").read() for name in ("accepted", "quarantine")
+    )
     return accepted.unionByName(rejected).select("update_id", "flat_id", "verdict")
 
 

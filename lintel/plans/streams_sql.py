@@ -24,7 +24,9 @@ LISTING_HISTORY = f"SELECT update_id, {LISTING_COLUMNS} FROM {listings(_KEYED_UP
 
 CURRENT_FLATS = f"SELECT * FROM {UPDATED_FLATS}"
 
-DISTINCT_FLATS = f"SELECT min(id) AS id, {FLAT_VALUES}, count(*) AS copies FROM {FLATS} GROUP BY ALL"
+DISTINCT_FLATS = f"""
+SELECT min(id) AS id, {FLAT_VALUES}, count(*) AS copies FROM {FLATS} GROUP BY ALL
+"""
 
 UPDATE_VERDICTS = f"""
 WITH fences AS (

@@ -57,9 +57,9 @@ def is_one_machine(spark: SparkSession) -> bool:
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of ``spark`` to read streams with, which has ``STATE_SETTINGS`` unless it sets its own.
+    """A copy of ``spark`` for reading streams, with ``STATE_SETTINGS`` where it has none.
 
-    Spark cannot merge the partitions of streaming state, so one machine gets no more than its cores.
+    Spark cannot merge partitions of streaming state, so one machine gets at most one per core.
     """
     settings = {**STATE_SETTINGS, **spark.conf.getAll}
     if is_one_machine(spark):

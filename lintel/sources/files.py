@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -16,12 +17,11 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last file, by name, that matches a glob ``pattern`` in ``folder``."""
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names of what matches a glob ``pattern`` under ``folder``, from last to first."""
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
     file_system, glob = locate(spark, f"{literal}/{pattern}")
-    matches = file_system.globStatus(glob)
-    return matches[-1].getPath().toString() if matches else None
+    return (match.getPath().getName() for match in reversed(file_system.globStatus(glob) or []))
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

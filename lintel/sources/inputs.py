@@ -16,13 +16,13 @@ Source = str | DataFrame
 
 
 def read_source(spark: SparkSession, source: Source, schema: StructType | None = None) -> DataFrame:
-    """The rows of ``source`` with the declared columns and types. NaN is read as null."""
+    """The rows of ``source`` with the declared columns and types. NaN is read as null.
+
+    A declared column that the source lacks is an error, where Spark would fill it with nulls.
+    """
     if isinstance(source, str):
         table = Table(spark, source)
-        if not table.exists():
-            reader = spark.read if schema is None else spark.read.schema(schema)
-            return nan_to_null(reader.parquet(source))
-        source = table.read()
+        source = table.read() if table.exists() else spark.read.parquet(source)
     if schema is not None:
         require_columns(source, schema.names)
         source = conform(source.select(*map(column, schema.names)), schema)
@@ -36,7 +36,8 @@ def location_of(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table from a folder of source tables, with its declared schema if it has one."""
-    return read_source(spark, location_of(data_dir, name), SOURCE_TABLES.get(name))
+    reader = spark.read.schema(SOURCE_TABLES[name]) if name in SOURCE_TABLES else spark.read
+    return nan_to_null(reader.parquet(location_of(data_dir, name)))
 
 
 def content_stamp(spark: SparkSession, location: str) -> str:

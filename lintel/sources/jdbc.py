@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from lintel.functions.values import column
 from lintel.operators.columns import conform, nan_to_null
 from lintel.operators.keys import require_unique_key
+from lintel.operators.ordering import Ranges
 
 LOG = logging.getLogger(__name__)
 
@@ -56,13 +58,24 @@ class Database:
     batch_size: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A whole table; in parallel ranges of an integer column if ``split_by`` names one."""
-        return self._read(quote(table), split_by)
+    def read_table(
+        self, table: str, split_by: str | None = None, cuts: Sequence[int] | None = None
+    ) -> DataFrame:
+        """A whole table, read in parallel ranges of the integer column ``split_by``.
 
-    def read_query(self, sql: str, split_by: str | None = None) -> DataFrame:
-        """The result of a query that the database runs; ``split_by`` as in ``read_table``."""
-        return self._read(f"({sql}) AS result_rows", split_by)
+        The ranges are of equal width unless ``cuts`` says where they meet; see ``balanced_cuts``.
+        """
+        return self._read(quote(table), split_by, cuts)
+
+    def read_query(
+        self, sql: str, split_by: str | None = None, cuts: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The result of a query that the database runs, divided as in ``read_table``."""
+        return self._read(f"({sql}) AS result_rows", split_by, cuts)
+
+    def balanced_cuts(self, rows: DataFrame, key: str) -> list[int]:
+        """Cuts that give each connection a like share of these keys, however wide their gaps."""
+        return [int(cut) for cut in Ranges.of(rows, key, max(self.connections, 2)).cuts]
 
     def recreate_table(self, table: str, schema: StructType, key: str | None = None) -> None:
         """Drop the table if it exists and create it empty, in one transaction."""
@@ -94,6 +107,7 @@ class Database:
         rows = conform(rows, schema)
         require_unique_key(rows, key)
         self.recreate_table(table, schema, key)
+        stored = self.read_table(table, key, self.balanced_cuts(rows, key))
         missing = rows
         for attempt in range(1, attempts + 1):
             try:
@@ -103,10 +117,10 @@ class Database:
                 if attempt == attempts:
                     raise
                 LOG.warning("loading %s failed on attempt %d; resuming", table, attempt)
-                missing = rows.join(self.read_table(table, key).select(column(key)), key, "left_anti")
-        expected, stored = rows.count(), self.read_table(table, key).count()
-        if stored != expected:
-            raise RuntimeError(f"{table} holds {stored} rows after loading {expected}")
+                missing = rows.join(stored.select(column(key)), key, "left_anti")
+        expected, found = rows.count(), stored.count()
+        if found != expected:
+            raise RuntimeError(f"{table} holds {found} rows after loading {expected}")
 
     def upsert(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert whole rows, replacing those with the same key, in one transaction."""
@@ -128,22 +142,28 @@ class Database:
                 if _has_table(connection, staging):
                     connection.createStatement().executeUpdate(f"DROP TABLE {quote(staging)}")
 
-    def _read(self, relation: str, split_by: str | None) -> DataFrame:
-        reader, properties = self.spark.read, self._properties() | {"fetchsize": str(self.batch_size)}
-        if split_by is not None:
+    def _read(self, relation: str, split_by: str | None, cuts: Sequence[int] | None) -> DataFrame:
+        predicates = None
+        if split_by is not None and self.connections > 1:
             name = quote(split_by)
-            ends = f"SELECT min({name}) AS low, max({name}) AS high FROM {relation}"
-            low, high = self.read_query(ends).collect()[0]
-            if low != high:
-                # The outer ranges are open-ended and the first takes nulls, so no row is lost.
-                return reader.jdbc(
-                    self.url, relation, split_by, low, high, self.connections, properties=properties
-                )
-        return reader.jdbc(self.url, relation, properties=properties)
+            cuts = cuts or self._even_cuts(relation, name)
+            predicates = _range_predicates(name, sorted(set(cuts)))
+        properties = self._properties() | {"fetchsize": str(self.batch_size)}
+        return self.spark.read.jdbc(
+            self.url, relation, predicates=predicates, properties=properties
+        )
+
+    def _even_cuts(self, relation: str, name: str) -> list[int]:
+        ends = f"SELECT min({name}) AS low, max({name}) AS high FROM {relation}"
+        ((low, high),) = self.read_query(ends).fillna(0).collect()
+        return [
+            low + (high - low) * step // self.connections for step in range(1, self.connections)
+        ]
 
     def _properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "sslmode": self.ssl_mode}
-        return {name: value for name, value in given.items() if value is not None} | dict(self.options)
+        access = {name: value for name, value in given.items() if value is not None}
+        return {**access, **self.options}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -178,6 +198,12 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             _connect(spark, f"{url};drop=true", {})
 
 
+def _range_predicates(name: str, cuts: Sequence[int]) -> list[str]:
+    """Conditions of which every row meets exactly one, whatever the cuts."""
+    inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
+    return [f"({name} < {cuts[0]} OR {name} IS NULL)", *inner, f"{name} >= {cuts[-1]}"]
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     settings = getattr(spark._jvm, "java.util.Properties")()
     for name, value in properties.items():

@@ -48,13 +48,14 @@ def body_lines(lines: DataFrame, headers: DataFrame, names: Sequence[str] = ())
     )
     described = headers.withColumn("positions", positions)
     body = lookup_join(lines, described, ["file_name"], spread_by=["line_id"])
-    body = body.where(F.col("line_id") != F.col("header_id")).withColumn("fields", _fields("line_text"))
+    body = body.where(F.col("line_id") != F.col("header_id"))
+    body = body.withColumn("fields", _fields("line_text"))
     kinds = [
         (F.col("line_text") == "", "blank"),
         (F.col("line_text") == F.col("header_text"), "header"),
         (F.size("fields") != F.col("width"), "malformed"),
     ]
-    named = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
+    named = F.transform("positions", lambda at: F.nullif(F.get("fields", at), F.lit("")))
     kind = first_match(kinds, "data")
     return body.select(*LINE_COLUMNS, "fields", kind.alias("kind"), named.alias("named"))
 

@@ -84,7 +84,8 @@ class Table:
     def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         """Recreate the table and insert ``rows``, as one step; return the new content."""
         number = self.folder.current().number + 1
-        return self._read(self._add(Version(number, [], made_from, self._details(rows.schema)), rows))
+        empty = Version(number, [], made_from, self._details(rows.schema))
+        return self._read(self._add(empty, rows))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the content by ``rows`` derived from it, and remember the loads it holds."""
@@ -101,7 +102,9 @@ class Table:
             details = {**details, "loads": {**details["loads"], load.name: load.number}}
         self._add(Version(current.number + 1, current.parts, details=details), rows)
 
-    def upsert(self, rows: DataFrame, recreate: bool = False, made_from: str | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, recreate: bool = False, made_from: str | None = None
+    ) -> DataFrame:
         """Insert ``rows``, replacing stored rows on key conflict; return the new content.
 
         With ``recreate``, the table is emptied in the same step.

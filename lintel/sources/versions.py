@@ -42,8 +42,8 @@ class VersionedFolder:
         self.location = location.rstrip("/")
 
     def current(self) -> Version:
-        latest = files.last_match(self.spark, f"{self.location}/_versions", "*.json")
-        return Version(**files.read_json(self.spark, latest)) if latest else Version()
+        latest = next(files.matching_names(self.spark, self.location, "_versions/*.json"), None)
+        return self.numbered(int(latest.removesuffix(".json"))) if latest else Version()
 
     def require_current(self) -> Version:
         version = self.current()
@@ -58,6 +58,12 @@ class VersionedFolder:
         """Make ``version`` current. Fails if another writer has taken its number."""
         files.create_json(self.spark, self._version_file(version.number), asdict(version))
 
+    def superseded(self) -> list[str]:
+        """The subfolders outside the current version, including any still being written."""
+        current = self.current().parts
+        found = files.matching_names(self.spark, self.location, "data-*")
+        return [self.path(part) for part in found if part not in current]
+
     def path(self, part: str) -> str:
         return f"{self.location}/{part}"
 

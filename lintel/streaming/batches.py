@@ -12,15 +12,13 @@ from pyspark.sql.types import StructType
 
 from lintel.session import streaming_session
 from lintel.sources.tables import Load
-from lintel.workspace import scratch_folder
+from lintel.workspace import cached, scratch_folder
+
+Store = Callable[[DataFrame, Load], None]
 
 
 def start(
-    stream: DataFrame,
-    target: str,
-    store: Callable[[DataFrame, Load], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, target: str, store: Store, every: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to ``store``, with a ``Load`` that is the same if it is replayed.
 
@@ -28,7 +26,7 @@ def start(
     query runs at the interval ``every``, or else works off what has arrived and stops.
     """
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: store(batch, Load("stream", number)))
@@ -36,6 +34,23 @@ def start(
     )
 
 
+def start_stateful(
+    stream: DataFrame, target: str, store: Store, every: str | None = None, mode: str = "append"
+) -> StreamingQuery:
+    """``start`` for a stream that keeps state.
+
+    Computing a batch is what advances the state. It is therefore computed exactly once, up front,
+    whether ``store`` then reads it several times or, on a replay, not at all.
+    """
+
+    def compute_and_store(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            batch.count()
+            store(batch, load)
+
+    return start(stream, target, compute_and_store, every, mode)
+
+
 def replay(spark: SparkSession, location: str, schema: StructType, batches: int = 3) -> DataFrame:
     """The Parquet rows at ``location`` as a stream of about ``batches`` batches, for backfills.
 

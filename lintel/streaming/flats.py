@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel import listings, schemas
-from lintel.features.stage import load_stage
+from lintel.features.stage import Stage, load_stage
 from lintel.functions.values import first_match
 from lintel.jobs.loading import quarantine_keyless
 from lintel.listings import FLAT_ID, PRICE, UPDATE_VERSION
@@ -23,7 +23,7 @@ from lintel.operators.keys import latest_per_key, upsert
 from lintel.operators.outliers import Fences
 from lintel.sources.tables import Load, Table
 from lintel.sources.versions import Version, VersionedFolder
-from lintel.streaming.batches import start
+from lintel.streaming.batches import start, start_stateful
 from lintel.streaming.merged import MergedTable
 from lintel.workspace import cached, run_concurrently
 
@@ -44,18 +44,17 @@ def record_history(
     faults = [(F.col(FLAT_ID).isNull(), "null_key"), (F.col("_known").isNull(), "no_building")]
 
     def store(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            joined = listings.match_buildings(batch, marked, UPDATE_ID, "left")
-            with cached(joined.withColumn("reason", first_match(faults))) as judged:
-                sound = listings.with_table_names(judged.where(F.col("reason").isNull()))
-                faulty = judged.where(F.col("reason").isNotNull())
-                run_concurrently(
-                    spark,
-                    lambda: history.append(sound.select(*HISTORY.names), load),
-                    lambda: quarantine.append(faulty.select(*batch.columns, "reason"), load),
-                )
+        joined = listings.match_buildings(batch, marked, UPDATE_ID, "left")
+        with cached(joined.withColumn("reason", first_match(faults))) as judged:
+            sound = listings.with_table_names(judged.where(F.col("reason").isNull()))
+            faulty = judged.where(F.col("reason").isNotNull())
+            run_concurrently(
+                spark,
+                lambda: history.append(sound.select(*HISTORY.names), load),
+                lambda: quarantine.append(faulty.select(*batch.columns, "reason"), load),
+            )
 
-    return start(_delivered_once(updates), target, store, every)
+    return start_stateful(_delivered_once(updates), target, store, every)
 
 
 def current_flats(spark: SparkSession, target: str) -> MergedTable:
@@ -107,7 +106,11 @@ def collapse_reposts(flats: DataFrame, target: str, every: str | None = None) ->
     The table is the only state; a streaming aggregation would hold a second copy of all of it.
     """
     table = distinct_flats(flats.sparkSession, target)
-    return start(flats, target, lambda batch, load: table.merge(count_copies(batch, "id"), load), every)
+
+    def store(batch: DataFrame, load: Load) -> None:
+        table.merge(count_copies(batch, "id"), load)
+
+    return start(flats, target, store, every)
 
 
 def screen_updates(
@@ -132,14 +135,14 @@ def screen_updates(
     passes = F.col("verdict") == "accepted"
 
     def store(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            run_concurrently(
-                spark,
-                lambda: accepted.append(batch.where(passes), load),
-                lambda: quarantine.append(batch.where(~passes), load),
-            )
+        judged = batch.withColumn("verdict", verdict)
+        run_concurrently(
+            spark,
+            lambda: accepted.append(judged.where(passes), load),
+            lambda: quarantine.append(judged.where(~passes), load),
+        )
 
-    return start(_delivered_once(updates).withColumn("verdict", verdict), target, store, every)
+    return start_stateful(_delivered_once(updates), target, store, every)
 
 
 def price_updates(
@@ -150,18 +153,24 @@ def price_updates(
     The stream keeps to the version of the saved ``model`` that it first started with.
     """
     spark = updates.sparkSession
-    estimates, pinned = Table(spark, f"{target}/estimates"), VersionedFolder(spark, f"{target}/model")
-    if not pinned.current().number:
-        chosen = {"location": model, "version": VersionedFolder(spark, model).require_current().number}
-        pinned.publish(Version(1, details=chosen))
-    fitted = load_stage(spark, **pinned.current().details)
+    estimates = Table(spark, f"{target}/estimates")
+    fitted = _pinned_model(spark, model, f"{target}/model")
 
     def store(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            rows = listings.as_model_input(listings.match_buildings(batch, buildings, UPDATE_ID))
-            estimates.append(fitted.transform(rows).select(UPDATE_ID, FLAT_ID, PRICE, PREDICTED), load)
+        rows = listings.as_model_input(listings.match_buildings(batch, buildings, UPDATE_ID))
+        estimates.append(fitted.transform(rows).select(UPDATE_ID, FLAT_ID, PRICE, PREDICTED), load)
+
+    keyed = updates.where(F.col(FLAT_ID).isNotNull())
+    return start_stateful(_delivered_once(keyed), target, store, every)
 
-    return start(_delivered_once(updates.where(F.col(FLAT_ID).isNotNull())), target, store, every)
+
+def _pinned_model(spark: SparkSession, model: str, record: str) -> Stage:
+    """The model version named at ``record``; the first call puts the current one there."""
+    pinned = VersionedFolder(spark, record)
+    if not pinned.current().number:
+        version = VersionedFolder(spark, model).require_current().number
+        pinned.publish(Version(1, details={"location": model, "version": version}))
+    return load_stage(spark, **pinned.current().details)
 
 
 def _delivered_once(updates: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ class MergedTable:
     combined rows replace them; ``combine`` must accept its own output.
     """
 
-    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], max_parts: int = 32):
+    def __init__(
+        self, table: Table, combine: Callable[[DataFrame], DataFrame], max_parts: int = 32
+    ):
         self.table = table
         self.combine = combine
         self.max_parts = max_parts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lintel.schemas import SNAPSHOT
+from lintel.schemas import BIGINT, BOOLEAN, SNAPSHOT, TEXT, declare
 from lintel.session import streaming_session
 from lintel.sources import files
 from lintel.sources.raw_lines import body_lines, file_headers, has_layout
@@ -22,6 +22,7 @@ REPORTED_KINDS = {
     "n_header": "header",
     "n_malformed": "malformed",
 }
+REPORT = declare(file_name=TEXT, layout_ok=BOOLEAN, **dict.fromkeys(REPORTED_KINDS, BIGINT))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -48,9 +49,10 @@ def load_snapshots(lines: DataFrame, target: str, every: str | None = None) -> S
     ``<target>/quarantine`` the malformed lines and ``<target>/report`` one row per file.
     """
     spark = lines.sparkSession
-    staging, quarantine, report = (
-        Table(spark, f"{target}/{name}") for name in ("staging", "quarantine", "report")
-    )
+    staging, quarantine = (Table(spark, f"{target}/{name}") for name in ("staging", "quarantine"))
+    report = Table(spark, f"{target}/report", REPORT)
+    if not report.exists():
+        report.recreate()
     kind = F.col("kind")
     fields = [F.col("named")[slot].alias(name) for slot, name in enumerate(SNAPSHOT.names)]
 

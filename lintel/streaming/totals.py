@@ -17,7 +17,7 @@ from lintel.features.target_encoding import category_totals, code_for_new_rows,
 from lintel.functions.statistics import moments
 from lintel.functions.values import column, constant, measure, utc_date
 from lintel.operators.metrics import regression_scores
-from lintel.streaming.batches import start
+from lintel.streaming.batches import start_stateful
 from lintel.streaming.merged import AggregateTable
 
 PROFILED = ("price", "total_area", "kitchen_area", "living_area")
@@ -40,7 +40,8 @@ def profile_updates(
     name = constant(list(names), "array<string>")[F.col("slot")].alias("column_name")
     missing = F.count_if(F.col("value").isNull()).alias("n_missing")
     daily = values.groupBy("change_date", name).agg(n, missing, *statistics)
-    return start(daily, target, daily_profile(updates.sparkSession, target).merge, every, "update")
+    table = daily_profile(updates.sparkSession, target)
+    return start_stateful(daily, target, table.merge, every, "update")
 
 
 def daily_errors(spark: SparkSession, target: str) -> AggregateTable:
@@ -50,9 +51,11 @@ def daily_errors(spark: SparkSession, target: str) -> AggregateTable:
 
 def monitor_errors(log: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the regression scores of each model per UTC date, from its logged estimates."""
-    entries = log.dropDuplicates(["score_id"]).withColumn("score_date", utc_date(F.col("scored_at")))
+    day = utc_date(F.col("scored_at"))
+    entries = log.dropDuplicates(["score_id"]).withColumn("score_date", day)
     daily = regression_scores(entries, "price", "predicted", ["model_name", "score_date"])
-    return start(daily, target, daily_errors(log.sparkSession, target).merge, every, "update")
+    table = daily_errors(log.sparkSession, target)
+    return start_stateful(daily, target, table.merge, every, "update")
 
 
 def encoder_totals(spark: SparkSession, target: str) -> AggregateTable:
@@ -70,7 +73,8 @@ def total_categories(
         "n",
         "total",
     )
-    return start(totals, target, encoder_totals(rows.sparkSession, target).merge, every, "update")
+    table = encoder_totals(rows.sparkSession, target)
+    return start_stateful(totals, target, table.merge, every, "update")
 
 
 def with_category_codes(totals: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that nothing needs after the block; the copy is then removed."""
+    """Like ``materialize``, but the copy is removed when the block ends."""
     folder = scratch_folder(rows.sparkSession)
     try:
         yield _store(rows, folder)

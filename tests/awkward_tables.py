@@ -12,7 +12,16 @@ import pyarrow.parquet as pq
 from lintel.schemas import SNAPSHOT, SOURCE_TABLES
 
 NAN = float("nan")
-NEVER_NULL = {"id", "update_id", "changed_at", "score_id", "scored_at", "model_name", "fold", "event_id"}
+NEVER_NULL = {
+    "id",
+    "update_id",
+    "changed_at",
+    "score_id",
+    "scored_at",
+    "model_name",
+    "fold",
+    "event_id",
+}
 ID_COLUMNS = {"id", "flat_id", "building_id", "update_id", "score_id"}
 
 ODD_TEXTS = ["", "null", " Card", "card", "é", "é", "～", "\U0001f3e0", 'a,"b"\nc', "x.y`z"]
@@ -63,9 +72,13 @@ def _damage(rows: list[dict], dice: random.Random) -> None:
     for row in rows:
         for name, value in row.items():
             if name not in NEVER_NULL and dice.random() < 0.01:
-                row[name] = dice.choice([None, NAN, -0.0, 0.0]) if isinstance(value, float) else None
+                row[name] = dice.choice([None, NAN, -0.0, 0.0]) if isinstance(
+                    value, float
+                ) else None
             if name in ("changed_at", "scored_at") and dice.random() < 0.05:
-                row[name] = datetime(1970, 1, 1, tzinfo=UTC) - timedelta(microseconds=dice.randint(0, 1))
+                row[name] = datetime(1970, 1, 1, tzinfo=UTC) - timedelta(
+                    microseconds=dice.randint(0, 1)
+                )
 
 
 def _stretch_ids(rows: list[dict]) -> None:
@@ -122,7 +135,10 @@ def _plant_in_subscribers(rows: list[dict], dice: random.Random) -> None:
 
 def _plant_in_churn_scores(rows: list[dict], dice: random.Random) -> None:
     for row in dice.sample(rows, len(rows) // 3):
-        row.update(model_name="crowded", score=0.5 + (dice.randint(-9, 9) + 4 * (row["target"] or 0)) * 1e-13)
+        row.update(
+            model_name="crowded",
+            score=0.5 + (dice.randint(-9, 9) + 4 * (row["target"] or 0)) * 1e-13,
+        )
     rows[5]["target"] = 2
 
 

@@ -41,7 +41,9 @@ def frame(spark):
     def build(ddl, rows, session=spark):
         schema = StructType.fromDDL(ddl)
         records = [dict(zip(schema.names, row)) for row in rows]
-        return session.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+        return session.createDataFrame(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), schema
+        )
 
     return build
 

@@ -49,10 +49,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert got.equals(wanted), f"values differ in {field.name}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, folder))
-
-
 def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """The rows, or the named columns of them, sorted by all columns with nulls first."""
     chosen = rows.select(*names) if names else rows
@@ -68,11 +64,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def allowed_quantiles(numbers: np.ndarray, p: float, tolerance: float = 0.001) -> tuple[float, float]:
+def allowed_quantiles(
+    numbers: np.ndarray, p: float, tolerance: float = 0.001
+) -> tuple[float, float]:
     """The lowest and the highest estimate of a quantile that is within ``tolerance`` in rank."""
     ordered = np.sort(numbers)
     position, slack = (len(ordered) - 1) * p, tolerance * len(ordered)
-    low, high = np.clip([np.floor(position - slack), np.ceil(position + slack)], 0, len(ordered) - 1)
+    low, high = np.clip(
+        [np.floor(position - slack), np.ceil(position + slack)], 0, len(ordered) - 1
+    )
     return ordered[int(low)], ordered[int(high)]
 
 
@@ -91,6 +91,8 @@ def stop_before_publishing(output: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         publish(folder, version)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(VersionedFolder, "publish", publish_or_stop)
         yield

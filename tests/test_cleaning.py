@@ -45,7 +45,13 @@ def test_outlier_filter(numbers, given, kept):
 def test_fences_are_not_recomputed_as_rows_drop(frame):
     rows = frame("a int, b int", [(1, 1), (2, 2), (3, 3), (4, 10), (100, 20)])
     assert values(remove_outliers(rows), "a", "a") == [1, 2, 3, 4]
-    assert values(removal_passes(rows, ["a", "b"]), "removed_in_pass", "a") == [None, None, None, 2, 1]
+    assert values(removal_passes(rows, ["a", "b"]), "removed_in_pass", "a") == [
+        None,
+        None,
+        None,
+        2,
+        1,
+    ]
 
 
 def test_passes_stop_when_no_row_is_left(frame):
@@ -102,7 +108,9 @@ def test_rule_sets_are_compared_step_by_step(advertisements):
     assert tuples(report) == [("lenient", 14, 13, 11, 9, 50), ("strict", 14, 10, 6, 6, 50)]
 
 
-@pytest.mark.parametrize("rules", [{"drop": ("typo",)}, {"bounded": "typo"}, {"untested": ("typo",)}])
+@pytest.mark.parametrize(
+    "rules", [{"drop": ("typo",)}, {"bounded": "typo"}, {"untested": ("typo",)}]
+)
 def test_unknown_columns_in_the_rules_fail(advertisements, rules):
     with pytest.raises(ValueError, match="typo"):
         clean(advertisements, "id", CleaningRules(**rules))

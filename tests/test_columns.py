@@ -72,9 +72,15 @@ def test_preview_goes_by_the_order_column(frame):
 
 
 def test_dates_are_utc_in_any_session(frame, spark_without_broadcasts):
-    instants = [datetime(2024, 3, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 9, tzinfo=UTC)]
+    instants = [
+        datetime(2024, 3, 1, 23, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 9, tzinfo=UTC),
+    ]
     rows = frame("at timestamp", [(each,) for each in instants], spark_without_broadcasts)
-    assert tuples(rows.select(utc_date(F.col("at")))) == [(date(1969, 12, 31),), (date(2024, 3, 1),)]
+    assert tuples(rows.select(utc_date(F.col("at")))) == [
+        (date(1969, 12, 31),),
+        (date(2024, 3, 1),),
+    ]
 
 
 def test_small_frames_keep_values_exactly(spark):

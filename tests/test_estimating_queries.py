@@ -27,7 +27,9 @@ def test_repeated_filter_matches_a_plain_loop(tables, select):
     for number in range(1, len(left) + 1):
         tested = left.dropna(axis="columns", how="all")
         q1, q3 = tested.quantile(0.25), tested.quantile(0.75)
-        stays = (tested.ge(q1 - 1.5 * (q3 - q1)) & tested.le(q3 + 1.5 * (q3 - q1))).all(axis="columns")
+        stays = (tested.ge(q1 - 1.5 * (q3 - q1)) & tested.le(q3 + 1.5 * (q3 - q1))).all(
+            axis="columns"
+        )
         if stays.all():
             break
         expected.update(dict.fromkeys(left.index[~stays], number))
@@ -55,7 +57,9 @@ def test_rough_cleaning_differs_only_at_the_margins(tables, select):
     candidates = select(common_sql.priced("live")).set_index("flat_id")
     certain = possible = pd.Series(True, candidates.index)
     for _, numbers in candidates[list(MEASURES)].dropna(axis="columns", how="all").items():
-        (q1_low, q1_high), (q3_low, q3_high) = (allowed_quantiles(numbers.dropna(), p) for p in (0.25, 0.75))
+        (q1_low, q1_high), (q3_low, q3_high) = (
+            allowed_quantiles(numbers.dropna(), p) for p in (0.25, 0.75)
+        )
         narrow, wide = 1.5 * (q3_low - q1_high), 1.5 * (q3_high - q1_low)
         certain = certain & numbers.between(q1_high - narrow, q3_low + narrow)
         possible = possible & numbers.between(q1_low - wide, q3_high + wide)

@@ -32,7 +32,10 @@ def test_a_scaler_without_values_gives_null(frame):
 
 
 def test_only_two_levels_lose_their_first(frame):
-    rows = frame("id int, c string, n int, b boolean", [(1, "No", 10, True), (2, "Yes", 9, False), (3, "No", 10, None)])
+    rows = frame(
+        "id int, c string, n int, b boolean",
+        [(1, "No", 10, True), (2, "Yes", 9, False), (3, "No", 10, None)],
+    )
     encoded = IndicatorEncoder(["c", "n", "b"]).fit(rows).transform(rows)
     assert encoded.columns == ["id", "c_Yes", "n_10", "b_false", "b_true", "b_null"]
     assert tuples(encoded) == [(1, 0, 1, 0, 1, 0), (2, 1, 0, 1, 0, 0), (3, 0, 1, 0, 0, 1)]
@@ -47,7 +50,9 @@ def test_an_unseen_level_fails_or_gives_zeros(frame, level):
 
 
 def test_sparse_indicators_take_any_number_of_levels(spark):
-    rows = spark.range(3000).select("id", (F.col("id") % 2).alias("two"), (2999 - F.col("id")).alias("many"))
+    rows = spark.range(3000).select(
+        "id", (F.col("id") % 2).alias("two"), (2999 - F.col("id")).alias("many")
+    )
     with pytest.raises(ValueError, match="sparse_indicators"):
         IndicatorEncoder(["many"]).fit(rows)
     expected = [(n, 0, "two_1") for n in range(1, 3000, 2)]
@@ -57,7 +62,9 @@ def test_sparse_indicators_take_any_number_of_levels(spark):
 
 @pytest.fixture
 def labelled(frame):
-    return frame("id int, c string, y int", [(4, "a", 40), (2, "a", 20), (3, "b", 30), (1, "a", 10)])
+    return frame(
+        "id int, c string, y int", [(4, "a", 40), (2, "a", 20), (3, "b", 30), (1, "a", 10)]
+    )
 
 
 def test_training_rows_see_only_earlier_labels(labelled):
@@ -67,17 +74,26 @@ def test_training_rows_see_only_earlier_labels(labelled):
 
 def test_rare_and_unseen_categories_get_the_prior(frame, labelled):
     new = frame("id int, c string", list(enumerate(["a", "b", "z", None])))
-    assert values(TargetEncoder(["c"], "y", "id").fit(labelled).transform(new), "c_code") == [23.75, 25, 25, 25]
+    assert values(TargetEncoder(["c"], "y", "id").fit(labelled).transform(new), "c_code") == [
+        23.75,
+        25,
+        25,
+        25,
+    ]
 
 
 def test_out_of_fold_codes_equal_a_refit_and_ignore_their_own_labels(spark):
-    rows = spark.range(60).select("id", (F.col("id") % 3).cast("int").alias("fold"), (F.col("id") % 7).alias("c"))
+    rows = spark.range(60).select(
+        "id", (F.col("id") % 3).cast("int").alias("fold"), (F.col("id") % 7).alias("c")
+    )
     rows = rows.withColumn("y", F.sqrt("id"))
     first = F.col("fold") == 0
 
     def codes(source):
         prior = target_encoding.out_of_fold_prior(source, "y", 3)
-        return values(target_encoding.out_of_fold_codes(source, ["c"], "y", prior).where(first), "c_code")
+        return values(
+            target_encoding.out_of_fold_codes(source, ["c"], "y", prior).where(first), "c_code"
+        )
 
     refitted = TargetEncoder(["c"], "y", "id").fit(rows.where(~first)).transform(rows.where(first))
     expected = pytest.approx(values(refitted, "c_code"), rel=1e-12)
@@ -87,7 +103,11 @@ def test_out_of_fold_codes_equal_a_refit_and_ignore_their_own_labels(spark):
 
 @pytest.fixture
 def table(frame):
-    records = [(1, 1.0, 1, 3, 0, "a", 10), (2, 3.0, 2, 7, 0, "b", 20), (3, None, 3, None, 0, "c", 60)]
+    records = [
+        (1, 1.0, 1, 3, 0, "a", 10),
+        (2, 3.0, 2, 7, 0, "b", 20),
+        (3, None, 3, None, 0, "c", 60),
+    ]
     return frame("id int, area double, rooms int, flag int, same int, note string, y int", records)
 
 
@@ -102,10 +122,16 @@ def test_roles_go_by_type_and_distinct_count(table):
     [
         ("scaled", ["flag", "rooms", "same", "area"], [7, 0, 0, 1]),
         ("encoded", ["rooms", "same", "area"], [30, 20, 1]),
-        ("indicated", ["flag_3", "flag_7", "flag_null", "rooms", "same", "area"], [0, 1, 0, 30, 20, 1]),
+        (
+            "indicated",
+            ["flag_3", "flag_7", "flag_null", "rooms", "same", "area"],
+            [0, 1, 0, 30, 20, 1],
+        ),
     ],
 )
-def test_features_come_in_group_order_also_after_a_reload(spark, table, folder, recipe, names, second_row):
+def test_features_come_in_group_order_also_after_a_reload(
+    spark, table, folder, recipe, names, second_row
+):
     roles = infer_roles(table, ["integer"], exclude=["id", "y"])
     save_stage(spark, Preprocessor.for_roles(recipe, roles, "y", "id").fit(table), folder)
     reloaded = load_stage(spark, folder)
@@ -119,7 +145,9 @@ def test_the_label_cannot_be_a_feature(table):
 
 
 def test_stages_work_inside_a_spark_pipeline(labelled, folder):
-    fitted = Pipeline(stages=[TargetEncoder(["c"], "y", "id"), Standardizer(["c_code"])]).fit(labelled)
+    fitted = Pipeline(stages=[TargetEncoder(["c"], "y", "id"), Standardizer(["c_code"])]).fit(
+        labelled
+    )
     fitted.save(f"{folder}/model")
     reloaded = PipelineModel.load(f"{folder}/model")
     assert tuples(reloaded.transform(labelled)) == tuples(fitted.transform(labelled))

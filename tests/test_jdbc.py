@@ -26,14 +26,16 @@ def database(spark):
 
 @pytest.fixture
 def load(database, frame):
-    return lambda records: database.load_table(frame(DDL, records), "order", StructType.fromDDL(DDL), "id")
+    return lambda records: database.load_table(
+        frame(DDL, records), "order", StructType.fromDDL(DDL), "id"
+    )
 
 
 def test_values_come_back_however_the_read_is_divided(database, load):
     load([(77, 1, True, 1.0, None, "replaced")])
     load(RECORDS)
-    for split_by in (None, "id", "floor"):
-        assert tuples(database.read_table("order", split_by)) == RECORDS
+    for split_by, cuts in ((None, None), ("id", None), ("floor", None), ("id", [5, 0, 5, 99])):
+        assert tuples(database.read_table("order", split_by, cuts)) == RECORDS
     flagged = database.read_query('SELECT "id" FROM "order" WHERE "flag"', split_by="id")
     assert tuples(flagged) == [(0,), (2**63 - 1,)]
     assert flagged.rdd.getNumPartitions() > 1

@@ -36,11 +36,16 @@ def test_a_failing_notifier_does_not_fail_the_job():
 
 def test_ingest_reports_both_outcomes_and_keeps_the_last_good_table(spark, source, read, folder):
     runs = []
-    good = preparation.ingest_listings(spark, source("flats"), source("buildings"), folder, notify=runs.append)
+    good = preparation.ingest_listings(
+        spark, source("flats"), source("buildings"), folder, notify=runs.append
+    )
     doubled = read("flats").union(read("flats"))
     with pytest.raises(KeyViolation):
         preparation.ingest_listings(spark, doubled, source("buildings"), folder, notify=runs.append)
-    assert [(run.job, run.succeeded) for run in runs] == [("ingest_listings", True), ("ingest_listings", False)]
+    assert [(run.job, run.succeeded) for run in runs] == [
+        ("ingest_listings", True),
+        ("ingest_listings", False),
+    ]
     assert runs[0].run_id != runs[1].run_id
     assert tuples(Table(spark, folder).read()) == tuples(good)
 
@@ -56,7 +61,9 @@ def test_jobs_chain_on_the_command_line(spark, source, folder):
     model = load_stage(spark, f"{folder}/model")
     assert (model.trees.getNumTrees, model.template.loss) == (1, "MAE")
     assert "id" not in model.features.feature_names()
-    basic, mid = (dict(Table(spark, f"{folder}/strict/{name}").read().dtypes) for name in ("basic", "mid"))
+    basic, mid = (
+        dict(Table(spark, f"{folder}/strict/{name}").read().dtypes) for name in ("basic", "mid")
+    )
     assert (basic["studio"], mid["apartment"], "studio" in mid) == ("int", "boolean", False)
 
 
@@ -72,7 +79,9 @@ def test_an_append_survives_a_stop_and_a_repeat(spark, source, read, folder):
     old = tuples(flats.replace(read("flats")))
 
     def run():
-        return loading.append_new_flats(spark, source("flat_updates"), f"{folder}/flats", folder, "march")
+        return loading.append_new_flats(
+            spark, source("flat_updates"), f"{folder}/flats", folder, "march"
+        )
 
     with stop_before_publishing("flats"):
         run()
@@ -89,7 +98,10 @@ def test_an_append_survives_a_stop_and_a_repeat(spark, source, read, folder):
 def test_training_ids_start_at_one_and_a_delivery_counts_once(spark, source, folder):
     Table(spark, folder, schemas.TRAINING).recreate()
     first, again, more = (
-        tuples(loading.append_training_rows(spark, source("flats"), source("buildings"), folder, name), "id")
+        tuples(
+            loading.append_training_rows(spark, source("flats"), source("buildings"), folder, name),
+            "id",
+        )
         for name in ("march", "march", "april")
     )
     assert first == again
@@ -103,12 +115,16 @@ def test_merging_in_any_order_and_twice_gives_one_table(spark, read, folder):
     def merge(name, *deliveries):
         Table(spark, f"{folder}/{name}", schemas.CURRENT_FLATS).replace(read("flats"))
         for delivery in deliveries:
-            merged = loading.upsert_flats(spark, delivery, f"{folder}/{name}", f"{folder}/{name}-aside")
+            merged = loading.upsert_flats(
+                spark, delivery, f"{folder}/{name}", f"{folder}/{name}-aside"
+            )
         return tuples(merged), tuples(Table(spark, f"{folder}/{name}-aside").read())
 
     at_once = merge("once", updates)
     assert at_once[1]
-    assert merge("late", updates.where(newer), updates.where(~newer), updates.where(newer)) == at_once
+    assert merge(
+        "late", updates.where(newer), updates.where(~newer), updates.where(newer)
+    ) == at_once
 
 
 def test_imported_and_quarantined_lines_make_up_the_files(spark, read, folder):
@@ -122,10 +138,14 @@ def test_imported_and_quarantined_lines_make_up_the_files(spark, read, folder):
 def test_subscribers_are_encoded_or_set_aside(spark, read, folder):
     training = labelled(read("users_churn"))
     save_stage(spark, churn_preprocessor(training).fit(training), f"{folder}/features")
-    new = read("new_users").withColumn("paperless", F.when(F.col("id") % 2 == 0, "Yes").otherwise("Maybe"))
+    new = read("new_users").withColumn(
+        "paperless", F.when(F.col("id") % 2 == 0, "Yes").otherwise("Maybe")
+    )
     encoded = churn.prepare_new_subscribers(spark, f"{folder}/features", new, f"{folder}/aside")
     aside = Table(spark, f"{folder}/aside").read()
-    assert sorted(tuples(encoded.select("id").distinct()) + tuples(aside, "id")) == tuples(new, "id")
+    assert sorted(tuples(encoded.select("id").distinct()) + tuples(aside, "id")) == tuples(
+        new, "id"
+    )
     assert set(tuples(aside.where("paperless = 'Maybe'"), "unseen_column")) == {("paperless",)}
 
 
@@ -136,10 +156,17 @@ def test_a_snapshot_without_its_key_cannot_be_trained_on(spark, read, folder):
 
 
 def test_only_unfinished_or_outdated_stages_run(spark, source, folder):
-    flats, target, runs = shutil.copyfile(source("flats"), f"{folder}/flats.parquet"), f"{folder}/out", []
+    flats, target, runs = shutil.copyfile(
+        source("flats"), f"{folder}/flats.parquet"
+    ), f"{folder}/out", []
 
     def run(**changes):
-        settings = {"boosting": Boosting(rounds=1, depth=2), "folds": 2, "notify": runs.append, **changes}
+        settings = {
+            "boosting": Boosting(rounds=1, depth=2),
+            "folds": 2,
+            "notify": runs.append,
+            **changes,
+        }
         return end_to_end.raw_to_scores(spark, flats, source("buildings"), target, **settings)
 
     def versions():
@@ -156,7 +183,11 @@ def test_only_unfinished_or_outdated_stages_run(spark, source, folder):
 
     run(metrics=["r2"])
     assert versions() == [1, 1, 1, 1, 2]
-    assert Table(spark, f"{target}/scores/summary").read().columns == ["fit_time", "score_time", "test_r2"]
+    assert Table(spark, f"{target}/scores/summary").read().columns == [
+        "fit_time",
+        "score_time",
+        "test_r2",
+    ]
 
     shutil.copyfile(source("flats"), flats)
     with stop_before_publishing("snapshot"):

@@ -70,7 +70,14 @@ def test_only_newer_versions_win(frame):
 def test_inserts_get_the_first_outcome_that_applies(frame):
     offered = frame("id int, key int", [(1, None), (2, 10), (3, 10), (4, 20), (5, 20), (6, 30)])
     judged = keys.judge_inserts(offered, frame("key int", [(10,), (40,)]), "key", "id")
-    assert values(judged, "outcome") == ["null_key", "exists", "exists", "repeated", "repeated", "inserted"]
+    assert values(judged, "outcome") == [
+        "null_key",
+        "exists",
+        "exists",
+        "repeated",
+        "repeated",
+        "inserted",
+    ]
 
 
 def test_differences_treat_null_as_equal_to_null(frame):

@@ -16,8 +16,12 @@ def test_regression_scores(frame):
 
 
 def test_a_constant_label_scores_one_or_zero(spark):
-    rows = spark.range(0, 999, numPartitions=7).select((F.col("id") % 2).alias("off"), F.lit(0.1).alias("y"))
-    scored = metrics.regression_scores(rows.withColumn("p", F.col("y") + F.col("off")), "y", "p", ["off"])
+    rows = spark.range(0, 999, numPartitions=7).select(
+        (F.col("id") % 2).alias("off"), F.lit(0.1).alias("y")
+    )
+    scored = metrics.regression_scores(
+        rows.withColumn("p", F.col("y") + F.col("off")), "y", "p", ["off"]
+    )
     assert tuples(scored, "off", "r2") == [(0, 1), (1, 0)]
 
 
@@ -29,7 +33,9 @@ def test_a_zero_label_is_divided_by_epsilon(frame):
 def test_classification_scores(frame):
     records = [(1, 0.9), (1, 0.4), (0, 0.6), (0, 0.4), (0, 0.1), (2, 0.9), (None, 0.9), (1, NAN)]
     rows = frame("y int, s double", records)
-    assert tuples(metrics.decision_scores(rows, "y", "s")) == [(1, 1, 1, 2, 0.5, pytest.approx(7 / 12))]
+    assert tuples(metrics.decision_scores(rows, "y", "s")) == [
+        (1, 1, 1, 2, 0.5, pytest.approx(7 / 12))
+    ]
     assert tuples(metrics.roc_auc(rows, "y", "s")) == [(2, 3, 0.75)]
 
 
@@ -41,10 +47,14 @@ def test_one_class_alone_has_no_auc(frame):
 
 def test_means_are_rounded_half_to_even(frame):
     per_fold = frame("a double, b double", [(0.0, 0.25), (0.25, 0.5)])
-    assert tuples(metrics.mean_scores(per_fold, {"x": "a", "y": "b"}, places=2)) == [(2, 0.12, 0.38)]
+    assert tuples(metrics.mean_scores(per_fold, {"x": "a", "y": "b"}, places=2)) == [
+        (2, 0.12, 0.38)
+    ]
 
 
-@pytest.mark.parametrize(("method", "error"), [(metrics.roc_auc, 1e-12), (metrics.estimate_roc_auc, 0.001)])
+@pytest.mark.parametrize(
+    ("method", "error"), [(metrics.roc_auc, 1e-12), (metrics.estimate_roc_auc, 0.001)]
+)
 def test_auc_agrees_with_comparing_all_pairs(frame, method, error):
     dice = random.Random(2)
     shapes = {
@@ -54,15 +64,22 @@ def test_auc_agrees_with_comparing_all_pairs(frame, method, error):
         None: lambda x: -x,
     }
     labels = [dice.randint(0, 1) for _ in range(300)]
-    records = [(name, y, float(shape(dice.gauss(y)))) for name, shape in shapes.items() for y in labels]
+    records = [
+        (name, y, float(shape(dice.gauss(y)))) for name, shape in shapes.items() for y in labels
+    ]
     found = tuples(method(frame("model string, y int, s double", records), "y", "s", ["model"]))
     assert len(found) == len(shapes)
     for model, _, _, auc in found:
-        positive, negative = ([s for name, y, s in records if (name, y) == (model, k)] for k in (1, 0))
+        positive, negative = (
+            [s for name, y, s in records if (name, y) == (model, k)] for k in (1, 0)
+        )
         wins = sum((p > n) + (p == n) / 2 for p in positive for n in negative)
         assert auc == pytest.approx(wins / len(positive) / len(negative), abs=error)
 
 
 def test_pair_counts_may_exceed_64_bits(frame):
-    counts = frame("score double, n_positive bigint, n_negative bigint", [(0.1, 0, 10**12), (0.9, 10**12, 10**12)])
+    counts = frame(
+        "score double, n_positive bigint, n_negative bigint",
+        [(0.1, 0, 10**12), (0.9, 10**12, 10**12)],
+    )
     assert metrics.roc_auc_of_counts(counts).first().roc_auc == pytest.approx(0.75)

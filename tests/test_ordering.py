@@ -14,7 +14,10 @@ def records():
     dice = random.Random(1)
     ids = [*range(-300, 300, 2), *range(2**62, 2**62 + 300), -(2**63), 2**63 - 1]
     dice.shuffle(ids)
-    return [(n, dice.choice(["a", "a", "b", None]), dice.randint(0, 99), dice.randint(1, 9)) for n in ids]
+    return [
+        (n, dice.choice(["a", "a", "b", None]), dice.randint(0, 99), dice.randint(1, 9))
+        for n in ids
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -34,13 +37,18 @@ def by_brute_force(records, position):
 
 def totals(rows, groupings, **options):
     amount = F.col("amount")
-    return running_totals(rows, ["id"], groupings, before={"sum": amount}, overall={"all": amount}, **options)
+    return running_totals(
+        rows, ["id"], groupings, before={"sum": amount}, overall={"all": amount}, **options
+    )
 
 
 @pytest.mark.parametrize("ranges", [None, Ranges([0.0]), Ranges([-1e30, -7.5, 10.0, 2.0**62])])
 def test_totals_do_not_depend_on_the_cuts(rows, records, ranges):
     result = totals(rows, {"x": ["few"], "y": ["many"]}, ranges=ranges)
-    expected = [(*few, *many[1:]) for few, many in zip(by_brute_force(records, 1), by_brute_force(records, 2))]
+    expected = [
+        (*few, *many[1:])
+        for few, many in zip(by_brute_force(records, 1), by_brute_force(records, 2))
+    ]
     assert tuples(result, "id", "x.sum", "x.all", "y.sum", "y.all") == expected
 
 
@@ -73,11 +81,15 @@ def test_an_empty_table_is_numbered(rows):
 
 def test_text_is_numbered_in_code_point_order(frame):
     words = ["b", "", "B", "\U0001f3e0", "～", *map(str, range(200))]
-    numbered = number_sorted(frame("word string", [(word,) for word in words]), [F.col("word")], "n")
+    numbered = number_sorted(
+        frame("word string", [(word,) for word in words]), [F.col("word")], "n"
+    )
     assert tuples(numbered, "n", "word") == list(enumerate(sorted(words)))
 
 
 def test_ranges_are_balanced_despite_huge_gaps(spark):
-    ids = spark.range(100_000).select((F.col("id") + (F.col("id") % 10 == 0).cast("long") * 2**50).alias("id"))
+    ids = spark.range(100_000).select(
+        (F.col("id") + (F.col("id") % 10 == 0).cast("long") * 2**50).alias("id")
+    )
     sizes = Ranges.of(ids, "id").assign(ids, "id").groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 5000

@@ -4,6 +4,7 @@ import pytest
 
 from lintel.operators import profiling
 from lintel.operators.histograms import histograms
+from lintel.operators.sketches import estimate_distinct_counts
 from tests.support import tuples, values
 
 NAN = float("nan")
@@ -44,11 +45,13 @@ def test_profile_counts_exactly(varied):
 
 
 def test_an_empty_table_still_has_columns(varied):
-    assert tuples(profiling.profile(varied.limit(0)), "n_rows", "n_missing", "n_distinct") == [(0, 0, 0)] * 4
+    assert tuples(profiling.profile(varied.limit(0)), "n_rows", "n_missing", "n_distinct") == [
+        (0, 0, 0)
+    ] * 4
 
 
 def test_small_distinct_counts_are_not_left_to_the_sketch(varied):
-    assert tuples(profiling.estimate_distinct_counts(varied)) == [
+    assert tuples(estimate_distinct_counts(varied)) == [
         ("d", 2, 1, False),
         ("id", 3, 3, False),
         ("s", 2, 2, True),

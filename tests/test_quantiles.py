@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lintel.operators.quantiles import grouped_quantiles, quantiles
+from lintel.operators.sketches import estimate_quantiles
 from tests.support import assert_within_rank_error, tuples
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -22,7 +23,12 @@ def test_quartiles_are_interpolated(frame):
 
 def test_infinities_do_not_disturb_the_middle(frame):
     rows = frame("x double", [(x,) for x in (-INFINITY, -1.0, 0.0, 1.0, INFINITY)])
-    assert list(quantiles(rows, ["x"], (0, 0.25, 0.5, 1))["x"].at.values()) == [-INFINITY, -1, 0, INFINITY]
+    assert list(quantiles(rows, ["x"], (0, 0.25, 0.5, 1))["x"].at.values()) == [
+        -INFINITY,
+        -1,
+        0,
+        INFINITY,
+    ]
 
 
 def test_crowded_and_scattered_values_are_exact(frame):
@@ -34,7 +40,9 @@ def test_crowded_and_scattered_values_are_exact(frame):
         "mostly_zero": lambda: dice.choice([0.0, -0.0, 0.0, dice.gauss()]),
     }
     records = [tuple(make() for make in makers.values()) for _ in range(2002)]
-    found = quantiles(frame(", ".join(f"{name} double" for name in makers), records), list(makers), PROBABILITIES)
+    found = quantiles(
+        frame(", ".join(f"{name} double" for name in makers), records), list(makers), PROBABILITIES
+    )
     for name, numbers in zip(makers, zip(*records)):
         assert list(found[name].at.values()) == list(np.quantile(numbers, PROBABILITIES)), name
 
@@ -43,19 +51,24 @@ def test_crowded_and_scattered_values_are_exact(frame):
 @given(st.lists(st.floats(-1e12, 1e12) | st.floats(5, 5.0001), min_size=1, max_size=40))
 def test_quantiles_agree_with_numpy(frame, numbers):
     found = quantiles(frame("x double", [(x,) for x in numbers]), ["x"], PROBABILITIES)["x"]
-    assert list(found.at.values()) == pytest.approx(list(np.quantile(numbers, PROBABILITIES)), rel=1e-12)
+    assert list(found.at.values()) == pytest.approx(
+        list(np.quantile(numbers, PROBABILITIES)), rel=1e-12
+    )
 
 
 def test_estimates_keep_to_their_tolerance(spark):
-    rows = spark.range(50_000).select((1000 + F.pow(F.col("id") / 1000, 2)).alias("x"))
+    rows = spark.range(1_000_000).select((1000 + F.pow(F.col("id") / 1000, 2)).alias("x"))
     numbers = rows.toArrow()["x"].to_numpy()
-    for p, estimate in quantiles(rows, ["x"], tolerance=0.001)["x"].at.items():
+    for p, estimate in estimate_quantiles(rows, ["x"], tolerance=0.001)["x"].at.items():
         assert_within_rank_error(estimate, numbers, p)
 
 
 def test_every_group_gets_exact_quantiles(frame):
     dice = random.Random(5)
-    records = [(dice.choice([0, None, dice.randint(1, 300)]), float(dice.randint(-50, 900))) for _ in range(3000)]
+    records = [
+        (dice.choice([0, None, dice.randint(1, 300)]), float(dice.randint(-50, 900)))
+        for _ in range(3000)
+    ]
     rows = frame("g int, x double", [*records, (0, NAN), (999, None)])
     found = tuples(grouped_quantiles(rows, ["g"], "x", {"low": 0.25, "top": 1.0}))
     assert {group for group, *_ in found} == {group for group, _ in records}

@@ -3,7 +3,6 @@
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lintel import schemas
 from lintel.features.preprocessing import Preprocessor
@@ -27,8 +26,13 @@ class Feed:
 
     def deliver(self, *updates):
         """Add updates given as ``(update_id, day, flat_id, price)`` and return the stream."""
-        records = [(key, datetime(2024, 3, day, tzinfo=UTC), flat, price, 1) for key, day, flat, price in updates]
-        rows = self.frame("update_id int, changed_at timestamp, flat_id int, price int, building_id int", records)
+        records = [
+            (key, datetime(2024, 3, day, tzinfo=UTC), flat, price, 1)
+            for key, day, flat, price in updates
+        ]
+        rows = self.frame(
+            "update_id int, changed_at timestamp, flat_id int, price int, building_id int", records
+        )
         conform(rows, schemas.FLAT_UPDATES).coalesce(1).write.mode("append").parquet(self.inbox)
         return self.spark.readStream.schema(schemas.FLAT_UPDATES).parquet(self.inbox)
 
@@ -48,7 +52,9 @@ def buildings(frame):
 
 @pytest.fixture
 def flats_priced(frame):
-    return lambda *prices: conform(frame("id int, price int", list(enumerate(prices))), schemas.FLATS)
+    return lambda *prices: conform(
+        frame("id int, price int", list(enumerate(prices))), schemas.FLATS
+    )
 
 
 def test_a_single_file_is_replayed_in_several_batches(spark, folder):
@@ -84,18 +90,31 @@ def test_compaction_keeps_the_content_and_the_loads(spark, frame, folder):
 
 def test_history_has_each_update_once(feed, buildings):
     with stop_before_publishing("quarantine"):
-        flats.record_history(feed.deliver((1, 9, 7, 10), (2, 9, None, 20)), buildings, feed.target).awaitTermination()
-    flats.record_history(feed.deliver((1, 9, 7, 10), (3, 1, 7, 30)), buildings, feed.target).awaitTermination()
-    assert tuples(feed.table("history"), "update_id", "price", "build_year") == [(1, 10, 1990), (3, 30, 1990)]
+        flats.record_history(
+            feed.deliver((1, 9, 7, 10), (2, 9, None, 20)), buildings, feed.target
+        ).awaitTermination()
+    flats.record_history(
+        feed.deliver((1, 9, 7, 10), (3, 1, 7, 30)), buildings, feed.target
+    ).awaitTermination()
+    assert tuples(feed.table("history"), "update_id", "price", "build_year") == [
+        (1, 10, 1990),
+        (3, 30, 1990),
+    ]
     assert tuples(feed.table("quarantine"), "update_id", "reason") == [(2, "null_key")]
 
 
 def test_a_late_update_does_not_undo_a_newer_one(spark, feed, flats_priced):
     original = flats_priced(100, 200)
     with stop_before_publishing("quarantine"):
-        flats.keep_flats_current(feed.deliver((1, 9, 0, None)), original, feed.target).awaitTermination()
-    flats.keep_flats_current(feed.deliver((2, 1, 0, 5), (3, 1, 9, 7)), original, feed.target).awaitTermination()
-    current = tuples(flats.current_flats(spark, feed.target).read(), "id", "price", "last_update_id")
+        flats.keep_flats_current(
+            feed.deliver((1, 9, 0, None)), original, feed.target
+        ).awaitTermination()
+    flats.keep_flats_current(
+        feed.deliver((2, 1, 0, 5), (3, 1, 9, 7)), original, feed.target
+    ).awaitTermination()
+    current = tuples(
+        flats.current_flats(spark, feed.target).read(), "id", "price", "last_update_id"
+    )
     assert current == [(0, None, 1), (1, 200, None), (9, 7, 3)]
 
 
@@ -103,9 +122,14 @@ def test_fences_stay_frozen_across_a_restart(feed, flats_priced):
     with stop_before_publishing("accepted"):
         first = feed.deliver((1, 1, 1, 200_000), (2, 1, 1, 5))
         flats.screen_updates(first, flats_priced(200_000), feed.target).awaitTermination()
-    flats.screen_updates(feed.deliver((3, 1, 1, 900_000)), flats_priced(900_000), feed.target).awaitTermination()
+    flats.screen_updates(
+        feed.deliver((3, 1, 1, 900_000)), flats_priced(900_000), feed.target
+    ).awaitTermination()
     assert tuples(feed.table("accepted"), "update_id") == [(1,)]
-    assert tuples(feed.table("quarantine"), "update_id", "verdict") == [(2, "price"), (3, "outlier")]
+    assert tuples(feed.table("quarantine"), "update_id", "verdict") == [
+        (2, "price"),
+        (3, "outlier"),
+    ]
 
 
 def test_a_restarted_stream_keeps_its_model(spark, feed, buildings, flats_priced, folder):
@@ -119,13 +143,34 @@ def test_a_restarted_stream_keeps_its_model(spark, feed, buildings, flats_priced
 
 def test_a_late_update_counts_on_its_own_day(spark, feed):
     with stop_before_publishing("profile"):
-        totals.profile_updates(feed.deliver((1, 1, 7, 10), (2, 30, 7, 50)), feed.target, ["price"]).awaitTermination()
+        totals.profile_updates(
+            feed.deliver((1, 1, 7, 10), (2, 30, 7, 50)), feed.target, ["price"]
+        ).awaitTermination()
     late = feed.deliver((1, 1, 7, 10), (3, 1, 7, 30), (4, 1, 7, None))
     totals.profile_updates(late, feed.target, ["price"]).awaitTermination()
-    profile = tuples(totals.daily_profile(spark, feed.target).read(), "change_date", "n", "n_missing", "mean")
+    profile = tuples(
+        totals.daily_profile(spark, feed.target).read(), "change_date", "n", "n_missing", "mean"
+    )
     assert profile == [(date(2024, 3, 1), 2, 1, 20), (date(2024, 3, 30), 1, 0, 50)]
 
 
+def test_state_survives_a_stop_between_the_write_and_the_checkpoint(spark, feed, monkeypatch):
+    merge = AggregateTable.merge
+
+    def merge_and_stop(table, changes, load):
+        merge(table, changes, load)
+        raise RuntimeError("stopped by the test")
+
+    def run(*updates):
+        totals.profile_updates(feed.deliver(*updates), feed.target, ["price"]).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(AggregateTable, "merge", merge_and_stop)
+        run((1, 1, 7, 10))
+    run((1, 1, 7, 10), (2, 1, 7, 30))
+    assert tuples(totals.daily_profile(spark, feed.target).read(), "n", "mean") == [(2, 20)]
+
+
 def test_each_snapshot_file_is_loaded_once_even_if_many_tasks_read_it(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -133,7 +178,9 @@ def test_each_snapshot_file_is_loaded_once_even_if_many_tasks_read_it(spark, tmp
     landing.mkdir()
 
     def load():
-        snapshots.load_snapshots(snapshots.watch_folder(session, str(landing)), target).awaitTermination()
+        snapshots.load_snapshots(
+            snapshots.watch_folder(session, str(landing)), target
+        ).awaitTermination()
 
     # The damaged lines are made up for the test.
     (landing / "a +1.csv").write_text("rooms,floor\n" + "2,5\n" * 700 + "\nrooms,floor\ntorn\n")

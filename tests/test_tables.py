@@ -53,7 +53,8 @@ def test_upsert_updates_on_conflict(table, frame):
 
 
 @pytest.mark.parametrize(
-    ("write", "keys"), [("append", [2]), ("append", [None]), ("replace", [5, 5]), ("upsert", [2, 2])]
+    ("write", "keys"),
+    [("append", [2]), ("append", [None]), ("replace", [5, 5]), ("upsert", [2, 2])],
 )
 def test_a_broken_key_changes_nothing(table, frame, write, keys):
     with pytest.raises(KeyViolation):
@@ -62,12 +63,20 @@ def test_a_broken_key_changes_nothing(table, frame, write, keys):
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
-    failing = spark.range(100).withColumn("v", F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise("x"))
+    failing = spark.range(100).withColumn(
+        "v", F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise("x")
+    )
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(failing)
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_superseded_files_are_listed_but_left_alone(table):
+    (old,) = table.data_folders()
+    table.rewrite(table.read())
+    assert table.folder.superseded() == [old] and Path(old).is_dir()
+
+
 def test_a_version_is_never_published_twice(table):
     with pytest.raises(FileExistsError):
         table.folder.publish(Version(1))
@@ -81,7 +90,12 @@ def test_reading_an_unwritten_table_fails(spark, folder):
 def test_sources_are_tables_or_plain_parquet(spark, table, folder):
     table.read().write.parquet(f"{folder}/plain")
     for location in (table.folder.location, f"{folder}/plain"):
-        assert tuples(read_source(spark, location, StructType.fromDDL("v string"))) == [("a",), ("b",)]
+        assert tuples(read_source(spark, location, StructType.fromDDL("v string"))) == [
+            ("a",),
+            ("b",),
+        ]
+        with pytest.raises(ValueError, match="absent"):
+            read_source(spark, location, StructType.fromDDL("absent int"))
 
 
 def test_the_stamp_changes_with_the_files(spark, folder):
@@ -111,18 +125,28 @@ def test_a_snapshot_returns_every_value_and_replaces_the_last(spark, frame, fold
 
 
 def test_plain_csv_gets_inferred_or_declared_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,x,s\n1,2.5,a\n,,\n")
-    assert read_snapshot(spark, str(tmp_path)).dtypes == [("n", "bigint"), ("x", "double"), ("s", "string")]
-    declared = read_snapshot(spark, str(tmp_path), StructType.fromDDL("n double, x string, s string"))
-    assert tuples(declared) == [(None, None, None), (1.0, "2.5", "a")]
+    (tmp_path / "a.csv").write_text("n,x,s,blank\n1,2.5,a,\n,,,\n")
+    inferred = read_snapshot(spark, str(tmp_path))
+    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string", "double"]
+    schema = StructType.fromDDL("n double, x string, s string, blank int")
+    declared = read_snapshot(spark, str(tmp_path), schema)
+    assert tuples(declared) == [(None, None, None, None), (1.0, "2.5", "a", None)]
 
 
 def test_bad_lines_are_told_apart(frame):
     # The damaged lines are made up for the test.
     texts = ["x,note,n", "1.5,hi,3.0", "", "x,note,n", "1,2", "1, ,3.5", ",,"]
-    lines = frame("line_id int, file_name string, line_text string", [(n, "f", t) for n, t in enumerate(texts)])
-    parsed = parse_lines(lines, file_headers(lines), StructType.fromDDL("n int, x double, absent int"))
-    assert tuples(parsed.where("reason IS NULL"), "n", "x", "absent") == [(None, None, None), (3, 1.5, None)]
+    lines = frame(
+        "line_id int, file_name string, line_text string",
+        [(n, "f", t) for n, t in enumerate(texts)],
+    )
+    parsed = parse_lines(
+        lines, file_headers(lines), StructType.fromDDL("n int, x double, absent int")
+    )
+    assert tuples(parsed.where("reason IS NULL"), "n", "x", "absent") == [
+        (None, None, None),
+        (3, 1.5, None),
+    ]
     assert tuples(parsed.where("reason IS NOT NULL"), "reason", "failed_column", "line_text") == [
         ("bad_number", "n", "1, ,3.5"),
         ("repeated_header", None, "x,note,n"),

@@ -8,10 +8,15 @@ from tests.support import tuples
 
 def test_intermediate_results_go_to_the_configured_folder(spark, folder):
     session = spark.newSession()
-    stand_in = SimpleNamespace(conf={"spark.checkpoint.dir": f"{folder}/"}, sparkContext=spark.sparkContext)
+    stand_in = SimpleNamespace(
+        conf={"spark.checkpoint.dir": f"{folder}/"}, sparkContext=spark.sparkContext
+    )
     assert workspace.shared_folder(stand_in) == folder
     stored = workspace.materialize(session.range(2))
-    assert all(workspace.shared_folder(session).removeprefix("file:") in name for name in stored.inputFiles())
+    assert all(
+        workspace.shared_folder(session).removeprefix("file:") in name
+        for name in stored.inputFiles()
+    )
     assert tuples(stored) == [(0,), (1,)]
 
 
@@ -32,6 +37,8 @@ def test_a_cache_ends_with_its_block(spark):
 def test_concurrent_actions_keep_their_order_and_the_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "pricing")
-    results = workspace.map_concurrently(spark, lambda n: (n, context.getLocalProperty("team")), range(20))
+    results = workspace.map_concurrently(
+        spark, lambda n: (n, context.getLocalProperty("team")), range(20)
+    )
     context.setLocalProperty("team", None)
     assert results == [(n, "pricing") for n in range(20)]
