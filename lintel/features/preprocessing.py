@@ -119,7 +119,7 @@ class PreprocessorModel(Stage, Model):
 
     def _features(self) -> list[tuple[str, Column]]:
         return [
-            *((name, measure(column(name))) for name in self.settings.passed),
+            *((name, measure(name)) for name in self.settings.passed),
             *self.indicator.indicators(),
             *((name, column(code_name(name))) for name in self.settings.encoded),
             *((name, self.scaler.scaled(name)) for name in self.settings.scaled),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.features.stage import Stage
-from lintel.functions.values import column, constant, measure
+from lintel.functions.values import constant, measure
 from lintel.operators.moments import Moments, moments_of
 from lintel.operators.splits import FOLD
 
@@ -41,7 +41,7 @@ class StandardizerModel(Stage, Model):
 
     def scaled(self, name: str) -> Column:
         mean, deviation = self.statistics[name]
-        return (measure(column(name)) - mean) / deviation
+        return (measure(name) - mean) / deviation
 
     def unscaled(self, name: str, value: Column) -> Column:
         """``value`` brought back to the units of the column ``name``."""
@@ -54,12 +54,12 @@ class StandardizerModel(Stage, Model):
 
 def scaled_out_of_fold(rows: DataFrame, names: Sequence[str], folds: int) -> dict[str, Column]:
     """``<name>_scaled`` expressions that standardize each row by the other folds, from one scan."""
-    others = [F.when(F.col(FOLD) != fold, column(name)) for name in names for fold in range(folds)]
+    others = [F.when(F.col(FOLD) != fold, measure(name)) for name in names for fold in range(folds)]
     fitted = [_centre_and_scale(each) for each in moments_of(rows, others)]
     scaled = {}
     for slot, name in enumerate(names):
         own = constant(fitted, "array<array<double>>")[slot * folds + F.col(FOLD)]
-        scaled[f"{name}_scaled"] = (measure(column(name)) - own[0]) / own[1]
+        scaled[f"{name}_scaled"] = (measure(name) - own[0]) / own[1]
     return scaled
 
 

@@ -57,7 +57,7 @@ def pooled_mean() -> Column:
 
 def category_totals(rows: DataFrame, names: Sequence[str], label: str, *by: str) -> DataFrame:
     """``n`` and the label ``total`` per ``SLOT`` and ``CATEGORY``. Also works on a stream."""
-    cells = stack_categories(rows, names, measure(column(label)).alias("_label"), *map(column, by))
+    cells = stack_categories(rows, names, measure(label).alias("_label"), *map(column, by))
     return cells.groupBy(SLOT, CATEGORY, *map(column, by)).agg(
         F.count("_label").alias("n"), F.sum("_label").alias("total")
     )
@@ -75,7 +75,7 @@ def ordered_codes(
 
     ``prior`` is the mean label of ``rows``, if it is already known.
     """
-    value = measure(column(label))
+    value = measure(label)
     prior, ranges, hot = run_concurrently(
         rows.sparkSession,
         lambda: rows.agg(F.avg(value)).first()[0] if prior is None else prior,
@@ -148,7 +148,7 @@ def out_of_fold_totals(rows: DataFrame, names: Sequence[str], label: str) -> Dat
 
 def out_of_fold_prior(rows: DataFrame, label: str, folds: int) -> Column:
     """For a row's ``fold``, the mean label of the other folds."""
-    value = measure(column(label))
+    value = measure(label)
     means = rows.agg(*(F.avg(F.when(F.col(FOLD) != fold, value)) for fold in range(folds))).first()
     return constant(list(means), "array<double>")[F.col(FOLD)]
 

@@ -1,4 +1,8 @@
-"""Columns by name, constants and small conversions."""
+"""Columns by name, constants and small conversions.
+
+What is built once per column is written as SQL text: every ``Column`` operator is a dozen calls
+into the JVM, which adds up to seconds in a loop over a wide table.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,18 @@ SECONDS_PER_DAY = 86_400
 
 def column(name: str) -> Column:
     """The column called ``name``, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(_quoted(name))
+
+
+def measure(name: str) -> Column:
+    """The column called ``name`` as a double, with NaN turned into null."""
+    return F.expr(f"nanvl(double({_quoted(name)}), NULL)")
+
+
+def is_between(name: str, low: float, high: float) -> Column:
+    """Whether the column called ``name`` lies from ``low`` to ``high``, both included."""
+    value = _quoted(name)
+    return F.expr(f"{value} >= double('{low}') AND {value} <= double('{high}')")
 
 
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
@@ -30,11 +45,6 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl:
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
-def measure(value: Column) -> Column:
-    """``value`` as a double, with NaN turned into null."""
-    return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(and_, conditions, F.lit(True))
@@ -56,3 +66,7 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 def utc_date(instant: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -95,7 +95,7 @@ class BoostedRegressor(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> BoostedRegressionModel:
         label = self.preprocessor.label
-        rows = rows.where(measure(column(label)).isNotNull())
+        rows = rows.where(measure(label).isNotNull())
         (labels,), (features, prepared) = run_concurrently(
             rows.sparkSession,
             lambda: moments_of(rows, [label]),
@@ -125,7 +125,7 @@ class BoostedRegressionModel(Stage, Model):
         Set ``training`` for the rows that the model was fitted on, to encode them as it saw them.
         """
         label = self.template.preprocessor.label
-        rows = rows.where(measure(column(label)).isNotNull())
+        rows = rows.where(measure(label).isNotNull())
         prepare = self.features.transform_training if training else self.features.transform
         scaled = self.label_scaler.scaled(label).alias(_LABEL)
         points = prepare(rows).select(_vector(self.features), scaled)

@@ -7,17 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    FloatType,
-    FractionalType,
-    IntegralType,
-    StringType,
-    StructType,
-)
-
-from lintel.functions.values import column
+from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StringType, StructType
+
+from lintel.functions.values import column, measure
 
 TYPE_FAMILIES = {
     "boolean": BooleanType,
@@ -73,13 +65,10 @@ def booleans_to_integers(rows: DataFrame) -> DataFrame:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Read NaN as missing. Spark would count it as a value, and as larger than any number."""
-    return rows.withColumns(
-        {
-            field.name: F.nanvl(column(field.name), F.lit(None).cast(field.dataType))
-            for field in rows.schema
-            if isinstance(field.dataType, (DoubleType, FloatType))
-        }
-    )
+    types = rows.dtypes
+    doubles = {name: measure(name) for name, kind in types if kind == "double"}
+    floats = {name: measure(name).cast(kind) for name, kind in types if kind == "float"}
+    return rows.withColumns(doubles | floats)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

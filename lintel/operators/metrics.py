@@ -22,7 +22,7 @@ def regression_scores(
 
     This is a single aggregation, so it also works on a stream.
     """
-    truth, estimate = measure(column(label)), measure(column(predicted))
+    truth, estimate = measure(label), measure(predicted)
     return (
         rows.where(truth.isNotNull() & estimate.isNotNull())
         .groupBy(*map(column, by))
@@ -108,7 +108,7 @@ def estimate_roc_auc(
 
 
 def _scorable(rows: DataFrame, label: str, score: str) -> DataFrame:
-    return rows.where(column(label).isin(0, 1) & measure(column(score)).isNotNull())
+    return rows.where(column(label).isin(0, 1) & measure(score).isNotNull())
 
 
 def _class_counts(rows: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

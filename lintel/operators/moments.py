@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.values import column, measure
+from lintel.functions.values import measure
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,11 @@ class Moments:
 def stack_measures(rows: DataFrame, series: Sequence[str | Column]) -> DataFrame:
     """One row per present value: ``slot``, the position of its series, and the double ``value``.
 
-    The aggregate that follows is then the same small piece of generated code for any number of
-    columns, whereas a wide one soon exceeds what Spark will compile.
+    A series is a column name or an expression built on ``measure``. The aggregate that follows is
+    the same small piece of generated code for any number of series, whereas a wide one soon
+    exceeds what Spark will compile.
     """
-    values = F.array(*(measure(column(each) if isinstance(each, str) else each) for each in series))
+    values = F.array(*(measure(each) if isinstance(each, str) else each for each in series))
     return rows.select(F.posexplode(values).alias("slot", "value")).where(F.isnotnull("value"))
 
 

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.values import all_of, column, first_match, measure, small_frame
+from lintel.functions.values import all_of, first_match, is_between, measure, small_frame
 from lintel.operators.columns import NUMERIC, columns_of_type
 from lintel.operators.quantiles import Quantiles, quantiles
 from lintel.operators.sketches import estimate_quantiles
@@ -36,10 +36,10 @@ class Fence:
 
     def admits(self) -> Column:
         """True inside the fences, false outside or for NaN, null for null."""
-        return column(self.column_name).between(self.low_fence, self.high_fence)
+        return is_between(self.column_name, self.low_fence, self.high_fence)
 
     def lacks_value(self) -> Column:
-        return measure(column(self.column_name)).isNull()
+        return measure(self.column_name).isNull()
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def fence_report(rows: DataFrame, names: Sequence[str], fences: Fences) -> DataF
             edge: F.lit(getattr(tested.get(name), edge, None)).cast("double")
             for edge in ("q1", "q3", "low_fence", "high_fence")
         }
-        value = measure(column(name))
+        value = measure(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             *(number.alias(edge) for edge, number in edges.items()),
@@ -137,7 +137,7 @@ def removal_passes(rows: DataFrame, names: Sequence[str], whisker: float = WHISK
     tightest: dict[str, tuple[float, float]] = {}
     removals = []
     while True:
-        left = rows.where(all_of(column(name).between(*ends) for name, ends in tightest.items()))
+        left = rows.where(all_of(is_between(name, *ends) for name, ends in tightest.items()))
         found = quantiles(left, names, (0.0, 0.25, 0.75, 1.0))
         # The first fence of a column may remove its nulls; a later one bites only past an extreme.
         biting = [

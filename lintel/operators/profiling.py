@@ -46,7 +46,7 @@ def describe(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
 def describe_by(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """``STATISTICS`` of one column for every group that has a value in it."""
     keys = [column(key) for key in by]
-    simple = rows.groupBy(*keys).agg(*moments(measure(column(name))))
+    simple = rows.groupBy(*keys).agg(*moments(measure(name)))
     aliases = {key: f"_group_{position}" for position, key in enumerate(by)}
     quartiles = grouped_quantiles(rows, by, name, NAMED_QUARTILES).withColumnsRenamed(aliases)
     same_group = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())

@@ -16,11 +16,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.statistics import magnitude_cell
-from lintel.functions.values import any_of, column, constant, measure
+from lintel.functions.values import any_of, column, constant, is_between, measure
 from lintel.operators.moments import stack_measures
 from lintel.operators.ordering import Ranges, running_totals
 from lintel.operators.skew import HotKeys
@@ -113,21 +113,19 @@ def _histogram(
     cells = values.groupBy("slot", cell_of(F.col("slot"), F.col("value"))).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
     )
-    rising = Window.partitionBy("slot").orderBy("low")
-    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.sum("n").over(so_far) - F.col("n")
-    total = F.sum("n").over(whole)
-    return cells.select("slot", "low", "high", "n", before.alias("before"), total.alias("total"))
+    rising = "PARTITION BY slot ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    before = f"sum(n) OVER ({rising} CURRENT ROW) - n AS before"
+    total = f"sum(n) OVER ({rising} UNBOUNDED FOLLOWING) AS total"
+    return cells.selectExpr("slot", "low", "high", "n", before, total)
 
 
 def _first_cells(
     rows: DataFrame, names: Sequence[str], probabilities: Sequence[float]
 ) -> tuple[dict[str, int], list[_Cell]]:
     cells = _histogram(rows, names, lambda _, value: magnitude_cell(value))
-    first, end = F.col("before"), F.col("before") + F.col("n")
-    positions = [(F.col("total") - 1) * float(p) for p in probabilities]
-    found = cells.where(any_of((at > first - 1) & (at < end) for at in positions)).collect()
+    positions = (f"(total - 1) * double('{p}')" for p in probabilities)
+    is_wanted = any_of(F.expr(f"{at} > before - 1 AND {at} < before + n") for at in positions)
+    found = cells.where(is_wanted).collect()
     return (
         {names[row.slot]: row.total for row in found},
         [_Cell(names[row.slot], row.low, row.high, row.before, row.n) for row in found],
@@ -140,18 +138,12 @@ def _finer_cells(rows: DataFrame, unsettled: dict[_Cell, list[int]]) -> list[_Ce
     widths = constant([cell.high - cell.low for cell in parents], "array<double>")
     offsets = [[rank - cell.before for rank in ranks] for cell, ranks in unsettled.items()]
 
-    def inside(cell: _Cell) -> Column:
-        value = column(cell.name).cast("double")
-        return F.when(value.between(cell.low, cell.high), value)
-
+    inside = [F.when(is_between(c.name, c.low, c.high), measure(c.name)) for c in parents]
     cells = _histogram(
-        rows,
-        [inside(cell) for cell in parents],
-        lambda slot, value: F.floor((value - lows[slot]) / widths[slot] * SUBCELLS),
+        rows, inside, lambda slot, value: F.floor((value - lows[slot]) / widths[slot] * SUBCELLS)
     )
-    first, end = F.col("before"), F.col("before") + F.col("n")
-    wanted = constant(offsets, "array<array<bigint>>")[F.col("slot")]
-    found = cells.where(F.exists(wanted, lambda rank: (rank >= first) & (rank < end))).collect()
+    wanted = cells.withColumn("ranks", constant(offsets, "array<array<bigint>>")[F.col("slot")])
+    found = wanted.where("exists(ranks, rank -> rank >= before AND rank < before + n)").collect()
     return [parents[row.slot].part(row.low, row.high, row.before, row.n) for row in found]
 
 
@@ -164,7 +156,7 @@ def grouped_quantiles(
     no row.
     """
     keys = [column(key) for key in by]
-    values = rows.select(*keys, measure(column(name)).alias("_value")).dropna(subset=["_value"])
+    values = rows.select(*keys, measure(name).alias("_value")).dropna(subset=["_value"])
     counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))
     ranges, hot = run_concurrently(
         rows.sparkSession, lambda: Ranges.of(values, "_value"), lambda: HotKeys.of(values, by)

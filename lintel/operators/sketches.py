@@ -46,7 +46,7 @@ def estimate_quantiles(
         ranks = F.array(*(F.lit(float(p)) for p in probabilities))
         return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketches), ranks)
 
-    series = [measure(column(name)) for name in names]
+    series = [measure(name) for name in names]
     found = _sketch(rows, series, lambda value: F.kll_sketch_agg_double(value, size), read_off)
     return {
         name: Quantiles(n, dict(zip(probabilities, estimates or [None] * len(probabilities))))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lintel.features.categories import CATEGORY, SLOT
 from lintel.features.target_encoding import category_totals, code_for_new_rows, pooled_mean
 from lintel.functions.statistics import moments
-from lintel.functions.values import column, constant, measure, utc_date
+from lintel.functions.values import constant, measure, utc_date
 from lintel.operators.metrics import regression_scores
 from lintel.streaming.batches import start_stateful
 from lintel.streaming.merged import AggregateTable
@@ -34,7 +34,7 @@ def profile_updates(
     """Keep summary statistics of the named columns per UTC date on which changes were made."""
     values = updates.dropDuplicates(["update_id"]).select(
         utc_date(F.col("changed_at")).alias("change_date"),
-        F.posexplode(F.array(*(measure(column(name)) for name in names))).alias("slot", "value"),
+        F.posexplode(F.array(*(measure(name) for name in names))).alias("slot", "value"),
     )
     n, *statistics = moments(F.col("value"))
     name = constant(list(names), "array<string>")[F.col("slot")].alias("column_name")
