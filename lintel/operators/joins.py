@@ -9,21 +9,11 @@ from pyspark.sql import functions as F
 
 from lintel.functions.values import all_of, column
 from lintel.operators.skew import HotKeys
-from lintel.workspace import shuffle_partitions
+from lintel.workspace import broadcast_limit, estimated_bytes, shuffle_partitions
 
 _PIECE = "_piece"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for a scan, a generous guess after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join hold in memory; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

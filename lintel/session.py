@@ -1,8 +1,10 @@
-"""Spark sessions for the command line, for one machine and for streams."""
+"""Spark settings for the command line, for one machine and for streams."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,6 @@ STATE_SETTINGS = {
 }
 
 DEFAULT_SETTINGS = {
-    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +32,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(name: str = "lintel", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,18 +58,25 @@ def is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of ``spark`` for reading streams, with ``STATE_SETTINGS`` where it has none.
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stateful query to copy as it starts; the session's own return afterwards.
 
-    Spark cannot merge partitions of streaming state, so one machine gets at most one per core.
+    These are the ``STATE_SETTINGS`` that the session leaves open. Spark cannot merge partitions of
+    streaming state, so a single machine also gets no more of them than it has cores.
     """
-    settings = {**STATE_SETTINGS, **spark.conf.getAll}
-    if is_one_machine(spark):
+    with _SETTINGS_LOCK:
+        own = spark.conf.getAll
+        changes = {name: value for name, value in STATE_SETTINGS.items() if name not in own}
         cores = spark.sparkContext.defaultParallelism
-        settings[_SHUFFLE_PARTITIONS] = str(min(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in settings.items():
-        if inherited.get(name) != value and session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+        if is_one_machine(spark) and int(spark.conf.get(_SHUFFLE_PARTITIONS)) > cores:
+            changes[_SHUFFLE_PARTITIONS] = str(cores)
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in changes:
+                spark.conf.unset(name)
+                if name in own:
+                    spark.conf.set(name, own[name])

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from lintel.functions.numerals import WIDENING_TYPES, narrowest_type, parse_number
 from lintel.functions.values import column, constant, first_match
 from lintel.operators.joins import lookup_join
+from lintel.workspace import spread_if_small
 
 SEPARATOR = ","
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
@@ -66,7 +67,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame, schema: StructType) -> Dat
     A bad line has the ``wrong_field_count``, is a ``repeated_header`` or has a ``bad_number`` in
     its ``failed_column``. Only bad lines keep their ``line_text``.
     """
-    body = body_lines(lines.where(F.col("line_text") != ""), headers, schema.names)
+    filled = spread_if_small(lines.where(F.col("line_text") != ""), "line_id")
+    body = body_lines(filled, headers, schema.names)
     texts = {name: F.col("named")[slot] for slot, name in enumerate(schema.names)}
     typed = body.withColumns(
         {field.name: parse_number(texts[field.name], field.dataType) for field in schema}
@@ -100,7 +102,7 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Only well-formed data lines count. A column without values is taken to be ``double``.
     """
-    data = body_lines(lines, headers).where(F.col("kind") == "data")
+    data = body_lines(spread_if_small(lines, "line_id"), headers).where(F.col("kind") == "data")
     cells = data.select("file_name", F.posexplode("fields").alias("column_pos", "text"))
     is_empty = F.col("text") == ""
     seen = cells.groupBy("file_name", "column_pos").agg(

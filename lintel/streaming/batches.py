@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lintel.session import streaming_session
+from lintel.session import stream_settings
 from lintel.sources.tables import Load
 from lintel.workspace import cached, scratch_folder
 
@@ -48,7 +48,8 @@ def start_stateful(
             batch.count()
             store(batch, load)
 
-    return start(stream, target, compute_and_store, every, mode)
+    with stream_settings(stream.sparkSession):
+        return start(stream, target, compute_and_store, every, mode)
 
 
 def replay(spark: SparkSession, location: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -60,7 +61,7 @@ def replay(spark: SparkSession, location: str, schema: StructType, batches: int
     if len(read(location).inputFiles()) < batches:
         location = _deal_out(read(location), batches)
     per_batch = math.ceil(len(read(location).inputFiles()) / batches)
-    reader = streaming_session(spark).readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True).parquet(location)
 
 

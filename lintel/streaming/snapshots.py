@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.schemas import BIGINT, BOOLEAN, SNAPSHOT, TEXT, declare
-from lintel.session import streaming_session
 from lintel.sources import files
 from lintel.sources.raw_lines import body_lines, file_headers, has_layout
 from lintel.sources.tables import Load, Table
@@ -34,7 +33,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     file_system, path = files.locate(spark, folder)
     prefix = re.escape(file_system.makeQualified(path).toUri().getRawPath())
     relative = F.regexp_extract("_metadata.file_path", f"{prefix}/(.*)", 1)
-    reader = streaming_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

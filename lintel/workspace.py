@@ -1,4 +1,4 @@
-"""Where intermediate results live, and how independent Spark actions run side by side."""
+"""Where intermediate results live, how work is sized and how actions run side by side."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ from lintel.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SMALL_SPLIT_BYTES = 16 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -88,6 +90,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join hold in memory; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: file sizes for a scan, a generous guess after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, deal out an input that would be read by only a few cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -9,7 +9,7 @@ from lintel.features.preprocessing import Preprocessor
 from lintel.features.stage import save_stage
 from lintel.models.boosting import BoostedRegressor, Boosting
 from lintel.operators.columns import conform
-from lintel.session import STATE_SETTINGS, streaming_session
+from lintel.session import STATE_SETTINGS
 from lintel.sources.inputs import location_of
 from lintel.sources.tables import Load, Table
 from lintel.streaming import batches, flats, snapshots, totals
@@ -64,17 +64,17 @@ def test_a_single_file_is_replayed_in_several_batches(spark, folder):
     assert len(sizes) == 3 and sum(sizes) == spark.read.parquet(location).count()
 
 
-def test_streams_get_a_session_of_their_own(spark):
+def test_state_settings_reach_the_query_but_not_the_session(spark, folder):
     caller = spark.newSession()
     caller.conf.set("spark.sql.shuffle.partitions", "999")
-    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    for name in STATE_SETTINGS:
-        caller.conf.unset(name)
-    before = caller.conf.getAll
+    before, settings = caller.conf.getAll, {}
 
-    settings = streaming_session(caller).conf.getAll
+    def note_settings(batch, load):
+        settings.update(batch.sparkSession.conf.getAll)
+
+    stream = batches.replay(caller, location_of(data_dir("sf0.001"), "flats"), schemas.FLATS)
+    batches.start_stateful(stream.dropDuplicates(["id"]), folder, note_settings).awaitTermination()
     assert STATE_SETTINGS.items() <= settings.items()
-    assert settings["spark.sql.session.timeZone"] == "Asia/Tokyo"
     assert int(settings["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
     assert caller.conf.getAll == before
 
