@@ -20,6 +20,7 @@ JOBS: dict[str, Callable] = {
     "export": preparation.export_snapshot,
     "import-lines": loading.import_snapshot_lines,
     "deduplicate": loading.deduplicate_table,
+    "copy": loading.copy_table,
     "append-flats": loading.append_new_flats,
     "append-training": loading.append_training_rows,
     "upsert-flats": loading.upsert_flats,

@@ -169,8 +169,8 @@ def export_snapshot(
 ) -> DataFrame:
     """Replace the CSV snapshot of a table, leaving out its key so that it is never a feature.
 
-    A snapshot is many files and so has no line order. With ``keep_order`` the key stays in, which
-    is what unshuffled folds need.
+    Lines are written in no particular order. With ``keep_order`` the key stays in, so that
+    unshuffled folds can still follow it.
     """
     with reported("export_snapshot", notify):
         rows = read_source(spark, table)

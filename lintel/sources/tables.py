@@ -22,7 +22,18 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-CSV = FileFormat("csv", {"header": "true", "mode": "FAILFAST"})
+CSV = FileFormat(
+    "csv",
+    {
+        "header": "true",
+        "mode": "FAILFAST",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+)
+# Text may hold line breaks. The price of allowing them is that one task reads each whole file.
+MULTILINE_CSV = FileFormat("csv", {**CSV.options, "multiLine": "true"})
 TSV = FileFormat("csv", {**CSV.options, "sep": "\t"})
 JSON = FileFormat("json", {"ignoreNullFields": "false", "mode": "FAILFAST"})
 
@@ -40,8 +51,8 @@ class Table:
     The schema and format are stored with the table, so a reader needs only the location.
 
     Args:
-        schema: written rows are matched to it by name and converted to its types. Without one,
-            a replacement defines the schema and an append follows the stored one.
+        schema: rows are matched to it by name and converted to its types; a column that stored
+            rows lack reads as null. An append always follows the stored schema.
         key: a write that would leave this column null or repeated raises ``KeyViolation``.
     """
 
@@ -72,7 +83,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame does not change when the table is written later."""
-        return self._read(self.folder.require_current())
+        rows = self._read(self.folder.require_current())
+        return rows if self.schema in (None, rows.schema) else conform(rows, self.schema)
 
     def recreate(self) -> None:
         """Start afresh with the declared schema and no rows."""
@@ -90,7 +102,9 @@ class Table:
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the content by ``rows`` derived from it, and remember the loads it holds."""
         current = self.folder.require_current()
-        return self._read(self._add(Version(current.number + 1, details=current.details), rows))
+        declared = {} if self.schema is None else {"schema": self.schema.jsonValue()}
+        empty = Version(current.number + 1, details=current.details | declared)
+        return self._read(self._add(empty, rows))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert ``rows`` unless ``load`` is already in the table. Stored files are untouched."""

@@ -113,7 +113,7 @@ def test_merging_in_any_order_and_twice_gives_one_table(spark, read, folder):
     newer = F.col("changed_at") >= "2024-04-01"
 
     def merge(name, *deliveries):
-        Table(spark, f"{folder}/{name}", schemas.CURRENT_FLATS).replace(read("flats"))
+        loading.copy_table(spark, read("flats"), f"{folder}/{name}")
         for delivery in deliveries:
             merged = loading.upsert_flats(
                 spark, delivery, f"{folder}/{name}", f"{folder}/{name}-aside"
@@ -149,10 +149,14 @@ def test_subscribers_are_encoded_or_set_aside(spark, read, folder):
     assert set(tuples(aside.where("paperless = 'Maybe'"), "unseen_column")) == {("paperless",)}
 
 
-def test_a_snapshot_without_its_key_cannot_be_trained_on(spark, read, folder):
-    preparation.export_snapshot(spark, read("past_listings"), folder)
-    with pytest.raises(ValueError, match="keep_order"):
-        pricing.fit_price_model(spark, folder, f"{folder}/model")
+def test_a_plain_csv_without_a_key_is_folded_in_line_order(spark, tmp_path):
+    snapshot, model, scores = (str(tmp_path / name) for name in ("rows.csv", "model", "scores"))
+    lines = [f"{n % 3},{1000 - n}" for n in range(40)]
+    (tmp_path / "rows.csv").write_text("\n".join(["rooms,price", *lines]))
+    pricing.fit_price_model(spark, snapshot, model, boosting=Boosting(rounds=1, depth=1))
+    per_fold = pricing.evaluate_price_model(spark, snapshot, model, scores, folds=2)
+    halves = [sum(range(981, 1001)), sum(range(961, 981))]
+    assert tuples(per_fold, "fold", "label_sum") == list(enumerate(halves))
 
 
 def test_only_unfinished_or_outdated_stages_run(spark, source, folder):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lintel.operators.keys import KeyViolation
 from lintel.sources.inputs import content_stamp, read_source
 from lintel.sources.raw_lines import file_headers, parse_lines
-from lintel.sources.snapshots import read_snapshot, write_snapshot
+from lintel.sources.snapshots import number_lines, read_snapshot, write_snapshot
 from lintel.sources.tables import JSON, Load, Table
 from lintel.sources.versions import Version
 from tests.support import tuples
@@ -124,6 +124,20 @@ def test_a_snapshot_returns_every_value_and_replaces_the_last(spark, frame, fold
     assert {",", "9223372036854775807,"} <= {line for lines in files for line in lines}
 
 
+def test_text_survives_a_snapshot(frame, folder):
+    records = [(1, ' a, "b"\nc\\ '), (2, "null"), (3, None)]
+    assert tuples(write_snapshot(frame("id int, note string", records), folder)) == records
+
+
+def test_lines_are_numbered_across_files_and_their_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    for name, numbers in (("a.csv", range(10)), ("b.csv", range(10, 600))):
+        (tmp_path / name).write_text("\n".join(["n", *map(str, numbers)]))
+    numbered = number_lines(read_snapshot(session, str(tmp_path)), "id")
+    assert tuples(numbered) == [(n, n) for n in range(600)]
+
+
 def test_plain_csv_gets_inferred_or_declared_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,s,blank\n1,2.5,a,\n,,,\n")
     inferred = read_snapshot(spark, str(tmp_path))
