@@ -78,7 +78,8 @@ def roc_auc_of_counts(
     """``roc_auc`` from rows of ``score``, ``n_positive`` and ``n_negative``.
 
     Pairs are first counted inside ranges of the score and then between ranges, so no task sorts
-    more than one range of even the largest group.
+    more than one range of even the largest group. Without ``by``, Spark warns of a window with no
+    partition; that window sees one row per range.
     """
     ranges = ranges or Ranges.of(counts, "score")
     per_score = ranges.assign(_pool_ties(counts, by, F.col("score")), "score")

@@ -72,9 +72,8 @@ def _damage(rows: list[dict], dice: random.Random) -> None:
     for row in rows:
         for name, value in row.items():
             if name not in NEVER_NULL and dice.random() < 0.01:
-                row[name] = dice.choice([None, NAN, -0.0, 0.0]) if isinstance(
-                    value, float
-                ) else None
+                odd = [None, NAN, -0.0, 0.0]
+                row[name] = dice.choice(odd) if isinstance(value, float) else None
             if name in ("changed_at", "scored_at") and dice.random() < 0.05:
                 row[name] = datetime(1970, 1, 1, tzinfo=UTC) - timedelta(
                     microseconds=dice.randint(0, 1)

@@ -27,9 +27,8 @@ def test_repeated_filter_matches_a_plain_loop(tables, select):
     for number in range(1, len(left) + 1):
         tested = left.dropna(axis="columns", how="all")
         q1, q3 = tested.quantile(0.25), tested.quantile(0.75)
-        stays = (tested.ge(q1 - 1.5 * (q3 - q1)) & tested.le(q3 + 1.5 * (q3 - q1))).all(
-            axis="columns"
-        )
+        inside = tested.ge(q1 - 1.5 * (q3 - q1)) & tested.le(q3 + 1.5 * (q3 - q1))
+        stays = inside.all(axis="columns")
         if stays.all():
             break
         expected.update(dict.fromkeys(left.index[~stays], number))

@@ -145,9 +145,8 @@ def test_the_label_cannot_be_a_feature(table):
 
 
 def test_stages_work_inside_a_spark_pipeline(labelled, folder):
-    fitted = Pipeline(stages=[TargetEncoder(["c"], "y", "id"), Standardizer(["c_code"])]).fit(
-        labelled
-    )
+    stages = [TargetEncoder(["c"], "y", "id"), Standardizer(["c_code"])]
+    fitted = Pipeline(stages=stages).fit(labelled)
     fitted.save(f"{folder}/model")
     reloaded = PipelineModel.load(f"{folder}/model")
     assert tuples(reloaded.transform(labelled)) == tuples(fitted.transform(labelled))

@@ -122,9 +122,8 @@ def test_merging_in_any_order_and_twice_gives_one_table(spark, read, folder):
 
     at_once = merge("once", updates)
     assert at_once[1]
-    assert merge(
-        "late", updates.where(newer), updates.where(~newer), updates.where(newer)
-    ) == at_once
+    deliveries = updates.where(newer), updates.where(~newer), updates.where(newer)
+    assert merge("late", *deliveries) == at_once
 
 
 def test_imported_and_quarantined_lines_make_up_the_files(spark, read, folder):

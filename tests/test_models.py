@@ -65,9 +65,8 @@ def test_the_curve_ends_at_the_error_of_the_whole_model(model, flats):
 
 def test_the_absolute_loss_makes_progress_on_large_labels(regressor, flats):
     boosting = Boosting(rounds=4, depth=1)
-    curve = BoostedRegressor(regressor.preprocessor, boosting, "MAE").fit(flats).rmse_by_round(
-        flats
-    )
+    fitted = BoostedRegressor(regressor.preprocessor, boosting, "MAE").fit(flats)
+    curve = fitted.rmse_by_round(flats)
     assert curve[-1] < 0.9 * curve[0]
 
 

@@ -24,8 +24,8 @@ class Feed:
         self.spark, self.frame = spark, frame
         self.inbox, self.target = f"{folder}/inbox", f"{folder}/target"
 
-    def deliver(self, *updates):
-        """Add updates given as ``(update_id, day, flat_id, price)`` and return the stream."""
+    def run(self, job, updates, *inputs, **options):
+        """Deliver ``(update_id, day, flat_id, price)`` rows and let ``job`` catch up with them."""
         records = [
             (key, datetime(2024, 3, day, tzinfo=UTC), flat, price, 1)
             for key, day, flat, price in updates
@@ -34,7 +34,8 @@ class Feed:
             "update_id int, changed_at timestamp, flat_id int, price int, building_id int", records
         )
         conform(rows, schemas.FLAT_UPDATES).coalesce(1).write.mode("append").parquet(self.inbox)
-        return self.spark.readStream.schema(schemas.FLAT_UPDATES).parquet(self.inbox)
+        stream = self.spark.readStream.schema(schemas.FLAT_UPDATES).parquet(self.inbox)
+        job(stream, *inputs, self.target, **options).awaitTermination()
 
     def table(self, name):
         return Table(self.spark, f"{self.target}/{name}").read()
@@ -90,64 +91,49 @@ def test_compaction_keeps_the_content_and_the_loads(spark, frame, folder):
 
 def test_history_has_each_update_once(feed, buildings):
     with stop_before_publishing("quarantine"):
-        flats.record_history(
-            feed.deliver((1, 9, 7, 10), (2, 9, None, 20)), buildings, feed.target
-        ).awaitTermination()
-    flats.record_history(
-        feed.deliver((1, 9, 7, 10), (3, 1, 7, 30)), buildings, feed.target
-    ).awaitTermination()
-    assert tuples(feed.table("history"), "update_id", "price", "build_year") == [
-        (1, 10, 1990),
-        (3, 30, 1990),
-    ]
+        feed.run(flats.record_history, [(1, 9, 7, 10), (2, 9, None, 20)], buildings)
+    feed.run(flats.record_history, [(1, 9, 7, 10), (3, 1, 7, 30)], buildings)
+    history = tuples(feed.table("history"), "update_id", "price", "build_year")
+    assert history == [(1, 10, 1990), (3, 30, 1990)]
     assert tuples(feed.table("quarantine"), "update_id", "reason") == [(2, "null_key")]
 
 
 def test_a_late_update_does_not_undo_a_newer_one(spark, feed, flats_priced):
-    original = flats_priced(100, 200)
+    original, keyless = flats_priced(100, 200), (4, 1, None, 1)
     with stop_before_publishing("quarantine"):
-        flats.keep_flats_current(
-            feed.deliver((1, 9, 0, None)), original, feed.target
-        ).awaitTermination()
-    flats.keep_flats_current(
-        feed.deliver((2, 1, 0, 5), (3, 1, 9, 7)), original, feed.target
-    ).awaitTermination()
-    current = tuples(
-        flats.current_flats(spark, feed.target).read(), "id", "price", "last_update_id"
-    )
-    assert current == [(0, None, 1), (1, 200, None), (9, 7, 3)]
+        feed.run(flats.keep_flats_current, [(1, 9, 0, None), keyless], original)
+    feed.run(flats.keep_flats_current, [(2, 1, 0, 5), (3, 1, 9, 7), keyless], original)
+    current = flats.current_flats(spark, feed.target).read()
+    expected = [(0, None, 1), (1, 200, None), (9, 7, 3)]
+    assert tuples(current, "id", "price", "last_update_id") == expected
+    assert tuples(feed.table("quarantine"), "update_id") == [(4,)]
 
 
 def test_fences_stay_frozen_across_a_restart(feed, flats_priced):
     with stop_before_publishing("accepted"):
-        first = feed.deliver((1, 1, 1, 200_000), (2, 1, 1, 5))
-        flats.screen_updates(first, flats_priced(200_000), feed.target).awaitTermination()
-    flats.screen_updates(
-        feed.deliver((3, 1, 1, 900_000)), flats_priced(900_000), feed.target
-    ).awaitTermination()
+        feed.run(flats.screen_updates, [(1, 1, 1, 200_000), (2, 1, 1, 5)], flats_priced(200_000))
+    feed.run(flats.screen_updates, [(3, 1, 1, 900_000)], flats_priced(900_000))
     assert tuples(feed.table("accepted"), "update_id") == [(1,)]
-    assert tuples(feed.table("quarantine"), "update_id", "verdict") == [
-        (2, "price"),
-        (3, "outlier"),
-    ]
+    rejected = tuples(feed.table("quarantine"), "update_id", "verdict")
+    assert rejected == [(2, "price"), (3, "outlier")]
 
 
 def test_a_restarted_stream_keeps_its_model(spark, feed, buildings, flats_priced, folder):
     estimator = BoostedRegressor(Preprocessor("price", "id", scaled=["rooms"]), Boosting(rounds=1))
     for update_id, level in ((1, 100), (2, 999)):
         save_stage(spark, estimator.fit(flats_priced(*[level] * 10)), f"{folder}/model")
-        updates = feed.deliver((update_id, 1, 7, None), (1, 1, 7, None))
-        flats.price_updates(updates, buildings, f"{folder}/model", feed.target).awaitTermination()
+        updates = [(update_id, 1, 7, None), (1, 1, 7, None)]
+        feed.run(flats.price_updates, updates, buildings, f"{folder}/model")
     assert tuples(feed.table("estimates"), "update_id", "predicted") == [(1, 100), (2, 100)]
 
 
 def test_a_late_update_counts_on_its_own_day(spark, feed):
+    def run(*updates):
+        feed.run(totals.profile_updates, updates, names=["price"])
+
     with stop_before_publishing("profile"):
-        totals.profile_updates(
-            feed.deliver((1, 1, 7, 10), (2, 30, 7, 50)), feed.target, ["price"]
-        ).awaitTermination()
-    late = feed.deliver((1, 1, 7, 10), (3, 1, 7, 30), (4, 1, 7, None))
-    totals.profile_updates(late, feed.target, ["price"]).awaitTermination()
+        run((1, 1, 7, 10), (2, 30, 7, 50))
+    run((1, 1, 7, 10), (3, 1, 7, 30), (4, 1, 7, None))
     profile = tuples(
         totals.daily_profile(spark, feed.target).read(), "change_date", "n", "n_missing", "mean"
     )
@@ -162,7 +148,7 @@ def test_state_survives_a_stop_between_the_write_and_the_checkpoint(spark, feed,
         raise RuntimeError("stopped by the test")
 
     def run(*updates):
-        totals.profile_updates(feed.deliver(*updates), feed.target, ["price"]).awaitTermination()
+        feed.run(totals.profile_updates, updates, names=["price"])
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(AggregateTable, "merge", merge_and_stop)

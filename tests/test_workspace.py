@@ -7,14 +7,13 @@ from tests.support import tuples
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, folder):
-    session = spark.newSession()
     stand_in = SimpleNamespace(
         conf={"spark.checkpoint.dir": f"{folder}/"}, sparkContext=spark.sparkContext
     )
     assert workspace.shared_folder(stand_in) == folder
-    stored = workspace.materialize(session.range(2))
+    stored = workspace.materialize(spark.range(2))
     assert all(
-        workspace.shared_folder(session).removeprefix("file:") in name
+        workspace.shared_folder(spark).removeprefix("file:") in name
         for name in stored.inputFiles()
     )
     assert tuples(stored) == [(0,), (1,)]
