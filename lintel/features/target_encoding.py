@@ -12,7 +12,7 @@ have nearly as many categories as rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -125,7 +125,9 @@ class TargetEncoderModel(Stage, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         prior = F.lit(self.prior).cast("double")
-        return _look_up_codes(rows, self.columns, self.totals, self.bytes_per_column, prior)
+        sizes = dict(zip(self.columns, self.bytes_per_column))
+        identity = [self.order] if self.order in rows.columns else rows.columns
+        return _look_up_codes(rows, self.totals, sizes, prior, [CATEGORY], identity)
 
 
 def out_of_fold_totals(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:
@@ -162,8 +164,8 @@ def out_of_fold_codes(
     """
     totals = out_of_fold_totals(rows, names, label).drop("own_n", "own_total")
     used = materialize(totals.where(_has_own_code()))
-    sizes = used.agg(*_lookup_bytes(len(names))).first()
-    return _look_up_codes(rows, names, used, sizes, prior, FOLD)
+    sizes = dict(zip(names, used.agg(*_lookup_bytes(len(names))).first()))
+    return _look_up_codes(rows, used, sizes, prior, [CATEGORY, FOLD], rows.columns)
 
 
 def _has_own_code() -> Column:
@@ -178,23 +180,24 @@ def _lookup_bytes(slots: int) -> list[Column]:
 
 def _look_up_codes(
     rows: DataFrame,
-    names: Sequence[str],
     totals: DataFrame,
-    sizes: Sequence[int],
+    sizes: Mapping[str, int],
     prior: Column,
-    *also_on: str,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
 ) -> DataFrame:
-    coded, keys = rows, [CATEGORY, *also_on]
-    for slot, name in enumerate(names):
+    """Join each column of ``sizes`` on its own, so that the small ones can be broadcast."""
+    coded = rows
+    for slot, (name, size) in enumerate(sizes.items()):
         code = code_for_new_rows(prior).alias("_code")
         joined = lookup_join(
             coded.withColumn(CATEGORY, as_category(name)),
             totals.where(F.col(SLOT) == slot).select(*keys, code),
             keys,
-            spread_by=rows.columns,
+            spread_by=spread_by,
             how="left",
             match_nulls=True,
-            lookup_bytes=sizes[slot],
+            lookup_bytes=size,
             find_hot=partial(HotKeys.of, rows.withColumn(CATEGORY, as_category(name)), keys),
         )
         coded = joined.withColumn(code_name(name), F.coalesce("_code", prior))

@@ -26,19 +26,15 @@ from lintel.functions.values import column, measure
 from lintel.operators.moments import moments_of
 from lintel.operators.ordering import Ranges
 from lintel.operators.splits import balanced_weight, class_sizes
-from lintel.workspace import cached, materialized, run_concurrently, shared_folder
+from lintel.workspace import cached, materialized, run_concurrently
 
 PREDICTED = "predicted"
 SCORE = "score"
 
 LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 
-# Every tree level is a Spark job, so tasks should be neither so small that starting them is the
-# main cost nor so large that their rows leave the cache.
 _MIN_TASKS = 4
-_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
-
 _ROUNDS_PER_CHECKPOINT = 25
 
 _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
@@ -72,7 +68,7 @@ class Boosting(Stage):
         }
 
 
-# A model for trials and reports, at about a hundredth of the cost of the default.
+# A model for trials and reports, at about a fiftieth of the cost of the default.
 BRIEF = Boosting(rounds=20, depth=4, bins=64)
 
 
@@ -188,7 +184,7 @@ def _prepare(preprocessor: Preprocessor, rows: DataFrame) -> tuple[PreprocessorM
 
 
 def _vector(features: PreprocessorModel) -> Column:
-    """The features as a vector. Trees reject missing values, so these become 0, the scaled mean."""
+    """The features as a vector. MLlib rejects missing values, so they become 0, the scaled mean."""
     width = len(features.feature_names())
     if not width:
         raise ValueError("there is no feature to learn from")
@@ -206,18 +202,24 @@ def _training_set(
     """
     if not n:
         raise ValueError("there is no labelled row to learn from")
-    spark = prepared.sparkSession
-    shared_folder(spark)
-    busy = min(n // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    tasks = max(_MIN_TASKS, busy, math.ceil(n / _MAX_ROWS_PER_TASK))
     key = column(features.settings.order)
     # Each of the many tree jobs ships the plan behind the rows, so that plan is cut short first.
     with materialized(prepared.select(key, FEATURES, *targets)) as stored:
-        laid_out = stored.repartition(tasks, key).sortWithinPartitions(key)
+        laid_out = stored.repartition(_task_count(n), key).sortWithinPartitions(key)
         with cached(laid_out.select("*", _vector(features)).drop(key, FEATURES)) as training:
             yield training
 
 
+def _task_count(n: int) -> int:
+    """How many tasks share ``n`` training rows; the same on any cluster, and so is the model.
+
+    Every tree level is a Spark job, so tiny tasks would cost more to start than to run. Their
+    number and their size therefore grow together, until a task holds all that it can cache.
+    """
+    balanced = 2 ** round(math.log2(math.sqrt(n) / 100))
+    return max(_MIN_TASKS, balanced, math.ceil(n / _MAX_ROWS_PER_TASK))
+
+
 def _apply(features: PreprocessorModel, trees: Model, rows: DataFrame) -> DataFrame:
     vectors = features.transform(rows).select("*", _vector(features))
     return trees.transform(vectors).drop(FEATURES, _VECTOR)

@@ -24,7 +24,7 @@ _SMALL_SPLIT_BYTES = 16 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    It also becomes the context's checkpoint folder, where boosting cuts its lineage. Only a
+    It also becomes the context's checkpoint folder, where MLlib cuts its lineage. Only a
     session on a single machine falls back to a temporary folder when the setting is absent.
     """
     context = spark.sparkContext

@@ -89,6 +89,21 @@ def test_balancing_lifts_a_rare_class_over_the_threshold(spark):
         assert tuples(scored.select("group", "predicted").distinct()) == expected
 
 
+def test_a_classifier_is_saved_with_its_encoders(spark, folder):
+    rows = spark.range(600).selectExpr(
+        "id",
+        "string(id % 7) AS office",
+        "if(id % 2 = 0, 'Yes', 'No') AS plan",
+        "int(id % 7 < 2 OR id % 10 = 0) AS y",
+    )
+    features = Preprocessor("y", "id", indicated=["plan"], encoded=["office"])
+    fitted = BoostedClassifier(features, QUICK).fit(rows)
+    save_stage(spark, fitted, folder)
+    new = rows.drop("y").replace({"3": "unseen", "No": "Maybe"})
+    scores = tuples(load_stage(spark, folder).transform(new))
+    assert len(scores) == 600 and scores == tuples(fitted.transform(new))
+
+
 def test_a_meaningless_category_teaches_the_trees_nothing(spark):
     """With its own label in its code, a row would look about half predictable from its pair."""
     noise = (F.abs(F.xxhash64("id")) % 1000).alias("y")
