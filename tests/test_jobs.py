@@ -192,7 +192,11 @@ def test_only_unfinished_or_outdated_stages_run(spark, source, folder):
         "test_r2",
     ]
 
+    with stop_before_publishing("summary"):
+        run(metrics=["neg_mean_squared_error"])
+    assert "r2" in run(metrics=["r2"]).columns
+
     shutil.copyfile(source("flats"), flats)
     with stop_before_publishing("snapshot"):
         run(metrics=["r2"])
-    assert versions() == [2, 2, 1, 1, 2]
+    assert versions() == [2, 2, 1, 1, 3]
