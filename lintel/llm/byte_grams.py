@@ -11,42 +11,46 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import Ragged, portions, runs, spans, sum_by_key
-from lintel.llm.frames import utf8
+from lintel.llm.arrays import Ragged, portions, runs, sum_by_key
 from lintel.llm.words import Words
 
 MAX_LENGTH = 6
 
+# The bits that a gram leaves free for a tag, such as the number of its text in a batch.
+TAG_BITS = 64 - 8 * MAX_LENGTH
+
 # No UTF-8 text holds this byte. It fills the history before a text and marks the text's end.
 _BOUNDARY = b"\xff"
 _HISTORY = 7
-_GRAM_BITS = 8 * MAX_LENGTH
-_TEXT_BITS = 64 - _GRAM_BITS
-_MAX_PENDING_GRAMS = 2**21
+_MAX_PENDING_KEYS = 2**21
 
 
 def last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & np.uint64(256**length - 1)
 
 
-def grams_of(texts: pa.Array, length: int) -> Ragged:
-    """Per text, one gram for each byte of its lower-cased, singly spaced words and for its end."""
+def grams_of(strings: pa.Array, length: int, ended: bool = False) -> Ragged:
+    """Per string, one gram for each of its bytes and, if ``ended``, one more for its end."""
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"a gram has 1 to {MAX_LENGTH} bytes")
-    plain = Words.of(texts, lower=True).joined()
-    framed = pc.binary_join_element_wise(_BOUNDARY * _HISTORY, plain, _BOUNDARY, b"")
+    framed = pc.binary_join_element_wise(_BOUNDARY * _HISTORY, strings, _BOUNDARY * ended, b"")
     framed = Ragged.of_binary(framed)
-    eights = np.ndarray(len(framed.values) - _HISTORY, ">u8", framed.values, strides=(1,))
-    straddling = spans(framed.offsets[1:-1] - _HISTORY, np.full(len(framed) - 1, _HISTORY))
-    grams = np.delete(last_bytes(eights, length), straddling)
+    eights = np.ndarray(max(len(framed.values) - _HISTORY, 0), ">u8", framed.values, strides=(1,))
+    straddling = framed.offsets[1:-1, None] - np.arange(1, _HISTORY + 1)
+    grams = np.delete(last_bytes(eights, length), straddling.ravel())
     return Ragged.of_lengths(grams, framed.lengths - _HISTORY)
 
 
-def count_grams(docs: DataFrame, text: str, length: int, group: Column | None = None) -> DataFrame:
-    """``group``, ``gram`` and ``count`` over all texts; a ``group`` is a number from 0 to 32,767.
+def text_grams(texts: pa.Array, length: int) -> Ragged:
+    """Per text, the grams of its lower-cased words, each followed by one space, and of its end."""
+    return grams_of(Words.of(texts, lower=True).joined(), length, ended=True)
+
+
+def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``key`` and ``count`` of the numbers that ``keys_of`` finds in rows with a binary ``text``.
 
     A task adds up its own counts before the shuffle.
     """
@@ -54,28 +58,19 @@ def count_grams(docs: DataFrame, text: str, length: int, group: Column | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.empty(0, np.int64)
         for batch in batches:
-            for rows in portions(batch["text"]):
-                grams = grams_of(batch["text"][rows], length)
-                found = np.repeat(batch["group"][rows].to_numpy() << _GRAM_BITS, grams.lengths)
-                found |= grams.values.view(np.int64)
-                found.sort()
+            for part in portions(batch["text"]):
+                found = np.sort(keys_of(batch[part]).view(np.int64))
                 offsets = runs(found)
                 keys, counts = sum_by_key(
                     np.append(keys, found[offsets[:-1]]), np.append(counts, np.diff(offsets))
                 )
-                if len(keys) > _MAX_PENDING_GRAMS:
+                if len(keys) > _MAX_PENDING_KEYS:
                     yield pa.record_batch({"key": keys, "count": counts})
                     keys = counts = np.empty(0, np.int64)
         yield pa.record_batch({"key": keys, "count": counts})
 
-    group = F.lit(0) if group is None else group
-    texts = docs.select(utf8(text).alias("text"), group.cast("bigint").alias("group"))
-    totals = texts.mapInArrow(count, "key long, count long").groupBy("key").sum("count")
-    return totals.select(
-        F.shiftright("key", _GRAM_BITS).alias("group"),
-        F.col("key").bitwiseAND(2**_GRAM_BITS - 1).alias("gram"),
-        F.col("sum(count)").alias("count"),
-    )
+    partial = rows.mapInArrow(count, "key long, count long")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def sum_over_grams(
@@ -83,13 +78,13 @@ def sum_over_grams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the sum of ``value_of`` its grams, and how many grams it has."""
     sums, counts = [np.empty(0)], [np.empty(0, np.int64)]
-    for rows in portions(texts, max_rows=2**_TEXT_BITS):
-        grams = grams_of(texts[rows], length)
-        tagged = (grams.values << _TEXT_BITS) | grams.owners().view(np.uint64)
+    for rows in portions(texts, max_rows=2**TAG_BITS):
+        grams = text_grams(texts[rows], length)
+        tagged = (grams.values << TAG_BITS) | grams.owners().view(np.uint64)
         tagged.sort()
-        offsets = runs(tagged >> _TEXT_BITS)
-        values = np.repeat(value_of(tagged[offsets[:-1]] >> _TEXT_BITS), np.diff(offsets))
-        tagged &= 2**_TEXT_BITS - 1
+        offsets = runs(tagged >> TAG_BITS)
+        values = np.repeat(value_of(tagged[offsets[:-1]] >> TAG_BITS), np.diff(offsets))
+        tagged &= 2**TAG_BITS - 1
         sums.append(np.bincount(tagged.view(np.int64), values, len(grams)))
         counts.append(grams.lengths)
     return np.concatenate(sums), np.concatenate(counts)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lintel.llm.arrays import Ragged, logistic, scramble
-from lintel.llm.byte_grams import count_grams, last_bytes, sum_over_grams
+from lintel.llm.byte_grams import count_keys, last_bytes, sum_over_grams, text_grams
 from lintel.llm.frames import dealt, share, utf8, with_computed
 from lintel.workspace import materialized
 
@@ -164,7 +164,9 @@ def fit_context_mixing(
         table_bits: the contexts share ``2 ** table_bits`` slots of four bytes. That is the size of
             the model, however large the corpus.
     """
-    with materialized(count_grams(docs, text, order + 1).drop("group")) as events:
+    texts = docs.select(utf8(text).alias("text"))
+    counts = count_keys(texts, lambda rows: text_grams(rows["text"], order + 1).values)
+    with materialized(counts.withColumnRenamed("key", "gram")) as events:
         shards = max(1, math.ceil(events.count() / _GRAMS_PER_SHARD))
         sharded = events.withColumn("shard", dealt(shards, "gram")).groupBy("shard")
         predictors = BitPredictors(order, _count_bits(sharded, order, 2**table_bits))

@@ -1,4 +1,13 @@
-"""Interpolated Kneser-Ney byte models (Chen and Goodman 1999) with shared backoff counts."""
+"""A pair of interpolated Kneser-Ney models (Chen and Goodman 1999) that share their backoff counts.
+
+A model lists the words that it has seen often enough, and backs off to spelling a word byte by
+byte from ever shorter contexts.
+
+Marked text is scarce and mostly ordinary language, so models from separate counts would differ
+mainly by chance. A class therefore keeps its own count of a word or gram only where marked texts
+use it clearly more. Rare and neutral expressions get the count of both classes together, at every
+level, and so are evidence for neither.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +16,46 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lintel.llm.arrays import runs, sum_by_key
+from lintel.llm.arrays import Ragged, runs, sum_by_key
 from lintel.llm.byte_grams import last_bytes
 
-GramCounts = tuple[np.ndarray, np.ndarray]
+DISCOUNT = 0.5
+
+# A word is listed if it is distinctive or occurs in this many texts.
+_MIN_TEXTS = 8
+
+# An expression is distinctive if its odds of being marked are thrice those expected, and chance
+# alone would do that about once in 10,000 times.
+_MIN_ODDS = 3
+_MIN_STATISTIC = 14
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Per key, its occurrences and the texts it is in; columns are the marked and ordinary class."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    texts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> Tally:
+        """From keys in any order, which may repeat."""
+        keys, sums = sum_by_key(keys, np.hstack([counts, texts]))
+        return cls(keys, sums[:, :2], sums[:, 2:])
+
+    def is_distinctive(self) -> np.ndarray:
+        """A likelihood-ratio test on texts, so that no single text can make a key look typical."""
+        shares = (self.texts.sum(axis=0) + 1) / (self.texts.sum() + 2)
+        expected = self.texts.sum(axis=1, keepdims=True) * shares
+        statistic = 2 * (self.texts * np.log(np.maximum(self.texts, 1) / expected)).sum(axis=1)
+        marked, ordinary = (self.texts / shares).T
+        return (statistic > _MIN_STATISTIC) & (marked > _MIN_ODDS * ordinary)
+
+    def class_counts(self) -> np.ndarray:
+        """A row per class: its own counts at the scale of both, or else the shared count."""
+        own = self.counts * (self.counts.sum() / np.maximum(self.counts.sum(axis=0), 1))
+        return np.where(self.is_distinctive(), own.T, self.counts.sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -24,12 +69,12 @@ class Level:
     freed: np.ndarray
 
     @classmethod
-    def of(cls, length: int, grams: np.ndarray, counts: np.ndarray, discount: float) -> Level:
+    def of(cls, length: int, grams: np.ndarray, counts: np.ndarray) -> Level:
         """From distinct grams in ascending order."""
         offsets = runs(grams >> 8)
         totals, followers = np.add.reduceat(counts, offsets[:-1]), np.diff(offsets)
-        kept = (counts - discount) / np.repeat(totals, followers)
-        return cls(length, grams, kept, grams[offsets[:-1]] >> 8, discount * followers / totals)
+        kept = (counts - DISCOUNT) / np.repeat(totals, followers)
+        return cls(length, grams, kept, grams[offsets[:-1]] >> 8, DISCOUNT * followers / totals)
 
     def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The chance of each gram's last byte, given its chance under the next shorter level."""
@@ -39,61 +84,48 @@ class Level:
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """A model of marked text and a model of ordinary text. Levels run from short grams to long.
+class LanguageModel:
+    """Listed ``words``, the chance that each has ``kept``, and spelling ``levels``, short first."""
 
-    Both back off to byte counts that are pooled over the classes. Marked text is scarce and mostly
-    ordinary language, so its model also takes a ``pooled_share`` of every prediction from the
-    pooled counts. An expression that it merely has not met then counts for neither class.
-    """
-
-    pooled: Sequence[Level]
-    marked: Sequence[Level]
-    ordinary: Sequence[Level]
-    pooled_share: float
+    words: np.ndarray
+    kept: np.ndarray
+    levels: Sequence[Level]
 
     @classmethod
-    def of(
-        cls,
-        marked: GramCounts,
-        ordinary: GramCounts,
-        length: int,
-        discount: float = 0.75,
-        pooled_share: float = 0.98,
-    ) -> ClassModels:
-        """From each class's counts of grams of ``length`` bytes."""
-        pooled = np.append(marked[0], ordinary[0]), np.append(marked[1], ordinary[1])
-        own = (_levels(counted, length, discount)[1:] for counted in (marked, ordinary))
-        return cls(_levels(pooled, length, discount), *own, pooled_share)
-
-    def chances(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of each gram's last byte in marked and in ordinary text."""
-        base = _climb(self.pooled[:1], grams, np.full(len(grams), 1 / 256))
-        pooled, own = _climb(self.pooled[1:], grams, base), _climb(self.marked, grams, base)
-        marked = self.pooled_share * pooled + (1 - self.pooled_share) * own
-        return marked, _climb(self.ordinary, grams, base)
-
-    def log_ratios(self, grams: np.ndarray) -> np.ndarray:
-        return np.log(np.divide(*self.chances(grams)))
-
-
-def _levels(counted: GramCounts, length: int, discount: float) -> list[Level]:
+    def pair(cls, words: Tally, grams: Tally, length: int) -> list[LanguageModel]:
+        """The marked and the ordinary model, from grams of ``length`` bytes."""
+        is_listed = words.is_distinctive() | (words.texts.sum(axis=1) >= _MIN_TEXTS)
+        models = []
+        for of_words, of_grams in zip(words.class_counts(), grams.class_counts()):
+            listed, seen = is_listed & (of_words > 0), of_grams > 0
+            kept = (of_words[listed] - DISCOUNT) / of_words.sum()
+            models.append(cls(words.keys[listed], kept, _levels(grams.keys[seen], of_grams[seen], length)))
+        return models
+
+    def byte_chances(self, grams: np.ndarray) -> np.ndarray:
+        """The chance of each gram's last byte after its others."""
+        chances = np.full(len(grams), 1 / 256)
+        for level in self.levels:
+            chances = level.interpolate(grams, chances)
+        return chances
+
+    def log_chances(self, words: np.ndarray, grams: np.ndarray, spellings: Ragged) -> np.ndarray:
+        """Of each word, given its key and its spelling as places in ``grams``."""
+        of_bytes = np.log(self.byte_chances(grams))[spellings.values]
+        spelled = np.log1p(-self.kept.sum()) + np.add.reduceat(of_bytes, spellings.offsets[:-1])
+        return np.logaddexp(_look_up(self.words, np.log(self.kept), words, -np.inf), spelled)
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray, length: int) -> list[Level]:
     """Below the top level, a gram counts once for each different byte seen before it."""
-    grams, counts = counted
     levels = []
     for own_length in range(length, 0, -1):
         grams, counts = sum_by_key(last_bytes(grams, own_length), counts)
-        levels.append(Level.of(own_length, grams, counts, discount))
+        levels.append(Level.of(own_length, grams, counts))
         counts = np.ones_like(counts)
     return levels[::-1]
 
 
-def _climb(levels: Sequence[Level], grams: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    for level in levels:
-        chances = level.interpolate(grams, chances)
-    return chances
-
-
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), absent)

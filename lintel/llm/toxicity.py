@@ -1,4 +1,8 @@
-"""Toxicity scores from a pair of class-conditional Kneser-Ney language models."""
+"""Toxicity scores from a pair of class-conditional Kneser-Ney language models.
+
+The models spell each lower-cased word byte by byte, so they need no word list, work in any language
+and recognise unseen forms of a known insult.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +11,67 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from lintel.functions.values import column
-from lintel.llm.arrays import logistic
-from lintel.llm.byte_grams import count_grams, sum_over_grams
+from lintel.llm.arrays import Ragged, logistic, portions, run_heads
+from lintel.llm.byte_grams import TAG_BITS, count_keys, grams_of
 from lintel.llm.frames import bounded_sample, dealt, share, utf8, with_computed
-from lintel.llm.kneser_ney import ClassModels
+from lintel.llm.kneser_ney import LanguageModel, Tally
+from lintel.llm.words import Words
 from lintel.workspace import materialized
 
 FOLDS = 4
 
 # Added to every text's length, so that a few odd bytes do not condemn a very short text.
 _NEUTRAL_BYTES = 50
+_NEWTON_STEPS = 100
+
+# What the tag of a counted key says about it; the fold is in the bits above.
+_IS_NEW, _IS_TOXIC, _IS_WORD, _FOLD = 1, 2, 4, 8
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve over the evidence, compressed so that outliers cannot flatten it."""
+
+    centre: float = 0.0
+    spread: float = 1.0
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray) -> Calibration:
+        """By Platt's method: logistic regression on slightly softened labels."""
+        ones, zeros = np.count_nonzero(toxic), np.count_nonzero(~toxic)
+        weights = np.array([0.0, np.log((ones + 1) / (zeros + 1))])
+        if not ones or not zeros or evidence[toxic].mean() <= evidence[~toxic].mean() + 1e-12:
+            return cls(intercept=weights[1])
+        low, centre, high = np.quantile(evidence[~toxic], [0.05, 0.5, 0.95])
+        scale = cls(centre, max(high - low, evidence.std() / 100))
+        inputs = np.column_stack([scale._compressed(evidence), np.ones_like(evidence)])
+        wanted = np.where(toxic, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+        for _ in range(_NEWTON_STEPS):
+            chance = logistic(inputs @ weights)
+            curvature = inputs.T * np.maximum(chance * (1 - chance), 1e-4) @ inputs
+            weights -= np.linalg.lstsq(curvature, inputs.T @ (chance - wanted))[0] / 4
+        return cls(scale.centre, scale.spread, *weights)
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return logistic(self.slope * self._compressed(evidence) + self.intercept)
+
+    def _compressed(self, evidence: np.ndarray) -> np.ndarray:
+        return np.arcsinh((evidence - self.centre) / self.spread)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Turns the log-likelihood ratio per byte, toxic against ordinary, into a probability."""
+    """The evidence on a text is its log-likelihood ratio per byte, toxic against ordinary."""
 
-    classes: ClassModels
-    slope: float
-    intercept: float
+    classes: list[LanguageModel]
+    calibration: Calibration
 
     def score(self, docs: DataFrame, threshold: float = 0.7, text: str = "text") -> DataFrame:
         """Add ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
@@ -41,7 +83,7 @@ class ToxicityModel:
 
         def rate(texts: pa.Array) -> list[np.ndarray]:
             model = shared.value
-            return [logistic(model.slope * _evidence(model.classes, texts) + model.intercept)]
+            return [model.calibration.probability(_evidence(model.classes, texts))]
 
         scored = with_computed(docs, utf8(text), rate, "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -56,9 +98,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    gram_length: int = 4,
+    gram_length: int = 5,
     max_examples: int = 30_000,
-    max_grams: int = 2_000_000,
+    max_counts: int = 1_500_000,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -71,7 +113,7 @@ def fit_toxicity(
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their key.
-        max_grams: the most counts that the model keeps; the rarest go first.
+        max_counts: the most counts that the model is built from; the rarest expressions go first.
     """
     marks = (
         labels.select(column(key).alias("key"), column(label).try_cast("double").alias("toxic"))
@@ -87,28 +129,62 @@ def fit_toxicity(
         .select("text", "toxic", dealt(FOLDS, "text").alias("fold"))
     )
     with materialized(examples) as stored:
-        counts = count_grams(stored, "text", gram_length, F.expr("2 * fold + toxic"))
-        counts = counts.orderBy(F.desc("count"), "gram", "group").limit(max_grams).toArrow()
+        counts = count_keys(stored, lambda rows: _tagged_keys(rows, gram_length))
+        total = F.sum("count").over(Window.partitionBy(F.shiftright("key", TAG_BITS)))
+        counts = counts.withColumn("total", total).orderBy(F.desc("total"), "key")
+        counts = counts.limit(max_counts).drop("total").toArrow()
         unseen = [_class_models(counts, gram_length, without=fold) for fold in range(FOLDS)]
-        slope, intercept = _calibrate(*_out_of_fold_evidence(stored, unseen))
-    return ToxicityModel(_class_models(counts, gram_length), slope, intercept)
+        calibration = Calibration.fit(*_out_of_fold_evidence(stored, unseen))
+    return ToxicityModel(_class_models(counts, gram_length), calibration)
+
+
+def _word_keys(words: pa.Array) -> np.ndarray:
+    spelled = words.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(words)) >> TAG_BITS
+
+
+def _tagged_keys(examples: pa.RecordBatch, length: int) -> np.ndarray:
+    """Every word and gram, tagged with its example's fold and class and whether it is new there."""
+    words = Words.of(examples["text"], lower=True)
+    (distinct, places), owners = words.vocabulary(), words.owners().view(np.uint64)
+    grams = grams_of(words.spelled.to_binary(), length)
+    tags = _FOLD * examples["fold"].to_numpy() + _IS_TOXIC * examples["toxic"].to_numpy()
+
+    def tagged(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        found = np.sort(keys << TAG_BITS | owners)
+        owners = found % 2**TAG_BITS
+        return found - owners + (tags[owners] + _IS_NEW * run_heads(found)).astype(np.uint8)
+
+    of_words = tagged(_word_keys(distinct)[places], owners) + _IS_WORD
+    return np.append(of_words, tagged(grams.values, np.repeat(owners, grams.lengths)))
+
+
+def _class_models(counts: pa.Table, length: int, without: int = FOLDS) -> list[LanguageModel]:
+    """The toxic and the ordinary model of all folds, or of all but one."""
+    keys, tags = np.divmod(counts["key"].to_numpy().view(np.uint64), 2**TAG_BITS)
 
+    def tally(kind: int) -> Tally:
+        used = (tags // _FOLD != without) & (tags & _IS_WORD == kind)
+        own = tags[used, None].astype(np.uint8)
+        by_class = counts["count"].to_numpy()[used, None] * (own & _IS_TOXIC == [_IS_TOXIC, 0])
+        return Tally.of(keys[used], by_class, by_class * (own & _IS_NEW))
 
-def _class_models(counts: pa.Table, length: int, without: int = -1) -> ClassModels:
-    """The models of all folds but one."""
-    group, gram, count = (counts[name].to_numpy() for name in ("group", "gram", "count"))
-    fold, toxic = np.divmod(group, 2)
-    chosen = ((fold != without) & (toxic == wanted) for wanted in (1, 0))
-    return ClassModels.of(*((gram[own].view(np.uint64), count[own]) for own in chosen), length)
+    return LanguageModel.pair(tally(_IS_WORD), tally(0), length)
 
 
-def _evidence(classes: ClassModels, texts: pa.Array) -> np.ndarray:
-    ratios, lengths = sum_over_grams(texts, len(classes.pooled), classes.log_ratios)
-    return ratios / (lengths + _NEUTRAL_BYTES)
+def _evidence(classes: list[LanguageModel], texts: pa.Array) -> np.ndarray:
+    words = Words.of(texts, lower=True)
+    distinct, places = words.vocabulary()
+    spellings = grams_of(distinct, len(classes[0].levels))
+    grams, among_grams = np.unique(spellings.values, return_inverse=True)
+    described = _word_keys(distinct), grams, Ragged(among_grams, spellings.offsets)
+    ratios = np.subtract(*(model.log_chances(*described) for model in classes))
+    lengths = np.diff(words.spelled.offsets[words.offsets])
+    return np.bincount(words.owners(), ratios[places], len(texts)) / (lengths + _NEUTRAL_BYTES)
 
 
 def _out_of_fold_evidence(
-    examples: DataFrame, unseen: list[ClassModels]
+    examples: DataFrame, unseen: list[list[LanguageModel]]
 ) -> tuple[np.ndarray, np.ndarray]:
     shared = share(examples.sparkSession, unseen)
 
@@ -116,24 +192,9 @@ def _out_of_fold_evidence(
         for batch in batches:
             for fold, classes in enumerate(shared.value):
                 own = batch.filter(batch["fold"].to_numpy() == fold)
-                yield pa.record_batch({"x": _evidence(classes, own["text"]), "y": own["toxic"]})
+                for rows in (own[part] for part in portions(own["text"])):
+                    yield pa.record_batch({"x": _evidence(classes, rows["text"]), "y": rows["toxic"]})
 
     found = examples.mapInArrow(weigh, "x double, y int").toArrow()
     found = found.sort_by([("x", "ascending"), ("y", "ascending")])
-    return found["x"].to_numpy(), found["y"].to_numpy()
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method: logistic regression on slightly softened labels."""
-    ones, zeros = int(toxic.sum()), int((1 - toxic).sum())
-    prior = float(np.log((ones + 1) / (zeros + 1)))
-    if not ones or not zeros or evidence[toxic == 1].mean() <= evidence[toxic == 0].mean() + 1e-12:
-        return 0.0, prior
-    wanted = np.where(toxic, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-    inputs = np.stack([evidence, np.ones_like(evidence)], axis=1)
-    weights = np.array([0.0, prior])
-    for _ in range(100):
-        chance = logistic(inputs @ weights)
-        curvature = inputs.T * np.maximum(chance * (1 - chance), 1e-4) @ inputs
-        weights -= 0.25 * np.linalg.lstsq(curvature, inputs.T @ (chance - wanted))[0]
-    return float(weights[0]), float(weights[1])
+    return found["x"].to_numpy(), found["y"].to_numpy() == 1
