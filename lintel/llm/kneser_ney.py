@@ -21,6 +21,9 @@ from lintel.llm.byte_grams import last_bytes
 
 DISCOUNT = 0.5
 
+# The shortest contexts are wholly shared, so that letters as such never count against a text.
+_SHARED_LEVELS = 2
+
 # A word is listed if it is distinctive or occurs in this many texts.
 _MIN_TEXTS = 8
 
@@ -95,11 +98,13 @@ class LanguageModel:
     def pair(cls, words: Tally, grams: Tally, length: int) -> list[LanguageModel]:
         """The marked and the ordinary model, from grams of ``length`` bytes."""
         is_listed = words.is_distinctive() | (words.texts.sum(axis=1) >= _MIN_TEXTS)
+        shared = _levels(grams.keys, grams.counts.sum(axis=1), length)[:_SHARED_LEVELS]
         models = []
         for of_words, of_grams in zip(words.class_counts(), grams.class_counts()):
             listed, seen = is_listed & (of_words > 0), of_grams > 0
             kept = (of_words[listed] - DISCOUNT) / of_words.sum()
-            models.append(cls(words.keys[listed], kept, _levels(grams.keys[seen], of_grams[seen], length)))
+            own = _levels(grams.keys[seen], of_grams[seen], length)[_SHARED_LEVELS:]
+            models.append(cls(words.keys[listed], kept, shared + own))
         return models
 
     def byte_chances(self, grams: np.ndarray) -> np.ndarray:

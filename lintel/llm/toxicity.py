@@ -29,6 +29,9 @@ FOLDS = 4
 _NEUTRAL_BYTES = 50
 _NEWTON_STEPS = 100
 
+# In nats per byte. However alike the ordinary examples are, smaller differences mean little.
+_MIN_SPREAD = 0.005
+
 # What the tag of a counted key says about it; the fold is in the bits above.
 _IS_NEW, _IS_TOXIC, _IS_WORD, _FOLD = 1, 2, 4, 8
 
@@ -50,7 +53,7 @@ class Calibration:
         if not ones or not zeros or evidence[toxic].mean() <= evidence[~toxic].mean() + 1e-12:
             return cls(intercept=weights[1])
         low, centre, high = np.quantile(evidence[~toxic], [0.05, 0.5, 0.95])
-        scale = cls(centre, max(high - low, evidence.std() / 100))
+        scale = cls(centre, max(high - low, _MIN_SPREAD))
         inputs = np.column_stack([scale._compressed(evidence), np.ones_like(evidence)])
         wanted = np.where(toxic, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         for _ in range(_NEWTON_STEPS):
