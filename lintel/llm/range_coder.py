@@ -1,26 +1,26 @@
 """An adaptive context-mixing range coder for one block of token ids.
 
-The distribution of the next id is a mixture of three predictions:
+The chance of the next symbol is a weighted sum of three predictions:
 
-- order 2: the id that last followed the same two ids;
-- order 1: the id that last followed the same id;
-- order 0: how often each id has occurred so far.
+- order 0: how often each symbol has occurred so far;
+- order 1: the symbol that last followed the same symbol;
+- order 2: the symbol that last followed the same two.
 
-The mixing weights follow how often each order has been right, counted separately by whether the
-two guesses agree and by which orders supplied the last two ids. Nothing is stored of the model:
-encoder and decoder start each block from the same blank state and make the same updates.
+The weights are learnt by online expectation-maximisation, separately for each gate: whether the two
+guesses agree, and which of them were right on the last two symbols. Nothing is stored of the model.
+Encoder and decoder start each block from the same blank state and make the same updates.
 
 A block is cut into lanes that share the model and advance in step, each with a coder of its own.
-That lets NumPy code thousands of ids per operation. All arithmetic is on integers.
+That lets NumPy code thousands of symbols per operation. All arithmetic is exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from lintel.llm.arrays import Ragged, offsets_of
+from lintel.llm.arrays import Ragged
 
-LANE_IDS = 1024
+LANE_SYMBOLS = 1000
 MAX_ALPHABET = 2**19
 
 _WEIGHT_BITS = 10
@@ -29,141 +29,152 @@ _TOTAL_BITS = _WEIGHT_BITS + _FREQUENCY_BITS
 _WORD_BITS = 32
 _PAIR_SLOTS = 2**18
 _PAIR_FACTOR = 40_503
-_ORDERS = 3
-_GATES = 2 * _ORDERS**2
-_MAX_STEPS_PER_REFRESH = 256
+_GATES = 32
+_TEACHING_LANES = 256
+_MAX_STEPS_PER_REFRESH = 64
+_STRIP_ROWS = 64
 
 
 class _Model:
-    """What all lanes have learnt so far. A cell is a gate together with the order that is used."""
+    """What all lanes have learnt so far, and their mixtures for the next symbol."""
 
     def __init__(self, lanes: int, alphabet: int):
-        self.alphabet = alphabet
-        self.after_one = np.zeros(alphabet, np.int32)
-        self.after_two = np.zeros(_PAIR_SLOTS, np.int32)
-        self.id_counts = np.zeros(alphabet + 1, np.int64)
-        self.cell_counts = np.ones(_GATES * _ORDERS, np.int64)
-        self.history_after = 2 * (np.arange(_GATES * _ORDERS) // (2 * _ORDERS) % _ORDERS * _ORDERS)
-        self.history_after += 2 * (np.arange(_GATES * _ORDERS) % _ORDERS)
+        self.symbol_type = np.min_scalar_type(alphabet - 1)
+        self.after_one = np.zeros(alphabet, self.symbol_type)
+        self.after_two = np.zeros(_PAIR_SLOTS, self.symbol_type)
+        self.counts = np.zeros(alphabet, np.int64)
+        self.credits = np.full((_GATES, 3), 2**_WEIGHT_BITS)
+        # A small alphabet needs fewer bits of frequency, which keeps its tables in the cache.
+        self.spare_bits = max(_FREQUENCY_BITS - alphabet.bit_length() - 5, 0)
         self.previous = self.pair = np.zeros(lanes, np.int64)
-        self.steps, self.unread = 0, []
+        self.history = np.zeros(lanes, np.uint8)
+        self.steps, self.seen, self.lessons = 0, [], []
         self._refresh()
-        self._guess(self.previous)
+        self._predict()
 
-    def interval(self, cells: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the outcome. ``spelled`` is the id under order 0, else ``alphabet``."""
-        weights = self.weights.take(cells)
-        starts = self.cell_starts.take(cells) + weights * self.id_starts.take(spelled)
-        return starts, weights * self.id_sizes.take(spelled)
+    def symbols_at(self, points: np.ndarray) -> np.ndarray:
+        """The symbols whose intervals hold ``points``, found by taking the guesses' mass out."""
+        if self.inverse is None:
+            symbols = np.arange(len(self.sizes), dtype=self.symbol_type)
+            self.inverse = np.repeat(symbols, self.sizes >> self.spare_bits)
+        one, two = self.by_one, self.by_two
+        past_one = points - self.scale * self.starts.take(one) - self.mass_two * (two < one)
+        past_two = points - self.scale * self.starts.take(two) - self.mass_one * (one <= two)
+        points = points - np.minimum(np.maximum(past_one, 0), self.mass_one)
+        points -= np.minimum(np.maximum(past_two, 0), self.mass_two)
+        return self.inverse.take((points >> self.spare_bits) // self.scale)
+
+    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each symbol's interval. The model then learns the symbols."""
+        places = symbols.astype(np.int64)
+        hit_one, hit_two = self.by_one == symbols, self.by_two == symbols
+        parts = self.scale * self.sizes[places], self.mass_one * hit_one, self.mass_two * hit_two
+        start = self.scale * self.starts[places] + self.mass_one * (self.by_one < symbols)
+        start += self.mass_two * (self.by_two < symbols)
 
-    def update(self, ids: np.ndarray, cells: np.ndarray, spelled: np.ndarray) -> None:
         # Where lanes share a context, ``put`` lets the last one win.
-        self.after_one.put(self.previous, ids)
-        self.after_two.put(self.pair, ids)
-        self.pair = (self.previous * _PAIR_FACTOR + ids) & (_PAIR_SLOTS - 1)
-        self.previous = ids.astype(np.int64)
-        self.unread.append((cells, spelled))
+        self.after_one.put(self.previous, symbols)
+        self.after_two.put(self.pair, symbols)
+        self.previous, self.pair = places, (self.previous * _PAIR_FACTOR + places) & _PAIR_SLOTS - 1
+        self.history = 4 * self.history + 2 * hit_two.view(np.uint8) + hit_one.view(np.uint8)
+        self.seen.append(places)
+        self.lessons.append([each[:_TEACHING_LANES] for each in (self.gates, *parts)])
         self.steps += 1
-        if len(self.unread) >= min(self.steps / 2, _MAX_STEPS_PER_REFRESH):
+        if len(self.seen) >= min(self.steps / 2, _MAX_STEPS_PER_REFRESH):
+            self._learn()
             self._refresh()
-        self._guess(self.history_after.take(cells))
-
-    def _guess(self, history: np.ndarray) -> None:
-        self.by_one, self.by_two = self.after_one.take(self.previous), self.after_two.take(self.pair)
-        self.gates = history + (self.by_one == self.by_two)
+        self._predict()
+        return start, parts[0] + parts[1] + parts[2]
+
+    def _predict(self) -> None:
+        self.by_one, self.by_two = self.after_one[self.previous], self.after_two[self.pair]
+        agree = (self.by_one == self.by_two).view(np.uint8)
+        self.gates = ((2 * self.history + agree) & _GATES - 1).astype(np.int64)
+        self.mass_one, self.mass_two = self.masses[1][self.gates], self.masses[2][self.gates]
+        self.scale = (2**_TOTAL_BITS - self.mass_one - self.mass_two) >> _FREQUENCY_BITS
+
+    def _learn(self) -> None:
+        """Count the latest symbols, and credit each order with its part of their chances."""
+        self.counts += np.bincount(np.concatenate(self.seen), minlength=len(self.counts))
+        gates, *parts = (np.concatenate(each, dtype=np.int64) for each in zip(*self.lessons))
+        for credits, part in zip(self.credits.T, parts):
+            np.add.at(credits, gates, (part << _WEIGHT_BITS) // sum(parts))
+        self.seen, self.lessons = [], []
 
     def _refresh(self) -> None:
-        """Fold the latest outcomes into the weights and frequencies; often at first, then rarely."""
-        for counts, seen in zip((self.cell_counts, self.id_counts), zip(*self.unread)):
-            counts += np.bincount(np.concatenate(seen), minlength=len(counts))
-        self.unread, self.inverse = [], None
-        weights = np.stack([_shares(row, _WEIGHT_BITS) for row in self.cell_counts.reshape(-1, 3)])
-        self.weights = weights.ravel()
-        self.cell_starts = (weights.cumsum(axis=1) - weights).ravel() << _FREQUENCY_BITS
-        sizes = _shares(self.id_counts[:-1], _FREQUENCY_BITS)
-        self.id_starts = np.append(offsets_of(sizes)[:-1], 0)
-        self.id_sizes = np.append(sizes, 2**_FREQUENCY_BITS)
-
-    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cell that each point lies in, and the id that it stands for under order 0."""
-        if self.inverse is None:
-            ids = np.arange(self.alphabet, dtype=np.min_scalar_type(self.alphabet))
-            cells = np.arange(len(self.weights))
-            self.inverse = np.repeat(cells, self.weights), np.repeat(ids, self.id_sizes[:-1])
-        cell_at, id_at = self.inverse
-        cells = cell_at.take((self.gates << _WEIGHT_BITS) + (points >> _FREQUENCY_BITS))
-        return cells, id_at.take((points - self.cell_starts.take(cells)) // self.weights.take(cells))
+        weights = _shares(self.credits, _WEIGHT_BITS)
+        self.masses = np.ascontiguousarray(weights.T << _FREQUENCY_BITS)
+        self.sizes = _shares(self.counts, _FREQUENCY_BITS - self.spare_bits) << self.spare_bits
+        self.starts = self.sizes.cumsum(dtype=np.int32) - self.sizes
+        self.inverse = None
 
 
-def lane_count(n_ids: int) -> int:
-    return -(-n_ids // LANE_IDS)
+def lane_count(n_symbols: int) -> int:
+    return -(-n_symbols // LANE_SYMBOLS)
 
 
-def encode(ids: np.ndarray, alphabet: int) -> Ragged:
-    """The 32-bit words of each lane, for at least one id. All ids lie below ``alphabet``."""
+def encode(symbols: np.ndarray, alphabet: int) -> Ragged:
+    """The 32-bit words of each lane, for one or more symbols below ``alphabet``."""
     if alphabet > MAX_ALPHABET:
-        raise ValueError(f"ids must be below {MAX_ALPHABET}")
-    lanes = lane_count(len(ids))
-    grid = np.pad(ids.astype(np.int32), (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
+        raise ValueError(f"a block can hold at most {MAX_ALPHABET} different ids")
+    lanes = lane_count(len(symbols))
     model = _Model(lanes, alphabet)
+    padded = np.pad(symbols.astype(model.symbol_type), (0, -len(symbols) % lanes))
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 2 ** (_TOTAL_BITS + _WORD_BITS))
     owners, words = [], []
-    for step in grid:
-        not_two = step != model.by_two
-        neither = not_two & (step != model.by_one)
-        cells = model.gates * _ORDERS + (not_two.view(np.int8) + neither.view(np.int8))
-        spelled = np.where(neither, step, np.int64(alphabet))
-        start, size = model.interval(cells, spelled)
+    for step in _transposed(padded.reshape(lanes, -1)):
+        start, size = model.advance(step)
         width >>= _TOTAL_BITS
         low += start * width
         width *= size
-        narrow = np.flatnonzero(width < 2**_TOTAL_BITS)
-        settled = low.take(narrow)
+        (narrow,) = (width < 2**_TOTAL_BITS).nonzero()
+        settled = low[narrow]
         owners.append(narrow.astype(np.min_scalar_type(lanes)))
         words.append(settled >> _TOTAL_BITS)
-        low[narrow] = (settled & (2**_TOTAL_BITS - 1)) << _WORD_BITS
+        low[narrow] = (settled & 2**_TOTAL_BITS - 1) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
-        model.update(step, cells, spelled)
     owners = np.concatenate([*owners, np.arange(lanes, dtype=owners[0].dtype)])
     words = np.concatenate([*words, -(-low >> _TOTAL_BITS)])[np.argsort(owners, kind="stable")]
-    while len(carrying := np.flatnonzero(words >> _WORD_BITS)):
+    while len(carrying := np.flatnonzero(words >= 2**_WORD_BITS)):
         words[carrying] -= 2**_WORD_BITS
         words[carrying - 1] += 1
     return Ragged.of_lengths(words.astype("<u4"), np.bincount(owners))
 
 
-def decode(coded: Ragged, n_ids: int, alphabet: int) -> np.ndarray:
-    """The ids that ``encode`` was given."""
+def decode(coded: Ragged, n_symbols: int, alphabet: int) -> np.ndarray:
+    """The symbols that ``encode`` was given."""
     lanes = len(coded)
     # The decoder looks ahead by a word and ``_TOTAL_BITS`` bits, and finds zeros beyond a lane.
-    words = np.insert(coded.values, np.repeat(coded.offsets[1:], 2), 0).astype(np.int64)
+    words = np.insert(coded.values, np.repeat(coded.offsets[1:], 2), 0)
     ahead = words[:-1] << _TOTAL_BITS | words[1:] >> (_WORD_BITS - _TOTAL_BITS)
     cursor = coded.offsets[:-1] + 2 * np.arange(lanes)
-    code, width = ahead[cursor], np.full(lanes, 2 ** (_TOTAL_BITS + _WORD_BITS))
-    ahead &= 2**_WORD_BITS - 1
+    code = words[cursor].astype(np.int64) << _TOTAL_BITS | ahead[cursor]
+    width = np.full(lanes, 2 ** (_TOTAL_BITS + _WORD_BITS))
     model = _Model(lanes, alphabet)
-    grid = np.empty((-(-n_ids // lanes), lanes), np.int32)
+    grid = np.empty((-(-n_symbols // lanes), lanes), model.symbol_type)
     for step in grid:
         width >>= _TOTAL_BITS
-        cells, spelled = model.locate(code // width)
-        order = cells - model.gates * _ORDERS
-        neither = order == 2
-        step[:] = np.where(neither, spelled, np.where(order, model.by_one, model.by_two))
-        spelled = np.where(neither, step, np.int64(alphabet))
-        start, size = model.interval(cells, spelled)
+        step[:] = model.symbols_at((code.view(np.uint64) // width.view(np.uint64)).astype(np.int32))
+        start, size = model.advance(step)
         code -= start * width
         width *= size
-        narrow = np.flatnonzero(width < 2**_TOTAL_BITS)
-        cursor[narrow] = moved = cursor.take(narrow) + 1
-        code[narrow] = code.take(narrow) << _WORD_BITS | ahead.take(moved)
+        (narrow,) = (width < 2**_TOTAL_BITS).nonzero()
+        cursor[narrow] = moved = cursor[narrow] + 1
+        code[narrow] = code[narrow] << _WORD_BITS | ahead[moved]
         width[narrow] <<= _WORD_BITS
-        model.update(step, cells, spelled)
-    return grid.T.ravel()[:n_ids].view(np.uint32)
+    return _transposed(grid).ravel()[:n_symbols]
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
-    """Positive whole numbers that follow ``counts`` and add up to ``2 ** bits``."""
-    smoothed = 16 * counts + 1
-    shares = 1 + smoothed * (2**bits - len(counts)) // smoothed.sum()
-    shares[counts.argmax()] += 2**bits - shares.sum()
-    return shares
+    """Positive whole numbers that follow ``counts`` and add up to ``2 ** bits`` in each row."""
+    running = np.cumsum(16 * counts + 1, axis=-1)
+    spread = running * (2**bits - counts.shape[-1]) // running[..., -1:]
+    return 1 + np.diff(spread, prepend=0).astype(np.int32)
+
+
+def _transposed(grid: np.ndarray) -> np.ndarray:
+    """Copied in strips, because a plain transpose misses the cache on every element."""
+    turned = np.empty(grid.shape[::-1], grid.dtype)
+    for row in range(0, len(grid), _STRIP_ROWS):
+        turned[:, row : row + _STRIP_ROWS] = grid[row : row + _STRIP_ROWS].T
+    return turned

@@ -2,7 +2,8 @@
 
 A block holds whole documents and can be decoded on its own. Its fields are little-endian:
 
-    "LTK1" | documents u32 | alphabet u32 | CRC-32 of the ids u32
+    "LTK1" | documents u32 | bytes of the bitmap u32 | CRC-32 of the ids u32
+    a bitmap of the ids that occur; the coder sees each id as its rank among them
     key i64, has a key u8 and number of ids u32: one array each, with an entry per document
     words per lane u16 ... | the lanes' words u32 ... | CRC-32 of all earlier bytes u32
 
@@ -116,16 +117,19 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pack_block(keys: pa.Array, ids: Ragged) -> bytes:
-    alphabet = int(ids.values.max()) + 1
-    coded = encode(ids.values, alphabet)
+    occurs = np.zeros(ids.values.max() + 1, bool)
+    occurs[ids.values] = True
+    ranks = occurs.cumsum(dtype=np.uint32) - occurs
+    coded, bitmap = encode(ranks[ids.values], int(occurs.sum())), np.packbits(occurs)
     sections = (
+        bitmap,
         keys.fill_null(0).to_numpy().astype("<i8"),
         keys.is_valid().to_numpy(zero_copy_only=False),
         ids.lengths.astype("<u4"),
         coded.lengths.astype("<u2"),
         coded.values,
     )
-    header = struct.pack(_HEADER, _MAGIC, len(keys), alphabet, zlib.crc32(ids.values))
+    header = struct.pack(_HEADER, _MAGIC, len(keys), len(bitmap), zlib.crc32(ids.values))
     body = b"".join([header, *sections])
     return body + _checksum(body)
 
@@ -134,7 +138,7 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
     body, checksum = block[:-_CHECKSUM_BYTES], block[-_CHECKSUM_BYTES:]
     if not body.startswith(_MAGIC) or checksum != _checksum(body):
         raise CorruptBlock("a block of tokens is damaged")
-    _, n_docs, alphabet, ids_checksum = struct.unpack_from(_HEADER, body)
+    _, n_docs, bitmap_bytes, ids_checksum = struct.unpack_from(_HEADER, body)
     position = struct.calcsize(_HEADER)
 
     def section(dtype: str, count: int) -> np.ndarray:
@@ -143,10 +147,12 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
         position += values.nbytes
         return values
 
+    occurring = np.flatnonzero(np.unpackbits(section("u1", bitmap_bytes)))
     keys, has_key, lengths = (section(dtype, n_docs) for dtype in ("<i8", "?", "<u4"))
     n_ids = int(lengths.sum())
     lane_words = section("<u2", lane_count(n_ids))
-    ids = decode(Ragged.of_lengths(section("<u4", -1), lane_words), n_ids, alphabet)
+    ranks = decode(Ragged.of_lengths(section("<u4", -1), lane_words), n_ids, len(occurring))
+    ids = occurring.astype(ID_TYPE)[ranks]
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlock("a block of tokens decodes to other ids than were written")
     return pa.array(keys, mask=~has_key), Ragged.of_lengths(ids, lengths)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lintel.functions.values import column
-from lintel.llm.arrays import Ragged, offsets_of, portions
+from lintel.llm.arrays import Ragged, offsets_of, portions, spans
 from lintel.llm.frames import share, utf8
-from lintel.llm.words import is_blank
+from lintel.llm.word_memo import WordMemo
+from lintel.llm.words import SPACE, is_blank
 
 # How ids are stored in binary columns.
 ID_TYPE = "<u4"
 
-_MAX_REMEMBERED_WORDS = 2**20
-_MAX_REMEMBERED_LENGTH = 32
 _WORDS_PER_CALL = 64
+_PORTION_BYTES = 2**20
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -48,9 +48,9 @@ def encodable(text: str) -> Column:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never joins a word and its leading blank to what precedes them. Texts are
-    therefore cut at those places, and the ids of a bounded number of words are remembered. Other
-    tokenizers get whole texts.
+    A byte-level tokenizer never joins a word and its leading blank to what precedes them, nor a
+    letter to a full stop or comma. Texts are therefore cut at those places, and the ids of a bounded
+    number of words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -58,19 +58,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[bytes, bytes] = {}
+        self.memo = WordMemo()
 
         settings = json.loads(definition)
         self.by_word = _keeps_words_apart(settings)
-        self.begins_word = np.arange(256) > 0x20
-        self.begins_word[list(_WIDE_BLANK_LEADS)] = False
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token in settings["added_tokens"]:
-            spelling = token["content"].encode()
-            self.token_bytes[token["id"]] = len(spelling)
-            self.begins_word[spelling[0]] = False
+        special = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        self.token_bytes[list(special)] = list(map(len, special.values()))
+        self.doubtful = np.uint8([*_WIDE_BLANK_LEADS, *{each[0] for each in special.values()}])
+        self.marks = np.uint8([mark for mark in b".," if mark not in b"".join(special.values())])
 
     def __reduce__(self):
         return type(self), (self.definition,)
@@ -80,7 +78,7 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        for rows in portions(texts):
+        for rows in portions(texts, _PORTION_BYTES):
             some = texts[rows]
             part = self._by_word(some) if self.by_word else self._whole(some.to_pylist())
             ended = end_id is not None
@@ -99,35 +97,27 @@ class Encoder:
         is_cut = self._word_starts(letters.values)
         is_cut[letters.offsets - 1] = False
         is_cut[letters.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = Ragged(letters.values, cuts).to_binary().dictionary_encode()
-        ids = Ragged.of_binary(self._recall(words.dictionary).take(words.indices), ID_TYPE)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, letters.offsets)])
+        marks = np.flatnonzero(np.isin(letters.values[1:], self.marks, kind="sort"))
+        is_cut[marks + 1] |= (letters.values[marks] | 0x20) - ord("a") < 26
+        words = Ragged(letters.values, np.flatnonzero(is_cut))
+
+        starts, lengths = self.memo.find(words)
+        if len(unknown := np.flatnonzero(lengths == 0)):
+            new = words.to_binary().take(unknown).dictionary_encode()
+            distinct, places = Ragged.of_binary(new.dictionary), new.indices.to_numpy()
+            ids = self._together(distinct)
+            starts[unknown] = self.memo.add(distinct, ids)[places]
+            lengths[unknown] = ids.lengths[places]
+        offsets = offsets_of(lengths)[np.searchsorted(words.offsets, letters.offsets)]
+        return Ragged(self.memo.ids.take(spans(starts, lengths)), offsets)
 
     def _word_starts(self, letters: np.ndarray) -> np.ndarray:
         """For each place and the end, whether a blank stands there with a word right after it."""
         starts = np.zeros(len(letters) + 1, bool)
-        blanks = np.flatnonzero(is_blank(letters[:-1]))
-        starts[blanks] = self.begins_word[letters[blanks + 1]]
+        starts[: max(len(letters) - 1, 0)] = is_blank(letters[:-1]) & (letters[1:] > SPACE)
+        starts[np.flatnonzero(np.isin(letters[1:], self.doubtful, kind="sort"))] = False
         return starts
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as a binary column."""
-        spelled = words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self.remembered.get, spelled)), pa.binary())
-        new = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
-        if not len(new):
-            return known
-        unknown = Ragged.of_binary(words.take(new))
-        found = self._together(unknown).to_binary()
-        if len(self.remembered) < _MAX_REMEMBERED_WORDS:
-            short = unknown.lengths <= _MAX_REMEMBERED_LENGTH
-            ids = found.filter(short).to_numpy(zero_copy_only=False)
-            self.remembered.update(zip(spelled[new[short]], ids))
-        places = np.arange(len(known))
-        places[new] = len(known) + np.arange(len(new))
-        return pa.concat_arrays([known, found]).take(places)
-
     def _together(self, words: Ragged) -> Ragged:
         """Encode many words per call, then part the ids again by the bytes that they stand for."""
         starts = words.offsets[:-1]
