@@ -22,26 +22,28 @@ from lintel.functions.values import column, constant, first_match
 from lintel.operators.joins import lookup_join
 from lintel.operators.ordering import number_sorted
 
-# Every level of a dense encoding is a column of the plan; ``sparse_indicators`` has no such limit.
-MAX_DENSE_LEVELS = 1000
-
 
 @dataclass(eq=False)
 class IndicatorEncoder(Stage, Estimator):
-    """Learns the levels of ``columns``. An ``unseen`` level is an ``error`` or gives ``zeros``."""
+    """Learns the levels of ``columns``. An ``unseen`` level is an ``error`` or gives ``zeros``.
+
+    Every level becomes a column of the plan, so fitting fails on a column with more than
+    ``max_levels``. ``sparse_indicators`` has no such limit.
+    """
 
     columns: Sequence[str]
     unseen: Literal["error", "zeros"] = "error"
+    max_levels: int = 1000
 
     def _fit(self, rows: DataFrame) -> IndicatorModel:
         levels: dict[str, list[str | None]] = {name: [] for name in self.columns}
         if self.columns:
             distinct = stack_categories(rows, self.columns).distinct()
-            found = distinct.orderBy(*_level_order(rows, self.columns)).take(MAX_DENSE_LEVELS + 1)
-            if len(found) > MAX_DENSE_LEVELS:
-                raise ValueError(f"more than {MAX_DENSE_LEVELS} levels; use sparse_indicators")
-            for slot, level in found:
+            ordered = distinct.orderBy(*_level_order(rows, self.columns))
+            for slot, level in ordered.take(self.max_levels * len(self.columns) + 1):
                 levels[self.columns[slot]].append(level)
+        if crowded := [name for name, own in levels.items() if len(own) > self.max_levels]:
+            raise ValueError(f"{crowded} exceed {self.max_levels} levels; use sparse_indicators")
         return IndicatorModel(levels, self.unseen)
 
 

@@ -3,48 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lintel.functions.values import small_frame
-from lintel.operators.columns import columns_of_type
+from lintel.functions.values import column, small_frame
+from lintel.operators.columns import columns_of_type, nan_to_null
 from lintel.operators.profiling import distinct_counts
 
 
 @dataclass(frozen=True)
 class Roles:
-    """Column names by role, each list in table order, and the distinct counts behind them."""
+    """Column names by role, each list in table order."""
 
     binary: list[str]
     categorical: list[str]
     numeric: list[str]
     dropped: list[str]
-    n_distinct: dict[str, int]
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        lines = [
-            {"column_name": name, "role": role, "n_distinct": self.n_distinct.get(name)}
-            for role in ("binary", "categorical", "numeric", "dropped")
-            for name in getattr(self, role)
-        ]
-        return small_frame(spark, lines, "column_name string, role string, n_distinct bigint")
 
 
 def infer_roles(rows: DataFrame, candidates: Iterable[str], exclude: Collection[str]) -> Roles:
-    """Decide the roles by declared type and exact distinct count.
+    """Decide the roles by declared type and number of values, without shuffling any value.
 
     A column of the ``candidates`` type families is binary if it has exactly two non-null values,
     whatever they are, and categorical otherwise. Floats are numeric; other types are dropped.
     Keys and labels belong in ``exclude``.
     """
     counted = columns_of_type(rows, candidates, exclude)
+    return _roles(rows, counted, _two_valued(nan_to_null(rows), counted), exclude)
+
+
+def role_report(rows: DataFrame, candidates: Iterable[str], exclude: Collection[str]) -> DataFrame:
+    """The same roles as a table, with the exact ``n_distinct`` of each candidate."""
+    counted = columns_of_type(rows, candidates, exclude)
     counts = distinct_counts(rows, counted)
+    roles = _roles(rows, counted, [name for name in counted if counts[name] == 2], exclude)
+    lines = [
+        {"column_name": name, "role": role, "n_distinct": counts.get(name)}
+        for role, names in asdict(roles).items()
+        for name in names
+    ]
+    return small_frame(rows.sparkSession, lines, "column_name string, role string, n_distinct long")
+
+
+def _roles(
+    rows: DataFrame, counted: list[str], binary: list[str], exclude: Collection[str]
+) -> Roles:
     numeric = columns_of_type(rows, ["float"], [*exclude, *counted])
     return Roles(
-        binary=[name for name in counted if counts[name] == 2],
-        categorical=[name for name in counted if counts[name] != 2],
+        binary=binary,
+        categorical=[name for name in counted if name not in binary],
         numeric=numeric,
         dropped=[name for name in rows.columns if name not in {*exclude, *counted, *numeric}],
-        n_distinct=counts,
     )
+
+
+def _two_valued(rows: DataFrame, names: list[str]) -> list[str]:
+    """The columns whose least and greatest values differ and have no other between them."""
+    if not names:
+        return []
+    found = rows.agg(*(F.array(F.min(each), F.max(each)) for each in map(column, names))).first()
+    ends = {name: (low, high) for name, (low, high) in zip(names, found) if low != high}
+    between = (F.count_if(~column(name).isin(*own)) for name, own in ends.items())
+    return [name for name, n in zip(ends, rows.agg(*between).first() if ends else ()) if not n]

@@ -25,9 +25,10 @@ from lintel.features.stage import Stage
 from lintel.functions.values import column, constant, measure
 from lintel.operators.joins import lookup_join
 from lintel.operators.ordering import Ranges, running_totals
+from lintel.operators.single_scan import TOTAL, scan_once
 from lintel.operators.skew import HotKeys
 from lintel.operators.splits import FOLD
-from lintel.workspace import materialize, run_concurrently
+from lintel.workspace import materialize
 
 MIN_CATEGORY_ROWS = 2
 
@@ -76,12 +77,13 @@ def ordered_codes(
     ``prior`` is the mean label of ``rows``, if it is already known.
     """
     value = measure(label)
-    prior, ranges, hot = run_concurrently(
-        rows.sparkSession,
-        lambda: rows.agg(F.avg(value)).first()[0] if prior is None else prior,
-        lambda: ranges or Ranges.of(rows, order),
-        lambda: HotKeys.of(rows, names) if len(names) == 1 else None,
-    )
+    hot = None
+    if prior is None or ranges is None or len(names) == 1:
+        wanted = (value, TOTAL), Ranges.series(rows, order), HotKeys.series(rows, names[:1])
+        (n, total), (_, order_cuts), (_, key_cuts) = scan_once(rows, wanted)
+        prior = total / n if prior is None and n else prior
+        ranges = ranges or Ranges.of_cuts(order_cuts)
+        hot = HotKeys.of_cuts(names, key_cuts) if len(names) == 1 else None
     groupings = {f"_earlier_{slot}": [name] for slot, name in enumerate(names)}
     amounts = {"total": value, "n": value.isNotNull().cast("int")}
     totalled = running_totals(rows, [order], groupings, before=amounts, ranges=ranges, hot=hot)

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.values import column
+from lintel.functions.values import any_of, column
 from lintel.operators.columns import (
     NUMERIC,
     booleans_to_integers,
@@ -17,7 +17,7 @@ from lintel.operators.columns import (
     drop_columns,
     require_columns,
 )
-from lintel.operators.duplicates import COPIES, copy_members, count_copies
+from lintel.operators.duplicates import COPIES, copy_members, count_copies, pool_copies
 from lintel.operators.filters import within_bounds
 from lintel.operators.outliers import WHISKER, Fences
 from lintel.workspace import map_concurrently, materialize
@@ -104,22 +104,31 @@ def clean(rows: DataFrame, key: str, rules: CleaningRules) -> Cleaning:
 
 
 def clean_variants(
-    rows: DataFrame, key: str, variants: Mapping[str, CleaningRules]
+    rows: DataFrame, key: str, variants: Mapping[str, CleaningRules], all_groups: bool = False
 ) -> dict[str, Cleaning]:
-    """Fit several rule sets side by side. Those that drop the same columns share a shuffle.
+    """Fit several rule sets side by side, from one pass over ``rows``.
 
-    The groups of each result cover all input rows, including those out of bounds.
+    Rows that no variant's bounds admit are left in the scan, unless ``all_groups`` are wanted.
+    Variants that drop more columns than the others pool the stored groups further.
     """
     spark = rows.sparkSession
-    inputs = {rules.drop: drop_columns(rows, rules.drop) for rules in variants.values()}
     for rules in variants.values():
-        require_columns(inputs[rules.drop], filter(None, [rules.bounded]))
-    counted = [count_copies(kept, key) for kept in inputs.values()]
-    groups = dict(zip(inputs, map_concurrently(spark, materialize, counted)))
-    fitted = map_concurrently(
-        spark, lambda rules: Cleaning.fit(groups[rules.drop], key, rules), variants.values()
-    )
-    return dict(zip(variants, fitted))
+        require_columns(drop_columns(rows, rules.drop), filter(None, [rules.bounded]))
+    if not all_groups:
+        rows = rows.where(any_of(rules.is_in_bounds() for rules in variants.values()))
+    drops = list({frozenset(rules.drop) for rules in variants.values()})
+    unused = frozenset.intersection(*drops)
+    finest = materialize(count_copies(rows.drop(*unused), key))
+
+    def pooled(drop: frozenset[str]) -> DataFrame:
+        return finest if drop == unused else materialize(pool_copies(finest.drop(*drop), key))
+
+    groups = dict(zip(drops, map_concurrently(spark, pooled, drops)))
+
+    def fit(rules: CleaningRules) -> Cleaning:
+        return Cleaning.fit(groups[frozenset(rules.drop)], key, rules)
+
+    return dict(zip(variants, map_concurrently(spark, fit, variants.values())))
 
 
 def compare_rules(
@@ -127,7 +136,7 @@ def compare_rules(
 ) -> DataFrame:
     """Per ``variant``, the rows left after each step and the ``mean`` of one clean column."""
     report = None
-    for variant, cleaning in clean_variants(rows, key, variants).items():
+    for variant, cleaning in clean_variants(rows, key, variants, all_groups=True).items():
         kept = cleaning.rules.is_kept_copy()
         bounded = kept & cleaning.rules.is_in_bounds()
         survives = bounded & cleaning.fences.admit()
@@ -148,8 +157,9 @@ def explain_rejects(rows: DataFrame, key: str, rules: CleaningRules) -> DataFram
 
     The reason is ``duplicate``, the name of the bounded column, ``missing_value`` or ``outlier``.
     The last two name a ``failed_column``; a duplicate names the ``first_key`` among its equals.
+    ``rows`` is read twice.
     """
-    cleaning = clean_variants(rows, key, {"rules": rules})["rules"]
+    cleaning = clean_variants(rows, key, {"rules": rules}, all_groups=True)["rules"]
     copies = copy_members(drop_columns(rows, rules.drop), key, cleaning.groups)
     if rules.keep == "first":
         copies = copies.where(column(key) != F.col("first_key"))

@@ -23,10 +23,15 @@ def count_copies(rows: DataFrame, key: str) -> DataFrame:
     require_columns(rows, [key])
     if COPIES in rows.columns:
         raise ValueError(f"rename the input column {COPIES!r}; the result needs that name")
-    compared = [column(name) for name in rows.columns if name != key]
-    groups = nan_to_null(rows).groupBy(*compared)
-    counted = groups.agg(F.min(column(key)).alias(key), F.count("*").alias(COPIES))
-    return counted.select(*map(column, rows.columns), COPIES)
+    return pool_copies(nan_to_null(rows).withColumn(COPIES, F.lit(1)), key)
+
+
+def pool_copies(counted: DataFrame, key: str) -> DataFrame:
+    """Merge the sets of ``count_copies`` that have become equal by losing a column."""
+    compared = [column(name) for name in counted.columns if name not in (key, COPIES)]
+    groups = counted.groupBy(*compared)
+    pooled = groups.agg(F.min(column(key)).alias(key), F.sum(COPIES).alias(COPIES))
+    return pooled.select(*map(column, counted.columns))
 
 
 def keep_first(rows: DataFrame, key: str) -> DataFrame:

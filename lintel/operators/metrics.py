@@ -11,9 +11,12 @@ from lintel.functions import scores
 from lintel.functions.statistics import magnitude_cell
 from lintel.functions.values import column, measure
 from lintel.operators.joins import lookup_join
-from lintel.operators.ordering import RANGE, Ranges
+from lintel.operators.ordering import RANGE, Ranges, running_totals
 from lintel.workspace import materialize
 
+_CELL = "_cell"
+_SUBCELLS = 4096
+
 
 def regression_scores(
     rows: DataFrame, label: str, predicted: str, by: Sequence[str] = ()
@@ -92,20 +95,63 @@ def estimate_roc_auc(
     """``roc_auc`` to within ``tolerance``, from a histogram of the scores instead of their ranks.
 
     Only the pairs that share a cell without tying are in doubt, which gives each group a hard
-    error bound. A group whose scores crowd too closely for the bound is ranked exactly instead.
+    error bound. Where scores crowd too closely for it, the heavy cells are cut finer by another
+    scan. A group has at most ``1 / (2 * tolerance)`` of those, and no row is ever stored or sorted.
+    """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive; roc_auc is exact")
+    counts = _class_counts(rows, label, score, by).withColumn(_CELL, magnitude_cell(F.col("score")))
+    group = Window.partitionBy(*map(column, by))
+    positives, negatives = (F.sum(name).over(group) for name in ("n_positive", "n_negative"))
+    is_heavy = (
+        (F.sum("doubt").over(group) > tolerance * positives * negatives)
+        & (F.col("n_positive") > 2 * tolerance * positives)
+        & (F.col("doubt") > 0)
+    )
+    cells = _pool_ties(counts, by, F.col(_CELL))
+    while True:
+        cells = materialize(cells.withColumn("_heavy", is_heavy))
+        bounds = F.col("score").alias("_lowest"), "_highest", F.col("_block").alias(_CELL)
+        heavy = cells.where("_heavy").select(*map(column, by), *bounds)
+        if heavy.isEmpty():
+            return _finish(_merge_blocks(cells, by), by)
+        counts = lookup_join(counts, heavy, [*by, _CELL], spread_by=["score"], match_nulls=True)
+        part = F.expr(f"floor((score - _lowest) / (_highest - _lowest) * {_SUBCELLS})")
+        finer = F.struct(F.col("_lowest").alias("parent"), part.alias("part"))
+        counts = counts.withColumn(_CELL, finer).drop("_lowest", "_highest")
+        settled = cells.where("NOT _heavy").drop("_block", "_heavy")
+        cells = _pool_ties(counts, by, F.col(_CELL)).unionByName(settled, allowMissingColumns=True)
+
+
+def best_cutoffs(
+    rows: DataFrame, label: str, score: str, by: Sequence[str], ranges: Ranges | None = None
+) -> DataFrame:
+    """Per group, the ``cutoff`` from which on predicting 1 gives the best ``f1``.
+
+    Every distinct score is tried, and a tie goes to the largest. The confusion counts are those at
+    the cutoff, and ``default_f1`` is the F1 of deciding at one half.
     """
     counts = _class_counts(rows, label, score, by)
-    merged = materialize(_merge_blocks(_pool_ties(counts, by, magnitude_cell(F.col("score"))), by))
-    is_certain = F.col("doubt") <= tolerance * _pairs()
-    certain, doubtful = _finish(merged.where(is_certain), by), merged.where(~is_certain)
-    if doubtful.isEmpty():
-        return certain
-    if by:
-        groups = doubtful.select(*map(column, by))
-        counts = lookup_join(
-            counts, groups, by, spread_by=["score"], how="left_semi", match_nulls=True
-        )
-    return certain.unionByName(roc_auc_of_counts(materialize(counts), by))
+    amounts = {"positive": F.col("n_positive"), "negative": F.col("n_negative")}
+    tallied = running_totals(
+        _pool_ties(counts, by, F.col("score")),
+        ["score"],
+        {"_sums": by},
+        before=amounts,
+        overall={f"all_{name}": amount for name, amount in amounts.items()},
+        ranges=ranges or Ranges.of(counts, "score"),
+    )
+    fn, tn = F.col("_sums.positive"), F.col("_sums.negative")
+    tp, fp = F.col("_sums.all_positive") - fn, F.col("_sums.all_negative") - tn
+    f1 = 2 * tp / (2 * tp + fp + fn)
+    fields = {"cutoff": F.col("score"), "tp": tp, "fp": fp, "fn": fn, "tn": tn, "f1": f1}
+    outcome = F.struct(*(value.alias(name) for name, value in fields.items()))
+    at_default = F.min_by(f1, F.when(scores.decision(F.col("score")) == 1, F.col("score")))
+    chosen = tallied.groupBy(*map(column, by)).agg(
+        F.max_by(outcome, F.struct(f1, "score")).alias("best"),
+        F.coalesce(at_default, F.lit(0.0)).alias("default_f1"),
+    )
+    return chosen.select(*map(column, by), "best.*", "default_f1")
 
 
 def _scorable(rows: DataFrame, label: str, score: str) -> DataFrame:

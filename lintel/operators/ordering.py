@@ -17,14 +17,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.functions.values import column, constant
+from lintel.functions.values import column, constant, measure
+from lintel.operators.single_scan import Sketcher, cut_sketcher, scan_once
 from lintel.operators.skew import HotKeys
 from lintel.workspace import materialize, shuffle_partitions
 
 RANGE = "_range"
 RANGES_PER_TASK = 16
 MAX_RANGES = 200_000
-SAMPLES_PER_RANGE = 16
 
 _CARRY_FOR = "_carry_for"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -42,17 +42,21 @@ class Ranges:
 
     @classmethod
     def of(cls, rows: DataFrame, order: str, wanted: int | None = None) -> Ranges:
-        """Choose cuts from a sample whose size depends on the number of ranges, not of rows.
+        """Choose cuts in one scan, from a sketch whose size depends on the number of ranges.
 
         The cuts are fixed here, once, so that a retried task sees the same ranges.
         """
-        wanted = wanted or _range_count(rows.sparkSession)
-        values = rows.select(column(order).cast("double").alias("value"))
-        fraction = min(1.0, SAMPLES_PER_RANGE * wanted / max(values.count(), 1))
-        shares = constant([step / wanted for step in range(1, wanted)], "array<double>")
-        quantiles = F.percentile_approx("value", shares, SAMPLES_PER_RANGE * wanted)
-        cuts = values.sample(fraction, seed=0).agg(quantiles).first()[0] or []
-        return cls(sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0])
+        ((_, cuts),) = scan_once(rows, [cls.series(rows, order, wanted)])
+        return cls.of_cuts(cuts)
+
+    @staticmethod
+    def series(rows: DataFrame, order: str, wanted: int | None = None) -> tuple[Column, Sketcher]:
+        """What to ask of ``scan_once`` for ``of_cuts``."""
+        return measure(order), cut_sketcher(wanted or _range_count(rows.sparkSession))
+
+    @classmethod
+    def of_cuts(cls, cuts: Sequence[float] | None) -> Ranges:
+        return cls(sorted({cut for cut in cuts or () if math.isfinite(cut)}) or [0.0])
 
     @classmethod
     def of_hashes(cls, spark: SparkSession) -> Ranges:

@@ -23,8 +23,8 @@ from lintel.functions.statistics import magnitude_cell
 from lintel.functions.values import any_of, column, constant, is_between, measure
 from lintel.operators.moments import stack_measures
 from lintel.operators.ordering import Ranges, running_totals
+from lintel.operators.single_scan import scan_once
 from lintel.operators.skew import HotKeys
-from lintel.workspace import run_concurrently
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUBCELLS = 2**16
@@ -158,9 +158,8 @@ def grouped_quantiles(
     keys = [column(key) for key in by]
     values = rows.select(*keys, measure(name).alias("_value")).dropna(subset=["_value"])
     counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))
-    ranges, hot = run_concurrently(
-        rows.sparkSession, lambda: Ranges.of(values, "_value"), lambda: HotKeys.of(values, by)
-    )
+    wanted = Ranges.series(values, "_value"), HotKeys.series(values, by)
+    (_, value_cuts), (_, key_cuts) = scan_once(values, wanted)
     n, before, total = F.col("_n"), F.col("_group.before"), F.col("_group.total")
     ranked = running_totals(
         counts,
@@ -168,8 +167,8 @@ def grouped_quantiles(
         {"_group": by},
         before={"before": n},
         overall={"total": n},
-        ranges=ranges,
-        hot=hot,
+        ranges=Ranges.of_cuts(value_cuts),
+        hot=HotKeys.of_cuts(by, key_cuts),
     )
 
     def value_at(rank: Column) -> Column:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.values import column, measure, small_frame
 from lintel.operators.columns import nan_to_null
 from lintel.operators.profiling import distinct_counts
 from lintel.operators.quantiles import QUARTILES, Quantiles, quantiles
+from lintel.operators.single_scan import KLL_MAX_SIZE, Sketcher, quantile_sketcher, scan_once
 
 # 2**14 registers give the distinct-count sketch a standard error of 0.8%.
 HLL_BITS = 14
@@ -19,13 +20,10 @@ HLL_BITS = 14
 # A KLL sketch of size k has a standard error near 1.1 / k in rank, so ``k = 10 / tolerance``
 # leaves about nine of them to spare.
 _KLL_MARGIN = 10
-_KLL_MAX_SIZE = 65_535
 
 # The distinct-count sketch is all but exact for tiny counts, so this estimate rules out two values.
 _SURELY_MORE_THAN_TWO = 8
 
-_MERGE_GROUPS = 512
-
 
 def estimate_quantiles(
     rows: DataFrame,
@@ -35,19 +33,15 @@ def estimate_quantiles(
 ) -> dict[str, Quantiles]:
     """Quantiles that are off by at most ``tolerance``, as a share of a column's values in rank.
 
-    The sketches are randomized, so runs may differ within that bound. A tolerance too small for
-    any sketch, such as zero, gives the exact quantiles.
+    The sketches are randomized, so runs may differ within that bound. A tolerance of zero asks for
+    the exact quantiles; any other that is too small for a sketch is refused.
     """
-    if not names or tolerance * _KLL_MAX_SIZE < _KLL_MARGIN:
+    if not names or tolerance == 0:
         return quantiles(rows, names, probabilities)
-    size = math.ceil(_KLL_MARGIN / tolerance)
-
-    def read_off(sketches: Column) -> Column:
-        ranks = F.array(*(F.lit(float(p)) for p in probabilities))
-        return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketches), ranks)
-
-    series = [measure(name) for name in names]
-    found = _sketch(rows, series, lambda value: F.kll_sketch_agg_double(value, size), read_off)
+    if tolerance * KLL_MAX_SIZE < _KLL_MARGIN:
+        raise ValueError(f"use a tolerance of 0, or of {_KLL_MARGIN / KLL_MAX_SIZE:.6f} or more")
+    sketcher = quantile_sketcher(probabilities, math.ceil(_KLL_MARGIN / tolerance))
+    found = scan_once(rows, [(measure(name), sketcher) for name in names])
     return {
         name: Quantiles(n, dict(zip(probabilities, estimates or [None] * len(probabilities))))
         for name, (n, estimates) in zip(names, found)
@@ -61,12 +55,12 @@ def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
     which shuffles next to nothing.
     """
     rows = nan_to_null(rows)
-    found = _sketch(
-        rows,
-        [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(column, rows.columns)],
+    counter = Sketcher(
         lambda hashed: F.hll_sketch_agg(hashed, HLL_BITS),
         lambda sketches: F.hll_sketch_estimate(F.hll_union_agg(sketches)),
     )
+    hashes = (F.when(value.isNotNull(), F.xxhash64(value)) for value in map(column, rows.columns))
+    found = scan_once(rows, [(hashed, counter) for hashed in hashes])
     estimates = {name: min(n, estimate or 0) for name, (n, estimate) in zip(rows.columns, found)}
     few = [name for name, estimate in estimates.items() if estimate < _SURELY_MORE_THAN_TWO]
     exact = distinct_counts(rows, few)
@@ -81,26 +75,3 @@ def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
     ]
     ddl = "column_name string, n_values bigint, n_distinct bigint, two_valued boolean"
     return small_frame(rows.sparkSession, lines, ddl)
-
-
-def _sketch(
-    rows: DataFrame,
-    series: Sequence[Column],
-    build: Callable[[Column], Column],
-    read_off: Callable[[Column], Column],
-) -> Sequence[Row]:
-    """Per series, its count of values and what is read off its sketches, or null without values.
-
-    Sketches are merged in two steps, as one task could not take in those of a million others.
-    """
-    names = [f"series_{slot}" for slot in range(len(series))]
-    built = (F.struct(F.count(value).alias("n"), build(value).alias("sketch")) for value in series)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        *(aggregate.alias(name) for name, aggregate in zip(names, built))
-    )
-
-    def result(name: str) -> Column:
-        n = F.coalesce(F.sum(f"{name}.n"), F.lit(0))
-        return F.struct(n, F.when(n > 0, read_off(F.col(f"{name}.sketch"))))
-
-    return partial.agg(*map(result, names)).first()

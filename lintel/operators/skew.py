@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.values import column, constant
+from lintel.operators.single_scan import Sketcher, cut_sketcher, scan_once
 from lintel.workspace import shuffle_partitions
 
-SAMPLE_FRACTION = 0.01
 PIECES_PER_TASK = 4
 
 
@@ -24,9 +25,20 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate from a sample, which decides only where rows go, never what a result holds."""
-        sample = rows.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
-        return cls.of_counts(sample, keys, F.lit(1))
+        """Estimate from a sketch, which decides only where rows go, never what a result holds."""
+        ((_, cuts),) = scan_once(rows, [cls.series(rows, keys)])
+        return cls.of_cuts(keys, cuts)
+
+    @staticmethod
+    def series(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Sketcher]:
+        """What to ask of ``scan_once`` for ``of_cuts``."""
+        slots = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        return _hash(keys).cast("double"), cut_sketcher(slots)
+
+    @classmethod
+    def of_cuts(cls, keys: Sequence[str], cuts: Sequence[float] | None) -> HotKeys:
+        """A key recurs among evenly spaced cuts of the hashes as often as it needs pieces."""
+        return cls(keys, {int(key): n for key, n in Counter(cuts).most_common() if n > 1})
 
     @classmethod
     def of_counts(cls, counted: DataFrame, keys: Sequence[str], count: Column) -> HotKeys:
@@ -57,4 +69,5 @@ class HotKeys:
 
 
 def _hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+    """53 bits, which a double holds exactly."""
+    return F.shiftright(F.xxhash64(*map(column, keys)), 11)

@@ -18,18 +18,20 @@ from lintel.workspace import run_concurrently
 FOLD = "fold"
 IN_HOLDOUT = "in_holdout"
 
-# Class sizes become literals in the plan. A column with more values than this is not a class label.
+# Class sizes become literals in the plan, so by default a label may have only so many values.
 MAX_CLASSES = 1000
 
 
-def class_sizes(rows: DataFrame, label: str, order: str | None = None) -> dict[Any, int]:
+def class_sizes(
+    rows: DataFrame, label: str, order: str | None = None, max_classes: int = MAX_CLASSES
+) -> dict[Any, int]:
     """Rows per class, in the order of first appearance by ``order``, or else of the labels."""
     classes = rows.groupBy(column(label).alias("label")).agg(
         F.count("*").alias("size"), F.min(column(order or label)).alias("first")
     )
-    found = classes.orderBy("first").take(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and is not a class label")
+    found = classes.orderBy("first").take(max_classes + 1)
+    if len(found) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} values and is not a class label")
     return {row.label: row.size for row in found}
 
 
@@ -53,11 +55,13 @@ def contiguous_folds(rows: DataFrame, order: str, folds: int) -> DataFrame:
     return numbered.rows.withColumn(FOLD, fold)
 
 
-def stratified_folds(rows: DataFrame, order: str, label: str, folds: int) -> DataFrame:
+def stratified_folds(
+    rows: DataFrame, order: str, label: str, folds: int, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Add ``fold``: unshuffled folds whose sizes differ by at most one, per class and overall."""
     sizes, ranked = run_concurrently(
         rows.sparkSession,
-        lambda: class_sizes(rows, label, order),
+        lambda: class_sizes(rows, label, order, max_classes),
         lambda: _rank_within_class(rows, [order], label),
     )
     blocks = {
@@ -84,25 +88,33 @@ def holdout_sizes(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:
 
 
 def stratified_holdout(
-    rows: DataFrame, key: str, label: str, share: float = 0.25, seed: int = 42
+    rows: DataFrame,
+    key: str,
+    label: str,
+    share: float = 0.25,
+    seed: int = 42,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add ``in_holdout`` and ``class_holdout_size``: a random split with exact class quotas.
 
     Rows are ranked within their class by a seeded hash of ``key``, so the choice depends on
     neither partitioning nor stored order.
     """
-    quota = _by_class(label, holdout_sizes(class_sizes(rows, label), share)).cast("bigint")
+    sizes = class_sizes(rows, label, max_classes=max_classes)
+    quota = _by_class(label, holdout_sizes(sizes, share)).cast("bigint")
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), column(key)))
     ranked = _rank_within_class(drawn, ["_draw", key], label, Ranges.of_hashes(rows.sparkSession))
     split = ranked.withColumns({IN_HOLDOUT: F.col("_rank") < quota, "class_holdout_size": quota})
     return split.drop("_draw", "_rank")
 
 
-def latest_holdout(rows: DataFrame, order: str, share: float = 0.2) -> DataFrame:
+def latest_holdout(
+    rows: DataFrame, order: str, share: float = 0.2, allow_empty: bool = False
+) -> DataFrame:
     """Add ``in_holdout``: true for the last ``floor(share * n)`` rows."""
     numbered = number_rows(rows, order, "_position")
     training = numbered.count - math.floor(Fraction(str(share)) * numbered.count)
-    if not 0 < training < numbered.count:
+    if not (allow_empty or 0 < training < numbered.count):
         raise ValueError(f"a share of {share} of {numbered.count} rows leaves one side empty")
     return numbered.rows.withColumn(IN_HOLDOUT, F.col("_position") >= training).drop("_position")
 

@@ -61,7 +61,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing that has a repost, with the first of its group and the group's size."""
-    members = copy_members(comparable_listings(spark, data_dir), FLAT_ID)
+    members = copy_members(materialize(comparable_listings(spark, data_dir)), FLAT_ID)
     return members.toDF(FLAT_ID, "first_flat_id", "group_size")
 
 

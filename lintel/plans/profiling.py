@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel import listings, schemas
-from lintel.features.roles import infer_roles
+from lintel.features.roles import role_report
 from lintel.functions.values import small_frame
-from lintel.listings import FLAT_ID, PRICE
+from lintel.listings import FLAT_ID, PRICE, STRICT_RULES
 from lintel.operators import profiling
+from lintel.operators.cleaning import clean
 from lintel.operators.columns import NUMERIC, columns_of_type
 from lintel.operators.filters import within_bounds
 from lintel.operators.histograms import histograms
@@ -21,7 +22,7 @@ from lintel.operators.sketches import estimate_distinct_counts, estimate_quantil
 from lintel.plans.common import comparable_listings, per_table, stack
 from lintel.sources.inputs import read_table
 from lintel.subscribers import NOT_FEATURES
-from lintel.workspace import map_concurrently
+from lintel.workspace import map_concurrently, materialize
 
 PROFILED_TABLES = ("flats", "buildings", "users_churn")
 
@@ -81,7 +82,7 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def roles(table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
-        return infer_roles(rows, CATEGORY_TYPES[table], excluded).to_frame(spark)
+        return role_report(rows, CATEGORY_TYPES[table], excluded)
 
     reports = map_concurrently(spark, roles, CATEGORY_TYPES)
     return stack(dict(zip(CATEGORY_TYPES, reports)), "table_name")
@@ -89,7 +90,14 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_auto_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of building size over listings, with the bin count chosen from the data."""
-    return histograms(comparable_listings(spark, data_dir), ["flats_count"]).drop("column_name")
+    sizes = materialize(comparable_listings(spark, data_dir).select("flats_count"))
+    return histograms(sizes, ["flats_count"]).drop("column_name")
+
+
+def clean_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same histogram after strict cleaning, which shows whether an abnormal peak remains."""
+    cleaned = clean(comparable_listings(spark, data_dir), FLAT_ID, STRICT_RULES["basic"])
+    return histograms(cleaned.survivors(), ["flats_count"]).drop("column_name")
 
 
 def histograms_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:

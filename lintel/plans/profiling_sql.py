@@ -9,6 +9,7 @@ from lintel.plans.common_sql import (
     PAST_LISTINGS,
     STATISTICS,
     SUBSCRIBERS,
+    cleaned,
     long_form,
     union_all,
 )
@@ -113,4 +114,9 @@ SELECT * EXCLUDE (column_name)
 FROM ({_histograms(long_form(LISTINGS, ("flats_count",)), _AUTOMATIC_BINS)})
 """
 
+CLEAN_SIZE_HISTOGRAM = f"""
+SELECT * EXCLUDE (column_name)
+FROM ({_histograms(long_form(cleaned("basic"), ("flats_count",)), _AUTOMATIC_BINS)})
+"""
+
 TRAINING_HISTOGRAMS = _histograms(long_form(PAST_LISTINGS, tuple(SNAPSHOT.names)), "20")

@@ -50,3 +50,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC AUC of each churn model over all folds, to within 0.001."""
     entries = read_table(spark, data_dir, "churn_scores").drop("fold").distinct()
     return metrics.estimate_roc_auc(entries, "target", "score", ["model_name"])
+
+
+def choose_churn_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each churn model's cutoff with the best F1, beside its F1 when deciding at one half."""
+    log = read_table(spark, data_dir, "churn_scores").drop("fold")
+    ranges = Ranges.of(log, "score")
+    return metrics.best_cutoffs(log.distinct(), "target", "score", ["model_name"], ranges)

@@ -50,3 +50,21 @@ FROM {CHURN_ENTRIES} GROUP BY model_name, fold
 ROC_AUC_BY_FOLD = rank_sum_auc(CHURN_ENTRIES, "model_name, fold")
 
 POOLED_ROC_AUC = rank_sum_auc(CHURN_ENTRIES, "model_name")
+
+BEST_CUTOFFS = f"""
+WITH candidates AS (
+    SELECT DISTINCT model_name, score AS cutoff,
+           count(*) FILTER (target = 1) OVER above AS tp,
+           count(*) FILTER (target = 0) OVER above AS fp,
+           count(*) FILTER (target = 1) OVER model - tp AS fn,
+           count(*) FILTER (target = 0) OVER model - fp AS tn,
+           2 * tp / (2 * tp + fp + fn) AS f1,
+           coalesce(2 * count(*) FILTER (target = 1 AND score > 0.5) OVER model
+               / nullif(count(*) FILTER (score > 0.5) OVER model + tp + fn, 0), 0) AS default_f1
+    FROM {CHURN_ENTRIES}
+    WINDOW model AS (PARTITION BY model_name),
+           above AS (PARTITION BY model_name ORDER BY score DESC)
+)
+SELECT * FROM candidates
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, cutoff DESC) = 1
+"""

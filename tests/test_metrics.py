@@ -77,6 +77,15 @@ def test_auc_agrees_with_comparing_all_pairs(frame, method, error):
         assert auc == pytest.approx(wins / len(positive) / len(negative), abs=error)
 
 
+def test_crowded_scores_are_estimated_without_ranking_them(spark, monkeypatch):
+    score = "CASE id WHEN 0 THEN 0.50001D WHEN 1 THEN 0.5D + 1e-9 ELSE 0.5D + id * 1e-16 END AS s"
+    rows = spark.range(2000).selectExpr("int(id % 7 * id > 2500) AS y", score)
+    exact = metrics.roc_auc(rows, "y", "s").first().roc_auc
+    monkeypatch.delattr(metrics, "roc_auc_of_counts")
+    estimate = metrics.estimate_roc_auc(rows, "y", "s", [], tolerance=0.01).first().roc_auc
+    assert exact > 0.7 and estimate == pytest.approx(exact, abs=0.01)
+
+
 def test_pair_counts_may_exceed_64_bits(frame):
     counts = frame(
         "score double, n_positive bigint, n_negative bigint",
