@@ -17,10 +17,10 @@ from lintel.operators.columns import NUMERIC, columns_of_type, drop_columns, req
 from lintel.operators.histograms import histograms
 from lintel.operators.ordering import Ranges, number_rows
 from lintel.operators.profiling import describe
-from lintel.sources.inputs import Source, read_source
+from lintel.sources.inputs import Source, read_source, rebuild_table
 from lintel.sources.snapshots import write_snapshot
 from lintel.sources.tables import Table
-from lintel.workspace import map_concurrently, materialize, run_concurrently
+from lintel.workspace import map_concurrently, materialize, run_concurrently, scratch_scope
 
 
 def read_listings(spark: SparkSession, flats: Source, buildings: Source) -> DataFrame:
@@ -42,7 +42,7 @@ def ingest_listings(
     """Rebuild the wide listing table: one row per flat with a known building, values unchanged."""
     with reported("ingest_listings", notify):
         rows = listings.with_table_names(read_listings(spark, flats, buildings))
-        return Table(spark, target, schemas.LISTINGS, key=FLAT_ID).replace(rows, made_from)
+        return rebuild_table(rows, target, schemas.LISTINGS, FLAT_ID, made_from)
 
 
 def clean_listings(
@@ -59,14 +59,13 @@ def clean_listings(
 
     Survivors are numbered from 1 in the order of their flat ids, and flags become 0/1.
     """
-    with reported("clean_listings", notify):
+    with reported("clean_listings", notify), scratch_scope():
         rows = listings.comparable(read_source(spark, listing_table, schemas.LISTINGS))
         rules = replace(LIVE_RULES, above=price_above, below=price_below)
         cleaned = cleaning.clean(rows, FLAT_ID, rules)
         ranges = Ranges.of(cleaned.groups, FLAT_ID)
         numbered = number_rows(cleaned.survivors(), FLAT_ID, "id", 1, ranges).rows.drop(FLAT_ID)
-        table = Table(spark, target, schemas.TRAINING, key="id")
-        return table.upsert(numbered, recreate=True, made_from=made_from)
+        return rebuild_table(numbered, target, schemas.TRAINING, "id", made_from)
 
 
 def clean_listing_variants(
@@ -78,7 +77,7 @@ def clean_listing_variants(
     notify: Notify | None = None,
 ) -> dict[str, DataFrame]:
     """Clean by several rule sets, each into the table ``<target>/<variant>``, keeping flat ids."""
-    with reported("clean_listing_variants", notify):
+    with reported("clean_listing_variants", notify), scratch_scope():
         rows = listings.comparable(read_source(spark, listing_table, schemas.LISTINGS))
         fitted = cleaning.clean_variants(rows, FLAT_ID, variants)
 
@@ -115,13 +114,13 @@ def quarantine_rejects(
     notify: Notify | None = None,
 ) -> DataFrame:
     """Record, for every flat that cleaning loses, the first rule that removed it."""
-    with reported("quarantine_rejects", notify):
+    with reported("quarantine_rejects", notify), scratch_scope():
         flats = read_source(spark, flats, schemas.FLATS)
-        buildings = read_source(spark, buildings, schemas.BUILDINGS)
-        homeless = listings.match_buildings(flats, buildings, "id", "left_anti").select(
-            F.col("id").alias(FLAT_ID), F.lit("no_building").alias("reason")
-        )
-        rows = listings.comparable(listings.join_listings(flats, buildings))
+        known = read_source(spark, buildings, schemas.BUILDINGS).withColumn("_known", F.lit(True))
+        joined = listings.match_buildings(flats, known, "id", "left")
+        joined = materialize(listings.comparable(joined.withColumnRenamed("id", FLAT_ID)))
+        homeless = joined.where("_known IS NULL").selectExpr(FLAT_ID, "'no_building' AS reason")
+        rows = joined.where("_known").drop("_known")
         rejects = cleaning.explain_rejects(rows, FLAT_ID, rules)
         rejects = rejects.withColumnRenamed("first_key", "kept_flat_id")
         return Table(spark, target).replace(rejects.unionByName(homeless, allowMissingColumns=True))
@@ -138,7 +137,7 @@ def explore_cleaning(
     notify: Notify | None = None,
 ) -> DataFrame:
     """Describe every measure at the stages ``raw`` and ``clean``; store one clean histogram."""
-    with reported("explore_cleaning", notify):
+    with reported("explore_cleaning", notify), scratch_scope():
         raw = materialize(listings.comparable(read_listings(spark, flats, buildings)))
         measures = columns_of_type(raw, NUMERIC, exclude=[FLAT_ID, *rules.drop])
 

@@ -17,13 +17,40 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literally(location: str) -> str:
+    """A glob pattern that matches just ``location``."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names of what matches a glob ``pattern`` under ``folder``, from last to first."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, glob = locate(spark, f"{literal}/{pattern}")
+    file_system, glob = locate(spark, f"{literally(folder)}/{pattern}")
     return (match.getPath().getName() for match in reversed(file_system.globStatus(glob) or []))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a file or folder. Only for what this application has made itself."""
+    file_system, path = locate(spark, location)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     file_system, path = locate(spark, location)
     stream = file_system.open(path)

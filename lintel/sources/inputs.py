@@ -1,4 +1,4 @@
-"""Reading the tables that jobs and queries start from."""
+"""The tables that jobs and queries start from and end in: files, or tables of a database."""
 
 from __future__ import annotations
 
@@ -7,20 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.functions.values import column
-from lintel.operators.columns import conform, nan_to_null, require_columns
+from lintel.operators.columns import columns_of_type, conform, nan_to_null, require_columns
 from lintel.schemas import SOURCE_TABLES
+from lintel.sources.jdbc import Database, configured_database
 from lintel.sources.tables import Table
+from lintel.workspace import materialized
 
 # The location of Parquet files or of a ``Table``, or rows that were read some other way.
 Source = str | DataFrame
 
+# The location ``db:flats`` is the table ``flats`` of the session's ``configured_database``.
+IN_DATABASE = "db:"
+
 
 def read_source(spark: SparkSession, source: Source, schema: StructType | None = None) -> DataFrame:
     """The rows of ``source`` with the declared columns and types. NaN is read as null.
 
     A declared column that the source lacks is an error, where Spark would fill it with nulls.
     """
-    if isinstance(source, str):
+    if isinstance(source, str) and source.startswith(IN_DATABASE):
+        database, name = _database_table(spark, source)
+        integers = columns_of_type(database.read_table(name), ["integer"])
+        source = database.read_table(name, split_by=next(iter(integers), None))
+    elif isinstance(source, str):
         table = Table(spark, source)
         source = table.read() if table.exists() else spark.read.parquet(source)
     if schema is not None:
@@ -29,6 +38,19 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | None =
     return nan_to_null(source)
 
 
+def rebuild_table(
+    rows: DataFrame, target: str, schema: StructType, key: str, made_from: str | None = None
+) -> DataFrame:
+    """Recreate and load a ``Table`` or a database table in one step, and read it back."""
+    spark = rows.sparkSession
+    if not target.startswith(IN_DATABASE):
+        return Table(spark, target, schema, key).upsert(rows, recreate=True, made_from=made_from)
+    database, name = _database_table(spark, target)
+    with materialized(conform(rows, schema)) as stored:
+        database.upsert(stored, name, key, recreate=True)
+        return database.read_table(name, key, database.balanced_cuts(stored, key))
+
+
 def location_of(data_dir: str, name: str) -> str:
     """Where a folder of source tables keeps the table ``name``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -48,3 +70,10 @@ def content_stamp(spark: SparkSession, location: str) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*listing.agg(F.count("*"), digest).first())
+
+
+def _database_table(spark: SparkSession, location: str) -> tuple[Database, str]:
+    database = configured_database(spark)
+    if database is None:
+        raise ValueError(f"set spark.lintel.database.url to use {location}")
+    return database, location.removeprefix(IN_DATABASE)

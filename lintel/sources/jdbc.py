@@ -79,17 +79,8 @@ class Database:
 
     def recreate_table(self, table: str, schema: StructType, key: str | None = None) -> None:
         """Drop the table if it exists and create it empty, in one transaction."""
-        types = DERBY_TYPES if self.url.startswith("jdbc:derby:") else SQL_TYPES
-        definitions = [
-            f"{quote(each.name)} {types[each.dataType.simpleString()]}"
-            + (" NOT NULL PRIMARY KEY" if each.name == key else "")
-            for each in schema
-        ]
         with self._transaction() as connection:
-            statement = connection.createStatement()
-            if _has_table(connection, table):
-                statement.executeUpdate(f"DROP TABLE {quote(table)}")
-            statement.executeUpdate(f"CREATE TABLE {quote(table)} ({', '.join(definitions)})")
+            self._recreate(connection, table, schema, key)
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Insert rows by column name, one transaction per task. NaN is stored as null."""
@@ -122,13 +113,18 @@ class Database:
         if found != expected:
             raise RuntimeError(f"{table} holds {found} rows after loading {expected}")
 
-    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
-        """Insert whole rows, replacing those with the same key, in one transaction."""
+    def upsert(self, rows: DataFrame, table: str, key: str, recreate: bool = False) -> None:
+        """Insert whole rows, replacing those with the same key, in one transaction.
+
+        With ``recreate``, that transaction first makes the table anew with the rows' schema.
+        """
         staging = f"staging_{uuid.uuid4().hex}"
         names = ", ".join(map(quote, rows.columns))
         try:
             self.load_table(rows, staging, rows.schema, key)
             with self._transaction() as connection:
+                if recreate:
+                    self._recreate(connection, table, rows.schema, key)
                 statement = connection.createStatement()
                 staged_keys = f"SELECT {quote(key)} FROM {quote(staging)}"
                 statement.executeUpdate(
@@ -142,6 +138,20 @@ class Database:
                 if _has_table(connection, staging):
                     connection.createStatement().executeUpdate(f"DROP TABLE {quote(staging)}")
 
+    def _recreate(
+        self, connection: JavaObject, table: str, schema: StructType, key: str | None
+    ) -> None:
+        types = DERBY_TYPES if self.url.startswith("jdbc:derby:") else SQL_TYPES
+        definitions = [
+            f"{quote(each.name)} {types[each.dataType.simpleString()]}"
+            + (" NOT NULL PRIMARY KEY" if each.name == key else "")
+            for each in schema
+        ]
+        statement = connection.createStatement()
+        if _has_table(connection, table):
+            statement.executeUpdate(f"DROP TABLE {quote(table)}")
+        statement.executeUpdate(f"CREATE TABLE {quote(table)} ({', '.join(definitions)})")
+
     def _read(self, relation: str, split_by: str | None, cuts: Sequence[int] | None) -> DataFrame:
         predicates = None
         if split_by is not None and self.connections > 1:
@@ -179,6 +189,15 @@ class Database:
             connection.close()
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database of ``spark.lintel.database.url``, ``.user``, ``.password`` and ``.sslmode``."""
+    url, *access = (
+        spark.conf.get(f"spark.lintel.database.{name}", None)
+        for name in ("url", "user", "password", "sslmode")
+    )
+    return Database(spark, url, *access) if url else None
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway in-memory Derby database. Only a single-process session can share it."""

@@ -8,9 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lintel.functions.values import column
 from lintel.operators import keys
 from lintel.operators.columns import conform
-from lintel.sources.versions import Version, VersionedFolder
+from lintel.sources import files
+from lintel.sources.merging import MergeRule
+from lintel.sources.versions import Version, VersionedFolder, subfolder_of
+
+# The subfolder that always holds the files of the latest export.
+CURRENT = "current"
+
+# What other writers leave directly in a folder of data.
+_PLAIN_FILES = "{part-*,*.parquet,*.csv,*.json,*=*}"
 
 
 @dataclass(frozen=True)
@@ -48,12 +57,15 @@ class Load(NamedTuple):
 class Table:
     """A table whose every write is checked first and then shows in full, or not at all.
 
-    The schema and format are stored with the table, so a reader needs only the location.
+    The schema, the format and any merge rule are stored with the table, so a reader needs only the
+    location. A location that holds another writer's files is refused.
 
     Args:
         schema: rows are matched to it by name and converted to its types; a column that stored
             rows lack reads as null. An append always follows the stored schema.
         key: a write that would leave this column null or repeated raises ``KeyViolation``.
+        max_parts: once more writes than this have piled up, the smaller half is compacted.
+        keep_versions: how many of this application's versions stay readable.
     """
 
     def __init__(
@@ -63,12 +75,16 @@ class Table:
         schema: StructType | None = None,
         key: str | None = None,
         file_format: FileFormat = PARQUET,
+        max_parts: int = 32,
+        keep_versions: int = 8,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, location)
         self.schema = schema
         self.key = key
         self.file_format = file_format
+        self.max_parts = max_parts
+        self.keep_versions = keep_versions
 
     def exists(self) -> bool:
         return self.folder.current().number > 0
@@ -78,11 +94,11 @@ class Table:
         return _includes(self.folder.current(), load)
 
     def data_folders(self) -> list[str]:
-        """Where the current files are, for tools that read them directly."""
-        return [self.folder.path(part) for part in self.folder.current().parts]
+        """Where the current files are. Those of a merged table still hold its changes unfolded."""
+        return self._paths(self.folder.current())
 
     def read(self) -> DataFrame:
-        """The current rows. The frame does not change when the table is written later."""
+        """The current rows. Later writes do not change the frame while its version is kept."""
         rows = self._read(self.folder.require_current())
         return rows if self.schema in (None, rows.schema) else conform(rows, self.schema)
 
@@ -90,69 +106,188 @@ class Table:
         """Start afresh with the declared schema and no rows."""
         if self.schema is None:
             raise ValueError("a table can only be recreated with a declared schema")
-        number = self.folder.current().number + 1
-        self.folder.publish(Version(number, details=self._details(self.schema)))
+        self._publish(self._afresh(self.schema))
 
     def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
         """Recreate the table and insert ``rows``, as one step; return the new content."""
-        number = self.folder.current().number + 1
-        empty = Version(number, [], made_from, self._details(rows.schema))
-        return self._read(self._add(empty, rows))
+        return self._read(self._publish(self._add(self._afresh(rows.schema, made_from), rows)))
+
+    def export(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
+        """``replace`` for readers that know nothing of versions: the files are in ``CURRENT``.
+
+        That subfolder is swapped whole, so it never holds a part or a mix of two exports.
+        """
+        outgoing = self._expose(self.folder.current())
+        draft = self._afresh(rows.schema, made_from)
+        version = self._add(replace(draft, details=draft.details | {"exposed": True}), rows)
+        self.folder.publish(version)
+        self._expose(version, outgoing)
+        self.folder.expire(1)
+        return self._read(version)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the content by ``rows`` derived from it, and remember the loads it holds."""
-        current = self.folder.require_current()
-        declared = {} if self.schema is None else {"schema": self.schema.jsonValue()}
-        empty = Version(current.number + 1, details=current.details | declared)
-        return self._read(self._add(empty, rows))
+        draft = self._next(rows.schema)
+        if self.schema is not None and "merge" not in draft.details:
+            draft.details["schema"] = self.schema.jsonValue()
+        return self._read(self._publish(self._add(replace(draft, parts=[]), rows)))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Insert ``rows`` unless ``load`` is already in the table. Stored files are untouched."""
-        current = self.folder.current()
-        if load and _includes(current, load):
-            return
-        details = current.details or self._details(rows.schema)
-        if load:
-            details = {**details, "loads": {**details["loads"], load.name: load.number}}
-        self._add(Version(current.number + 1, current.parts, details=details), rows)
+        """Insert ``rows`` unless ``load`` is already in the table. No rows change nothing."""
+        draft = self._next(rows.schema)
+        self._extend(draft, rows, load, self._read(draft) if self.key and draft.parts else None)
+
+    def merge(self, changes: DataFrame, rule: MergeRule, load: Load | None = None) -> None:
+        """Store ``changes`` for every reader to fold in by ``rule``, unless ``load`` is there.
+
+        A delivery thus costs its own size, not the table's.
+        """
+        draft = self._next(changes.schema)
+        schema, _ = _layout(draft)
+        needed = [changes.schema[name] for name in rule.hidden if name not in schema.names]
+        draft.details.update(schema=StructType([*schema, *needed]).jsonValue(), merge=asdict(rule))
+        self._extend(draft, changes, load)
 
     def upsert(
         self, rows: DataFrame, recreate: bool = False, made_from: str | None = None
     ) -> DataFrame:
         """Insert ``rows``, replacing stored rows on key conflict; return the new content.
 
-        With ``recreate``, the table is emptied in the same step.
+        Only the files that hold one of the keys are rewritten. With ``recreate``, the table is
+        emptied in the same step.
         """
         if self.key is None:
             raise ValueError("an upsert needs a key")
-        if recreate or not self.exists():
+        if recreate or not self.folder.current().parts:
             return self.replace(rows, made_from)
-        stored = self.read()
-        return self.rewrite(keys.upsert(stored, conform(rows, stored.schema), self.key))
-
-    def _details(self, fallback: StructType) -> dict:
+        stored, draft = self.read(), self._next(rows.schema)
+        if rows.isEmpty():
+            return stored
+        rows = conform(rows, stored.schema)
+        if "merge" in draft.details or not set(self._scan(draft).dtypes) <= set(stored.dtypes):
+            return self.rewrite(keys.upsert(stored, rows, self.key))
+
+        draft.details["schema"] = stored.schema.jsonValue()
+        touched, kept = self._split(draft, rows)
+        merged = keys.upsert(self._scan(touched), rows, self.key)
+        if kept.parts and draft.details.get("key") != self.key:
+            keys.require_unique_key(self._scan(kept), self.key)
+            kept.details["key"] = self.key
+        return self._read(self._publish(self._compacted(self._add(kept, merged))))
+
+    def _afresh(self, fallback: StructType, made_from: str | None = None) -> Version:
+        """A draft of the next version, without rows."""
+        number = self.folder.current().number
+        if not number and any(files.matching_names(self.spark, self.folder.location, _PLAIN_FILES)):
+            raise FileExistsError(f"{self.folder.location} holds plain files; copy them to a table")
         schema = fallback if self.schema is None else self.schema
-        return {"schema": schema.jsonValue(), "format": asdict(self.file_format), "loads": {}}
+        details = {"schema": schema.jsonValue(), "format": asdict(self.file_format), "loads": {}}
+        return Version(number + 1, [], made_from, details)
 
-    def _add(self, draft: Version, rows: DataFrame) -> Version:
-        """Write ``rows`` as one more part of ``draft``, check the key and publish the result."""
+    def _next(self, fallback: StructType) -> Version:
+        """A draft of the next version, with the current rows."""
+        current = self.folder.current()
+        if current.details.get("exposed"):
+            raise ValueError(f"{self.folder.location} is an export and can only be replaced")
+        following = Version(current.number + 1, current.parts, details=current.details)
+        return following if current.number else self._afresh(fallback)
+
+    def _extend(
+        self, draft: Version, rows: DataFrame, load: Load | None, rivals: DataFrame | None = None
+    ) -> None:
+        if load and _includes(draft, load):
+            return
+        version = self._add(draft, rows, rivals)
+        if draft.number > 1 and self._scan(replace(version, parts=version.parts[-1:])).isEmpty():
+            self.folder.discard(version.parts[-1])
+            return
+        if load:
+            version.details["loads"][load.name] = load.number
+        self._publish(self._compacted(version))
+
+    def _add(self, draft: Version, rows: DataFrame, rivals: DataFrame | None = None) -> Version:
+        """``draft`` with ``rows`` as one more part. Their keys must not be among ``rivals``."""
+        part = self._write(draft, rows)
+        if self.key:
+            keys.require_unique_key(self._scan(replace(draft, parts=[part])), self.key, rivals)
+        is_checked = not draft.parts or draft.details.get("key") == self.key
+        details = draft.details | {"key": self.key if is_checked else None}
+        return replace(draft, parts=[*draft.parts, part], details=details)
+
+    def _write(self, draft: Version, rows: DataFrame) -> str:
         schema, file_format = _layout(draft)
-        part = self.folder.new_part()
+        part = self.folder.new_part(hidden="exposed" in draft.details)
         writer = conform(rows, schema).write.format(file_format.source)
         writer.options(**file_format.options).save(self.folder.path(part))
-        if self.key:
-            stored = self._read(draft) if draft.parts else None
-            keys.require_unique_key(self._read(replace(draft, parts=[part])), self.key, stored)
-        version = replace(draft, parts=[*draft.parts, part])
+        return part
+
+    def _compacted(self, version: Version) -> Version:
+        """Large parts are left alone, so a row is rewritten only a few times in its life."""
+        if len(version.subfolders) <= self.max_parts:
+            return version
+        sizes = {
+            name: files.total_bytes(self.spark, self.folder.path(name))
+            for name in version.subfolders
+        }
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        kept = [part for part in version.parts if subfolder_of(part) not in small]
+        rows = self._scan(replace(version, parts=sorted(set(version.parts) - set(kept))))
+        if rule := _rule(version):
+            rows = rule.fold(rows)
+        compact = self._write(version, rows)
+        if (unpublished := version.parts[-1]) in small:
+            self.folder.discard(unpublished)
+        return replace(version, parts=[*kept, compact])
+
+    def _split(self, version: Version, rows: DataFrame) -> tuple[Version, Version]:
+        """The files of ``version`` that hold a key of ``rows``, and all the rest."""
+        stored = self._scan(version).select(column(self.key), "_metadata.file_name")
+        hits = stored.join(rows.select(column(self.key)), self.key, "left_semi").drop(self.key)
+        names = {name for (name,) in hits.distinct().collect()}
+        single = {"/".join(path.rsplit("/", 2)[1:]) for path in stored.inputFiles()}
+        touched = {part for part in single if part.partition("/")[2] in names}
+        broken = set(map(subfolder_of, touched))
+        rest = [part for part in version.parts if subfolder_of(part) not in broken]
+        rest += sorted(part for part in single - touched if subfolder_of(part) in broken)
+        return replace(version, parts=sorted(touched)), replace(version, parts=rest)
+
+    def _publish(self, version: Version) -> Version:
         self.folder.publish(version)
+        self.folder.expire(self.keep_versions)
         return version
 
-    def _read(self, version: Version) -> DataFrame:
+    def _expose(self, version: Version, outgoing: str | None = None) -> str | None:
+        """Move an export's files to ``CURRENT`` if they are not there yet, and name its part."""
+        if not version.details.get("exposed"):
+            return None
+        (source,), target = self._paths(version), self.folder.path(CURRENT)
+        if source != target:
+            if files.exists(self.spark, target):
+                aside = outgoing or f"{version.parts[0]}-predecessor"
+                files.rename(self.spark, target, self.folder.path(aside))
+            files.rename(self.spark, source, target)
+        return version.parts[0]
+
+    def _paths(self, version: Version) -> list[str]:
+        paths = [self.folder.path(part) for part in version.parts]
+        if version.details.get("exposed") and not files.exists(self.spark, paths[0]):
+            return [self.folder.path(CURRENT)]
+        return paths
+
+    def _scan(self, version: Version) -> DataFrame:
         schema, file_format = _layout(version)
         if not version.parts:
             return conform(self.spark.range(0).limit(0).select(), schema)
         reader = self.spark.read.format(file_format.source).options(**file_format.options)
-        return reader.schema(schema).load([self.folder.path(part) for part in version.parts])
+        return reader.schema(schema).load(self._paths(version))
+
+    def _read(self, version: Version) -> DataFrame:
+        rule = _rule(version)
+        return rule.show(self._scan(version)) if rule else self._scan(version)
+
+
+def _rule(version: Version) -> MergeRule | None:
+    return MergeRule(**version.details["merge"]) if "merge" in version.details else None
 
 
 def _layout(version: Version) -> tuple[StructType, FileFormat]:

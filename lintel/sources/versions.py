@@ -2,13 +2,16 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist, and its append mode doubles
 rows when a job is repeated. Here every write goes to a new subfolder, and a small numbered file
-then says which subfolders are current. A job that stops earlier has changed nothing that a reader
-sees. Superseded subfolders are left for the owner's retention policy.
+then says what is current. A job that stops earlier has changed nothing that a reader sees.
+
+An application removes only what it wrote itself, once no recent version needs it. What earlier
+applications left is listed by ``superseded``, for the owner's retention policy.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -23,7 +26,7 @@ class Version:
 
     Attributes:
         number: counts from 1; 0 stands for an output that does not exist yet.
-        parts: the current subfolders.
+        parts: the current subfolders, or single files of those that are partly outdated.
         made_from: a digest of the inputs and parameters, if the writer recorded one.
         details: whatever else the writer needs to know later.
     """
@@ -33,6 +36,25 @@ class Version:
     made_from: str | None = None
     details: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def subfolders(self) -> list[str]:
+        return list(dict.fromkeys(map(subfolder_of, self.parts)))
+
+
+def subfolder_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+@dataclass
+class _Written:
+    """What this application has written under one location and not yet removed."""
+
+    subfolders: set[str] = field(default_factory=set)
+    versions: list[Version] = field(default_factory=list)
+
+
+_WRITTEN: dict[str, _Written] = defaultdict(_Written)
+
 
 class VersionedFolder:
     """The subfolders and version files under ``location``. It expects one writer at a time."""
@@ -57,19 +79,39 @@ class VersionedFolder:
     def publish(self, version: Version) -> None:
         """Make ``version`` current. Fails if another writer has taken its number."""
         files.create_json(self.spark, self._version_file(version.number), asdict(version))
+        own = _WRITTEN[self.location]
+        own.versions = [*(each for each in own.versions if each.number < version.number), version]
+
+    def expire(self, keep: int) -> None:
+        """Remove all but the last ``keep`` of this application's versions, and its data in them."""
+        own = _WRITTEN[self.location]
+        expired, own.versions = own.versions[:-keep], own.versions[-keep:]
+        needed = {name for version in own.versions for name in version.subfolders}
+        for version in expired:
+            files.remove(self.spark, self._version_file(version.number))
+            for name in set(version.subfolders) - needed:
+                self.discard(name)
+
+    def discard(self, subfolder: str) -> None:
+        """Remove a subfolder if this application made it."""
+        if subfolder in _WRITTEN[self.location].subfolders:
+            files.remove(self.spark, self.path(subfolder))
+            _WRITTEN[self.location].subfolders.remove(subfolder)
 
     def superseded(self) -> list[str]:
         """The subfolders outside the current version, including any still being written."""
-        current = self.current().parts
-        found = files.matching_names(self.spark, self.location, "data-*")
+        current = self.current().subfolders
+        found = files.matching_names(self.spark, self.location, "{data,_data}-*")
         return [self.path(part) for part in found if part not in current]
 
     def path(self, part: str) -> str:
         return f"{self.location}/{part}"
 
-    @staticmethod
-    def new_part() -> str:
-        return f"data-{uuid.uuid4().hex}"
+    def new_part(self, hidden: bool = False) -> str:
+        """The name of a new subfolder. Spark and like tools skip a ``hidden`` one when listing."""
+        name = f"{'_' * hidden}data-{uuid.uuid4().hex}"
+        _WRITTEN[self.location].subfolders.add(name)
+        return name
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:012d}.json"

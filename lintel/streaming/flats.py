@@ -19,12 +19,11 @@ from lintel.listings import FLAT_ID, PRICE, UPDATE_VERSION
 from lintel.models.boosting import PREDICTED
 from lintel.operators.columns import NUMERIC, columns_of_type, nan_to_null
 from lintel.operators.duplicates import COPIES, count_copies
-from lintel.operators.keys import latest_per_key, upsert
 from lintel.operators.outliers import Fences
+from lintel.sources.merging import MergeRule
 from lintel.sources.tables import Load, Table
 from lintel.sources.versions import Version, VersionedFolder
 from lintel.streaming.batches import start, start_stateful
-from lintel.streaming.merged import MergedTable
 from lintel.workspace import cached, run_concurrently
 
 UPDATE_ID = "update_id"
@@ -57,15 +56,9 @@ def record_history(
     return start_stateful(_delivered_once(updates), target, store, every)
 
 
-def current_flats(spark: SparkSession, target: str) -> MergedTable:
+def current_flats(spark: SparkSession, target: str) -> Table:
     """The table that ``keep_flats_current`` maintains."""
-
-    def newest(versions: DataFrame) -> DataFrame:
-        is_original = F.col("last_update_id").isNull()
-        winners = latest_per_key(versions.where(~is_original), ["id"], UPDATE_VERSION)
-        return upsert(versions.where(is_original), winners, "id")
-
-    return MergedTable(Table(spark, f"{target}/flats", schemas.CURRENT_FLATS), newest)
+    return Table(spark, f"{target}/flats", schemas.CURRENT_FLATS)
 
 
 def keep_flats_current(
@@ -76,28 +69,22 @@ def keep_flats_current(
     An update without a flat goes to ``<target>/quarantine``.
     """
     spark = updates.sparkSession
-    table = current_flats(spark, target)
-    table.merge(nan_to_null(flats), Load("original"))
+    table, rule = current_flats(spark, target), MergeRule(["id"], UPDATE_VERSION)
+    table.merge(nan_to_null(flats), rule, Load("original"))
 
     def store(batch: DataFrame, load: Load) -> None:
         run_concurrently(
             spark,
-            lambda: table.merge(listings.winning_updates(batch), load),
+            lambda: table.merge(listings.winning_updates(batch), rule, load),
             lambda: quarantine_keyless(batch, f"{target}/quarantine"),
         )
 
     return start(nan_to_null(updates), target, store, every)
 
 
-def distinct_flats(spark: SparkSession, target: str) -> MergedTable:
+def distinct_flats(spark: SparkSession, target: str) -> Table:
     """The table that ``collapse_reposts`` maintains."""
-
-    def pool(counted: DataFrame) -> DataFrame:
-        values = [name for name in counted.columns if name not in ("id", COPIES)]
-        pooled = counted.groupBy(*values).agg(F.min("id").alias("id"), F.sum(COPIES).alias(COPIES))
-        return pooled.select(*counted.columns)
-
-    return MergedTable(Table(spark, f"{target}/flats"), pool)
+    return Table(spark, f"{target}/flats")
 
 
 def collapse_reposts(flats: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -106,9 +93,11 @@ def collapse_reposts(flats: DataFrame, target: str, every: str | None = None) ->
     The table is the only state; a streaming aggregation would hold a second copy of all of it.
     """
     table = distinct_flats(flats.sparkSession, target)
+    compared = [name for name in flats.columns if name != "id"]
+    rule = MergeRule(compared, totals={"id": "min", COPIES: "sum"})
 
     def store(batch: DataFrame, load: Load) -> None:
-        table.merge(count_copies(batch, "id"), load)
+        table.merge(count_copies(batch, "id"), rule, load)
 
     return start(flats, target, store, every)
 

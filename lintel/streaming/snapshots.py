@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,31 +24,65 @@ REPORTED_KINDS = {
 }
 REPORT = declare(file_name=TEXT, layout_ok=BOOLEAN, **dict.fromkeys(REPORTED_KINDS, BIGINT))
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the lines of the files that appear, complete, anywhere under ``folder``.
 
-    ``file_name`` is the path below the folder. A large file is read by several tasks, and
-    ``block_start`` says where in the file a line's task began.
-    """
-    file_system, path = files.locate(spark, folder)
-    prefix = re.escape(file_system.makeQualified(path).toUri().getRawPath())
-    relative = F.regexp_extract("_metadata.file_path", f"{prefix}/(.*)", 1)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+@dataclass(frozen=True)
+class Landing:
+    """A folder anywhere under which CSV files appear, each of them complete.
 
+    With a ``marker``, a file is instead a subfolder of ``parts`` that many tasks may write at once.
+    They count as one file, in the order of their names, once a file that matches the marker
+    appears beside them.
+    """
 
-def load_snapshots(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Load each file of ``watch_folder`` once, also across restarts.
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = 1000
+    marker: str | None = None
+    parts: str = "part-*"
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the ``path`` of each file. It reads no content."""
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING)
+        found = reader.options(
+            maxFilesPerTrigger=self.files_per_batch,
+            recursiveFileLookup=True,
+            pathGlobFilter=self.marker or "*",
+        ).load(self.folder)
+        return found.select(self._whole_file(F.col("path")).alias("path"))
+
+    def lines(self, paths: list[str]) -> DataFrame:
+        """``line_id``, ``file_name`` below the folder, and ``line_text`` without LF or CRLF.
+
+        A large file is read by several tasks. Each reads its block in order, so the ids are the
+        same whenever the lines are scanned.
+        """
+        file_system, folder = files.locate(self.spark, self.folder)
+        prefix = re.escape(file_system.makeQualified(folder).toUri().getRawPath())
+        path = F.col("_metadata.file_path")
+        relative = F.regexp_extract(self._whole_file(path), f"{prefix}/(.*)", 1)
+        place = F.length(path), path, "_metadata.file_block_start", F.monotonically_increasing_id()
+        reader = self.spark.read.option("pathGlobFilter", self.parts if self.marker else "*")
+        patterns = list(map(files.literally, paths))
+        read = reader.text(patterns, lineSep="\n", recursiveFileLookup=True)
+        return read.select(
+            F.struct(*place).alias("line_id"),
+            F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
+
+    def _whole_file(self, path: Column) -> Column:
+        return F.regexp_replace(path, "/[^/]*$", "") if self.marker else path
+
+
+def load_snapshots(landing: Landing, target: str, every: str | None = None) -> StreamingQuery:
+    """Load each file that lands once, also across restarts.
 
     ``<target>/staging`` gets the well-formed lines as text fields matched by header name,
     ``<target>/quarantine`` the malformed lines and ``<target>/report`` one row per file.
     """
-    spark = lines.sparkSession
+    spark = landing.spark
     staging, quarantine = (Table(spark, f"{target}/{name}") for name in ("staging", "quarantine"))
     report = Table(spark, f"{target}/report", REPORT)
     if not report.exists():
@@ -56,7 +91,7 @@ def load_snapshots(lines: DataFrame, target: str, every: str | None = None) -> S
     fields = [F.col("named")[slot].alias(name) for slot, name in enumerate(SNAPSHOT.names)]
 
     def store(batch: DataFrame, load: Load) -> None:
-        numbered = _with_line_ids(batch)
+        numbered = landing.lines([path for (path,) in batch.collect()])
         with cached(file_headers(numbered)) as headers:
             headers.count()
             body = body_lines(numbered, headers, SNAPSHOT.names)
@@ -69,17 +104,7 @@ def load_snapshots(lines: DataFrame, target: str, every: str | None = None) -> S
             )
             report.append(_file_report(headers, body), load)
 
-    return start(lines, target, store, every)
-
-
-def _with_line_ids(batch: DataFrame) -> DataFrame:
-    """Ids that are unique and smallest for each file's first line.
-
-    A task reads its block in order, so the ids are the same whenever the batch is scanned.
-    """
-    in_task = F.monotonically_increasing_id()
-    line_id = F.when(F.col("block_start") == 0, in_task - 2**62).otherwise(in_task)
-    return batch.select(line_id.alias("line_id"), "file_name", "line_text")
+    return start(landing.arrivals(), target, store, every)
 
 
 def _file_report(headers: DataFrame, body: DataFrame) -> DataFrame:

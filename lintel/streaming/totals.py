@@ -17,15 +17,18 @@ from lintel.features.target_encoding import category_totals, code_for_new_rows,
 from lintel.functions.statistics import moments
 from lintel.functions.values import constant, measure, utc_date
 from lintel.operators.metrics import regression_scores
+from lintel.sources.merging import MergeRule
+from lintel.sources.tables import Load, Table
 from lintel.streaming.batches import start_stateful
-from lintel.streaming.merged import AggregateTable
 
 PROFILED = ("price", "total_area", "kitchen_area", "living_area")
 
+_BATCH = "_batch"
 
-def daily_profile(spark: SparkSession, target: str) -> AggregateTable:
+
+def daily_profile(spark: SparkSession, target: str) -> Table:
     """The table that ``profile_updates`` maintains."""
-    return AggregateTable(spark, f"{target}/profile", ["change_date", "column_name"])
+    return Table(spark, f"{target}/profile")
 
 
 def profile_updates(
@@ -41,12 +44,12 @@ def profile_updates(
     missing = F.count_if(F.col("value").isNull()).alias("n_missing")
     daily = values.groupBy("change_date", name).agg(n, missing, *statistics)
     table = daily_profile(updates.sparkSession, target)
-    return start_stateful(daily, target, table.merge, every, "update")
+    return _keep_current(daily, ["change_date", "column_name"], table, target, every)
 
 
-def daily_errors(spark: SparkSession, target: str) -> AggregateTable:
+def daily_errors(spark: SparkSession, target: str) -> Table:
     """The table that ``monitor_errors`` maintains."""
-    return AggregateTable(spark, f"{target}/errors", ["model_name", "score_date"])
+    return Table(spark, f"{target}/errors")
 
 
 def monitor_errors(log: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -55,12 +58,12 @@ def monitor_errors(log: DataFrame, target: str, every: str | None = None) -> Str
     entries = log.dropDuplicates(["score_id"]).withColumn("score_date", day)
     daily = regression_scores(entries, "price", "predicted", ["model_name", "score_date"])
     table = daily_errors(log.sparkSession, target)
-    return start_stateful(daily, target, table.merge, every, "update")
+    return _keep_current(daily, ["model_name", "score_date"], table, target, every)
 
 
-def encoder_totals(spark: SparkSession, target: str) -> AggregateTable:
+def encoder_totals(spark: SparkSession, target: str) -> Table:
     """The table that ``total_categories`` maintains."""
-    return AggregateTable(spark, f"{target}/totals", ["column_name", "category"])
+    return Table(spark, f"{target}/totals")
 
 
 def total_categories(
@@ -74,7 +77,7 @@ def total_categories(
         "total",
     )
     table = encoder_totals(rows.sparkSession, target)
-    return start_stateful(totals, target, table.merge, every, "update")
+    return _keep_current(totals, ["column_name", "category"], table, target, every)
 
 
 def with_category_codes(totals: DataFrame) -> DataFrame:
@@ -84,3 +87,15 @@ def with_category_codes(totals: DataFrame) -> DataFrame:
     """
     prior = totals.agg(pooled_mean()).scalar()
     return totals.withColumn("category_code", code_for_new_rows(prior))
+
+
+def _keep_current(
+    aggregate: DataFrame, keys: Sequence[str], table: Table, target: str, every: str | None
+) -> StreamingQuery:
+    """Merge the rows that each batch changes into ``table``: per key, the last batch wins."""
+    rule = MergeRule(keys, newest=[_BATCH], hidden=[_BATCH])
+
+    def store(changes: DataFrame, load: Load) -> None:
+        table.merge(changes.withColumn(_BATCH, F.lit(load.number).cast("bigint")), rule, load)
+
+    return start_stateful(aggregate, target, store, every, "update")

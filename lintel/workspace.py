@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SMALL_SPLIT_BYTES = 16 * 2**20
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +41,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder; it is removed when the application ends."""
+    """Make a new folder in the shared folder.
+
+    It is removed when the innermost ``scratch_scope`` ends, or else when the application does.
+    """
     folder = f"{shared_folder(spark)}/lintel-{uuid.uuid4().hex}"
     file_system, path = files.locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if scope := _SCOPE.get():
+        scope.callback(files.remove, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch copies made in a block when it ends. Its result must not read them."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in a scratch folder, and read them from there.
 
     Unlike a cache, the copy outlives any executor, has a known size and holds no memory.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return store(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -60,13 +75,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the block ends."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _store(rows, folder)
+        yield store(rows, folder)
     finally:
-        file_system, path = files.locate(rows.sparkSession, folder)
-        file_system.delete(path, True)
+        files.remove(rows.sparkSession, folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet into a new ``scratch_folder``, and read them from there."""
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
@@ -112,7 +127,10 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit the Spark jobs of ``action(item)`` for several items at once; keep the order."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 

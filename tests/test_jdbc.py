@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.types import StructType
 
+from lintel.jobs import loading, preparation
 from lintel.operators.keys import KeyViolation
+from lintel.plans.cleaning_sql import CLEAN_LISTINGS
+from lintel.plans.common import listing_sources
 from lintel.sources.jdbc import Database, embedded_database
-from tests.support import tuples
+from tests.support import assert_same_table, data_dir, run_sql, tuples
 
 DDL = "id bigint, floor int, flag boolean, x double, day date, note string"
 RECORDS = [
@@ -73,6 +77,25 @@ def test_upsert_replaces_on_conflict(database, load, frame):
     assert tuples(database.read_table("order")) == [RECORDS[0], *changes]
 
 
+def test_the_jobs_read_and_write_database_tables(spark, database, folder):
+    session = spark.newSession()
+    session.conf.set("spark.lintel.database.url", database.url)
+    loading.load_database(database, *listing_sources(data_dir("sf0.001")))
+    for price_above in (9_000_000, 99_999):
+        preparation.ingest_listings(session, "db:flats", "db:buildings", "db:listings")
+        preparation.clean_listings(session, "db:listings", "db:clean", price_above=price_above)
+    exported = preparation.export_snapshot(session, "db:clean", folder, keep_order=True)
+    expected = run_sql(CLEAN_LISTINGS, data_dir("sf0.001"))
+    for rows in (database.read_table("clean"), exported):
+        assert_same_table(rows.toArrow(), expected)
+
+
+def test_the_ssl_mode_reaches_the_connection(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, properties, **__: properties)
+    database = Database(spark, "jdbc:example:", ssl_mode="require")
+    assert database.read_table("any")["sslmode"] == "require"
+
+
 def test_the_password_is_not_printed(spark):
     # The credentials are made up for the test.
     database = Database(spark, "jdbc:example://host/db", "someone", "made-up-secret", "require")

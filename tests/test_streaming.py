@@ -7,13 +7,14 @@ import pytest
 from lintel import schemas
 from lintel.features.preprocessing import Preprocessor
 from lintel.features.stage import save_stage
+from lintel.jobs.preparation import ingest_listings
 from lintel.models.boosting import BoostedRegressor, Boosting
 from lintel.operators.columns import conform
 from lintel.session import STATE_SETTINGS
-from lintel.sources.inputs import location_of
+from lintel.sources.inputs import location_of, read_source
+from lintel.sources.merging import MergeRule
 from lintel.sources.tables import Load, Table
 from lintel.streaming import batches, flats, snapshots, totals
-from lintel.streaming.merged import AggregateTable
 from tests.support import data_dir, stop_before_publishing, tuples
 
 
@@ -33,12 +34,16 @@ class Feed:
         rows = self.frame(
             "update_id int, changed_at timestamp, flat_id int, price int, building_id int", records
         )
-        conform(rows, schemas.FLAT_UPDATES).coalesce(1).write.mode("append").parquet(self.inbox)
-        stream = self.spark.readStream.schema(schemas.FLAT_UPDATES).parquet(self.inbox)
+        self.deliver(job, conform(rows, schemas.FLAT_UPDATES), *inputs, **options)
+
+    def deliver(self, job, rows, *inputs, **options):
+        rows.coalesce(1).write.mode("append").parquet(self.inbox)
+        stream = self.spark.readStream.schema(rows.schema).parquet(self.inbox)
         job(stream, *inputs, self.target, **options).awaitTermination()
 
     def table(self, name):
-        return Table(self.spark, f"{self.target}/{name}").read()
+        """A table as any job would read it, knowing nothing of the stream."""
+        return read_source(self.spark, f"{self.target}/{name}")
 
 
 @pytest.fixture
@@ -81,12 +86,12 @@ def test_state_settings_reach_the_query_but_not_the_session(spark, folder):
 
 
 def test_compaction_keeps_the_content_and_the_loads(spark, frame, folder):
-    table = AggregateTable(spark, folder, ["k"])
-    table.max_parts = 2
+    table = Table(spark, folder, max_parts=2)
     for number, key in [(0, None), (1, "a"), (2, None), (1, "replayed"), (3, "b")]:
-        table.merge(frame("k string, n int", [(key, number)]), Load("stream", number))
+        changes = frame("k string, n int", [(key, number)])
+        table.merge(changes, MergeRule(["k"], newest=["n"]), Load("stream", number))
     assert tuples(table.read()) == [(None, 2), ("a", 1), ("b", 3)]
-    assert len(table.table.data_folders()) == 2
+    assert len(table.data_folders()) == 2
 
 
 def test_history_has_each_update_once(feed, buildings):
@@ -98,15 +103,55 @@ def test_history_has_each_update_once(feed, buildings):
     assert tuples(feed.table("quarantine"), "update_id", "reason") == [(2, "null_key")]
 
 
-def test_a_late_update_does_not_undo_a_newer_one(spark, feed, flats_priced):
+def test_a_late_update_does_not_undo_a_newer_one(spark, feed, flats_priced, buildings, folder):
     original, keyless = flats_priced(100, 200), (4, 1, None, 1)
     with stop_before_publishing("quarantine"):
         feed.run(flats.keep_flats_current, [(1, 9, 0, None), keyless], original)
+    assert tuples(feed.table("flats"), "id", "price") == [(0, None), (1, 200)]
     feed.run(flats.keep_flats_current, [(2, 1, 0, 5), (3, 1, 9, 7), keyless], original)
-    current = flats.current_flats(spark, feed.target).read()
+    current = feed.table("flats")
     expected = [(0, None, 1), (1, 200, None), (9, 7, 3)]
     assert tuples(current, "id", "price", "last_update_id") == expected
     assert tuples(feed.table("quarantine"), "update_id") == [(4,)]
+    listings = ingest_listings(spark, f"{feed.target}/flats", buildings, f"{folder}/listings")
+    assert tuples(listings, "flat_id") == [(0,), (9,)]
+
+
+def test_reposts_are_counted_once_across_a_restart(feed, frame):
+    def run(*records):
+        feed.deliver(flats.collapse_reposts, frame("id bigint, price int", records))
+        return tuples(feed.table("flats"))
+
+    assert run((5, 100), (6, 100), (7, None)) == [(5, 100, 2), (7, None, 1)]
+    with stop_before_publishing("flats"):
+        run((1, 100))
+    assert run((8, None), (9, 3)) == [(1, 100, 3), (7, None, 2), (9, 3, 1)]
+
+
+def test_daily_errors_resume_after_a_stop(feed, frame):
+    def run(*entries):
+        records = [
+            (key, datetime(2024, 3, day, tzinfo=UTC), "m", 0, 10, estimate)
+            for key, day, estimate in entries
+        ]
+        feed.deliver(totals.monitor_errors, frame(schemas.PRICE_SCORES.toDDL(), records))
+        return tuples(feed.table("errors"), "score_date", "n_rows", "neg_mse")
+
+    assert run((1, 1, 12.0)) == [(date(2024, 3, 1), 1, -4)]
+    with stop_before_publishing("errors"):
+        run((2, 1, 14.0))
+    assert run((1, 1, 12.0), (3, 2, 10.0)) == [(date(2024, 3, 1), 2, -10), (date(2024, 3, 2), 1, 0)]
+
+
+def test_category_totals_resume_after_a_stop(feed, frame):
+    def run(*records):
+        feed.deliver(totals.total_categories, frame("plan string, y int", records), ["plan"], "y")
+        return tuples(feed.table("totals"))
+
+    assert run(("a", 1), (None, 0)) == [("plan", None, 1, 0), ("plan", "a", 1, 1)]
+    with stop_before_publishing("totals"):
+        run((None, 1))
+    assert run(("a", 0)) == [("plan", None, 2, 1), ("plan", "a", 2, 1)]
 
 
 def test_fences_stay_frozen_across_a_restart(feed, flats_priced):
@@ -141,17 +186,17 @@ def test_a_late_update_counts_on_its_own_day(spark, feed):
 
 
 def test_state_survives_a_stop_between_the_write_and_the_checkpoint(spark, feed, monkeypatch):
-    merge = AggregateTable.merge
+    merge = Table.merge
 
-    def merge_and_stop(table, changes, load):
-        merge(table, changes, load)
+    def merge_and_stop(*arguments):
+        merge(*arguments)
         raise RuntimeError("stopped by the test")
 
     def run(*updates):
         feed.run(totals.profile_updates, updates, names=["price"])
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(AggregateTable, "merge", merge_and_stop)
+        patch.setattr(Table, "merge", merge_and_stop)
         run((1, 1, 7, 10))
     run((1, 1, 7, 10), (2, 1, 7, 30))
     assert tuples(totals.daily_profile(spark, feed.target).read(), "n", "mean") == [(2, 20)]
@@ -164,12 +209,11 @@ def test_each_snapshot_file_is_loaded_once_even_if_many_tasks_read_it(spark, tmp
     landing.mkdir()
 
     def load():
-        snapshots.load_snapshots(
-            snapshots.watch_folder(session, str(landing)), target
-        ).awaitTermination()
+        watched = snapshots.Landing(session, str(landing))
+        snapshots.load_snapshots(watched, target).awaitTermination()
 
     # The damaged lines are made up for the test.
-    (landing / "a +1.csv").write_text("rooms,floor\n" + "2,5\n" * 700 + "\nrooms,floor\ntorn\n")
+    (landing / "a +[1].csv").write_text("rooms,floor\n" + "2,5\n" * 700 + "\nrooms,floor\ntorn\n")
     with stop_before_publishing("report"):
         load()
     (landing / "b.csv").write_text(",".join(schemas.SNAPSHOT.names) + "\n")
@@ -178,6 +222,21 @@ def test_each_snapshot_file_is_loaded_once_even_if_many_tasks_read_it(spark, tmp
     report, staging, quarantine = (
         Table(spark, f"{target}/{name}").read() for name in ("report", "staging", "quarantine")
     )
-    assert tuples(report) == [("a +1.csv", False, 700, 1, 1, 1), ("b.csv", True, 0, 0, 0, 0)]
+    assert tuples(report) == [("a +[1].csv", False, 700, 1, 1, 1), ("b.csv", True, 0, 0, 0, 0)]
     assert tuples(staging, "floor", "rooms", "price") == [("5", "2", None)] * 700
-    assert tuples(quarantine) == [("a +1.csv", "torn")]
+    assert tuples(quarantine) == [("a +[1].csv", "torn")]
+
+
+def test_parts_with_crlf_load_as_one_file_once_they_are_announced(spark, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "target")
+    header, line = ",".join(schemas.SNAPSHOT.names), ",".join("1" * len(schemas.SNAPSHOT))
+    for name in ("march", "april"):
+        (landing / name).mkdir(parents=True)
+        (landing / name / "part-9").write_bytes(f"{header}\r\n{line}\r\n\r\n".encode())
+        (landing / name / "part-10").write_bytes(f"{line}\r\n{header}\n".encode())
+    (landing / "march" / "READY").write_text("2 parts")
+
+    watched = snapshots.Landing(spark, str(landing), marker="READY")
+    snapshots.load_snapshots(watched, target).awaitTermination()
+    assert tuples(Table(spark, f"{target}/report").read()) == [("march", True, 2, 1, 1, 0)]
+    assert tuples(Table(spark, f"{target}/staging").read(), "has_elevator") == [("1",)] * 2

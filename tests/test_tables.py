@@ -1,4 +1,5 @@
 import json
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.operators.keys import KeyViolation
+from lintel.sources import files, versions
 from lintel.sources.inputs import content_stamp, read_source
 from lintel.sources.raw_lines import file_headers, parse_lines
 from lintel.sources.snapshots import number_lines, read_snapshot, write_snapshot
 from lintel.sources.tables import JSON, Load, Table
 from lintel.sources.versions import Version
-from tests.support import tuples
+from tests.support import stop_before_publishing, tuples
 
 DDL = "id bigint, v string"
 
@@ -24,6 +26,10 @@ def table(spark, frame, folder):
     return made
 
 
+def start_another_application(monkeypatch):
+    monkeypatch.setattr(versions, "_WRITTEN", defaultdict(versions._Written))
+
+
 def stored_lines(spark, location):
     (part,) = Table(spark, location).data_folders()
     return [path.read_text().splitlines() for path in sorted(Path(part).glob("part-*"))]
@@ -71,10 +77,82 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_superseded_files_are_listed_but_left_alone(table):
-    (old,) = table.data_folders()
-    table.rewrite(table.read())
-    assert table.folder.superseded() == [old] and Path(old).is_dir()
+def test_an_application_retires_only_what_it_wrote(table, monkeypatch):
+    (inherited,) = table.data_folders()
+    start_another_application(monkeypatch)
+    table.keep_versions = 1
+    for _ in range(3):
+        table.rewrite(table.read())
+    assert table.folder.superseded() == [inherited] and Path(inherited).is_dir()
+    assert tuples(table.read()) == [(1, "a"), (2, "b")]
+
+
+def test_many_small_appends_leave_few_parts_and_versions(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), max_parts=3, keep_versions=2)
+    table.append(spark.range(-5000, 0))
+    (large,) = table.data_folders()
+    for number in range(12):
+        table.append(frame("id bigint", [(number,)]), Load("feed", number))
+    assert large in table.data_folders() and len(table.data_folders()) <= 3
+    assert len(list(tmp_path.glob("data-*"))) <= 4 and len(list(tmp_path.glob("_v*/*.json"))) == 2
+    assert tuples(table.read()) == [(n,) for n in range(-5000, 12)] and table.has(Load("feed", 11))
+
+
+def test_an_empty_delivery_changes_nothing(table, frame):
+    table.append(frame(DDL, []), Load("feed"))
+    table.upsert(frame(DDL, []))
+    assert table.folder.current().number == 1 and not table.folder.superseded()
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, frame):
+    before = table.replace(spark.range(0, 40, 1, 4).withColumn("v", F.lit("old"))).inputFiles()
+    for changed, untouched in ((5, 3), (15, 2), (6, 2), (99, 2)):
+        merged = table.upsert(frame(DDL, [(changed, "new")]))
+        assert len(set(before) & set(merged.inputFiles())) == untouched
+    assert tuples(merged.where("v = 'new'"), "id") == [(5,), (6,), (15,), (99,)]
+    assert merged.count() == 41
+
+
+def test_an_upsert_checks_the_keys_of_an_unchecked_table(spark, frame, folder):
+    Table(spark, folder).replace(frame(DDL, [(1, "a"), (1, "b")]))
+    with pytest.raises(KeyViolation):
+        Table(spark, folder, key="id").upsert(frame(DDL, [(2, "c")]))
+
+
+@pytest.mark.parametrize("write", ["append", "upsert", "replace"])
+def test_plain_parquet_is_never_hidden_by_a_write(spark, folder, write):
+    spark.range(10).write.parquet(f"{folder}/plain")
+    with pytest.raises(FileExistsError, match="plain files"):
+        getattr(Table(spark, f"{folder}/plain", key="id"), write)(spark.range(20, 22))
+    assert read_source(spark, f"{folder}/plain").count() == 10
+
+
+def test_a_plain_reader_finds_only_the_last_export(spark, folder, monkeypatch):
+    def found(location, **options):
+        return tuples(spark.read.csv(location, "id bigint", header=True, **options))
+
+    for first in (0, 10):
+        write_snapshot(spark.range(first, first + 2, 1, 1), folder)
+    assert found(f"{folder}/current") == [(10,), (11,)]
+    assert len(list(Path(folder).rglob("*.csv"))) == 1
+    with stop_before_publishing(Path(folder).name):
+        write_snapshot(spark.range(5), folder)
+    assert found(folder, recursiveFileLookup=True) == [(10,), (11,)]
+    start_another_application(monkeypatch)
+    write_snapshot(spark.range(20, 21), folder)
+    assert found(f"{folder}/current") == found(folder, recursiveFileLookup=True) == [(20,)]
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_an_export_survives_a_stop_while_folders_are_swapped(spark, folder, monkeypatch, renames):
+    write_snapshot(spark.range(1), folder)
+    steps = iter([files.rename] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "rename", lambda *arguments: next(steps)(*arguments))
+        write_snapshot(spark.range(2), folder)
+    assert read_snapshot(spark, folder).count() == 2
+    write_snapshot(spark.range(3), folder)
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 3
 
 
 def test_a_version_is_never_published_twice(table):
