@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from lintel.jobs import churn, end_to_end, loading, preparation, pricing
+from lintel.jobs import churn, end_to_end, loading, preparation, pricing, retraining
 from lintel.models.boosting import LOSSES, Boosting
 from lintel.models.validation import METRICS
 from lintel.session import build_session
@@ -29,6 +29,7 @@ JOBS: dict[str, Callable] = {
     "evaluate-price": pricing.evaluate_price_model,
     "price": pricing.price_listings,
     "loss-curve": pricing.record_loss_curve,
+    "retrain-price": retraining.retrain_price_model,
     "raw-to-scores": end_to_end.raw_to_scores,
     "fit-churn": churn.fit_churn_model,
     "holdout-churn": churn.evaluate_on_holdout,
@@ -57,6 +58,7 @@ BOOSTING_OPTIONS: dict[str, dict] = {
     "depth": {"type": int, "help": "depth of each tree"},
     "step": {"type": float, "help": "learning rate"},
     "seed": {"type": int, "help": "seed of the trees"},
+    "tasks": {"type": int, "help": "tasks that share the training rows"},
 }
 
 

@@ -7,6 +7,7 @@ is the one ``Pipeline`` and ``PipelineModel`` expect of their stages.
 from __future__ import annotations
 
 import importlib
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.ml.param import Params
@@ -37,20 +38,34 @@ class Stage(Params, MLWritable, MLReadable):
 
 
 def save_stage(
-    spark: SparkSession, stage: Stage, location: str, made_from: str | None = None
+    spark: SparkSession,
+    stage: Stage,
+    location: str,
+    made_from: str | None = None,
+    attach: Callable[[str], object] | None = None,
 ) -> None:
-    """Save ``stage`` so that it replaces the one at ``location`` in a single step."""
+    """Save ``stage`` so that it replaces the one at ``location`` in a single step.
+
+    ``attach`` may write more into the stage's folder first. Earlier versions all stay loadable.
+    """
     folder = VersionedFolder(spark, location)
     number, part = folder.current().number + 1, folder.new_part()
     stage.write().session(spark).save(folder.path(part))
+    if attach:
+        attach(folder.path(part))
     folder.publish(Version(number, [part], made_from))
 
 
-def load_stage(spark: SparkSession, location: str, version: int | None = None) -> Stage:
-    """A stage saved at ``location`` by ``save_stage``: the latest, or the given ``version``."""
+def stage_folder(spark: SparkSession, location: str, version: int | None = None) -> str:
+    """The folder of a stage saved by ``save_stage``: the latest, or the given ``version``."""
     folder = VersionedFolder(spark, location)
     chosen = folder.require_current() if version is None else folder.numbered(version)
-    return Stage.read().session(spark).load(folder.path(chosen.parts[0]))
+    return folder.path(chosen.parts[0])
+
+
+def load_stage(spark: SparkSession, location: str, version: int | None = None) -> Stage:
+    """The stage in that ``stage_folder``."""
+    return Stage.read().session(spark).load(stage_folder(spark, location, version))
 
 
 class _StageWriter(MLWriter):

@@ -17,7 +17,7 @@ from lintel.operators.splits import IN_HOLDOUT, stratified_folds, stratified_hol
 from lintel.sources.inputs import Source, read_source
 from lintel.sources.tables import JSON, Table
 from lintel.subscribers import KEY, TARGET, churn_preprocessor, labelled
-from lintel.workspace import materialize, run_concurrently
+from lintel.workspace import materialize, run_concurrently, scratch_scope
 
 CHURN_METRICS = ("f1", "roc_auc")
 
@@ -39,17 +39,23 @@ def evaluate_on_holdout(
 ) -> DataFrame:
     """Fit on a stratified random part of the subscribers and score all of them.
 
-    ``<target>/scores`` gets the scores, and ``<target>/summary`` the F1 and the ROC AUC of the
-    hard decisions on the holdout.
+    ``<target>/scores`` gets the scores, and ``<target>/summary`` the sizes of the split and the
+    confusion counts, F1 and ROC AUC of the hard decisions on the holdout.
     """
-    with reported("evaluate_on_holdout", notify):
+    with reported("evaluate_on_holdout", notify), scratch_scope():
         rows = _labelled(spark, subscribers)
         split = materialize(stratified_holdout(rows, KEY, TARGET, share, split_seed))
         training = split.where(~F.col(IN_HOLDOUT))
         scored = churn_estimator(training, boosting).fit(training).transform(split)
         scored = scored.select(KEY, TARGET, IN_HOLDOUT, SCORE, PREDICTED)
         scored = Table(spark, f"{target}/scores").replace(scored)
-        _publish(decision_scores(scored.where(IN_HOLDOUT), TARGET, SCORE), f"{target}/summary")
+        summary = decision_scores(scored.where(IN_HOLDOUT), TARGET, SCORE).select(
+            scored.agg(F.count_if(~F.col(IN_HOLDOUT))).scalar().alias("n_train"),
+            F.expr("tp + fp + fn + tn AS n_holdout"),
+            F.expr("tp + fn AS n_positive"),
+            "*",
+        )
+        _publish(summary, f"{target}/summary")
         return scored
 
 
@@ -69,7 +75,7 @@ def cross_validate_churn_model(
     Column roles come from all rows, once. Encoders, class weights and trees are refitted without
     each fold. ``<target>/summary`` gets the mean scores and times.
     """
-    with reported("cross_validate_churn_model", notify):
+    with reported("cross_validate_churn_model", notify), scratch_scope():
         rows = _labelled(spark, subscribers)
         estimator, folded = run_concurrently(
             spark,
@@ -91,7 +97,7 @@ def fit_churn_model(
     notify: Notify | None = None,
 ) -> None:
     """Fit on all labelled subscribers, and save encoders, scaling and trees as one unit."""
-    with reported("fit_churn_model", notify):
+    with reported("fit_churn_model", notify), scratch_scope():
         rows = _labelled(spark, subscribers)
         save_stage(spark, churn_estimator(rows, boosting).fit(rows), target)
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.features.preprocessing import FEATURES, Preprocessor, PreprocessorModel
@@ -26,15 +26,15 @@ from lintel.functions.values import column, measure
 from lintel.operators.moments import moments_of
 from lintel.operators.ordering import Ranges
 from lintel.operators.splits import balanced_weight, class_sizes
-from lintel.workspace import cached, materialized, run_concurrently
+from lintel.workspace import cached, materialized, run_concurrently, shared_folder
 
 PREDICTED = "predicted"
 SCORE = "score"
 
 LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 
-_MIN_TASKS = 4
-_MAX_ROWS_PER_TASK = 1_000_000
+# Stands for a missing value of a feature that is used as it is: below every real value.
+_MISSING = -1e150
 _ROUNDS_PER_CHECKPOINT = 25
 
 _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
@@ -42,17 +42,27 @@ _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
 
 @dataclass(eq=False)
 class Boosting(Stage):
-    """How the trees are grown. Without a ``step``, fewer trees take longer steps.
+    """How the trees are grown. A fit with fewer ``rounds`` is the start of one with more.
 
     The defaults are for a production model. A fit runs ``rounds * depth`` Spark jobs in a row.
+
+    Attributes:
+        tasks: how many tasks share the training rows; by default, as many as the session runs at
+            once. MLlib places its splits from a sample of each task's rows, so this number is part
+            of the model and is saved with it.
     """
 
     rounds: int = 1000
     depth: int = 6
     bins: int = 255
     min_leaf_rows: int = 5
-    step: float | None = None
+    step: float = 0.1
     seed: int = 42
+    tasks: int | None = None
+
+    def settled(self, spark: SparkSession) -> Boosting:
+        """These settings with the number of tasks filled in."""
+        return replace(self, tasks=self.tasks or spark.sparkContext.defaultParallelism)
 
     def tree_options(self) -> dict:
         return {
@@ -60,7 +70,7 @@ class Boosting(Stage):
             "maxDepth": self.depth,
             "maxBins": self.bins,
             "minInstancesPerNode": self.min_leaf_rows,
-            "stepSize": self.step or max(0.02, min(0.2, 10 / self.rounds)),
+            "stepSize": self.step,
             "seed": self.seed,
             "checkpointInterval": _ROUNDS_PER_CHECKPOINT,
             "featuresCol": _VECTOR,
@@ -68,8 +78,8 @@ class Boosting(Stage):
         }
 
 
-# A model for trials and reports, at about a fiftieth of the cost of the default.
-BRIEF = Boosting(rounds=20, depth=4, bins=64)
+# The first rounds of the default model, for trials and reports.
+BRIEF = Boosting(rounds=20)
 
 
 @dataclass(eq=False)
@@ -102,8 +112,9 @@ class BoostedRegressor(Stage, Estimator):
             lossType=LOSSES[self.loss], predictionCol=_OUTPUT, **self.boosting.tree_options()
         )
         target = scaler.scaled(label).alias(_LABEL)
-        with _training_set(features, prepared, labels.n, target) as training:
-            return BoostedRegressionModel(self, features, scaler, learner.fit(training))
+        template = replace(self, boosting=self.boosting.settled(rows.sparkSession))
+        with _training_set(features, prepared, template.boosting, labels.n, target) as training:
+            return BoostedRegressionModel(template, features, scaler, learner.fit(training))
 
 
 @dataclass(eq=False)
@@ -153,10 +164,12 @@ class BoostedClassifier(Stage, Estimator):
         weight = balanced_weight(label, sizes) if self.balanced else F.lit(1.0)
         targets = column(label).cast("double").alias(_LABEL), weight.alias(_WEIGHT)
         learner = GBTClassifier(weightCol=_WEIGHT, **self.boosting.tree_options())
-        with _training_set(features, prepared, sum(sizes.values()), *targets) as training:
+        template = replace(self, boosting=self.boosting.settled(rows.sparkSession))
+        n = sum(sizes.values())
+        with _training_set(features, prepared, template.boosting, n, *targets) as training:
             trees = learner.fit(training)
         trees.setProbabilityCol(_OUTPUT).setRawPredictionCol("_margin").setPredictionCol("_class")
-        return BoostedClassificationModel(self, features, trees)
+        return BoostedClassificationModel(template, features, trees)
 
 
 @dataclass(eq=False)
@@ -184,42 +197,38 @@ def _prepare(preprocessor: Preprocessor, rows: DataFrame) -> tuple[PreprocessorM
 
 
 def _vector(features: PreprocessorModel) -> Column:
-    """The features as a vector. MLlib rejects missing values, so they become 0, the scaled mean."""
-    width = len(features.feature_names())
+    """The features as a vector in which a missing value differs from every real one.
+
+    MLlib rejects missing values. A scaled feature gets its mean and a flag that says so, which
+    leaves a sensible estimate if the trees never met such a row. Any other gets ``_MISSING``.
+    """
+    width, n_scaled = len(features.feature_names()), len(features.settings.scaled)
     if not width:
         raise ValueError("there is no feature to learn from")
-    finite = F.transform(FEATURES, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(0.0))
-    return array_to_vector(finite).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": width}})
+    is_real, plain = "abs(x) < double('inf')", width - n_scaled
+    filled = f"transform({FEATURES}, (x, at) -> if({is_real}, x, if(at < {plain}, {_MISSING}, 0D)))"
+    flags = f"transform(slice({FEATURES}, {plain + 1}, {n_scaled}), x -> if({is_real}, 0D, 1D))"
+    described = {"ml_attr": {"num_attrs": width + n_scaled}}
+    return array_to_vector(F.expr(f"concat({filled}, {flags})")).alias(_VECTOR, metadata=described)
 
 
 @contextmanager
 def _training_set(
-    features: PreprocessorModel, prepared: DataFrame, n: int, *targets: Column
+    features: PreprocessorModel, prepared: DataFrame, boosting: Boosting, n: int, *targets: Column
 ) -> Iterator[DataFrame]:
-    """Cache the training rows in a layout that their key decides.
-
-    MLlib samples each partition to place its splits, so a seed alone would not fix the model.
-    """
+    """Cache the ``n`` training rows in a layout that their key and the number of tasks decide."""
     if not n:
         raise ValueError("there is no labelled row to learn from")
+    shared_folder(prepared.sparkSession)
     key = column(features.settings.order)
-    # Each of the many tree jobs ships the plan behind the rows, so that plan is cut short first.
-    with materialized(prepared.select(key, FEATURES, *targets)) as stored:
-        laid_out = stored.repartition(_task_count(n), key).sortWithinPartitions(key)
+    rows = prepared.select(key, FEATURES, *targets)
+    # Each of the many tree jobs ships the plan behind the rows, and that of target codes is long.
+    with materialized(rows) if features.encoder else nullcontext(rows) as rows:
+        laid_out = rows.repartition(boosting.tasks, key).sortWithinPartitions(key)
         with cached(laid_out.select("*", _vector(features)).drop(key, FEATURES)) as training:
             yield training
 
 
-def _task_count(n: int) -> int:
-    """How many tasks share ``n`` training rows; the same on any cluster, and so is the model.
-
-    Every tree level is a Spark job, so tiny tasks would cost more to start than to run. Their
-    number and their size therefore grow together, until a task holds all that it can cache.
-    """
-    balanced = 2 ** round(math.log2(math.sqrt(n) / 100))
-    return max(_MIN_TASKS, balanced, math.ceil(n / _MAX_ROWS_PER_TASK))
-
-
 def _apply(features: PreprocessorModel, trees: Model, rows: DataFrame) -> DataFrame:
     vectors = features.transform(rows).select("*", _vector(features))
     return trees.transform(vectors).drop(FEATURES, _VECTOR)

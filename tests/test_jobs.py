@@ -1,21 +1,27 @@
 """What the jobs leave behind, and how they behave when they are stopped or repeated."""
 
+import json
 import shutil
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lintel import cli, schemas
 from lintel.features.stage import load_stage, save_stage
-from lintel.jobs import churn, end_to_end, loading, preparation, pricing
+from lintel.jobs import churn, end_to_end, loading, preparation, pricing, retraining
 from lintel.jobs.status import reported
+from lintel.listings import apply_updates
 from lintel.models.boosting import Boosting
 from lintel.operators.keys import KeyViolation
-from lintel.sources.inputs import location_of, read_table
+from lintel.plans import common_sql, profiling_sql
+from lintel.sources.inputs import location_of, read_source, read_table
 from lintel.sources.tables import Table
 from lintel.sources.versions import VersionedFolder
 from lintel.subscribers import churn_preprocessor, labelled
-from tests.support import data_dir, stop_before_publishing, tuples
+from lintel.workspace import shared_folder
+from tests.support import assert_same_table, data_dir, run_sql, stop_before_publishing, tuples
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +132,89 @@ def test_merging_in_any_order_and_twice_gives_one_table(spark, read, folder):
     assert merge("late", *deliveries) == at_once
 
 
+@pytest.mark.parametrize("order", ["early late", "late early late"])
+def test_refreshing_in_any_order_equals_a_rebuild(spark, source, read, folder, order):
+    updates = read("flat_updates")
+    (middle,) = updates.approxQuantile("update_id", [0.5], 0)
+    early = updates.where(F.col("update_id") < middle)
+    # One of the early flats later moves to no building, so its early message must not revive it.
+    moved = early.where("flat_id IS NOT NULL").orderBy("update_id").limit(1)
+    moved = moved.withColumns({"update_id": F.lit(-1), "building_id": F.lit(None)})
+    moved = moved.withColumn("changed_at", F.to_timestamp(F.lit("2030")))
+    deliveries = {"early": early, "late": updates.where(F.col("update_id") >= middle).union(moved)}
+
+    def refresh(name):
+        locations = source("buildings"), f"{folder}/listings", f"{folder}/aside"
+        return loading.refresh_listings(spark, deliveries[name], *locations)
+
+    def ingest(flats, name):
+        return preparation.ingest_listings(spark, flats, source("buildings"), f"{folder}/{name}")
+
+    original = tuples(ingest(source("flats"), "listings"))
+    with stop_before_publishing("listings"):
+        refresh("late")
+    assert tuples(read_source(spark, f"{folder}/listings")) == original
+    for name in order.split():
+        refresh(name)
+    rebuilt = ingest(apply_updates(read("flats"), updates.union(moved)), "rebuilt")
+    assert tuples(read_source(spark, f"{folder}/listings")) == tuples(rebuilt)
+    keyless = tuples(updates.where("flat_id IS NULL").distinct())
+    assert keyless and tuples(read_source(spark, f"{folder}/aside")) == keyless
+
+
+def test_exploring_stores_the_clean_histogram_and_no_scratch_copy(spark, source, folder):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("lintel-*"))
+    preparation.explore_cleaning(spark, source("flats"), source("buildings"), folder).collect()
+    expected = run_sql(profiling_sql.CLEAN_SIZE_HISTOGRAM, data_dir("sf0.001"))
+    assert_same_table(read_source(spark, folder).drop("column_name").toArrow(), expected)
+    assert set(scratch.glob("lintel-*")) == before
+
+
+def test_rough_cleaning_records_the_fences_that_it_used(spark, source, folder):
+    kept = preparation.clean_listings_roughly(spark, source("flats"), source("buildings"), folder)
+    fences = tuples(read_source(spark, folder), "column_name", "low_fence", "high_fence")
+    inside = " AND ".join(
+        f"{name} BETWEEN '{low}'::DOUBLE AND '{high}'::DOUBLE" for name, low, high in fences
+    )
+    expected = f"SELECT flat_id FROM {common_sql.priced('live')} WHERE {inside}"
+    assert_same_table(kept.select("flat_id").toArrow(), run_sql(expected, data_dir("sf0.001")))
+
+
+def test_churn_validation_stores_its_mean_scores(spark, source, folder):
+    per_fold = churn.cross_validate_churn_model(
+        spark, source("users_churn"), folder, folds=2, boosting=Boosting(rounds=1, depth=2)
+    )
+    (stored,) = Path(folder).glob("summary/data-*/*.json")
+    summary, means = json.loads(stored.read_text()), per_fold.toPandas().mean().round(2)
+    assert (summary["test_f1"], summary["test_roc_auc"]) == (means.f1, means.roc_auc)
+
+
+def test_loss_logs_have_tabs_and_a_header(spark, read, folder):
+    boosting = Boosting(rounds=2, depth=2)
+    pricing.record_loss_curve(spark, read("past_listings"), f"{folder}/trial", boosting=boosting)
+    pricing.fit_price_model(spark, read("past_listings"), f"{folder}/model", boosting=boosting)
+    saved, trial = (pd.read_csv(log, sep="\t") for log in Path(folder).rglob("current/*.csv"))
+    assert list(saved.columns) == ["round_no", "n_rows", "rmse"] and list(saved.round_no) == [0, 1]
+    pd.testing.assert_frame_equal(saved, trial)
+
+
+def test_a_stopped_retraining_leaves_the_published_model(spark, source, read, folder):
+    def retrain(flats, rounds):
+        locations = flats, source("buildings"), f"{folder}/candidates", f"{folder}/model"
+        return retraining.retrain_price_model(
+            spark, source("past_listings"), *locations, boosting=Boosting(rounds, depth=2)
+        )
+
+    (winner,) = retrain(read("flats").limit(0), rounds=1).where("is_published").collect()
+    assert (winner.model_name, winner.n_holdout, winner.holdout_r2) == ("old", 0, None)
+    with stop_before_publishing("model"):
+        retrain(source("flats"), rounds=2)
+    assert load_stage(spark, f"{folder}/model").trees.getNumTrees == 1
+    log = pricing.loss_log(spark, f"{folder}/model").read()
+    assert tuples(log) == [(0, winner.n_train, winner.logged_rmse)]
+
+
 def test_imported_and_quarantined_lines_make_up_the_files(spark, read, folder):
     lines = read("snapshot_lines")
     good = loading.import_snapshot_lines(spark, lines, folder).count()
@@ -182,7 +271,8 @@ def test_only_unfinished_or_outdated_stages_run(spark, source, folder):
     assert "raw_to_scores failed at stage export_snapshot" in str(runs[-1])
 
     scores = tuples(run())
-    assert tuples(run()) == scores and versions() == [1, 1, 1, 1, 1] and runs[-1].succeeded
+    assert tuples(run(parallel=1)) == scores
+    assert versions() == [1, 1, 1, 1, 1] and runs[-1].succeeded
 
     run(metrics=["r2"])
     assert versions() == [1, 1, 1, 1, 2]

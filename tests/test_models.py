@@ -1,5 +1,5 @@
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lintel.features.preprocessing import Preprocessor
 from lintel.features.stage import Stage, load_stage, save_stage
 from lintel.models import validation
-from lintel.models.boosting import BoostedClassifier, BoostedRegressor, Boosting
+from lintel.models.boosting import BRIEF, BoostedClassifier, BoostedRegressor, Boosting
 from tests.support import tuples, values
 
 NAN = float("nan")
@@ -38,6 +38,22 @@ def test_reloading_changes_no_prediction(spark, model, flats, folder):
     reloaded = load_stage(spark, folder)
     assert tuples(reloaded.transform(flats)) == tuples(model.transform(flats))
     assert reloaded.template.boosting.rounds == QUICK.rounds
+    assert reloaded.template.boosting.tasks == spark.sparkContext.defaultParallelism
+
+
+def test_a_short_fit_is_the_start_of_a_longer_one(regressor, model, flats):
+    assert len({Boosting(rounds).tree_options()["stepSize"] for rounds in (1, 20, 51, 1000)}) == 1
+    assert asdict(BRIEF) == asdict(Boosting(rounds=20, depth=6, bins=255))
+    longer = BoostedRegressor(regressor.preprocessor, replace(QUICK, rounds=6)).fit(flats)
+    assert longer.rmse_by_round(flats)[:3] == pytest.approx(model.rmse_by_round(flats))
+
+
+@pytest.mark.parametrize("step", ["passed", "scaled"])
+def test_trees_tell_a_missing_value_from_every_real_one(spark, step):
+    rows = spark.range(400).selectExpr("id", "nullif(id % 4, 3) - 1 AS x", "id % 4 * 100 AS y")
+    fitted = BoostedRegressor(Preprocessor("y", "id", **{step: ["x"]}), Boosting(1, 3)).fit(rows)
+    predicted = values(fitted.transform(rows), "predicted")
+    assert predicted == pytest.approx([0, 100, 200, 300] * 100, abs=1e-6)
 
 
 def test_the_fit_does_not_depend_on_partitioning(regressor, model, flats):
