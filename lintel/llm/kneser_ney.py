@@ -5,14 +5,14 @@ byte from ever shorter contexts.
 
 Marked text is scarce and mostly ordinary language, so models from separate counts would differ
 mainly by chance. A class therefore keeps its own count of a word or gram only where marked texts
-use it clearly more. Rare and neutral expressions get the count of both classes together, at every
-level, and so are evidence for neither.
+use it clearly more. Rare and neutral expressions get the count of both classes together, and
+unseen ones the same backoff weight, so that they are evidence for neither.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -35,7 +35,7 @@ _MIN_STATISTIC = 14
 
 @dataclass(frozen=True)
 class Tally:
-    """Per key, its occurrences and the texts it is in; columns are the marked and ordinary class."""
+    """How often and in how many texts each key occurs, in the marked and the ordinary class."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -79,6 +79,12 @@ class Level:
         kept = (counts - DISCOUNT) / np.repeat(totals, followers)
         return cls(length, grams, kept, grams[offsets[:-1]] >> 8, DISCOUNT * followers / totals)
 
+    def backing_off_like(self, pooled: Level) -> Level:
+        """Rescaled so that each context frees as much as it does for both classes together."""
+        freed = pooled.freed[np.searchsorted(pooled.contexts, self.contexts)]
+        scale = ((1 - freed) / (1 - self.freed))[np.searchsorted(self.contexts, self.grams >> 8)]
+        return replace(self, kept=self.kept * scale, freed=freed)
+
     def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The chance of each gram's last byte, given its chance under the next shorter level."""
         own = last_bytes(grams, self.length)
@@ -98,13 +104,17 @@ class LanguageModel:
     def pair(cls, words: Tally, grams: Tally, length: int) -> list[LanguageModel]:
         """The marked and the ordinary model, from grams of ``length`` bytes."""
         is_listed = words.is_distinctive() | (words.texts.sum(axis=1) >= _MIN_TEXTS)
-        shared = _levels(grams.keys, grams.counts.sum(axis=1), length)[:_SHARED_LEVELS]
+        listed_counts = words.counts[is_listed].sum(axis=1)
+        listed_share = (listed_counts - DISCOUNT).sum() / max(words.counts.sum(), 1)
+        pooled = _levels(grams.keys, grams.counts.sum(axis=1), length)
         models = []
         for of_words, of_grams in zip(words.class_counts(), grams.class_counts()):
             listed, seen = is_listed & (of_words > 0), of_grams > 0
-            kept = (of_words[listed] - DISCOUNT) / of_words.sum()
-            own = _levels(grams.keys[seen], of_grams[seen], length)[_SHARED_LEVELS:]
-            models.append(cls(words.keys[listed], kept, shared + own))
+            kept = of_words[listed] - DISCOUNT
+            own = _levels(grams.keys[seen], of_grams[seen], length)
+            levels = list(map(Level.backing_off_like, own, pooled))
+            levels[:_SHARED_LEVELS] = pooled[:_SHARED_LEVELS]
+            models.append(cls(words.keys[listed], kept * listed_share / kept.sum(), levels))
         return models
 
     def byte_chances(self, grams: np.ndarray) -> np.ndarray:
