@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.workspace import materialize
@@ -62,10 +62,14 @@ def label_components(
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.explode(F.array("a", "b")).alias("old")
-    lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in "ab")
-    seen = links.select(ends, F.least(*lots).alias("lowest"))
-    return seen.groupBy("old").agg(F.min_by("lowest.node", "lowest.lot").alias("new"))
+    """For each linked node (``old``), whichever of it and its neighbours hashes lowest."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    lower = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("old"), lower.alias("new"))
+    return offers.groupBy("old").agg(F.min_by("new", lot("new")).alias("new"))
 
 
 def _renamed(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ class Mixer:
         error, rest = (importance * (logistic(logit) - bits) for logit in (mixed, refined))
         of_weights = [np.bincount(gates, error * logit, _GATES) for logit in logits]
         of_map = np.bincount(knots, rest * (1 - upper), 256 * _KNOTS)
-        return np.concatenate([*of_weights, of_map + np.bincount(knots + 1, rest * upper, 256 * _KNOTS)])
+        of_map += np.bincount(knots + 1, rest * upper, 256 * _KNOTS)
+        return np.concatenate([*of_weights, of_map])
 
     def _mix(self, logits: np.ndarray, gates: np.ndarray) -> np.ndarray:
         weights = self.parameters[: len(logits) * _GATES].reshape(-1, _GATES)
@@ -126,7 +127,8 @@ class Mixer:
         place = np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT) + _MAX_LOGIT
         below = place.astype(np.int64)
         knots, upper = _partial_bytes(grams) * _KNOTS + below, place - below
-        return mixed + corrections[knots] * (1 - upper) + corrections[knots + 1] * upper, knots, upper
+        refined = mixed + corrections[knots] * (1 - upper) + corrections[knots + 1] * upper
+        return refined, knots, upper
 
 
 @dataclass(frozen=True)
@@ -193,7 +195,8 @@ def _count_bits(sharded: GroupedData, order: int, slots: int) -> np.ndarray:
                 stripe = pa.decompress(packed.as_buffer(), total.nbytes, "zstd")
                 total += np.frombuffer(stripe, np.int64).reshape(-1, 2)
         scaled = total / np.maximum(total.max(axis=1, keepdims=True) / _MAX_COUNT, 1)
-        yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [scaled.astype("<f2").tobytes()]})
+        counts = scaled.astype("<f2").tobytes()
+        yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [counts]})
 
     ddl = "stripe long, counts binary"
     stripes = sharded.applyInArrow(fill, ddl).groupBy("stripe").applyInArrow(add_up, ddl).toArrow()

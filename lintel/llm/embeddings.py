@@ -18,8 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.values import column, constant
@@ -28,6 +27,7 @@ from lintel.llm.frames import dealt, share
 from lintel.operators.ordering import RANGE, Ranges
 from lintel.workspace import materialize
 
+_FOUND = "node long, neighbours long, root long"
 _MIN_TILES = 4
 _STAGES = 4
 _STRIP_ROWS = 128
@@ -93,21 +93,25 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
     lead = first_component("vector") + dealt(2**20, "node") * (_SLACK / 2**21)
     placed = materialize(nodes.select("node", "copies", "vector", lead.alias("lead")))
     ranges = Ranges.of(placed, "lead", max(_MIN_TILES, math.ceil(count / tile_rows)))
-    reach = math.sqrt(2 - 2 * threshold) + _SLACK
-    last = np.searchsorted(ranges.cuts, np.append(ranges.cuts, math.inf) + reach, side="right")
-    first = np.searchsorted(last, np.arange(len(last)))
-    near = F.sequence(*(constant(end.tolist(), "array<int>")[F.col(RANGE)] for end in (first, last)))
     return (
         ranges.assign(placed, "lead")
-        .select("node", "copies", "vector", F.col(RANGE).alias("tile"), F.explode(near).alias("other"))
+        .select("node", "copies", "vector", F.col(RANGE).alias("tile"))
+        .withColumn("other", F.explode(_tiles_in_reach(ranges, threshold)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .groupBy("low", "high")
-        .applyInArrow(
-            lambda tiles: _link_tiles(tiles, axes, threshold), "node long, neighbours long, root long"
-        )
+        .applyInArrow(lambda tiles: _link_tiles(tiles, axes.value, threshold), _FOUND)
     )
 
 
+def _tiles_in_reach(ranges: Ranges, threshold: float) -> Column:
+    """The tiles that may hold a link of a row's ``tile``: linked unit vectors lie this close."""
+    reach = math.sqrt(2 - 2 * threshold) + _SLACK
+    last = np.searchsorted(ranges.cuts, np.append(ranges.cuts, math.inf) + reach, side="right")
+    first = np.searchsorted(last, np.arange(len(last)))
+    ends = (constant(end.tolist(), "array<int>")[F.col("tile")] for end in (first, last))
+    return F.sequence(*ends)
+
+
 def _principal_axes(nodes: DataFrame, width: int) -> np.ndarray:
     """The eigenvectors of all unit vectors' second moments, as columns, strongest first."""
 
@@ -174,11 +178,11 @@ class _Vectors:
         return a[linked], b[linked]
 
 
-def _link_tiles(tiles: pa.Table, axes: Broadcast, threshold: float) -> pa.Table:
+def _link_tiles(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     tiles = tiles.sort_by("tile")
     nodes, copies, tile = (tiles[name].to_numpy() for name in ("node", "copies", "tile"))
     low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
-    vectors, middle = _Vectors(tiles["vector"], axes.value), np.count_nonzero(tile == low)
+    vectors, middle = _Vectors(tiles["vector"], axes), np.count_nonzero(tile == low)
     forest, neighbours = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     for row in range(0, middle, _STRIP_ROWS):
         strip = slice(row, min(row + _STRIP_ROWS, middle))

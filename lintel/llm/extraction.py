@@ -25,6 +25,7 @@ WRAPPER, CONTENT, CLUTTER = STATES = range(3)
 FEATURE_SLOTS = 2**14
 
 _PAGES_PER_STEP = 32
+_BEAM_WIDTH = 16
 _TRAINING_ARRAYS = ("parents", "depths", "kinds", "features", "offsets", "states")
 
 
@@ -81,20 +82,31 @@ def node_states(nodes: list[Node], main_text: str) -> list[int] | None:
     # The article is the innermost element that holds all of the main text.
     around = [place for place, n in enumerate(held) if n == len(blocks) and place not in blocks]
     wrappers = set(around[:-1])
-    return [CLUTTER if not n else WRAPPER if at in wrappers else CONTENT for at, n in enumerate(held)]
+    return [
+        CLUTTER if not n else WRAPPER if place in wrappers else CONTENT
+        for place, n in enumerate(held)
+    ]
 
 
 def _blocks_that_spell(nodes: list[Node], main_text: str) -> set[int] | None:
-    """The fewest text blocks that give ``main_text`` when joined in page order."""
+    """The fewest text blocks that give ``main_text`` when joined in page order, by beam search."""
     wanted = main_text + " " * bool(main_text)
-    reached: dict[int, tuple[int, ...]] = {0: ()}
+    # Per length spelled so far: how many blocks that took, the last of them, and the entry before.
+    reached: dict[int, tuple] = {0: (0, None, None)}
     for place, node in enumerate(nodes):
-        for done, used in list(reached.items()) if node.tag == TEXT else ():
-            if wanted.startswith(node.text + " ", done):
-                end = done + len(node.text) + 1
-                if end not in reached or len(used) < len(reached[end]):
-                    reached[end] = (*used, place)
-    return set(reached[len(wanted)]) if len(wanted) in reached else None
+        for done in sorted(reached, reverse=True) if node.tag == TEXT else ():
+            end, count = done + len(node.text) + 1, reached[done][0] + 1
+            if wanted.startswith(f"{node.text} ", done) and count <= reached.get(end, (count,))[0]:
+                reached[end] = count, place, reached[done]
+        for done in sorted(reached)[1:-_BEAM_WIDTH]:
+            del reached[done]
+    if len(wanted) not in reached:
+        return None
+    blocks, (count, place, earlier) = set(), reached[len(wanted)]
+    while count:
+        blocks.add(place)
+        count, place, earlier = earlier
+    return blocks
 
 
 def _shown(nodes: list[Node]) -> list[int]:
@@ -114,10 +126,10 @@ def _trees(pages: Iterable[list[Node]]) -> Trees:
             kinds.append(descriptions.setdefault(description, len(descriptions)))
     named = list(map(features, descriptions))
     slots = [zlib.crc32(name.encode()) % FEATURE_SLOTS for names in named for name in names]
-    *nodes, slots, lengths = (
-        np.array(values, np.int64) for values in (parents, depths, kinds, slots, list(map(len, named)))
+    parents, depths, kinds, slots, lengths = (
+        np.fromiter(values, np.int64) for values in (parents, depths, kinds, slots, map(len, named))
     )
-    return Trees(*nodes, Ragged.of_lengths(slots, lengths))
+    return Trees(parents, depths, kinds, Ragged.of_lengths(slots, lengths))
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
@@ -139,11 +151,12 @@ def _extract(htmls: pa.Array, weights: np.ndarray) -> tuple[list, list, list]:
 def _training_step(labelled: pa.Table) -> pa.Table:
     labelled = labelled.sort_by([("html", "ascending"), ("main_text", "ascending")])
     pages, states = [], []
-    for nodes, main_text in zip(map(parse, _decoded(labelled["html"])), _decoded(labelled["main_text"])):
+    for page, main_text in zip(_decoded(labelled["html"]), _decoded(labelled["main_text"])):
+        nodes = parse(page)
         if (own := node_states(nodes, main_text)) is not None:
             pages.append(nodes)
             states += [own[place] for place in _shown(nodes)]
     trees = _trees(pages)
-    nodes, numbers = (trees.parents, trees.depths, trees.kinds), trees.features
-    arrays = (np.array(each, np.int32) for each in (*nodes, numbers.values, numbers.offsets, states))
-    return pa.table([labelled["step"][:1], *([each] for each in arrays)], ["step", *_TRAINING_ARRAYS])
+    arrays = trees.parents, trees.depths, trees.kinds, trees.features.values, trees.features.offsets
+    cells = ([np.array(each, np.int32)] for each in (*arrays, states))
+    return pa.table({"step": labelled["step"][:1], **dict(zip(_TRAINING_ARRAYS, cells))})

@@ -33,7 +33,7 @@ def word_count(text: str = "text") -> Column:
 
 
 def prose_share(text: str = "text") -> Column:
-    """A cheap quality weight above 0 and up to 1: the share of a text that is no digit or symbol."""
+    """A cheap quality weight up to 1: the share of a text that is neither digits nor symbols."""
     whole = F.coalesce(column(text).cast("string"), F.lit(""))
     prose = F.regexp_replace(whole, r"[#-&*+/-9<->@\[-`{-~]+", "")
     return (F.octet_length(prose) + 1) / (F.octet_length(whole) + 1)
@@ -111,7 +111,8 @@ def _targets(draws: DataFrame, weights: DataFrame, share: float, max_epochs: int
     sources = (
         draws.unionByName(stated, allowMissingColumns=True)
         .groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.greatest(F.max("weight"), F.lit(0.0)).alias("weight"))
+        .agg(F.sum("size").alias("source_size"), F.max("weight").alias("weight"))
+        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
     sources = materialize(sources.where("source_size IS NOT NULL"))
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
@@ -144,7 +145,8 @@ def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     banded = draws.withColumn("band", F.ceil(F.col("draw") * bands_per_unit))
 
     def before(order: str) -> Column:
-        earlier = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ordered = Window.partitionBy("source").orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
     last_bands = (

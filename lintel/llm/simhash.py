@@ -127,7 +127,8 @@ def close_links(nodes: DataFrame, max_distance: int, max_list: int = MAX_LIST) -
         reduce(DataFrame.unionByName, ready)
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
+        .withColumn("low_tile", F.least("tile", "other"))
+        .withColumn("high_tile", F.greatest("tile", "other"))
         .select("node", "tile", *_TILE_PAIR, dealt(tasks, *_TILE_PAIR).alias("task"))
         .groupBy("task")
         .applyInArrow(lambda postings: _link_lists(postings, max_distance), LINKS)

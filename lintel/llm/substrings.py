@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,11 +66,12 @@ def remove_repeats(
         column(text).cast("string").cast("binary").alias("text"),
         *(column(name).alias(alias) for name, alias in names.items()),
     )
-    schema = StructType([field for field in (*rows.schema.toNullable(), *added)])
+    schema = StructType([*rows.schema.toNullable(), *added])
 
-    def chunks():
+    def chunks() -> GroupedData:
         """The same plan each time, so that Spark reuses one shuffle of the texts."""
-        return rows.toDF(*rows.columns).withColumn("chunk", dealt(count, "key", "text")).groupBy("chunk")
+        fresh = rows.toDF(*rows.columns)
+        return fresh.withColumn("chunk", dealt(count, "key", "text")).groupBy("chunk")
 
     probes = chunks().applyInArrow(lambda chunk: _probe(chunk, window, count), _ANCHORS)
     hits = probes.groupBy("bucket").applyInArrow(_find_hits, _ANCHORS)
@@ -114,8 +115,9 @@ def _messages(to: str, addresses: np.ndarray, **contents: np.ndarray) -> pa.Tabl
     return pa.table({to: addresses[offsets[:-1]], **packed})
 
 
-def _signed(messages: pa.Table, sender: str, group: pa.Table, place: int) -> pa.Table:
-    return messages.add_column(place, sender, pa.repeat(group[sender][0], messages.num_rows))
+def _signed(messages: pa.Table, group: pa.Table, sender: str) -> pa.Table:
+    """Add the column ``sender`` of the ``group`` that sends the messages."""
+    return messages.append_column(sender, pa.repeat(group[sender][0], messages.num_rows))
 
 
 def _probe(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
@@ -128,7 +130,7 @@ def _probe(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
     offsets = runs(anchors >> _FLAG_BITS)
     distinct = anchors[offsets[1:] - 1] | (np.diff(offsets) > 1) * _IS_REPEATED
     messages = _messages("bucket", distinct >> 32, anchors=distinct.astype("<u4"))
-    return _signed(messages, "chunk", chunk, 0)
+    return _signed(messages, chunk, "chunk")
 
 
 def _find_hits(bucket: pa.Table) -> pa.Table:
@@ -140,7 +142,7 @@ def _find_hits(bucket: pa.Table) -> pa.Table:
     is_hit = (flags & _IS_BLOCK > 0) & ((flags & _IS_REPEATED > 0) | (sizes > 1))
     hits = np.sort(tagged[np.repeat(is_hit, sizes)] & (2**31 - 1))
     senders = bucket["chunk"].to_numpy()[anchors.owners()[hits]]
-    return _signed(_messages("chunk", senders, anchors=anchors.values[hits]), "bucket", bucket, 1)
+    return _signed(_messages("chunk", senders, anchors=anchors.values[hits]), bucket, "bucket")
 
 
 def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Table:
@@ -173,8 +175,9 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
         keys=chunk["key"].to_numpy()[words.owners()[starts[firsts]]],
         starts=starts[firsts].astype("<u4"),
     )
-    certain = [[chunk["chunk"][0]], [b""], [b""], [b""], [starts[~is_first].astype("<u4").tobytes()]]
-    return _signed(pa.concat_tables([asking, pa.table(certain, asking.schema)]), "chunk", chunk, 0)
+    later = starts[~is_first].astype("<u4").tobytes()
+    certain = pa.table([chunk["chunk"][:1], [b""], [b""], [b""], [later]], schema=asking.schema)
+    return _signed(pa.concat_tables([asking, certain]), chunk, "chunk")
 
 
 def _find_repeats(bucket: pa.Table) -> pa.Table:

@@ -49,8 +49,8 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never joins a word and its leading blank to what precedes them, nor a
-    letter to a full stop or comma. Texts are therefore cut at those places, and the ids of a bounded
-    number of words are remembered. Other tokenizers get whole texts.
+    letter to a full stop or comma. Texts are therefore cut at those places, and the ids of a
+    bounded number of words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):

@@ -32,7 +32,8 @@ class Trees:
 
     def potentials(self, weights: np.ndarray) -> np.ndarray:
         """Each node's table, given one table of ``weights`` per feature."""
-        return np.add.reduceat(weights[self.features.values], self.features.offsets[:-1])[self.kinds]
+        of_kinds = np.add.reduceat(weights[self.features.values], self.features.offsets[:-1])
+        return of_kinds[self.kinds]
 
     def edge_marginals(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the chance of every (parent state, own state) given the whole tree."""

@@ -27,7 +27,7 @@ _MAX_PENDING_WORDS = 2**20
 
 @dataclass(frozen=True)
 class WordModel:
-    """``counts`` holds ``word`` and ``count``; there are ``distinct`` words and ``total`` tokens."""
+    """The ``count`` of each ``word``, the ``total`` of tokens and how many are ``distinct``."""
 
     counts: DataFrame
     total: int
