@@ -14,8 +14,9 @@ from lintel.llm.mixing import cyclic_weights, mix
 from lintel.llm.queries import SOURCE_WEIGHTS, pack_documents, toxicity_model
 from lintel.llm.simhash import drop_near_duplicates
 from lintel.llm.substrings import remove_repeats
+from lintel.sources import files
 from lintel.sources.inputs import read_table
-from lintel.workspace import materialize
+from lintel.workspace import scratch_folder, scratch_scope, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents in ``sf_dir``, storing each result as Parquet."""
+    """Apply the ``STAGES`` to the documents in ``sf_dir``.
+
+    Each result is stored as Parquet in the shared folder until the next stage has written its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folders = [scratch_folder(spark) for _ in STAGES]
+    for number, (_, stage) in enumerate(STAGES):
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), folders[number])
+        if number:
+            files.remove(spark, folders[number - 1])
     return docs
