@@ -103,6 +103,7 @@ def fit_toxicity(
     *,
     gram_length: int = 5,
     max_examples: int = 30_000,
+    min_count: int = 3,
     max_counts: int = 1_500_000,
     key: str = "doc_id",
     text: str = "text",
@@ -116,6 +117,7 @@ def fit_toxicity(
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their key.
+        min_count: words and grams seen less often than this are left to the backoff levels.
         max_counts: the most counts that the model is built from; the rarest expressions go first.
     """
     marks = (
@@ -134,8 +136,8 @@ def fit_toxicity(
     with materialized(examples) as stored:
         counts = count_keys(stored, lambda rows: _tagged_keys(rows, gram_length))
         total = F.sum("count").over(Window.partitionBy(F.shiftright("key", TAG_BITS)))
-        counts = counts.withColumn("total", total).orderBy(F.desc("total"), "key")
-        counts = counts.limit(max_counts).drop("total").toArrow()
+        counts = counts.withColumn("total", total).where(F.col("total") >= min_count)
+        counts = counts.orderBy(F.desc("total"), "key").limit(max_counts).drop("total").toArrow()
         unseen = [_class_models(counts, gram_length, without=fold) for fold in range(FOLDS)]
         calibration = Calibration.fit(*_out_of_fold_evidence(stored, unseen))
     return ToxicityModel(_class_models(counts, gram_length), calibration)
@@ -199,5 +201,6 @@ def _out_of_fold_evidence(
                     yield pa.record_batch({"x": _evidence(classes, rows["text"]), "y": rows["toxic"]})
 
     found = examples.mapInArrow(weigh, "x double, y int").toArrow()
+    shared.destroy()
     found = found.sort_by([("x", "ascending"), ("y", "ascending")])
     return found["x"].to_numpy(), found["y"].to_numpy() == 1
