@@ -91,7 +91,9 @@ class ToxicityModel:
         scored = with_computed(docs, utf8(text), rate, "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def keep_ordinary(self, docs: DataFrame, threshold: float = 0.7, text: str = "text") -> DataFrame:
+    def keep_ordinary(
+        self, docs: DataFrame, threshold: float = 0.7, text: str = "text"
+    ) -> DataFrame:
         """The rows that score below ``threshold``, with their columns unchanged."""
         wrapped = docs.select(column(text).alias("text"), F.struct("*").alias("row"))
         return self.score(wrapped, threshold).where("predicted = 0").select("row.*")
@@ -198,9 +200,10 @@ def _out_of_fold_evidence(
             for fold, classes in enumerate(shared.value):
                 own = batch.filter(batch["fold"].to_numpy() == fold)
                 for rows in (own[part] for part in portions(own["text"])):
-                    yield pa.record_batch({"x": _evidence(classes, rows["text"]), "y": rows["toxic"]})
+                    evidence = _evidence(classes, rows["text"])
+                    yield pa.record_batch({"evidence": evidence, "toxic": rows["toxic"]})
 
-    found = examples.mapInArrow(weigh, "x double, y int").toArrow()
+    found = examples.mapInArrow(weigh, "evidence double, toxic int").toArrow()
     shared.destroy()
-    found = found.sort_by([("x", "ascending"), ("y", "ascending")])
-    return found["x"].to_numpy(), found["y"].to_numpy() == 1
+    found = found.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+    return found["evidence"].to_numpy(), found["toxic"].to_numpy() == 1
