@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 TEXT = "#text"
 
@@ -66,6 +67,8 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     blocks: int = 0
+    largest_child: int = 0
+    after_title: bool = False
     has_title: bool = False
     has_field: bool = False
 
@@ -82,11 +85,14 @@ def parse(page: str) -> list[Node]:
             builder.open(tag.lower(), attributes)
     builder.end_block()
     nodes = builder.nodes
+    for earlier, node in pairwise(nodes):
+        node.after_title = earlier.after_title or earlier.has_title
     for node in nodes[:0:-1]:
         parent = nodes[node.parent]
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.blocks += node.blocks
+        parent.largest_child = max(parent.largest_child, node.chars)
         parent.has_title |= node.has_title
         parent.has_field |= node.has_field
     return nodes
@@ -106,12 +112,15 @@ def describe(node: Node, parent: Node, root: Node) -> tuple:
         min(node.blocks.bit_length(), 4),
         node.has_title,
         node.has_field,
+        node.chars == parent.largest_child,
+        node.after_title,
     )
 
 
 def features(description: tuple) -> list[str]:
     """The names of the features that a description switches on."""
-    tag, parent, names, length, links, of_page, of_parent, blocks, title, field = description
+    tag, parent, names, length, links, of_page, of_parent, blocks, *flags = description
+    title, field, largest, after_title = flags
     cue = bool(names & CLUTTER_WORDS), bool(names & CONTENT_WORDS), "hidden" in names
     kind = "text" if tag == TEXT else "element"
     return [
@@ -127,6 +136,9 @@ def features(description: tuple) -> list[str]:
         f"{tag} blocks {blocks}",
         f"title {title} blocks {blocks}",
         f"field {field}",
+        f"{kind} largest {largest} page share {of_page}",
+        f"{kind} title {title} after one {after_title}",
+        f"length {length} blocks {blocks}",
         *(f"name {name}" for name in sorted(names)),
     ]
 

@@ -26,6 +26,7 @@ FEATURE_SLOTS = 2**14
 
 _PAGES_PER_STEP = 32
 _BEAM_WIDTH = 16
+_MIN_CHANCE = 0.05
 _TRAINING_ARRAYS = ("parents", "depths", "kinds", "features", "offsets", "states")
 
 
@@ -38,15 +39,24 @@ class Extractor:
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add each page's main ``text``, its ``n_chars``, and the model's ``confidence``.
 
-        The text is the blocks that are more likely content than not, in page order, with character
-        references decoded and single spaces. Confidence is the mean chance that a block was decided
-        rightly. A page that is null or shows nothing has the empty text and confidence 1. Pages are
-        read whole and on their own; columns of those three names are replaced.
+        Nearly every page has an article, so a block is kept if it is over half as likely to be
+        content as the page's best, unless all are hopeless. Kept blocks are joined in page order,
+        with character references decoded and single spaces. Confidence is the mean chance that a
+        block was decided rightly.
+
+        A page that is null or shows nothing has the empty text and confidence 1. Each row is read
+        whole, however long or often repeated; columns of those three names are replaced.
         """
         shared = share(pages.sparkSession, self.weights)
         ddl = "text string, n_chars long, confidence double"
         return with_computed(pages, utf8(html), lambda some: _extract(some, shared.value), ddl)
 
+    def marginals(self, pages: DataFrame, html: str = "html") -> DataFrame:
+        """Add ``blocks``: each text block of the page with its chance of being ``content``."""
+        shared = share(pages.sparkSession, self.weights)
+        ddl = "blocks array<struct<text: string, content: double>>"
+        return with_computed(pages, utf8(html), lambda some: [_marginals(some, shared.value)], ddl)
+
 
 def fit_extractor(
     labelled: DataFrame, *, max_pages: int = 2000, html: str = "html", main_text: str = "main_text"
@@ -55,7 +65,7 @@ def fit_extractor(
 
     At most ``max_pages`` are used, chosen by hash. They are parsed in tasks, and the weights are
     fitted on their feature arrays. A page whose main text is not made of whole blocks of the page
-    is left out. A model that has seen no page extracts nothing.
+    is left out. A model that has seen no page keeps every block.
     """
     pages = labelled.select(utf8(html).alias("html"), utf8(main_text).alias("main_text"))
     with materialized(bounded_sample(pages, max_pages, "html", "main_text")) as sample:
@@ -136,14 +146,21 @@ def _decoded(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in texts.to_pylist())
 
 
-def _extract(htmls: pa.Array, weights: np.ndarray) -> tuple[list, list, list]:
+def _marginals(htmls: pa.Array, weights: np.ndarray) -> list[list[tuple[str, float]]]:
     pages = list(map(parse, _decoded(htmls)))
     chances = iter(_trees(pages).edge_marginals(weights)[:, :, CONTENT].sum(axis=1).tolist())
+    return [
+        [(nodes[at].text, chance) for at, chance in zip(_shown(nodes), chances) if nodes[at].text]
+        for nodes in pages
+    ]
+
+
+def _extract(htmls: pa.Array, weights: np.ndarray) -> tuple[list, list, list]:
     texts, confidences = [], []
-    for nodes in pages:
-        decided = [(nodes[place].text, chance) for place, chance in zip(_shown(nodes), chances)]
-        texts.append(" ".join(text for text, chance in decided if text and chance > 0.5))
-        sure = [max(chance, 1 - chance) for text, chance in decided if text]
+    for blocks in _marginals(htmls, weights):
+        bar = max([_MIN_CHANCE, *(chance / 2 for _, chance in blocks)])
+        texts.append(" ".join(text for text, chance in blocks if chance > bar))
+        sure = [chance if chance > bar else 1 - chance for _, chance in blocks]
         confidences.append(sum(sure) / len(sure) if sure else 1.0)
     return texts, list(map(len, texts)), confidences
 

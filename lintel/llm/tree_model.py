@@ -77,12 +77,17 @@ def fit_weights(
     rate: float = 0.3,
     ridge: float = 0.02,
 ) -> np.ndarray:
-    """Maximise the likelihood of labelled batches, each of trees and their states, by AdaGrad."""
+    """Maximise the likelihood of labelled batches, each of trees and their states, by AdaGrad.
+
+    The result is the mean over the last epoch, which depends less on the last few batches.
+    """
     weights = np.zeros((n_features, n_states, n_states))
-    squares = np.ones_like(weights)
-    for _ in range(epochs):
+    squares, mean = np.ones_like(weights), np.zeros_like(weights)
+    for epoch in range(epochs):
         for trees, states in batches:
             gradient = trees.gradient(weights, states) + ridge * weights
             squares += gradient**2
             weights -= rate * gradient / np.sqrt(squares)
-    return weights
+            if epoch == epochs - 1:
+                mean += weights / len(batches)
+    return mean

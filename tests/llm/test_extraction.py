@@ -96,6 +96,13 @@ def test_held_out_pages_give_their_main_text(frame, extractor):
     assert values(extractor.extract(frame(PAGES, numbered(pages))), "text") == list(texts)
 
 
+def test_equal_blocks_get_their_chances_from_their_parents(frame, extractor):
+    page = f"<body><div><h1>Title</h1><p>{prose(1)}</div><div><h3>Replies</h3><p>{prose(1)}</div>"
+    _, in_article, _, in_replies = extractor.marginals(frame(PAGES, [(1, page)])).first().blocks
+    assert in_article.text == in_replies.text
+    assert in_article.content > 0.9 and in_replies.content < 0.1
+
+
 def test_odd_pages_are_read_whole(frame, extractor):
     long = "<body><div><h1>🙂</h1>" + "<p>ka lo mi" * 20_000
     pages = frame(PAGES, [*numbered([None, "", "<div>" * 50_000, long]), (None, long)])
@@ -104,6 +111,6 @@ def test_odd_pages_are_read_whole(frame, extractor):
     assert extractor.extract(frame(PAGES, [])).count() == 0
 
 
-def test_a_model_of_no_pages_extracts_nothing(frame):
+def test_a_model_of_no_pages_keeps_every_block(frame):
     found = fit_extractor(frame(LABELLED, [])).extract(frame(PAGES, [(1, "<p>text")]))
-    assert values(found, "text") == [""]
+    assert values(found, "text") == ["text"]
