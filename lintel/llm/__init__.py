@@ -1,4 +1,8 @@
-"""Operators that turn raw text, pages and embeddings into training data for language models."""
+"""Operators that turn raw text, pages and embeddings into training data for language models.
+
+Every operator reads whole texts, however long, and gives an empty result for an empty table. Its
+docstring says what it does with nulls, repeated rows and columns named like its results.
+"""
 
 from pyspark import cloudpickle
 

@@ -53,8 +53,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing,
     and neither do vectors of different lengths. Equal vectors always link, also in repeated rows.
-    A row with a null key links but is never kept. Other columns are ignored. ``tile_rows`` sizes
-    tasks and changes no result.
+    A row with a null key links but is never kept. Other columns are ignored, and no rows give no
+    rows. ``tile_rows`` sizes tasks and changes no result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies from -1 to 1")

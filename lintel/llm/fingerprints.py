@@ -28,7 +28,8 @@ class MinHasher:
     """Fingerprints of ``bins * bits / 8`` bytes over shingles of lower-cased words.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts share one
-    fingerprint. Equal texts have equal fingerprints, in any table and on any run.
+    fingerprint, and a long text counts whole. Equal texts have equal fingerprints, in any table and
+    on any run.
     """
 
     bins: int = 256

@@ -65,9 +65,10 @@ def plan_mix(
     times its source; the excess goes to the others. What a source takes misses its target by at
     most half of the last draw.
 
-    Null is a source like any other. A source without a positive weight gets nothing. A null size
-    is 0, and a row whose quality is null, NaN or not positive is drawn last. Rows that agree in
-    key, size and quality are one draw. Columns of the four names are replaced.
+    Null is a source like any other. A source without a positive weight gets nothing. A null or
+    empty text has size 0, and a long one is taken whole or not at all. A row whose quality is null,
+    NaN or not positive is drawn last. Rows that tie in key, size and quality are one draw. No rows
+    give no rows, and columns of the four names are replaced.
 
     Args:
         weights: the columns ``source`` and ``weight``.

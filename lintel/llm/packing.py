@@ -22,8 +22,8 @@ from lintel.llm.frames import CHUNK_BYTES, chunk_count, dealt, utf8
 from lintel.llm.tokens import ID_TYPE, encodable, share_encoder
 
 PIECES = (
-    "doc_id long, example_id long, doc_tokens long, start long, length long, loss_tokens long, "
-    "sequence_id long, offset long, ids binary"
+    "doc_id long, part long, example_id long, doc_tokens long, start long, length long, "
+    "loss_tokens long, sequence_id long, offset long, ids binary"
 )
 
 # Example and sequence ids hold the number of their chunk above this many bits.
@@ -71,6 +71,7 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
+    part: str | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """One row of ``PIECES`` per piece; every token lies in exactly one.
@@ -79,21 +80,23 @@ def pack(
     ``end_id``. ``start`` counts the example's ids before the piece, ``offset`` those of the
     sequence. The last ``loss_tokens`` of a piece bear loss. ``ids`` holds little-endian uint32s.
 
-    Null counts as the empty text, and a null key is carried along. A repeated row is packed again
-    under another ``example_id``. Other columns are ignored. Ties go to the smaller key, so the
-    result is the same under any partitioning. Sequence ids are unique but have gaps.
+    A null or empty text is just ``end_id``, a very long one becomes many pieces, and a null key is
+    carried along. A repeated row is packed again under another ``example_id``. Other columns are
+    ignored, and no rows give no pieces. Ties go to the smaller key, so the result is the same under
+    any partitioning. Sequence ids are unique but have gaps.
 
     Args:
         tokenizer: the path of a ``tokenizers`` file.
         max_gap: a sequence with more room than this, and no piece that fits, is topped up with the
             head of another piece. By default only examples beyond the limits are cut.
+        part: a number that tells the examples of one key apart, such as a conversation's turn.
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
     encoder = share_encoder(docs.sparkSession, tokenizer)
 
     def pack_chunk(chunk: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "prompt", "text")])
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "part", "prompt", "text")])
         prompts = encoder.value.encode(rows["prompt"])
         answers = encoder.value.encode(rows["text"], end_id)
         joined = pc.binary_join_element_wise(prompts.to_binary(), answers.to_binary(), b"")
@@ -101,11 +104,12 @@ def pack(
         sizes = enumerate(zip(ids.lengths.tolist(), prompts.lengths.tolist()))
         examples = [Piece(number, 0, length, unscored) for number, (length, unscored) in sizes]
         sequences = plan_sequences(examples, limits, max_gap)
-        return _piece_table(sequences, rows["doc_id"], ids, chunk[0].as_py() << _CHUNK_SHIFT)
+        return _piece_table(sequences, rows, ids, chunk[0].as_py() << _CHUNK_SHIFT)
 
     whole = F.concat(utf8(prompt), utf8(text)) if prompt else utf8(text)
     examples = docs.select(
         column(key).cast("bigint").alias("doc_id"),
+        (column(part) if part else F.lit(0)).cast("bigint").alias("part"),
         (encodable(prompt) if prompt else F.lit(b"")).alias("prompt"),
         encodable(text).alias("text"),
     )
@@ -164,7 +168,7 @@ def plan_sequences(
 
 
 def _piece_table(
-    sequences: Iterator[list[Piece]], keys: pa.ChunkedArray, ids: Ragged, first_id: int
+    sequences: Iterator[list[Piece]], rows: pa.Table, ids: Ragged, first_id: int
 ) -> pa.Table:
     placed, contents = [], []
     for number, sequence in enumerate(sequences):
@@ -177,7 +181,8 @@ def _piece_table(
     example, start, length, loss_tokens, number, offset = np.array(placed).T
     return pa.table(
         {
-            "doc_id": keys.take(example),
+            "doc_id": rows["doc_id"].take(example),
+            "part": rows["part"].take(example),
             "example_id": first_id + example,
             "doc_tokens": ids.lengths[example],
             "start": start,

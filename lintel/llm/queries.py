@@ -1,7 +1,8 @@
 """Ready-made queries ``query(spark, data_dir)`` that run the operators over a corpus folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) and ``embeddings``
-(vec_id, embedding). Bulky outputs, such as texts and token ids, are returned as checksums.
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``embeddings``
+(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Bulky outputs, such as texts
+and token ids, are returned as checksums.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from lintel.workspace import materialize, run_concurrently, scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=32, loss_tokens=1024)
+INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=6, loss_tokens=1728)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,20 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def packed_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assistant turn, after the turn that prompted it, packed within all three limits.
+
+    Only answers bear loss, so that the cap on loss-bearing tokens evens out the sequences' weight.
+    """
+    turns = read_table(spark, data_dir, "conversations")
+    asked = turns.groupBy("conv_id", F.expr("turn + 1 AS turn")).agg(F.max("text").alias("prompt"))
+    examples = turns.where("role = 'assistant'").join(asked, ["conv_id", "turn"], "left")
+    columns = {"key": "conv_id", "part": "turn", "prompt": "prompt"}
+    pieces = packing.pack(materialize(examples), tokenizer_file(), 0, INSTRUCTION_LIMITS, **columns)
+    named = pieces.withColumnsRenamed({"doc_id": "conv_id", "part": "turn"})
+    return named.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the runs of 20 or more words seen earlier, and a digest of the other words."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

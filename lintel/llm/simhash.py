@@ -50,8 +50,9 @@ def near_duplicate_groups(
 
     Rows link if their fingerprints differ in at most ``max_distance`` bits. The component id is
     the smallest key that links lead to; null keys do not count, so a group of only those has none.
-    A null or blank text has the fingerprint 0 and links like any other. Repeated rows are repeated
-    in the result, and other columns are ignored. ``max_list`` sizes tasks and changes no result.
+    A null or blank text has the fingerprint 0 and links like any other; a long one counts whole,
+    and a tied vote gives a 0 bit. Repeated rows are repeated in the result, no rows give no rows,
+    and other columns are ignored. ``max_list`` sizes tasks and changes no result.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must lie from 0 to 7")

@@ -47,11 +47,12 @@ def remove_repeats(
     """Cut from each text every run of ``window`` words that also starts earlier in the input.
 
     Earlier means under a smaller key, or earlier in the same text. A word goes together with the
-    white space after it; all else stays as it was, and every row is returned. Windows count as
-    equal if their 128-bit hashes agree in 96 bits and pick the same bucket.
+    white space after it; all else stays as it was, and every row is returned. Windows are
+    compared by 96 bits of hash.
 
-    A null text stays null and has no words. Null keys come last. Rows that share a key are taken
-    in a fixed order, so of repeated rows one keeps its text.
+    A null text stays null and, like an empty one, has no words; a long one is searched whole. Null
+    keys come last. Rows that share a key are taken in a fixed order, so of repeated rows one keeps
+    its text. Other columns pass through under any name, and no rows give no rows.
 
     Args:
         findings: whether to add the columns ``FINDINGS``, in place of any of the same name.

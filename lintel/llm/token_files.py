@@ -64,9 +64,9 @@ def write_tokens(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, to a new folder in key order.
 
-    Null counts as the empty text. Rows with a null key come last. Rows that share a key are all
-    written, in the order of a hash of their text. Other columns are ignored, and no rows give a
-    folder that reads as no rows.
+    A null or empty text is just ``end_id``, and a very long one makes its block longer. Rows with a
+    null key come last. Rows that share a key are all written, in the order of a hash of their text.
+    Other columns are ignored, and no rows give a folder that reads as no rows.
 
     Args:
         tokenizer: the path of a ``tokenizers`` file.

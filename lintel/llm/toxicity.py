@@ -80,7 +80,8 @@ class ToxicityModel:
         """Add ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
         A score depends on the row's whole text and on nothing else. Null counts as the empty text,
-        which scores like any text without evidence. Columns of those two names are replaced.
+        which scores like any text without evidence. Repeated rows are scored again, no rows give no
+        rows, and columns of those two names are replaced.
         """
         shared = share(docs.sparkSession, self)
 

@@ -27,6 +27,7 @@ QUERIES = (
     queries.embedding_groups,
     queries.repeated_passages,
     queries.packed_pieces,
+    queries.packed_instructions,
     queries.token_file_index,
 )
 
@@ -115,6 +116,20 @@ def test_checksums_are_those_of_the_tokenizer(result, documents):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
 
 
+def test_answers_are_packed_whole_within_all_limits(result):
+    turns = pd.read_parquet(location_of(FOLDER, "conversations")).set_index(["conv_id", "turn"])
+    pieces = result(queries.packed_instructions).to_pandas().set_index(["conv_id", "turn"])
+    assert sorted(pieces.index) == sorted(turns.index[turns.role == "assistant"])
+    answers = token_ids(turns.text[pieces.index], 0)
+    prompts = token_ids((turns.text[key, turn - 1] for key, turn in pieces.index), 0)
+    assert pieces.loss_tokens.tolist() == list(map(len, answers))
+    whole = (np.append(prompt[:-1], answer) for prompt, answer in zip(prompts, answers))
+    assert pieces.ids_crc32.tolist() == list(map(zlib.crc32, whole))
+    used = pieces.groupby("sequence_id").agg({"length": ["sum", "size"], "loss_tokens": "sum"})
+    shares = used.to_numpy() / queries.INSTRUCTION_LIMITS
+    assert shares.max() <= 1 and len(used) <= np.ceil(shares.sum(axis=0).max()) + 1
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_kept(spark):
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).toPandas()
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % key) % 3 == 1 for key in scored.doc_id]
