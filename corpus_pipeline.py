@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
-All but the last return the columns of the documents. Null and empty texts, null and repeated keys,
-empty tables and extra columns are treated as each operator's docstring says.
+All but the last return the columns of the documents, and any extra ones unchanged whatever their
+names. Texts are read whole, however long, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,28 +20,44 @@ from lintel.workspace import scratch_folder, scratch_scope, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below 0.7 under a model of the labels in ``sf_dir``."""
+    """The documents that score below 0.7 under a model of the labels in ``sf_dir``.
+
+    Null and empty texts hold no evidence against them. Repeated rows stay or go together.
+    """
     return toxicity_model(docs, sf_dir).keep_ordinary(docs, threshold=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each SimHash group."""
+    """The first document of each SimHash group.
+
+    Null and blank texts form one group. A repeated row stays once, and a row without an id stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the runs of 20 words seen earlier, and with ``n_chars`` to match."""
+    """Every document without the runs of 20 words seen earlier, and with ``n_chars`` to match.
+
+    A null text stays null, and one that is cut entirely stays as an empty text. Of repeated rows
+    one keeps its text, and rows without an id count as the latest.
+    """
     cut = remove_repeats(docs, window=20, findings=False)
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it: from not at all to three times."""
+    """Every document as often as the mix takes it: from not at all to three times.
+
+    Null is a source of its own, and a null text has no words. Repeated rows are drawn together.
+    """
     return mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all sequences, with their ids; ``example_id`` tells repeats apart."""
+    """The pieces of all sequences, with their ids; ``example_id`` tells repeats apart.
+
+    A null or empty text is a piece of just the end id, and a null id is carried along.
+    """
     return pack_documents(docs)
 
 
