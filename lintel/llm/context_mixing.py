@@ -27,6 +27,7 @@ from lintel.workspace import materialized
 
 _GRAMS_PER_SHARD = 2**19
 _GRAMS_AT_ONCE = 2**11
+_REMEMBERED_GRAMS = 2**21
 _STRIPES = 256
 _MAX_COUNT = 2**15
 _PRIOR_COUNT = 0.2
@@ -131,6 +132,25 @@ class Mixer:
         return refined, knots, upper
 
 
+class _RememberedCosts:
+    """``Mixer.cost`` with a fixed-size memory, since most grams of a batch recur in the next."""
+
+    def __init__(self, mixer: Mixer):
+        self.mixer = mixer
+        self.slots = None
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        if self.slots is None:
+            self.slots = np.zeros(_REMEMBERED_GRAMS, [("gram", np.uint64), ("cost", float)])
+            self.slots["gram"] = np.iinfo(np.uint64).max
+        places = (scramble(grams) & _REMEMBERED_GRAMS - 1).view(np.int64)
+        found = self.slots.take(places)
+        new = np.flatnonzero(found["gram"] != grams)
+        found["gram"][new], found["cost"][new] = grams[new], self.mixer.cost(grams[new])
+        self.slots.put(places[new], found[new])
+        return found["cost"]
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """A fitted model. It reads a text as its lower-cased words, each with a space, and an end."""
@@ -140,13 +160,14 @@ class ContextMixingModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score`` (the log10 probability of the whole text), ``bits`` and ``bits_per_byte``.
 
-        Null counts as the empty text, which costs the bits of its end. Equal texts score equally.
-        Columns of those three names are replaced.
+        Null counts as the empty text, which costs the bits of its end. Equal texts score equally,
+        and no rows give no rows. Columns of those three names are replaced.
         """
-        shared, length = share(docs.sparkSession, self.mixer), self.mixer.predictors.order + 1
+        costs = share(docs.sparkSession, _RememberedCosts(self.mixer))
+        length = self.mixer.predictors.order + 1
 
         def measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
-            bits, n_bytes = sum_over_grams(texts, length, shared.value.cost)
+            bits, n_bytes = sum_over_grams(texts, length, costs.value)
             return -bits * math.log10(2), bits, bits / n_bytes
 
         ddl = "score double, bits double, bits_per_byte double"
