@@ -90,7 +90,7 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def portions(texts: pa.Array, max_bytes: int = 3 * 2**20, max_rows: int = 4096) -> Iterator[slice]:
+def portions(texts: pa.Array, max_bytes: int = 2**20, max_rows: int = 4096) -> Iterator[slice]:
     """Slices of a binary column that hold about ``max_bytes``, to bound memory. Rows stay whole."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = runs(starts // max_bytes, np.arange(len(starts)) // max_rows)

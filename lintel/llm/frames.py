@@ -61,7 +61,7 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``ddl``, replacing any of the same name.
 
-    ``compute`` gets a few megabytes of the binary ``source`` and returns one array per column. The
+    ``compute`` gets about a megabyte of the binary ``source`` and returns one array per column. The
     other columns never leave the JVM.
     """
     schema = StructType.fromDDL(ddl)
@@ -71,6 +71,7 @@ def with_computed(
     def computed(values: pa.Array) -> pa.Array:
         parts = (compute(values[part]) for part in portions(values))
         batches = [pa.record_batch(list(part), schema=layout) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(batches).to_struct_array()
 
     name = unused_name(rows, "computed")

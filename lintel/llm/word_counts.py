@@ -88,6 +88,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pending = []
     if pending:
         yield from _added_up(pending)
+    pa.default_memory_pool().release_unused()
 
 
 def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
