@@ -35,7 +35,7 @@ LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 
 # Stands for a missing value of a feature that is used as it is: below every real value.
 _MISSING = -1e150
-_ROUNDS_PER_CHECKPOINT = 25
+_ROUNDS_PER_CHECKPOINT = 10
 
 _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
 

@@ -118,8 +118,7 @@ class Table:
         That subfolder is swapped whole, so it never holds a part or a mix of two exports.
         """
         outgoing = self._expose(self.folder.current())
-        draft = self._afresh(rows.schema, made_from)
-        version = self._add(replace(draft, details=draft.details | {"exposed": True}), rows)
+        version = self._add(self._afresh(rows.schema, made_from, exposed=True), rows)
         self.folder.publish(version)
         self._expose(version, outgoing)
         self.folder.expire(1)
@@ -175,20 +174,30 @@ class Table:
             kept.details["key"] = self.key
         return self._read(self._publish(self._compacted(self._add(kept, merged))))
 
-    def _afresh(self, fallback: StructType, made_from: str | None = None) -> Version:
+    def _writable(self, exposed: bool = False) -> Version:
+        """The current version, unless a write would leave files that readers take for current."""
+        current, location = self.folder.current(), self.folder.location
+        if not current.number and any(files.matching_names(self.spark, location, _PLAIN_FILES)):
+            raise FileExistsError(f"{location} holds plain files; copy them to a table first")
+        if current.details.get("exposed") and not exposed:
+            raise ValueError(f"{location} is an export, which only another export can replace")
+        return current
+
+    def _afresh(
+        self, fallback: StructType, made_from: str | None = None, exposed: bool = False
+    ) -> Version:
         """A draft of the next version, without rows."""
-        number = self.folder.current().number
-        if not number and any(files.matching_names(self.spark, self.folder.location, _PLAIN_FILES)):
-            raise FileExistsError(f"{self.folder.location} holds plain files; copy them to a table")
-        schema = fallback if self.schema is None else self.schema
-        details = {"schema": schema.jsonValue(), "format": asdict(self.file_format), "loads": {}}
-        return Version(number + 1, [], made_from, details)
+        details = {
+            "schema": (fallback if self.schema is None else self.schema).jsonValue(),
+            "format": asdict(self.file_format),
+            "loads": {},
+            "exposed": exposed,
+        }
+        return Version(self._writable(exposed).number + 1, [], made_from, details)
 
     def _next(self, fallback: StructType) -> Version:
         """A draft of the next version, with the current rows."""
-        current = self.folder.current()
-        if current.details.get("exposed"):
-            raise ValueError(f"{self.folder.location} is an export and can only be replaced")
+        current = self._writable()
         following = Version(current.number + 1, current.parts, details=current.details)
         return following if current.number else self._afresh(fallback)
 
@@ -216,7 +225,7 @@ class Table:
 
     def _write(self, draft: Version, rows: DataFrame) -> str:
         schema, file_format = _layout(draft)
-        part = self.folder.new_part(hidden="exposed" in draft.details)
+        part = self.folder.new_part(hidden=draft.details.get("exposed", False))
         writer = conform(rows, schema).write.format(file_format.source)
         writer.options(**file_format.options).save(self.folder.path(part))
         return part

@@ -150,3 +150,10 @@ def test_stages_work_inside_a_spark_pipeline(labelled, folder):
     fitted.save(f"{folder}/model")
     reloaded = PipelineModel.load(f"{folder}/model")
     assert tuples(reloaded.transform(labelled)) == tuples(fitted.transform(labelled))
+
+
+def test_the_limit_on_levels_holds_for_each_column_and_can_be_set(spark):
+    rows = spark.range(12).selectExpr("id % 3 AS a", "id % 4 AS b")
+    assert len(IndicatorEncoder(["a", "b"], max_levels=4).fit(rows).indicators()) == 7
+    with pytest.raises(ValueError, match=r"\['b'\] exceed 3 levels"):
+        IndicatorEncoder(["a", "b"], max_levels=3).fit(rows)

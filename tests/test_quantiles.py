@@ -74,3 +74,8 @@ def test_every_group_gets_exact_quantiles(frame):
     assert {group for group, *_ in found} == {group for group, _ in records}
     for group, *result in found:
         assert result == list(np.quantile([x for g, x in records if g == group], [0.25, 1.0]))
+
+
+def test_a_tolerance_that_no_sketch_can_meet_is_refused(spark):
+    with pytest.raises(ValueError, match="tolerance"):
+        estimate_quantiles(spark.range(5), ["id"], tolerance=1e-6)

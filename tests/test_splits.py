@@ -64,3 +64,9 @@ def test_weights_balance_the_classes(frame):
 def test_a_key_is_refused_as_a_class_label(spark):
     with pytest.raises(ValueError, match="not a class label"):
         splits.class_sizes(spark.range(5000), "id")
+
+
+def test_the_limit_on_classes_can_be_set(spark):
+    rows = spark.range(12).selectExpr("id", "id % 3 AS y")
+    with pytest.raises(ValueError, match="more than 2 values"):
+        splits.stratified_holdout(rows, "id", "y", max_classes=2)

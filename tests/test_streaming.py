@@ -212,6 +212,8 @@ def test_each_snapshot_file_is_loaded_once_even_if_many_tasks_read_it(spark, tmp
         watched = snapshots.Landing(session, str(landing))
         snapshots.load_snapshots(watched, target).awaitTermination()
 
+    (landing / "empty.csv").touch()
+    load()
     # The damaged lines are made up for the test.
     (landing / "a +[1].csv").write_text("rooms,floor\n" + "2,5\n" * 700 + "\nrooms,floor\ntorn\n")
     with stop_before_publishing("report"):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from lintel import workspace
+from lintel.sources import files
 from tests.support import tuples
 
 
@@ -41,3 +42,11 @@ def test_concurrent_actions_keep_their_order_and_the_job_properties(spark):
     )
     context.setLocalProperty("team", None)
     assert results == [(n, "pricing") for n in range(20)]
+
+
+def test_a_scope_releases_the_copies_made_in_it_on_any_thread(spark):
+    outside = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        (inside,) = workspace.run_concurrently(spark, lambda: workspace.scratch_folder(spark))
+        assert files.exists(spark, inside)
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
