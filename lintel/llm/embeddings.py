@@ -32,6 +32,7 @@ _MIN_TILES = 4
 _STAGES = 4
 _STRIP_ROWS = 128
 _CELLS_AT_ONCE = 2**20
+_DENSE_SHARE = 0.1
 
 # Bounds are computed in single precision and relaxed by far more than its rounding errors.
 _SLACK = 1e-3
@@ -160,12 +161,19 @@ class _Vectors:
         """The pairs ``a < b`` from ``rows`` and ``others`` that reach the threshold."""
         bounds = self.heads[rows] @ self.heads[others].T
         hopeful = np.flatnonzero(bounds >= threshold - _SLACK)
+        # Among near copies no bound helps, and one more matrix product beats taking pairs singly.
+        is_dense = len(hopeful) > _DENSE_SHARE * bounds.size
+        if is_dense:
+            products = self.exact[rows] @ self.exact[others].T
+            cosines = products / np.outer(self.norms[rows], self.norms[others])
+            hopeful = np.flatnonzero(cosines >= threshold)
         step = max(1, _CELLS_AT_ONCE // self.exact.shape[1])
         for start in range(0, len(hopeful), step):
             a, b = np.divmod(hopeful[start : start + step], bounds.shape[1])
             a, b = a + rows.start, b + others.start
             comparable = (a < b) & (self.lengths[a] == self.lengths[b])
-            yield self._finish(a[comparable], b[comparable], threshold)
+            a, b = a[comparable], b[comparable]
+            yield (a, b) if is_dense else self._finish(a, b, threshold)
 
     def _finish(self, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple:
         product = np.zeros(len(a), np.float32)
