@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lintel.functions.values import column
 from lintel.llm.arrays import Ragged, offsets_of, portions, spans
@@ -25,6 +28,9 @@ ID_TYPE = "<u4"
 
 _WORDS_PER_CALL = 64
 
+# A space and Latin letters: what a byte-level tokenizer takes as one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -61,6 +67,7 @@ class Encoder:
 
         settings = json.loads(definition)
         self.by_word = _keeps_words_apart(settings)
+        self.for_plain_words = _for_plain_words(self.tokenizer, settings["model"])
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -78,19 +85,15 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
         for rows in portions(texts):
-            some = texts[rows]
-            part = self._by_word(some) if self.by_word else self._whole(some.to_pylist())
+            if self.by_word:
+                part = self._by_word(texts[rows])
+            else:
+                part = _whole(self.tokenizer, texts[rows].to_pylist())
             ended = end_id is not None
             ids.append(np.insert(part.values, part.offsets[1:], end_id) if ended else part.values)
             lengths.append(part.lengths + ended)
         return Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
 
-    def _whole(self, texts: list[bytes]) -> Ragged:
-        decoded = [text.decode() for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return Ragged.of_lengths(np.concatenate(ids), np.array(list(map(len, ids))))
-
     def _by_word(self, texts: pa.Array) -> Ragged:
         letters = Ragged.of_binary(texts)
         is_cut = self._word_starts(letters.values)
@@ -103,13 +106,21 @@ class Encoder:
         starts, lengths = self.memo.find(words)
         if len(unknown := np.flatnonzero(lengths == 0)):
             new = words.to_binary().take(unknown).dictionary_encode()
-            distinct, places = Ragged.of_binary(new.dictionary), new.indices.to_numpy()
-            ids = self._together(distinct)
-            starts[unknown] = self.memo.add(distinct, ids)[places]
-            lengths[unknown] = ids.lengths[places]
+            starts[unknown], lengths[unknown] = self._learn(new.dictionary)[:, new.indices]
         offsets = offsets_of(lengths)[np.searchsorted(words.offsets, letters.offsets)]
         return Ragged(self.memo.ids.take(spans(starts, lengths)), offsets)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember distinct words; give where their ids start and how many they are."""
+        is_plain = np.array(pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD))
+        found = np.empty((2, len(words)), np.int64)
+        for chosen, tokenizer in ((is_plain, self.for_plain_words), (~is_plain, self.tokenizer)):
+            if chosen.any():
+                some = Ragged.of_binary(words.filter(chosen))
+                ids = self._together(some, tokenizer)
+                found[:, chosen] = self.memo.add(some, ids), ids.lengths
+        return found
+
     def _word_starts(self, letters: np.ndarray) -> np.ndarray:
         """For each place and the end, whether a blank stands there with a word right after it."""
         starts = np.zeros(len(letters) + 1, bool)
@@ -117,17 +128,36 @@ class Encoder:
         starts[np.flatnonzero(np.isin(letters[1:], self.doubtful, kind="sort"))] = False
         return starts
 
-    def _together(self, words: Ragged) -> Ragged:
+    def _together(self, words: Ragged, tokenizer: Tokenizer) -> Ragged:
         """Encode many words per call, then part the ids again by the bytes that they stand for."""
         starts = words.offsets[:-1]
         opens_call = ~self._word_starts(words.values)[starts] | (words.lengths < 2)
         opens_call[::_WORDS_PER_CALL] = True
         letters = words.values.tobytes()
         bounds = [*starts[opens_call].tolist(), len(letters)]
-        ids = self._whole([letters[start:stop] for start, stop in pairwise(bounds)]).values
+        ids = _whole(tokenizer, [letters[start:stop] for start, stop in pairwise(bounds)]).values
         return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), words.offsets))
 
 
+def _whole(tokenizer: Tokenizer, texts: list[bytes]) -> Ragged:
+    decoded = [text.decode() for text in texts]
+    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    return Ragged.of_lengths(np.concatenate(ids), np.array(list(map(len, ids))))
+
+
+def _for_plain_words(tokenizer: Tokenizer, model: dict) -> Tokenizer:
+    """``tokenizer`` without its costly splitting, if no token could span two plain words anyway."""
+    if model.get("type") != "BPE" or model.get("ignore_merges"):
+        return tokenizer
+    # In a byte-level vocabulary Ġ is the space, and Â begins characters that no plain word holds.
+    if any(map(re.compile(".Ġ(?!Â)").search, model["vocab"])):
+        return tokenizer
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
 def _keeps_words_apart(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
@@ -137,7 +167,7 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"\s|^\w+$", token["content"])
             for token in settings["added_tokens"]
         )
     )

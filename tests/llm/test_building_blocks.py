@@ -15,7 +15,7 @@ from lintel.llm.words import Words, rolling_hashes
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 from tests.support import tuples
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　.,'<7Éé漢", "  ", "Ab", "s", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　.,'<7Éé×漢", "  ", " the", "Ab", "s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
 
