@@ -1,4 +1,5 @@
 import math
+import threading
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -153,3 +154,35 @@ def test_each_fold_is_scored_by_a_fit_on_the_others(folded):
 def test_out_of_fold_predictions_cover_every_row(folded):
     predicted = values(validation.out_of_fold_predictions(TrainingMean(), folded, 3), "predicted")
     assert predicted == pytest.approx([6, 6, 11 / 3, 3])
+
+
+def test_the_trees_are_given_no_constant_input(spark, folder):
+    rows = spark.range(400).selectExpr(
+        "id", "7 AS same", "id % 2 AS whole", "nullif(id % 4, 3) AS gappy", "id % 4 * 100 AS y"
+    )
+    features = Preprocessor("y", "id", scaled=["same", "whole", "gappy"])
+    save_stage(spark, BoostedRegressor(features, Boosting(1, 3)).fit(rows), folder)
+    fitted = load_stage(spark, folder)
+    assert (fitted.trees.numFeatures, fitted.slots) == (3, [1, 2, 5])
+    predicted = values(fitted.transform(rows), "predicted")
+    assert predicted == pytest.approx([0, 100, 200, 300] * 100, abs=1e-6)
+
+
+def test_constant_inputs_alone_predict_the_mean(spark):
+    rows = spark.range(20).selectExpr("id", "7 AS same", "id % 2 * 10 AS y")
+    fitted = BoostedRegressor(Preprocessor("y", "id", scaled=["same"]), Boosting(1, 1)).fit(rows)
+    assert values(fitted.transform(rows), "predicted") == pytest.approx([5] * 20)
+
+
+def test_folds_take_turns_when_memory_is_short(folded, monkeypatch):
+    assert validation.fits_at_once(folded, 3, parallel=3) == 3
+    threads, fit = set(), TrainingMean._fit
+
+    def recorded(self, rows):
+        threads.add(threading.get_ident())
+        return fit(self, rows)
+
+    monkeypatch.setattr(TrainingMean, "_fit", recorded)
+    monkeypatch.setattr(validation, "cache_bytes", lambda _: 100)
+    assert validation.cross_validate(TrainingMean(), folded, "y", 3, ["r2"]).count() == 3
+    assert len(threads) == 1
