@@ -36,6 +36,8 @@ LOSSES = {"RMSE": "squared", "MAE": "absolute"}
 # Stands for a missing value of a feature that is used as it is: below every real value.
 _MISSING = -1e150
 _ROUNDS_PER_CHECKPOINT = 10
+# A task reads up to about 450 bytes of cached blocks per row.
+_ROWS_PER_TASK = 750_000
 
 _VECTOR, _LABEL, _WEIGHT, _OUTPUT = "_vector", "_label", "_weight", "_output"
 
@@ -48,8 +50,9 @@ class Boosting(Stage):
 
     Attributes:
         tasks: how many tasks share the training rows; by default, as many as the session runs at
-            once. MLlib places its splits from a sample of each task's rows, so this number is part
-            of the model and is saved with it.
+            once, or the multiple of that which keeps each task's share small. MLlib places its
+            splits from a sample of each task's rows, so this number is part of the model and is
+            saved with it.
     """
 
     rounds: int = 1000
@@ -60,9 +63,11 @@ class Boosting(Stage):
     seed: int = 42
     tasks: int | None = None
 
-    def settled(self, spark: SparkSession) -> Boosting:
-        """These settings with the number of tasks filled in."""
-        return replace(self, tasks=self.tasks or spark.sparkContext.defaultParallelism)
+    def settled(self, spark: SparkSession, n_rows: int) -> Boosting:
+        """These settings with the number of tasks for ``n_rows`` training rows filled in."""
+        cores = spark.sparkContext.defaultParallelism
+        waves = max(math.ceil(n_rows / (cores * _ROWS_PER_TASK)), 1)
+        return replace(self, tasks=self.tasks or cores * waves)
 
     def tree_options(self) -> dict:
         return {
@@ -112,7 +117,7 @@ class BoostedRegressor(Stage, Estimator):
             lossType=LOSSES[self.loss], predictionCol=_OUTPUT, **self.boosting.tree_options()
         )
         target = scaler.scaled(label).alias(_LABEL)
-        template = replace(self, boosting=self.boosting.settled(rows.sparkSession))
+        template = replace(self, boosting=self.boosting.settled(rows.sparkSession, labels.n))
         with _training_set(features, prepared, template.boosting, labels.n, target) as training:
             trees, slots = _grow(learner, features, training)
         return BoostedRegressionModel(template, features, scaler, trees, slots)
@@ -171,8 +176,8 @@ class BoostedClassifier(Stage, Estimator):
         weight = balanced_weight(label, sizes) if self.balanced else F.lit(1.0)
         targets = column(label).cast("double").alias(_LABEL), weight.alias(_WEIGHT)
         learner = GBTClassifier(weightCol=_WEIGHT, **self.boosting.tree_options())
-        template = replace(self, boosting=self.boosting.settled(rows.sparkSession))
         n = sum(sizes.values())
+        template = replace(self, boosting=self.boosting.settled(rows.sparkSession, n))
         with _training_set(features, prepared, template.boosting, n, *targets) as training:
             trees, slots = _grow(learner, features, training)
         trees.setProbabilityCol(_OUTPUT).setRawPredictionCol("_margin").setPredictionCol("_class")

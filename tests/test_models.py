@@ -186,3 +186,11 @@ def test_folds_take_turns_when_memory_is_short(folded, monkeypatch):
     monkeypatch.setattr(validation, "cache_bytes", lambda _: 100)
     assert validation.cross_validate(TrainingMean(), folded, "y", 3, ["r2"]).count() == 3
     assert len(threads) == 1
+
+
+def test_more_rows_are_shared_by_more_tasks(spark, regressor, flats, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("lintel.models.boosting._ROWS_PER_TASK", 5000 // cores)
+    for chosen, expected in ((None, 3 * cores), (2, 2)):
+        fitted = replace(regressor, boosting=Boosting(1, 1, tasks=chosen)).fit(flats)
+        assert fitted.template.boosting.tasks == expected
