@@ -80,9 +80,9 @@ def ordered_codes(
     hot = None
     if prior is None or ranges is None or len(names) == 1:
         wanted = (value, TOTAL), Ranges.series(rows, order), HotKeys.series(rows, names[:1])
-        (n, total), (_, order_cuts), (_, key_cuts) = scan_once(rows, wanted)
+        (n, total), (n_rows, order_cuts), (_, key_cuts) = scan_once(rows, wanted)
         prior = total / n if prior is None and n else prior
-        ranges = ranges or Ranges.of_cuts(order_cuts)
+        ranges = ranges or Ranges.of_cuts(order_cuts, n_rows)
         hot = HotKeys.of_cuts(names, key_cuts) if len(names) == 1 else None
     groupings = {f"_earlier_{slot}": [name] for slot, name in enumerate(names)}
     amounts = {"total": value, "n": value.isNotNull().cast("int")}

@@ -25,6 +25,9 @@ from lintel.workspace import materialize, shuffle_partitions
 RANGE = "_range"
 RANGES_PER_TASK = 16
 MAX_RANGES = 200_000
+ROWS_PER_RANGE = 50_000
+# Every grouping sorts a task's rows anew and keeps its copy until the task ends.
+SORTED_ROWS_PER_TASK = 600_000
 
 _CARRY_FOR = "_carry_for"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -36,9 +39,13 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut points of a numeric order. Any cuts give the same results; good ones balance the work."""
+    """Cut points of a numeric order. Any cuts give the same results; good ones balance the work.
+
+    ``n_rows`` is how many rows were cut, or 0 if that is not known.
+    """
 
     cuts: Sequence[float]
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, order: str, wanted: int | None = None) -> Ranges:
@@ -46,8 +53,8 @@ class Ranges:
 
         The cuts are fixed here, once, so that a retried task sees the same ranges.
         """
-        ((_, cuts),) = scan_once(rows, [cls.series(rows, order, wanted)])
-        return cls.of_cuts(cuts)
+        ((n_rows, cuts),) = scan_once(rows, [cls.series(rows, order, wanted)])
+        return cls.of_cuts(cuts, n_rows)
 
     @staticmethod
     def series(rows: DataFrame, order: str, wanted: int | None = None) -> tuple[Column, Sketcher]:
@@ -55,8 +62,8 @@ class Ranges:
         return measure(order), cut_sketcher(wanted or _range_count(rows.sparkSession))
 
     @classmethod
-    def of_cuts(cls, cuts: Sequence[float] | None) -> Ranges:
-        return cls(sorted({cut for cut in cuts or () if math.isfinite(cut)}) or [0.0])
+    def of_cuts(cls, cuts: Sequence[float] | None, n_rows: int = 0) -> Ranges:
+        return cls(sorted({cut for cut in cuts or () if math.isfinite(cut)}) or [0.0], n_rows)
 
     @classmethod
     def of_hashes(cls, spark: SparkSession) -> Ranges:
@@ -64,6 +71,11 @@ class Ranges:
         wanted = _range_count(spark)
         return cls([2.0**64 * (step / wanted - 0.5) for step in range(1, wanted)])
 
+    def narrowed(self, rows: DataFrame, order: str) -> Ranges:
+        """These ranges, or finer ones from another scan if they hold far too many rows."""
+        needed = min(math.ceil(self.n_rows / ROWS_PER_RANGE), MAX_RANGES)
+        return self.of(rows, order, needed) if needed > 2 * (len(self.cuts) + 1) else self
+
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
         """Add the ``RANGE`` column, which never falls as ``order`` rises."""
         splits = [-math.inf, *self.cuts, math.inf]
@@ -98,13 +110,12 @@ def running_totals(
             rows, which pays when there are very many small ones.
     """
     overall = overall or {}
-    ranged = (ranges or Ranges.of(rows, order[0])).assign(rows, order[0])
-    spread = [RANGE]
+    ranges = (ranges or Ranges.of(rows, order[0])).narrowed(rows, order[0])
+    ranged = ranges.assign(rows, order[0])
     if hot is not None:
         if [list(by) for by in groupings.values()] != [list(hot.keys)]:
             raise ValueError("hot keys must be those of the only grouping")
         ranged = ranged.withColumn(RANGE, F.when(hot.is_hot(), F.col(RANGE)))
-        spread += hot.keys
 
     amounts = {**before, **overall}
     ranged = ranged.withColumns({_amount(name): amount for name, amount in amounts.items()})
@@ -124,10 +135,27 @@ def running_totals(
         return F.struct(*earlier, *(total(name, _WHOLE) for name in overall))
 
     structs = {name: sums(number, by) for number, (name, by) in enumerate(groupings.items())}
-    totalled = combined.repartition(*map(column, spread)).withColumns(structs).where(carry.isNull())
+    dealt = _deal(combined, ranges.n_rows * len(groupings), hot)
+    totalled = dealt.withColumns(structs).where(carry.isNull())
     return totalled.select(*map(column, [*rows.columns, *groupings]))
 
 
+def _deal(ranged: DataFrame, sorted_rows: int, hot: HotKeys | None) -> DataFrame:
+    """Shuffle by range into as many tasks as the sorts that follow need.
+
+    Spark would size the tasks by compressed shuffle bytes, a small part of what the sorts hold.
+    """
+    spread = [F.col(RANGE), *map(column, () if hot is None else hot.keys)]
+    if sorted_rows <= SORTED_ROWS_PER_TASK:
+        return ranged.repartition(*spread)
+    cores = ranged.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(sorted_rows / (cores * SORTED_ROWS_PER_TASK))
+    if hot is None:
+        # Ranges are dealt in turn, since hashing so few keys would load the tasks unevenly.
+        return ranged.repartitionById(min(tasks, MAX_RANGES), F.col(RANGE))
+    return ranged.repartition(tasks, *spread)
+
+
 def _amount(name: str) -> str:
     return f"_amount_{name}"
 

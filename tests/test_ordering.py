@@ -93,3 +93,22 @@ def test_ranges_are_balanced_despite_huge_gaps(spark):
     )
     sizes = Ranges.of(ids, "id").assign(ids, "id").groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 5000
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("lintel.operators.ordering.ROWS_PER_RANGE", 50)
+    monkeypatch.setattr("lintel.operators.ordering.SORTED_ROWS_PER_TASK", 500)
+    rows = spark.range(6000).selectExpr("id", "id % 2 AS few", "id % 50 AS many", "1 AS amount")
+    groupings = {"x": ["few"], "y": ["many"]}
+    result = totals(rows, groupings, ranges=Ranges.of(rows, "id", wanted=2))
+    unsized = totals(rows, groupings, ranges=Ranges([0.0]))
+    assert physical_plan(result).count("Exchange") == physical_plan(unsized).count("Exchange")
+    found = tuples(result.select("id", "x.sum", "y.sum", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [(n, n // 2, n // 50) for n in range(6000)]
+    assert max(Counter(row[3] for row in found).values()) < 400
+
+
+def test_hot_groups_are_totalled_alike_in_many_tasks(rows, records, monkeypatch):
+    monkeypatch.setattr("lintel.operators.ordering.SORTED_ROWS_PER_TASK", 50)
+    result = totals(rows, {"x": ["few"]}, hot=HotKeys.of(rows.where("few = 'a'"), ["few"]))
+    assert tuples(result, "id", "x.sum", "x.all") == by_brute_force(records, 1)
