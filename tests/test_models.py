@@ -12,7 +12,7 @@ from lintel.features.preprocessing import Preprocessor
 from lintel.features.stage import Stage, load_stage, save_stage
 from lintel.models import validation
 from lintel.models.boosting import BRIEF, BoostedClassifier, BoostedRegressor, Boosting
-from tests.support import tuples, values
+from tests.support import physical_plan, tuples, values
 
 NAN = float("nan")
 QUICK = Boosting(rounds=3, depth=2)
@@ -194,3 +194,9 @@ def test_more_rows_are_shared_by_more_tasks(spark, regressor, flats, monkeypatch
     for chosen, expected in ((None, 3 * cores), (2, 2)):
         fitted = replace(regressor, boosting=Boosting(1, 1, tasks=chosen)).fit(flats)
         assert fitted.template.boosting.tasks == expected
+
+
+def test_feature_vectors_are_built_by_compiled_code(model, flats):
+    scored = model.transform(flats)
+    assert "lambdafunction" not in physical_plan(scored)
+    assert scored.columns == [*flats.columns, "predicted"]
