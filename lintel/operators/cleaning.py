@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,14 @@ from lintel.operators.columns import (
     drop_columns,
     require_columns,
 )
-from lintel.operators.duplicates import COPIES, copy_members, count_copies, pool_copies
+from lintel.operators.duplicates import (
+    COPIES,
+    REVISED_COPIES,
+    REVISED_KEY,
+    copy_members,
+    count_copies,
+    pool_copies,
+)
 from lintel.operators.filters import within_bounds
 from lintel.operators.outliers import WHISKER, Fences
 from lintel.workspace import map_concurrently, materialize
@@ -54,8 +61,8 @@ class CleaningRules:
         if self.bounded is None and (self.above, self.below) != (None, None):
             raise ValueError("bounds need a bounded column")
 
-    def is_kept_copy(self) -> Column:
-        return F.lit(True) if self.keep == "first" else F.col(COPIES) == 1
+    def is_kept_copy(self, copies: str = COPIES) -> Column:
+        return F.lit(True) if self.keep == "first" else F.col(copies) == 1
 
     def is_in_bounds(self) -> Column:
         if self.bounded is None:
@@ -65,13 +72,19 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """A fitted chain: the stored sets of equal rows and the fences of those that got that far."""
+    """A fitted chain: the stored sets of equal rows and the fences of those that got that far.
+
+    If two versions of a table were cleaned, ``revision`` is the chain of the second and
+    ``joint_groups`` holds the sets of both.
+    """
 
     groups: DataFrame
     key: str
     rules: CleaningRules
     tested: list[str]
     fences: Fences
+    revision: Cleaning | None = None
+    joint_groups: DataFrame | None = None
 
     @classmethod
     def fit(cls, groups: DataFrame, key: str, rules: CleaningRules) -> Cleaning:
@@ -91,16 +104,61 @@ class Cleaning:
         rows = self.candidates().where(self.fences.admit())
         return booleans_to_integers(rows) if self.rules.booleans_as_integers else rows
 
+    def unshared_survivors(self) -> tuple[DataFrame, DataFrame]:
+        """The clean rows of both versions, less the keys that have one and the same row in each."""
+        if self.revision is None:
+            raise ValueError("only one version of the table was cleaned")
+        old_key = self._clean_key(self.key, COPIES)
+        new_key = self.revision._clean_key(REVISED_KEY, REVISED_COPIES)
+        is_shared = F.coalesce(old_key == new_key, F.lit(False))
+        groups = self.joint_groups.where(~is_shared)
+
+        # A shared row stays if another row has its key as well.
+        pairs = self.joint_groups.select(old_key.alias("_old"), new_key.alias("_new"))
+        keys = F.explode(F.array_distinct(F.array("_old", "_new"))).alias(self.key)
+        used = pairs.select(keys, F.expr("_old = _new AS _shared"))
+        uses = used.groupBy(column(self.key)).agg(
+            F.expr("bool_or(_shared) AND count(*) > 1 AS _repeated")
+        )
+        repeated = materialize(uses.where("_repeated"))
+        if not repeated.isEmpty():
+            shared = self.joint_groups.where(is_shared)
+            groups = groups.unionByName(shared.join(repeated, self.key, "left_semi"))
+        old, new = _versions(materialize(groups), self.key)
+        return replace(self, groups=old).survivors(), replace(self.revision, groups=new).survivors()
+
+    def _clean_key(self, key: str, copies: str) -> Column:
+        """The ``key`` of a joint group if it survives with so many ``copies``, or else null."""
+        is_kept = (F.col(copies) > 0) & self.rules.is_kept_copy(copies)
+        return F.when(is_kept & self.fences.admit(), column(key))
 
-def clean(rows: DataFrame, key: str, rules: CleaningRules) -> Cleaning:
+
+def clean(rows: DataFrame, key: str, rules: CleaningRules, revised: str | None = None) -> Cleaning:
     """Fit the chain with one shuffle of the rows.
 
     Equal rows agree on the bounded column, so the bounds are applied first, in the scan.
+
+    The boolean column ``revised`` marks the rows of a second version of the table. Each version
+    gets its own duplicates and fences, but they share the shuffle and the stored groups.
     """
     rows = drop_columns(rows, rules.drop)
     require_columns(rows, filter(None, [rules.bounded]))
-    groups = materialize(count_copies(rows.where(rules.is_in_bounds()), key))
-    return Cleaning.fit(groups, key, rules)
+    groups = materialize(count_copies(rows.where(rules.is_in_bounds()), key, revised))
+    if revised is None:
+        return Cleaning.fit(groups, key, rules)
+    first, second = map_concurrently(
+        rows.sparkSession, lambda own: Cleaning.fit(own, key, rules), _versions(groups, key)
+    )
+    return replace(first, revision=second, joint_groups=groups)
+
+
+def _versions(joint_groups: DataFrame, key: str) -> list[DataFrame]:
+    """The sets of equal rows in each of two versions that were counted together."""
+    second = joint_groups.withColumns({key: F.col(REVISED_KEY), COPIES: F.col(REVISED_COPIES)})
+    return [
+        groups.where(F.col(COPIES) > 0).drop(REVISED_KEY, REVISED_COPIES)
+        for groups in (joint_groups, second)
+    ]
 
 
 def clean_variants(

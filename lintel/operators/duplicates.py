@@ -16,14 +16,30 @@ from lintel.operators.skew import HotKeys
 from lintel.workspace import materialize
 
 COPIES = "copies"
+REVISED_KEY, REVISED_COPIES = "_revised_key", "_revised_copies"
 
 
-def count_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per set of equal rows: its smallest ``key``, its values and ``copies``, its size."""
-    require_columns(rows, [key])
+def count_copies(rows: DataFrame, key: str, revised: str | None = None) -> DataFrame:
+    """One row per set of equal rows: its smallest ``key``, its values and ``copies``, its size.
+
+    The boolean column ``revised`` marks the rows of a second version of the table. They are
+    counted apart, as ``REVISED_KEY`` and ``REVISED_COPIES``, while values that occur in both
+    versions take only one row. A version that lacks the values has no copies of them.
+    """
+    require_columns(rows, filter(None, [key, revised]))
     if COPIES in rows.columns:
         raise ValueError(f"rename the input column {COPIES!r}; the result needs that name")
-    return pool_copies(nan_to_null(rows).withColumn(COPIES, F.lit(1)), key)
+    if revised is None:
+        return pool_copies(nan_to_null(rows).withColumn(COPIES, F.lit(1)), key)
+    kept, is_revised = [name for name in rows.columns if name != revised], column(revised)
+    groups = nan_to_null(rows).groupBy(*(column(name) for name in kept if name != key))
+    counted = groups.agg(
+        F.min(F.when(~is_revised, column(key))).alias(key),
+        F.count_if(~is_revised).alias(COPIES),
+        F.min(F.when(is_revised, column(key))).alias(REVISED_KEY),
+        F.count_if(is_revised).alias(REVISED_COPIES),
+    )
+    return counted.select(*map(column, kept), COPIES, REVISED_KEY, REVISED_COPIES)
 
 
 def pool_copies(counted: DataFrame, key: str) -> DataFrame:

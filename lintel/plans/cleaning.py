@@ -15,7 +15,7 @@ from lintel.operators.keys import differences
 from lintel.operators.outliers import fence_report, removal_passes
 from lintel.plans.common import comparable_listings, listing_sources, source_listings, stack
 from lintel.sources.inputs import read_table
-from lintel.workspace import map_concurrently, materialize, scratch_folder
+from lintel.workspace import materialize, scratch_folder
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,10 @@ def reclean_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     flats, buildings, updates = (
         read_table(spark, data_dir, name) for name in ("flats", "buildings", "flat_updates")
     )
-
-    def survivors(state: DataFrame) -> DataFrame:
-        rows = listings.comparable(listings.join_listings(state, buildings))
-        return clean(rows, FLAT_ID, LIVE_RULES).survivors()
-
-    updated = listings.apply_updates(flats, updates)
-    before, after = map_concurrently(spark, survivors, [flats, updated])
+    updated = listings.apply_updates(flats, updates).withColumn("is_updated", F.lit(True))
+    both = flats.withColumn("is_updated", F.lit(False)).unionByName(updated)
+    # One join brings both versions of a flat into the same task, where equal ones collapse.
+    rows = listings.comparable(listings.join_listings(both, buildings))
+    before, after = clean(rows, FLAT_ID, LIVE_RULES, revised="is_updated").unshared_survivors()
     prices = [F.col(side)[PRICE].alias(f"{side}_price") for side in ("old", "new")]
     return differences(before, after, FLAT_ID).select(FLAT_ID, "change_kind", *prices)

@@ -2,6 +2,7 @@ import pytest
 
 from lintel.operators import duplicates
 from lintel.operators.cleaning import CleaningRules, clean, compare_rules, explain_rejects
+from lintel.operators.keys import differences
 from lintel.operators.outliers import Fences, fence_report, removal_passes, remove_outliers
 from tests.support import tuples, values
 
@@ -114,3 +115,20 @@ def test_rule_sets_are_compared_step_by_step(advertisements):
 def test_unknown_columns_in_the_rules_fail(advertisements, rules):
     with pytest.raises(ValueError, match="typo"):
         clean(advertisements, "id", CleaningRules(**rules))
+
+
+@pytest.mark.parametrize("keep", ["first", "none"])
+def test_two_versions_are_cleaned_together_as_they_are_apart(frame, keep):
+    ddl, rules = "id int, x double", CleaningRules(keep=keep)
+    same = [*((n, float(n)) for n in range(1, 13)), (13, 30.0), (None, 4.5), (2, 2.5), (14, NAN)]
+    old = frame(ddl, [*same, (0, 5.0), (15, 6.5), (16, 7.5)])
+    new = frame(ddl, [*same, (0, 5.5), (15, 6.0), *((n, float(n)) for n in range(20, 28))])
+    both = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+    together = clean(both, "id", rules, revised="is_new")
+    apart = [clean(rows, "id", rules).survivors() for rows in (old, new)]
+    assert together.fences != together.revision.fences
+    assert tuples(together.survivors()) == tuples(apart[0])
+    assert tuples(together.revision.survivors()) == tuples(apart[1])
+    unshared = together.unshared_survivors()
+    assert tuples(differences(*unshared, "id")) == tuples(differences(*apart, "id"))
+    assert not {1, 3, 4} & {key for rows in unshared for key, _ in tuples(rows)}

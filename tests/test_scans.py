@@ -47,6 +47,7 @@ def plans_of(spark, monkeypatch):
         cleaning.compare_cleaning_rules,
         cleaning.duplicate_listing_groups,
         cleaning.clean_rejects,
+        cleaning.reclean_after_updates,
         loading.append_training_rows,
         loading.preview_listings,
         profiling.histogram_auto_bins,
