@@ -1,4 +1,5 @@
 import math
+import re
 import threading
 from dataclasses import asdict, dataclass, replace
 
@@ -200,3 +201,34 @@ def test_feature_vectors_are_built_by_compiled_code(model, flats):
     scored = model.transform(flats)
     assert "lambdafunction" not in physical_plan(scored)
     assert scored.columns == [*flats.columns, "predicted"]
+
+
+def test_features_reach_the_trees_without_being_packed(spark):
+    rows = spark.range(40).selectExpr("id", "id % 2 AS a", "nullif(id % 4, 3) AS b", "id % 4 AS y")
+    fitted = BoostedRegressor(Preprocessor("y", "id", scaled=["a", "b"]), Boosting(1, 2)).fit(rows)
+    assert "features#" not in physical_plan(fitted.transform(rows))
+    for prepare in (fitted.features.transform_new, fitted.features.transform_training):
+        packed = [(key, *features) for key, features in tuples(prepare(rows), "id", "features")]
+        assert tuples(prepare(rows, into=["first", "second"]), "id", "first", "second") == packed
+
+
+def test_all_folds_are_scanned_by_the_same_generated_code(spark, monkeypatch, capsys):
+    rows = spark.range(9).selectExpr("id", "int(nullif(id % 4, 3)) AS fold", "id AS y")
+    given, fit = [], TrainingMean._fit
+
+    def recorded(self, training):
+        training.explain("codegen")
+        code = re.findall(r"/\* \d+ \*/.*", capsys.readouterr().out)
+        given.append((code, sorted(row.id for row in training.collect())))
+        return fit(self, training)
+
+    monkeypatch.setattr(TrainingMean, "_fit", recorded)
+    validation.cross_validate(TrainingMean(), rows, "y", 3, ["r2"], parallel=1)
+    codes, ids = zip(*given)
+    assert ids == ([1, 2, 5, 6], [0, 2, 4, 6, 8], [0, 1, 4, 5, 8])
+    assert codes[0] and codes[0] == codes[1] == codes[2]
+
+
+def test_the_last_fold_is_not_left_to_run_alone(folded):
+    at_once = [validation.fits_at_once(folded, 5, parallel) for parallel in (1, 2, 3, 4, 5)]
+    assert at_once == [1, 2, 3, 3, 5]
