@@ -16,7 +16,7 @@ from lintel.operators.metrics import decision_scores
 from lintel.operators.splits import IN_HOLDOUT, stratified_folds, stratified_holdout
 from lintel.sources.inputs import Source, read_source
 from lintel.sources.tables import JSON, Table
-from lintel.subscribers import KEY, TARGET, churn_preprocessor, labelled
+from lintel.subscribers import KEY, TARGET, churn_preprocessor, labelled, model_columns
 from lintel.workspace import materialize, run_concurrently, scratch_scope
 
 CHURN_METRICS = ("f1", "roc_auc")
@@ -80,7 +80,7 @@ def cross_validate_churn_model(
         estimator, folded = run_concurrently(
             spark,
             lambda: churn_estimator(rows, boosting),
-            lambda: materialize(stratified_folds(rows, KEY, TARGET, folds)),
+            lambda: materialize(stratified_folds(model_columns(rows), KEY, TARGET, folds)),
         )
         per_fold = cross_validate(estimator, folded, TARGET, folds, metrics, parallel)
         per_fold = Table(spark, f"{target}/folds").replace(per_fold)

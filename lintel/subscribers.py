@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lintel.features.preprocessing import Preprocessor
 from lintel.features.roles import infer_roles
+from lintel.functions.values import column
+from lintel.operators.columns import columns_of_type
 
 KEY = "id"
 TARGET = "target"
@@ -23,6 +25,12 @@ def labelled(subscribers: DataFrame) -> DataFrame:
     return subscribers.where(F.col(TARGET).isin(0, 1))
 
 
+def model_columns(subscribers: DataFrame) -> DataFrame:
+    """Only the key, the label and the columns that ``churn_preprocessor`` makes features of."""
+    inputs = columns_of_type(subscribers, ["text", "float"], NOT_FEATURES)
+    return subscribers.select(KEY, *map(column, inputs), TARGET)
+
+
 def churn_preprocessor(training: DataFrame) -> Preprocessor:
     """Indicators for two-valued text, target codes for other text and scaling for doubles."""
     roles = infer_roles(training, ["text"], NOT_FEATURES)
